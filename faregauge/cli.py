@@ -1,0 +1,308 @@
+"""The command line. A command ends with status 1 if an archive, a test or a check failed."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from faregauge import schemas
+from faregauge.functions.money import DEAL_THRESHOLD
+from faregauge.jobs import checks, fare_loads, incremental, lookups, publish, snapshot_loads
+from faregauge.jobs.build import MODELS, ModelBuild
+from faregauge.jobs.refresh import refresh
+from faregauge.operators import data_tests
+from faregauge.operators.baselines import newest_load_day
+from faregauge.operators.booking import fare_calendar
+from faregauge.plans.catalog import PLANS
+from faregauge.session import cluster_session, local_session
+from faregauge.sources.archives import read_archive_files
+from faregauge.sources.landing import read_parquet
+from faregauge.storage import layout
+from faregauge.storage.warehouse import Warehouse
+from faregauge.streaming.feeds import drain
+from faregauge.streaming.jobs import STREAM_JOBS, stream_job
+from faregauge.streaming.scoring import publish_baselines
+
+SUCCESS, FAILURE = 0, 1
+
+_SHOWN_ROWS = 50
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or a new one, and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("faregauge").setLevel(logging.INFO)
+    args.spark = spark or (local_session(args.local) if args.local else cluster_session())
+    return args.command(args) or SUCCESS
+
+
+def _load_fares(args: Namespace) -> int:
+    """Append the archives of some quarters to the raw fare table."""
+    archives = fare_loads.select_releases(_archives(args), args.year, args.quarters)
+    return _report_load(fare_loads.load_archives(_warehouse(args), archives))
+
+
+def _load_new_files(args: Namespace) -> int:
+    """Append each archive file that has not been loaded yet."""
+    return _report_load(fare_loads.load_new_files(_warehouse(args), _archives(args)))
+
+
+def _refresh_quarters(args: Namespace) -> int:
+    """Replace the quarters that have a complete new release."""
+    quarters = fare_loads.refresh_quarters(_warehouse(args), _archives(args))
+    _show(quarters.orderBy(F.desc("year"), F.desc("quarter")))
+    return _status(quarters.where(F.col("outcome") == "failed").isEmpty())
+
+
+def _load_snapshots(args: Namespace) -> None:
+    """Store polled prices in the raw snapshot table."""
+    rows = read_parquet(args.spark, args.snapshots, schemas.RAW_SNAPSHOTS)
+    print(f"{snapshot_loads.load_snapshots(_warehouse(args), rows, args.mode)} rows written")
+
+
+def _load_polls(args: Namespace) -> None:
+    """Append the offers in poll responses to the raw snapshot table."""
+    print(f"{snapshot_loads.load_poll_messages(_warehouse(args), _messages(args))} rows written")
+
+
+def _build(args: Namespace) -> None:
+    """Rebuild all models, or one."""
+    ModelBuild.from_raw_layer(_warehouse(args), args.exact, args.threshold).run(args.model)
+
+
+def _test(args: Namespace) -> int:
+    """Run the not-null and uniqueness tests on the built models."""
+    return _report_tests(ModelBuild.from_raw_layer(_warehouse(args)).test())
+
+
+def _refresh(args: Namespace) -> int:
+    """Load both sources, rebuild, test and publish; resumes a stopped run of the same id."""
+    sources = _archives(args), _messages(args)
+    return _report_tests(
+        refresh(_warehouse(args), args.run_id, *sources, args.exact, args.threshold)
+    )
+
+
+def _update_baselines(args: Namespace) -> None:
+    """Bring the baselines and their history up to date with recent loads."""
+    warehouse = _warehouse(args)
+    fares = warehouse.table(layout.FARES).read()
+    incremental.update_baselines(warehouse, fares, args.since or newest_load_day(fares))
+    incremental.update_baseline_history(warehouse, fares)
+
+
+def _merge_deliveries(args: Namespace) -> None:
+    """Stage the deliveries since the last run, and merge their scores."""
+    warehouse = _warehouse(args)
+    deliveries = read_parquet(args.spark, args.deliveries, schemas.DELIVERIES)
+    incremental.stage_new_deliveries(warehouse, deliveries)
+    incremental.merge_new_deliveries(warehouse, deliveries, lookups.stored_baselines(warehouse))
+
+
+def _publish(args: Namespace) -> None:
+    """Write the price-drop events, the dashboard metrics and, given a watchlist, its notices."""
+    warehouse = _warehouse(args)
+    scores = lookups.stored_scores(warehouse)
+    publish.publish_price_drops(warehouse, scores, args.threshold)
+    publish.publish_dashboard(warehouse, scores)
+    if args.watchlist:
+        watches = read_parquet(args.spark, args.watchlist, schemas.WATCHLIST)
+        publish.publish_digest(warehouse, scores, watches)
+
+
+def _publish_baselines(args: Namespace) -> None:
+    """Hand the stored baselines to the versioned-scores stream as its next version."""
+    warehouse = _warehouse(args)
+    print(f"Published version {publish_baselines(warehouse, lookups.stored_baselines(warehouse))}")
+
+
+def _check_relationship(args: Namespace) -> int:
+    """List the markets with a baseline but no fares, or fares but no baseline."""
+    warehouse = _warehouse(args)
+    fares = warehouse.table(layout.FARES).read()
+    return _report_check(checks.check_relationship(lookups.stored_baselines(warehouse), fares))
+
+
+def _check_quartiles(args: Namespace) -> int:
+    """List the baselines whose quartiles do not increase."""
+    baselines = lookups.stored_baselines(_warehouse(args))
+    return _report_check(checks.check_quartiles(baselines, strict=not args.allow_ties))
+
+
+def _check_freshness(args: Namespace) -> int:
+    """Show how old the raw tables are; fails if one is past its error limit."""
+    warehouse = _warehouse(args)
+    ages = data_tests.source_freshness(
+        warehouse.table(layout.FARES).read(),
+        warehouse.table(layout.SNAPSHOTS).read(),
+        args.as_of or datetime.now(UTC),
+        data_tests.FARE_FRESHNESS.with_limits(args.fare_limits),
+        data_tests.SNAPSHOT_FRESHNESS.with_limits(args.snapshot_limits),
+    )
+    _show(ages)
+    return _status(ages.where(F.col("status") == "error").isEmpty())
+
+
+def _top_deals(args: Namespace) -> None:
+    """Show the best-scoring stored prices."""
+    _show(lookups.top_deals(_warehouse(args), args.count), args.count)
+
+
+def _top_baselines(args: Namespace) -> None:
+    """Show the busiest markets with their fare quartiles."""
+    _show(lookups.top_baselines(_warehouse(args), args.count).select("report_line"), args.count)
+
+
+def _top_routes(args: Namespace) -> None:
+    """Show the routes most worth polling."""
+    _show(lookups.top_routes(_warehouse(args), args.count), args.count)
+
+
+def _search(args: Namespace) -> None:
+    """Give the current prices and scores between two airports."""
+    prices = lookups.route_prices(_warehouse(args), tuple(args.airports))
+    _deliver(prices.orderBy("price_usd"), args)
+
+
+def _calendar(args: Namespace) -> None:
+    """Give the expected fares of coming departure dates."""
+    baselines = lookups.stored_baselines(_warehouse(args))
+    as_of = args.as_of or datetime.now(UTC).date()
+    _deliver(fare_calendar(baselines, as_of, args.horizon, args.step), args)
+
+
+def _stream(args: Namespace) -> None:
+    """Run a streaming job over what has arrived, or keep it running."""
+    writer = stream_job(args.job, _warehouse(args), args.inbox)
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        drain(writer)
+
+
+def _run(args: Namespace) -> None:
+    """Run a plan on a folder of input tables, without a warehouse."""
+    _deliver(PLANS[args.plan](args.spark, args.data_dir), args)
+
+
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(args.spark, args.warehouse, args.name)
+
+
+def _archives(args: Namespace) -> DataFrame:
+    if args.zip_folder:
+        return read_archive_files(args.spark, args.zip_folder)
+    return read_parquet(args.spark, args.archives, schemas.ARCHIVES)
+
+
+def _messages(args: Namespace) -> DataFrame:
+    return read_parquet(args.spark, args.messages, schemas.POLL_MESSAGES)
+
+
+def _status(passed: bool) -> int:
+    return SUCCESS if passed else FAILURE
+
+
+def _show(rows: DataFrame, count: int = _SHOWN_ROWS) -> None:
+    rows.show(count, truncate=False)
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+
+
+def _report_load(report: fare_loads.LoadReport) -> int:
+    print(f"{report.rows_loaded} rows loaded, {report.archives_failed} archives failed")
+    return _status(report.archives_failed == 0)
+
+
+def _report_tests(results: DataFrame) -> int:
+    _show(results.orderBy("model_name", "column_name", "test_name"))
+    return _status(results.where(~F.col("passed")).isEmpty())
+
+
+def _report_check(result: checks.CheckResult) -> int:
+    _show(result.rows)
+    return _status(result.passed)
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("faregauge", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    warehouse, archives, messages, threshold, approximate, output = (
+        ArgumentParser(add_help=False) for _ in range(6)
+    )
+    warehouse.add_argument("warehouse", help="the warehouse's folder")
+    warehouse.add_argument("--name", default="faregauge", help="the prefix of its databases")
+    source = archives.add_mutually_exclusive_group(required=True)
+    source.add_argument("--archives", help="a Parquet table of downloaded archives")
+    source.add_argument("--zip-folder", help="a folder of files named like sample_2025_1.zip")
+    messages.add_argument("--messages", required=True, help="a Parquet table of poll responses")
+    threshold.add_argument("--threshold", type=Decimal, default=DEAL_THRESHOLD)
+    approximate.add_argument("--approximate", dest="exact", action="store_false")
+    output.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+    def add(command: Callable[[Namespace], int | None], *parents: ArgumentParser) -> ArgumentParser:
+        name, summary = command.__name__.strip("_").replace("_", "-"), command.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    load = add(_load_fares, warehouse, archives)
+    load.add_argument("--year", type=int, help="all years by default")
+    quarters = fare_loads.QUARTERS
+    load.add_argument("--quarters", type=int, nargs="+", choices=quarters, default=quarters)
+    add(_load_new_files, warehouse, archives)
+    add(_refresh_quarters, warehouse, archives)
+    store = add(_load_snapshots, warehouse)
+    store.add_argument("--snapshots", required=True, help="a Parquet table of polled prices")
+    store.add_argument("--mode", choices=snapshot_loads.MODES, default="append")
+    add(_load_polls, warehouse, messages)
+
+    add(_build, warehouse, threshold, approximate).add_argument("--model", choices=MODELS)
+    add(_test, warehouse)
+    whole_run = add(_refresh, warehouse, archives, messages, threshold, approximate)
+    whole_run.add_argument("--run-id", required=True)
+    update = add(_update_baselines, warehouse)
+    update.add_argument("--since", type=date.fromisoformat, help="the newest load day by default")
+    add(_merge_deliveries, warehouse).add_argument("--deliveries", required=True)
+    add(_publish, warehouse, threshold).add_argument("--watchlist")
+    add(_publish_baselines, warehouse)
+
+    add(_check_relationship, warehouse)
+    add(_check_quartiles, warehouse).add_argument("--allow-ties", action="store_true")
+    freshness = add(_check_freshness, warehouse)
+    freshness.add_argument("--as-of", type=datetime.fromisoformat, help="with an offset")
+    for option in ("--fare-limits", "--snapshot-limits"):
+        freshness.add_argument(option, type=_hours, nargs=2, metavar=("WARN_HOURS", "ERROR_HOURS"))
+
+    for report, count in ((_top_deals, 20), (_top_baselines, 10), (_top_routes, 10)):
+        add(report, warehouse).add_argument("--count", type=int, default=count)
+    add(_search, warehouse, output).add_argument("airports", nargs=2)
+    calendar = add(_calendar, warehouse, output)
+    calendar.add_argument("--as-of", type=date.fromisoformat)
+    calendar.add_argument("--horizon", type=int, default=30, metavar="DAYS")
+    calendar.add_argument("--step", type=int, default=3, metavar="DAYS")
+
+    stream = add(_stream, warehouse)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--inbox", help="the folder in which the feed lands")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+    run = add(_run, output)
+    run.add_argument("plan", choices=PLANS, metavar="plan", help=", ".join(PLANS))
+    run.add_argument("data_dir")
+    return parser

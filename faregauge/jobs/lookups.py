@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from faregauge.functions.keys import is_route
 from faregauge.operators import reports
+from faregauge.operators.search import current_prices
+from faregauge.schemas import STAGED_SNAPSHOTS
 from faregauge.storage import layout
 from faregauge.storage.warehouse import Warehouse
 
 
+def stored_baselines(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(layout.BASELINES).read()
+
+
 def stored_scores(
     warehouse: Warehouse,
     first_day: date | None = None,
@@ -29,13 +35,19 @@ def stored_scores(
     return warehouse.table(layout.SCORES).read(wanted)
 
 
+def route_prices(warehouse: Warehouse, route: tuple[str, str]) -> DataFrame:
+    """The current price and score of every itinerary between two airports."""
+    polls = stored_scores(warehouse, route=route).select(*STAGED_SNAPSHOTS)
+    return current_prices(polls, stored_baselines(warehouse))
+
+
 def top_deals(warehouse: Warehouse, count: int = 20) -> DataFrame:
     return reports.top_deals(stored_scores(warehouse), count)
 
 
 def top_baselines(warehouse: Warehouse, count: int = 10) -> DataFrame:
-    return reports.top_baselines(warehouse.table(layout.BASELINES).read(), count)
+    return reports.top_baselines(stored_baselines(warehouse), count)
 
 
 def top_routes(warehouse: Warehouse, count: int = 10) -> DataFrame:
-    return reports.top_routes(warehouse.table(layout.BASELINES).read(), count)
+    return reports.top_routes(stored_baselines(warehouse), count)

@@ -109,6 +109,10 @@ class FreshnessRule:
     warn_after: timedelta
     error_after: timedelta
 
+    def with_limits(self, limits: Sequence[timedelta] | None) -> "FreshnessRule":
+        """The rule with other limits for a warning and an error, if any are given."""
+        return FreshnessRule(self.source, self.stamp, *limits) if limits else self
+
 
 # One missed refresh is a warning and two are an error.
 FARE_FRESHNESS = FreshnessRule("fares_historical", "loaded_at", timedelta(31), timedelta(62))
