@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from faregauge.primitives.joins import matching, missing_from, null_safe_join
 from faregauge.schemas import ddl
 from faregauge.storage.folders import Folder, OwnFolder
-from faregauge.storage.scratch import materialize
-from faregauge.storage.table import BATCH, Table
+from faregauge.storage.scratch import materialized
+from faregauge.storage.table import Table
 
 _STAGED = "staged"
 _PARTITIONS = "partitions.json"
@@ -32,11 +32,11 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str], batch: str | N
 
     The table is its own memory of what was seen, so no state grows beside it.
     """
-    batch = batch or table.next_batch()
-    if any(partition[BATCH] != batch for partition in table.partitions()):
-        rows = materialize(rows, "incoming")
-        rows = missing_from(rows, stored_matches(table, rows, key).where(F.col(BATCH) != batch), key)
-    return table.append(rows, batch)
+    if not table.batches() or (batch and table.has_batch(batch)):
+        return table.append(rows, batch)
+    with materialized(rows, "incoming") as incoming:
+        new = missing_from(incoming, stored_matches(table, incoming, key), key)
+        return table.append(new, batch)
 
 
 def upsert(
@@ -54,11 +54,14 @@ def upsert(
     if not table.partitions():
         _rewrite(table, rows, [])
         return
-    winners = materialize(_winners(table, materialize(rows, "incoming"), key, version), "winners")
-    touched = winners.select(F.explode("_partitions")).distinct()
-    if partitions := [value for (value,) in touched.collect()]:
-        kept = missing_from(table.read(table.in_partitions(partitions)), winners, key)
-        _rewrite(table, kept.unionByName(winners.drop("_partitions")), partitions)
+    with (
+        materialized(rows, "incoming") as incoming,
+        materialized(_winners(table, incoming, key, version), "winners") as winners,
+    ):
+        touched = winners.select(F.explode("_partitions")).distinct()
+        if partitions := [value for (value,) in touched.collect()]:
+            kept = missing_from(table.read(table.in_partitions(partitions)), winners, key)
+            _rewrite(table, kept.unionByName(winners.drop("_partitions")), partitions)
 
 
 def finish_upserts(table: Table) -> None:

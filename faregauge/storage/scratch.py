@@ -1,6 +1,8 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,7 @@ from faregauge.storage.folders import OwnFolder
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach; it lasts until the application ends."""
-    folder = OwnFolder(spark, _shared_root(spark), f"faregauge-{label}")
+    folder = _own_folder(spark, label)
     folder.remove_on_exit()
     return folder.path
 
@@ -21,10 +23,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size of the rows, so a join broadcasts them only if they are under the broadcast threshold,
     and otherwise shuffles and splits its skewed partitions.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for a block, so that streams do not fill the disk."""
+    folder = _own_folder(rows.sparkSession, label)
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, _shared_root(spark), f"faregauge-{label}")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 BATCH = "batch"
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
+_REPLACEMENT = "base"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -99,9 +100,12 @@ class Table:
         return Folder(self.spark, f"{self._state_path}/{purpose}")
 
     def scan(self) -> DataFrame:
-        """The current rows, including the partition columns that filters can prune by."""
+        """The current rows with their partition columns. Unfinished appends are not shown."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        begun = {partition[BATCH] for partition in self.partitions()} if self.spec.batched else None
+        unfinished = begun and begun.difference(self.batches())
+        return rows.where(~F.col(BATCH).isin(unfinished)) if unfinished else rows
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The declared columns of the current rows; ``where`` may use partition columns."""
@@ -127,9 +131,10 @@ class Table:
         listed = F.expr(f"{partition.name} IN ({literals})") if literals else F.lit(False)
         return listed | F.isnull(partition.name) if None in values else listed
 
-    def partitions(self) -> list[dict[str, str | None]]:
-        """The column values of every stored partition, from the catalog."""
-        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def partitions(self, batch: str | None = None) -> list[dict[str, str | None]]:
+        """The column values of every stored partition, or of one batch's, from the catalog."""
+        scope = "" if batch is None else f"PARTITION ({BATCH} = {sql_text(batch)})"
+        names = self.spark.sql(f"SHOW PARTITIONS {self.name} {scope}").collect()
         levels = ([level.split("=") for level in name.split("/")] for (name,) in names)
         return [
             {column: None if value == _NULL_PARTITION else value for column, value in partition}
@@ -138,8 +143,7 @@ class Table:
 
     def partitions_of_batch(self, batch: str) -> set[str | None]:
         """The top-level partitions that an append wrote to."""
-        top = self.spec.partitions[0].name
-        return {partition[top] for partition in self.partitions() if partition[BATCH] == batch}
+        return {partition[self.spec.partitions[0].name] for partition in self.partitions(batch)}
 
     def batches(self) -> list[str]:
         """The names of the appends that have finished."""
@@ -167,16 +171,17 @@ class Table:
             raise ValueError(f"{self.name} is not laid out for appends")
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"Batch names consist of letters, digits and '_.-', unlike {batch!r}")
-        for partition in self.partitions():
-            if partition[BATCH] == batch:
-                self.clear(partition)
+        for partition in self.partitions(batch):
+            self.clear(partition)
         count, _ = self._overwrite(rows.withColumn(BATCH, F.lit(batch)), "dynamic")
         self.state("batches").write(batch)
         return count
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content."""
-        count, _ = self._overwrite(rows.withColumn(BATCH, F.lit("base")), "static")
+        count, _ = self._overwrite(rows.withColumn(BATCH, F.lit(_REPLACEMENT)), "static")
+        if self.spec.batched:
+            self.state("batches").write(_REPLACEMENT)
         return count
 
     def replace_partitions(self, rows: DataFrame, values: Collection[object]) -> int:
@@ -216,7 +221,8 @@ class Table:
         partition = self.partition_of() if self.spec.partitions else F.lit("")
         stored = self.conform(rows)
         if self.spec.cluster_by:
-            stored = stored.sortWithinPartitions(*self.spec.partition_columns, *self.spec.cluster_by)
+            order = [*self.spec.partition_columns, *self.spec.cluster_by]
+            stored = stored.sortWithinPartitions(order)
         observed = stored.observe(
             written, F.count("*").alias("rows"), F.collect_set(F.array(partition)).alias("into")
         )

@@ -14,7 +14,7 @@ from faregauge.primitives.ranking import first_per_group
 from faregauge.schemas import ITINERARY
 from faregauge.storage import layout
 from faregauge.storage.merge import append_new, stored_matches, upsert
-from faregauge.storage.scratch import materialize
+from faregauge.storage.scratch import materialized
 from faregauge.storage.warehouse import Warehouse
 from faregauge.streaming.feeds import for_each_batch, into_table, table_stream
 from faregauge.streaming.scoring import delivery_scores
@@ -52,12 +52,12 @@ def track_crossings(
     def track(arrived: DataFrame, batch: str) -> None:
         states = warehouse.table(layout.ITINERARY_STATES)
         events = warehouse.table(layout.THRESHOLD_CROSSINGS)
-        scores = materialize(scored(delivery_scores(arrived, baselines)), "scored-deliveries")
-        if not events.has_batch(batch):
-            known = stored_matches(states, scores, ITINERARY)
-            events.write_batch(threshold_crossings(scores, known), batch)
-        latest = first_per_group(scores, ITINERARY, [F.desc("polled_at"), F.asc("delivery_id")])
-        upsert(states, latest, ITINERARY, F.col("polled_at"))
+        with materialized(scored(delivery_scores(arrived, baselines)), "deliveries") as scores:
+            if not events.has_batch(batch):
+                known = stored_matches(states, scores, ITINERARY)
+                events.write_batch(threshold_crossings(scores, known), batch)
+            latest = first_per_group(scores, ITINERARY, [F.desc("polled_at"), F.asc("delivery_id")])
+            upsert(states, latest, ITINERARY, F.col("polled_at"))
 
     return for_each_batch(deliveries, warehouse, "track_crossings", track)
 

@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB's and with plain Python rows, ignoring row order."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from faregauge.plans.catalog import plan_sql
@@ -33,12 +35,29 @@ def sql_rows(data_dir: str, name: str) -> list[dict]:
     return connect(data_dir).sql(plan_sql(name)).to_arrow_table().to_pylist()
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
-    """The frame has the columns, types and rows of the SQL file of that name."""
+def sql_dtypes(data_dir: str, name: str) -> list[tuple[str, str]]:
+    """The columns of the SQL file of that name, with their types as Spark spells them."""
     relation = connect(data_dir).sql(plan_sql(name))
-    types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in relation.types]
-    assert frame.dtypes == list(zip(relation.columns, types))
-    assert_same_rows(frame, relation.to_arrow_table().to_pylist())
+    types = [str(kind).lower() for kind in relation.types]
+    return [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in zip(relation.columns, types)]
+
+
+def input_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def values_of(frame: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several; nulls come first."""
+    rows = [tuple(row.values()) for row in rows_of(frame.select(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
+def grouped(rows: Iterable[Row], *columns: str) -> dict[tuple, list[Row]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[column] for column in columns)].append(row)
+    return dict(groups)
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Row], expected: Iterable[Row]) -> None:
