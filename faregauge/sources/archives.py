@@ -44,12 +44,12 @@ class DecodedArchives:
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder that are named like ``sample_2025_1.zip``, as archive rows.
+    """The files under a folder that are named like ``sample_2025_1.zip``, as archive rows.
 
     A file's id is its modification time in milliseconds followed by 20 bits of a hash of its
     path, so that a later download has a greater id.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
     name = F.substring_index("path", "/", -1)
     path_hash = F.pmod(F.xxhash64("path"), F.lit(1 << 20))
     return files.where(name.rlike(_RELEASE_IN_NAME)).select(

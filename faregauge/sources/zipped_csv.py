@@ -160,6 +160,8 @@ def _parse(block: bytes, width: int, positions: list[int | None]) -> tuple[pa.Ta
         ragged += 1
         return "skip"
 
+    # Arrow would take a U+FEFF at the very start for a byte-order mark.
+    block = b"\n" + block
     table = arrow_csv.read_csv(
         pa.BufferReader(block),
         arrow_csv.ReadOptions(

@@ -92,7 +92,8 @@ class Table:
             f"USING parquet {f'PARTITIONED BY ({partitions})' if partitions else ''} "
             f"LOCATION {sql_text(self.path)}"
         )
-        if partitions and folder.names():
+        # Where a file sink writes, Spark finds the partitions through the sink's own log.
+        if partitions and folder.names() and not folder.has("_spark_metadata"):
             self.spark.catalog.recoverPartitions(self.name)
 
     def state(self, purpose: str) -> Folder:

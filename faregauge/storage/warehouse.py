@@ -1,6 +1,7 @@
 """A warehouse: one folder on shared storage, shown in the catalog as one database per layer."""
 
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,6 @@ class Warehouse:
         if not self.spark.catalog.databaseExists(database):
             create = f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(location)}"
             self.spark.sql(create)
-        elif (found := self.spark.catalog.getDatabase(database).locationUri) != location:
+        elif (found := unquote(self.spark.catalog.getDatabase(database).locationUri)) != location:
             raise ValueError(f"Database {database} belongs to another warehouse, at {found}")
         return database
