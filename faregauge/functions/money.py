@@ -63,7 +63,7 @@ def best_score_first(price: Column, baseline: Column) -> list[Column]:
     The double decides nearly every comparison. Where it ties, 36 decimals of the quotient
     follow, which tell any two different ratios of money apart.
     """
-    divisor = F.nullif(to_cents(baseline), F.lit(0))
+    divisor = F.when(baseline != 0, to_cents(baseline))
     keys = [deal_score(price, baseline).desc_nulls_last()]
     dividend = to_cents(price)
     for _ in range(3):

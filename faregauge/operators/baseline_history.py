@@ -9,29 +9,47 @@ from faregauge.primitives.quantiles import cumulative, histogram, quartiles
 from faregauge.schemas import MARKET, QUARTILES
 from faregauge.storage.scratch import materialize
 
+LOADS_PER_HISTOGRAM = 8
 
-def baseline_states(fares: DataFrame, after: Column | None = None) -> DataFrame:
+
+def baseline_states(
+    fares: DataFrame, after: Column | None = None, loads_per_histogram: int = LOADS_PER_HISTOGRAM
+) -> DataFrame:
     """Per market and load (``valid_from``), the quartiles and count of the fares known by then.
 
-    With ``after``, only later loads are looked at, and all earlier ones are counted as one.
+    Consecutive loads share one histogram, with a column of counts for each. A market's fares are
+    thus sorted once for several loads, and not copied to each later load. With ``after``, only
+    later loads get a state, and all earlier ones are counted as one.
     """
     fares = by_market(fares)
-    loads = fares.select(*MARKET, F.col("loaded_at").alias("valid_from"))
     if after is not None:
-        loads = loads.where(F.col("valid_from") > after)
         fares = fares.withColumn("loaded_at", F.greatest("loaded_at", after))
-    loads = materialize(loads.distinct(), "market-loads")
-    state = [*MARKET, "valid_from"]
-    known = (
-        null_safe_join(histogram(fares, [*MARKET, "loaded_at"], "fare_usd"), loads, MARKET)
-        .where(F.col("loaded_at") <= F.col("valid_from"))
-        .groupBy(*state, "fare_usd")
-        .agg(F.sum("n").alias("n"))
+    loads = materialize(_numbered_loads(fares), "market-loads")
+
+    def first_of_run(load: str) -> Column:
+        return F.col(load) - F.col(load) % loads_per_histogram
+
+    runs = F.sequence(first_of_run("load"), first_of_run("last_load"), F.lit(loads_per_histogram))
+    placed = null_safe_join(fares, loads, [*MARKET, "loaded_at"]).withColumn("run", F.explode(runs))
+    keys = [*MARKET, "run"]
+    slots = {f"known{step}": F.col("run") + step for step in range(loads_per_histogram)}
+    known = [F.count_if(F.col("load") <= load).alias(slot) for slot, load in slots.items()]
+    states = [
+        F.struct(
+            load.alias("load"),
+            *quartiles("fare_usd", QUARTILES, slot),
+            F.sum(slot).alias("sample_size"),
+        )
+        for slot, load in slots.items()
+    ]
+    numbered_states = (
+        cumulative(histogram(placed, keys, "fare_usd", *known), keys, "fare_usd", list(slots))
+        .groupBy(*keys)
+        .agg(F.inline(F.array(*states)))
     )
-    return (
-        cumulative(known, state, "fare_usd")
-        .groupBy(*state)
-        .agg(*quartiles("fare_usd", QUARTILES), F.sum("n").alias("sample_size"))
+    wanted = loads if after is None else loads.where(F.col("loaded_at") > after)
+    return null_safe_join(numbered_states, wanted, [*MARKET, "load"]).select(
+        *MARKET, F.col("loaded_at").alias("valid_from"), *QUARTILES, "sample_size"
     )
 
 
@@ -68,3 +86,14 @@ def baseline_versions(states: DataFrame, current: DataFrame | None = None) -> Da
             "sample_size",
         )
     )
+
+
+def _numbered_loads(fares: DataFrame) -> DataFrame:
+    """Each market's loads, numbered from 0 in ``load`` up to its ``last_load``."""
+    market = Window.partitionBy(*MARKET)
+    return (
+        fares.select(*MARKET, "loaded_at")
+        .distinct()
+        .withColumn("load", F.row_number().over(market.orderBy("loaded_at")) - 1)
+        .withColumn("last_load", F.max("load").over(market))
+    )

@@ -62,18 +62,19 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
 class OrderedGroups:
     """Groups of rows that are read in order.
 
-    ``piece`` cuts groups into stretches and must never fall along that order. It is null for
-    the groups that stay whole, and ``None`` if all do.
+    The groups for which ``crowded`` holds are cut into stretches by ``piece``, which must never
+    fall along that order. Without ``crowded``, all groups stay whole.
     """
 
     keys: Sequence[str]
-    piece: Column | None = None
+    piece: Column
+    crowded: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], piece: Column) -> "OrderedGroups":
-        """Count the groups of ``rows`` now, and cut the crowded ones by ``piece``."""
-        crowded = [bucket for (bucket,) in _crowded_buckets(rows, keys).collect()]
-        return cls(keys, F.when(_bucket(rows, keys).isin(crowded), piece) if crowded else None)
+        """Count the groups of ``rows`` now, to find the crowded ones."""
+        buckets = [bucket for (bucket,) in _crowded_buckets(rows, keys).collect()]
+        return cls(keys, piece, _bucket(rows, keys).isin(buckets) if buckets else None)
 
     @classmethod
     def over_time(cls, rows: DataFrame, keys: Sequence[str], instant: str) -> "OrderedGroups":
@@ -82,7 +83,7 @@ class OrderedGroups:
 
     def aggregate(self, rows: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
         """Aggregate within the groups. If none is crowded, later scans reuse this shuffle."""
-        placed = rows.repartition(*self.keys) if self.piece is None else rows
+        placed = rows.repartition(*self.keys) if self.crowded is None else rows
         return placed.groupBy(*self.keys, *by).agg(*measures)
 
     def before(self, rows: DataFrame, order: Sequence[str], **aggregates: Running) -> DataFrame:
@@ -113,8 +114,8 @@ class OrderedGroups:
             "_block", F.when(own, block).otherwise(block - 1)
         )
         minute = floor_div(F.col("_offset"), micros(_TIME_PIECE))
-        piece = None if self.piece is None else F.when(self.piece.isNotNull(), minute)
-        blocks, order = OrderedGroups([*self.keys, "_block"], piece), ["_offset", "_own"]
+        blocks = OrderedGroups([*self.keys, "_block"], minute, self.crowded)
+        order = ["_offset", "_own"]
         twice = blocks.before(twice, order, _next_low=(F.min, F.when(~own, F.col(value))))
         return (
             blocks.after(twice.where(own), order, _own_low=(F.min, F.col(value)))
@@ -134,13 +135,14 @@ class OrderedGroups:
 
         sort_keys = [direction(name) for name in order]
         inputs = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
-        if self.piece is None:
+        if self.crowded is None:
             return inputs.withColumns(over(_earlier_rows(self.keys, sort_keys)))
 
         pieces = [*self.keys, "_piece"]
-        inputs = inputs.withColumns({"_piece": self.piece, "_carried": F.lit(False)})
+        piece = F.when(self.crowded, self.piece)
+        inputs = inputs.withColumns({"_piece": piece, "_carried": F.lit(False)})
         carried = (
-            inputs.where(F.col("_piece").isNotNull())
+            inputs.where(self.crowded)
             .groupBy(*pieces)
             .agg(*[merge(name).alias(name) for name, (merge, _) in aggregates.items()])
             .withColumns(over(_earlier_rows(self.keys, [direction("_piece")])))
@@ -174,13 +176,14 @@ def _number_in_pieces(
     """Equal rows are numbered as one range, which is dealt out to tasks before it is unrolled."""
     step = _task_rows(rows)
     copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    ranges = OrderedGroups(keys, F.col(order[0])).before(
+    ranges = OrderedGroups(keys, F.col(order[0]), crowded=F.lit(True)).before(
         copies, order, _earlier=(F.sum, F.col("_copies"))
     )
     earlier = F.coalesce("_earlier", F.lit(0))
     last = earlier + F.col("_copies")
     stretches = ranges.withColumn("_first", F.explode(F.sequence(earlier + 1, last, F.lit(step))))
     numbers = F.sequence("_first", F.least(F.col("_first") + (step - 1), last))
-    return stretches.repartition(*keys, "_first").select(
+    # The count is given, or Spark would merge these partitions for being small as yet.
+    return stretches.repartition(_shuffle_partitions(rows), *keys, "_first").select(
         *rows.columns, F.explode(numbers).alias(name)
     )

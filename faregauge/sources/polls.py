@@ -21,7 +21,6 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def poll_snapshots(messages: DataFrame) -> DataFrame:
     """One raw snapshot per offer of every readable message, with its id and lead time derived."""
     lead_time = F.datediff("departure_date", utc_day("polled_at")).cast("bigint")
-    # Filtering instead would push a second copy of the JSON parse below the projection.
     offers = F.when(F.isnull("reason"), F.col("message.offers"))
     return (
         _parsed(messages)
@@ -37,10 +36,16 @@ def poll_snapshots(messages: DataFrame) -> DataFrame:
 
 def unreadable_messages(messages: DataFrame) -> DataFrame:
     """The messages that give no snapshots because they cannot be read, each with the reason."""
-    return _parsed(messages).where(F.isnotnull("reason")).select(*POLL_MESSAGES, "reason")
+    reason = F.explode(F.array_compact(F.array("reason"))).alias("reason")
+    return _parsed(messages).select(*POLL_MESSAGES, reason)
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
+    """Adds ``message``, ``polled_at`` and, to unreadable messages, a ``reason``.
+
+    Callers drop rows by exploding an empty array, since a filter would be pushed below this
+    projection and parse the JSON again for every field that it mentions.
+    """
     # The parser accepts a good beginning with a bad end. Put inside an envelope, only a payload
     # that is exactly one JSON value lets it reach the field behind.
     envelope = F.from_json(

@@ -7,6 +7,7 @@ import logging
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -174,13 +175,13 @@ class Table:
             raise ValueError(f"Batch names consist of letters, digits and '_.-', unlike {batch!r}")
         for partition in self.partitions(batch):
             self.clear(partition)
-        count, _ = self._overwrite(rows.withColumn(BATCH, F.lit(batch)), "dynamic")
+        count = self._overwrite(rows.withColumn(BATCH, F.lit(batch)), "dynamic")["rows"]
         self.state("batches").write(batch)
         return count
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content."""
-        count, _ = self._overwrite(rows.withColumn(BATCH, F.lit(_REPLACEMENT)), "static")
+        count = self._overwrite(rows.withColumn(BATCH, F.lit(_REPLACEMENT)), "static")["rows"]
         if self.spec.batched:
             self.state("batches").write(_REPLACEMENT)
         return count
@@ -189,12 +190,16 @@ class Table:
         """Make the rows the content of the given partitions, and touch no other file."""
         if len(self.spec.partition_columns) != 1:
             raise ValueError(f"{self.name} does not have a single partition column")
-        count, written = self._overwrite(rows, "dynamic")
-        emptied = {None if value is None else str(value) for value in values} - written
-        for partition in self.partitions() if emptied else ():
-            if emptied.issuperset(partition.values()):
-                self.clear(partition)
-        return count
+        name = self.spec.partitions[0].name
+        # Inside an array, a null is collected like any other value.
+        filled = F.flatten(F.collect_set(F.array(name))).cast("array<string>").alias("filled")
+        written = self._overwrite(rows, "dynamic", filled)
+        given = {None if value is None else str(value) for value in values}
+        if emptied := given.difference(written["filled"]):
+            for partition in self.partitions():
+                if partition[name] in emptied:
+                    self.clear(partition)
+        return written["rows"]
 
     def clear(self, partition: Mapping[str, object]) -> None:
         """Empty the partitions that have these values in their leading partition columns."""
@@ -216,18 +221,15 @@ class Table:
     def _insert(self, mode: str) -> str:
         return f"INSERT OVERWRITE TABLE {self.name} WITH (partitionOverwriteMode = '{mode}')"
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> tuple[int, set[str | None]]:
-        """Write the rows; gives their number and the top-level partitions that received any."""
-        written = Observation()
-        partition = self.partition_of() if self.spec.partitions else F.lit("")
+    def _overwrite(self, rows: DataFrame, mode: str, *metrics: Column) -> dict[str, Any]:
+        """Write the rows, and give their number as ``rows`` along with any other aggregates."""
         stored = self.conform(rows)
         if self.spec.cluster_by:
             order = [*self.spec.partition_columns, *self.spec.cluster_by]
             stored = stored.sortWithinPartitions(order)
-        observed = stored.observe(
-            written, F.count("*").alias("rows"), F.collect_set(F.array(partition)).alias("into")
-        )
+        observation = Observation()
+        observed = stored.observe(observation, F.count("*").alias("rows"), *metrics)
         rows.sparkSession.sql(f"{self._insert(mode)} SELECT * FROM {{rows}}", rows=observed)
-        metrics = written.get
-        log.info("Wrote %d rows to %s", metrics["rows"], self.name)
-        return metrics["rows"], {value for (value,) in metrics["into"]}
+        written = observation.get
+        log.info("Wrote %d rows to %s", written["rows"], self.name)
+        return written

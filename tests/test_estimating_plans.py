@@ -2,6 +2,7 @@
 
 import heapq
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -234,10 +235,8 @@ def test_price_drop_prediction(found, data, snapshots, newest_poll):
 def test_learned_price_anomalies(found, snapshots):
     added = ("anomaly_rank", "expected_price_usd", "anomaly_score", "direction")
     assert_same_rows(without(found, *added), snapshots)
-    ranked = sorted(found, key=lambda row: row["anomaly_rank"])
-    scores = [row["anomaly_score"] for row in ranked]
-    assert [row["anomaly_rank"] for row in ranked] == list(range(1, len(found) + 1))
-    assert scores == sorted(scores, reverse=True)
+    negated = sorted(-row["anomaly_score"] for row in found)
+    assert all(r["anomaly_rank"] == bisect_left(negated, -r["anomaly_score"]) + 1 for r in found)
 
 
 def test_stream_scores_during_refresh(found, data_dir):

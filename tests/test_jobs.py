@@ -193,8 +193,10 @@ def test_history_kept_load_by_load_equals_one_built_at_once(spark, warehouse):
     incremental.update_baseline_history(warehouse, fares)
 
     assert files_of(table) == files
-    assert values_of(table.read(), "version_number", "valid_to") == [(1, at(2)), (2, at(3)), (3, None)]
-    assert_same_rows(table.read(), rows_of(baseline_versions(baseline_states(clean_fares(fares)))))
+    ends = values_of(table.read(), "version_number", "valid_to")
+    assert ends == [(1, at(2)), (2, at(3)), (3, None)]
+    states = baseline_states(clean_fares(fares), loads_per_histogram=3)
+    assert_same_rows(table.read(), rows_of(baseline_versions(states)))
 
 
 def test_rolling_baselines_need_only_the_new_year_of_fares(spark, warehouse):

@@ -64,7 +64,7 @@ def test_ratio_medians_are_exact_within_and_across_bands(spark, rows, scale):
 def test_running_aggregates_carry_over_from_piece_to_piece(spark, rows):
     frame, span = as_frame(spark, rows), timedelta(seconds=200)
     groups = OrderedGroups.over_time(frame, ["g"], "t")
-    assert groups.piece is not None
+    assert groups.crowded is not None
 
     def others(row, is_wanted):
         return [o["v"] for o in rows if o["g"] == row["g"] and is_wanted(o["t"] - row["t"])]
@@ -95,4 +95,4 @@ def test_rows_are_numbered_without_gaps_even_among_many_copies(spark, rows):
 @pytest.mark.parametrize(("group_count", "row_count"), [(1, 30), (5000, 50_000)])
 def test_small_or_evenly_spread_groups_are_left_whole(spark, group_count, row_count):
     rows = spark.range(row_count).withColumn("g", F.col("id") % group_count)
-    assert OrderedGroups.of(rows, ["g"], F.col("id")).piece is None
+    assert OrderedGroups.of(rows, ["g"], F.col("id")).crowded is None
