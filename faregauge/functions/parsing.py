@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\s*+\z"
+_PLAIN_WHOLE_NUMBER = r"\A\d{1,18}+(?:\.0*+)?\z"
 _DATE = r"\A\d{4}-\d\d-\d\d\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _TIME_WITHOUT_SECONDS = r"(T\d\d:\d\d)(?=[Z+-])"
@@ -24,7 +25,9 @@ def whole_number(number: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """An integer that may be written with a zero fraction, like ``1.00``."""
-    return F.when(text.rlike(_NUMBER), whole_number(text.try_cast("decimal(38,18)")))
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
+    general = whole_number(text.try_cast("decimal(38,18)"))
+    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), plain).when(text.rlike(_NUMBER), general)
 
 
 def parse_date(text: Column) -> Column:

@@ -23,7 +23,8 @@ def stage_new_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Stage the deliveries since the last run whose snapshot id is new, however late they are."""
 
     def stage(arrived: DataFrame, batch: str) -> None:
-        first = first_per_snapshot(stage_snapshots(arrived, ["delivery_id"]), [F.asc("delivery_id")])
+        staged = stage_snapshots(arrived, ["delivery_id"])
+        first = first_per_snapshot(staged, [F.asc("delivery_id")])
         append_new(warehouse.table(layout.STAGED_SNAPSHOTS), first, ["snapshot_id"], batch)
 
     consume(deliveries, "delivery_id", warehouse.state("stage_new_deliveries"), stage)
@@ -31,10 +32,11 @@ def stage_new_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 def merge_new_deliveries(warehouse: Warehouse, deliveries: DataFrame, baselines: DataFrame) -> None:
     """Score the deliveries since the last run and merge them into the stored scores."""
-    progress = warehouse.state("merge_new_deliveries")
-    consume(
-        deliveries, "delivery_id", progress, lambda rows, _: merge_scores(warehouse, rows, baselines)
-    )
+
+    def merge(arrived: DataFrame, _: str) -> None:
+        merge_scores(warehouse, arrived, baselines)
+
+    consume(deliveries, "delivery_id", warehouse.state("merge_new_deliveries"), merge)
 
 
 def merge_scores(warehouse: Warehouse, deliveries: DataFrame, baselines: DataFrame) -> None:

@@ -46,7 +46,9 @@ def refresh(
         "baselines": build.rebuild_baselines,
         "scores": build.rebuild_scores,
         "tests": lambda: build.test(batch),
-        "events": lambda: publish_price_drops(warehouse, stored_scores(warehouse), threshold, batch),
+        "events": lambda: publish_price_drops(
+            warehouse, stored_scores(warehouse), threshold, batch
+        ),
     }
     finished = warehouse.state(batch)
     for name, step in steps.items():

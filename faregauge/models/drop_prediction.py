@@ -1,6 +1,7 @@
 """Buy or wait: the chance that an itinerary gets noticeably cheaper within a few days."""
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 from decimal import Decimal
 
@@ -69,22 +70,23 @@ def labelled_observations(snapshots: DataFrame, drop: Decimal, horizon: timedelt
     )
 
 
-def prediction_quality(predictions: DataFrame) -> DataFrame:
-    """One row: the share of drops, the Brier score and the area under the ROC curve.
+def prediction_quality(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The share of drops, the Brier score and the area under the ROC curve.
 
     Probabilities are counted in steps of 0.00001, and only those counts are ranked.
     """
     outcome = F.col("did_drop")
     steps = histogram(
         predictions.withColumn("step", F.floor(F.col("drop_probability") * _PROBABILITY_STEPS)),
-        [],
+        by,
         "step",
         F.count_if(outcome).alias("drops"),
         F.count_if(~outcome).alias("holds"),
         F.sum((F.col("drop_probability") - outcome.cast("int")) ** 2).alias("squared_error"),
     )
     outranked = F.col("drops") * (F.col("holds_upto") - F.col("holds") / 2)
-    return cumulative(steps, [], "step", ["holds"]).agg(
+    ranked = cumulative(steps, by, "step", ["holds"])
+    return ranked.groupBy(*by).agg(
         F.zeroifnull(F.sum("n")).alias("observation_count"),
         (F.sum("drops") / F.sum("n")).alias("drop_rate"),
         (F.sum("squared_error") / F.sum("n")).alias("brier_score"),

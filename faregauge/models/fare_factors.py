@@ -9,15 +9,11 @@ from faregauge.functions.money import money_ratio
 from faregauge.operators.baselines import MIN_SAMPLES, well_sampled
 from faregauge.operators.scoring import scored
 from faregauge.operators.staging import by_market, in_calendar_quarters
+from faregauge.primitives.joins import fits_broadcast, lookup
 from faregauge.primitives.quantiles import lower_middle
 from faregauge.schemas import MARKET, ROUTE
 from faregauge.storage.scratch import materialize
 
-# Carrier effects are broadcast only while their codes and values fit in this many bytes.
-MAX_BROADCAST_BYTES = 8 << 20
-
-_EFFECT_ROW_BYTES = 64
-
 
 def fit_price_factors(scores: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Per route, the factors in ``price / median = level * daily_rush^rush * weekend^is_weekend``.
@@ -84,7 +80,7 @@ def thin_market_fares(fares: DataFrame, max_samples: int = MIN_SAMPLES) -> DataF
     predicted = F.exp(F.col("intercept") + F.col("slope") * F.log("median_distance_miles"))
     # Only thin markets are gathered, so no list is longer than max_samples.
     medians = (
-        usable.join(thin, list(MARKET))
+        lookup(usable, thin, MARKET, "inner")
         .groupBy(*MARKET, "sample_size")
         .agg(
             lower_middle(F.collect_list("distance_miles")).alias("median_distance_miles"),
@@ -97,9 +93,7 @@ def thin_market_fares(fares: DataFrame, max_samples: int = MIN_SAMPLES) -> DataF
     )
 
 
-def carrier_effects(
-    fares: DataFrame, sweeps: int = 10, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def carrier_effects(fares: DataFrame, sweeps: int = 10) -> DataFrame:
     """How dear each carrier is beside its rivals in the same markets.
 
     Log fare is fitted as a market effect plus a carrier effect, by averaging out each in turn.
@@ -109,10 +103,10 @@ def carrier_effects(
     sums = usable.groupBy(*MARKET, "carrier").agg(
         F.count("*").alias("n"), F.sum(F.log("fare_usd")).alias("total")
     )
-    cells = materialize(sums, "carrier-cells").repartition(*MARKET)
-    carriers = cells.select("carrier").distinct()
-    (size,) = carriers.agg(F.sum(F.octet_length("carrier") + _EFFECT_ROW_BYTES)).first()
-    is_small = (size or 0) <= max_broadcast_bytes
+    stored = materialize(sums, "carrier-cells")
+    carriers = stored.groupBy("carrier").agg(F.sum("total").alias("total"))
+    is_small = fits_broadcast(stored) or fits_broadcast(materialize(carriers, "carriers"))
+    cells = stored.repartition(*MARKET)
 
     def leftover(effect: str) -> Column:
         return F.sum(F.col("total") - F.col("n") * F.col(effect))
@@ -131,6 +125,8 @@ def carrier_effects(
     effects = sweep(cells.withColumn("effect", F.lit(0.0)))
     for _ in range(sweeps - 1):
         known = effects.select("carrier", "effect")
-        known = F.broadcast(known) if is_small else materialize(known, "carrier-effects")
-        effects = sweep(cells.join(known, "carrier"))
+        if is_small:
+            effects = sweep(cells.join(F.broadcast(known), "carrier"))
+        else:
+            effects = sweep(lookup(stored, materialize(known, "carrier-effects"), ["carrier"]))
     return effects.withColumn("price_factor", F.exp("effect")).drop("effect")

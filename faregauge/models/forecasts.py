@@ -3,6 +3,7 @@
 After the daily medians, a route is one row per calendar day, however often it is polled.
 """
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,8 @@ _POOLED_WEEKS = 8
 _MAX_PERSISTENCE = 0.95
 # In the level that a route returns to, a day's weight halves over this many days.
 _LEVEL_HALF_LIFE = 7
+# The width of a normal interval counts for this many rehearsed forecasts.
+_NORMAL_WIDTH_ROWS = 20
 
 
 def daily_prices(snapshots: DataFrame) -> DataFrame:
@@ -74,39 +77,34 @@ def seasonal_forecast(
 
     A route's log price is a level, a weekday effect and a deviation that fades at the route's
     own rate. The weekday effects lean on those of all routes, since each route has few weeks.
+    Intervals are as wide as they needed to be in a rehearsal on the last week of training.
     """
-    fits = _weekly_fits(daily.where(F.col("day") < first_test_day), min_training_days)
-    fading = F.pow("persistence", F.datediff("day", "last_day"))
-    expected = (
-        F.col("level")
-        + fading * (F.col("last_adjusted") - F.col("level"))
-        + F.zeroifnull(F.get("weekday_effects", F.weekday("day")))
-    )
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.col("spread") * F.sqrt(1 - fading**2)
+    training = daily.where(F.col("day") < first_test_day)
+    rehearsal = _log_forecasts(training, F.date_sub(first_test_day, 7), min_training_days - 7)
+    miss = F.try_divide(F.abs(F.log1p("price_usd") - F.col("expected")), F.col("deviation"))
+    needed = F.zeroifnull(F.percentile_approx(miss, coverage))
+    normal = NormalDist().inv_cdf((1 + coverage) / 2)
+    (width,) = rehearsal.agg(shrunk(needed, F.count(miss), normal, _NORMAL_WIDTH_ROWS)).first()
 
-    def dollars(log_price: Column) -> Column:
-        return F.greatest(F.expm1(log_price), F.lit(0.0))
+    def dollars(deviations: float) -> Column:
+        return F.greatest(F.expm1(F.col("expected") + deviations * F.col("deviation")), F.lit(0.0))
 
-    return (
-        daily.where(F.col("day") >= first_test_day)
-        .join(fits, list(ROUTE))
-        .select(
-            *ROUTE,
-            F.col("day").alias("forecast_date"),
-            "training_days",
-            F.col("price_usd").alias("actual_usd"),
-            "last_value_usd",
-            dollars(expected).alias("forecast_usd"),
-            dollars(expected - margin).alias("lower_usd"),
-            dollars(expected + margin).alias("upper_usd"),
-        )
+    return _log_forecasts(daily, first_test_day, min_training_days).select(
+        *ROUTE,
+        F.col("day").alias("forecast_date"),
+        "training_days",
+        F.col("price_usd").alias("actual_usd"),
+        "last_value_usd",
+        dollars(0).alias("forecast_usd"),
+        dollars(-width).alias("lower_usd"),
+        dollars(width).alias("upper_usd"),
     )
 
 
-def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
-    """One row: the mean error beside that of repeating the last value, and interval coverage."""
+def forecast_accuracy(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The mean error beside that of repeating the last value, and interval coverage."""
     actual = F.col("actual_usd").cast("double")
-    return forecasts.agg(
+    return forecasts.groupBy(*by).agg(
         F.count("*").alias("forecast_count"),
         F.avg(F.abs(F.col("forecast_usd") - actual)).alias("model_error_usd"),
         F.avg(F.abs(F.col("last_value_usd") - actual)).alias("last_value_error_usd"),
@@ -114,11 +112,28 @@ def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _log_forecasts(daily: DataFrame, first_day: Column, min_days: int) -> DataFrame:
+    """The days from ``first_day`` with their ``expected`` log price and its ``deviation``."""
+    fits = _weekly_fits(daily.where(F.col("day") < first_day), min_days)
+    fading = F.pow("persistence", F.datediff("day", "last_day"))
+    expected = (
+        F.col("level")
+        + fading * (F.col("last_adjusted") - F.col("level"))
+        + F.zeroifnull(F.get("weekday_effects", F.weekday("day")))
+    )
+    return (
+        daily.where(F.col("day") >= first_day)
+        .join(fits, list(ROUTE))
+        .withColumns({"expected": expected, "deviation": F.col("spread") * F.sqrt(1 - fading**2)})
+    )
+
+
 def _weekly_fits(training: DataFrame, min_days: int) -> DataFrame:
     route, weekday = Window.partitionBy(*ROUTE), F.col("weekday")
     route_weekday = Window.partitionBy(*ROUTE, weekday)
     day_before = route.orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     log_price, centre = F.log1p("price_usd"), F.get("quartiles", 1)
+    offset = log_price - centre
     reach = _OUTLIER_LIMIT * robust_spread(F.col("quartiles"))
     days = (
         training.withColumns(
@@ -130,14 +145,11 @@ def _weekly_fits(training: DataFrame, min_days: int) -> DataFrame:
             }
         )
         .where(F.col("training_days") >= min_days)
-        .withColumn(
-            "deviation",
-            F.when(reach > 0, clip(log_price - centre, -reach, reach)).otherwise(log_price - centre),
-        )
+        .withColumn("offset", F.when(reach > 0, clip(offset, -reach, reach)).otherwise(offset))
     )
-    pooled_week = days.groupBy(weekday).agg(F.avg("deviation").alias("pooled_effect"))
+    pooled_week = days.groupBy(weekday).agg(F.avg("offset").alias("pooled_effect"))
     effect = shrunk(
-        F.avg("deviation").over(route_weekday),
+        F.avg("offset").over(route_weekday),
         F.count("*").over(route_weekday),
         F.col("pooled_effect"),
         _POOLED_WEEKS,
@@ -148,7 +160,7 @@ def _weekly_fits(training: DataFrame, min_days: int) -> DataFrame:
         # The broadcast side has one row per weekday.
         days.join(F.broadcast(pooled_week), "weekday")
         .withColumn("effect", effect)
-        .withColumn("adjusted", centre + F.col("deviation") - F.col("effect"))
+        .withColumn("adjusted", centre + F.col("offset") - F.col("effect"))
         .withColumn("previous", F.max("adjusted").over(day_before))
         .groupBy(*ROUTE, "training_days", "last_day")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregauge.operators.staging import by_market
-from faregauge.primitives.joins import null_safe_join
+from faregauge.primitives.joins import lookup, null_safe_join
 from faregauge.primitives.quantiles import cumulative, histogram, quartiles
 from faregauge.schemas import MARKET, QUARTILES
 from faregauge.storage.scratch import materialize
@@ -30,7 +30,7 @@ def baseline_states(
         return F.col(load) - F.col(load) % loads_per_histogram
 
     runs = F.sequence(first_of_run("load"), first_of_run("last_load"), F.lit(loads_per_histogram))
-    placed = null_safe_join(fares, loads, [*MARKET, "loaded_at"]).withColumn("run", F.explode(runs))
+    placed = lookup(fares, loads, [*MARKET, "loaded_at"]).withColumn("run", F.explode(runs))
     keys = [*MARKET, "run"]
     slots = {f"known{step}": F.col("run") + step for step in range(loads_per_histogram)}
     known = [F.count_if(F.col("load") <= load).alias(slot) for slot, load in slots.items()]

@@ -9,7 +9,7 @@ from faregauge.functions.keys import surrogate_key
 from faregauge.functions.money import fences, money_ratio
 from faregauge.functions.utc import utc_day
 from faregauge.operators.staging import by_market
-from faregauge.primitives.joins import matching
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.quantiles import (
     MEDIAN,
     P25,
@@ -64,7 +64,8 @@ def baselines_after_load(fares: DataFrame, load_day: date | None) -> DataFrame:
     is_new = utc_day("loaded_at") >= F.lit(load_day)
     touched = materialize(fares.where(is_new).select(*MARKET).distinct(), "touched-markets")
     earlier = F.count_if(~is_new).alias("earlier")
-    counts = histogram(matching(fares, touched, MARKET), MARKET, "fare_usd", earlier, *_volume())
+    affected = lookup(fares, touched, MARKET, "left_semi")
+    counts = histogram(affected, MARKET, "fare_usd", earlier, *_volume())
     updated = (
         cumulative(counts, MARKET, "fare_usd", ["n", "earlier"])
         .groupBy(*MARKET)
@@ -84,6 +85,26 @@ def newest_load_day(raw_fares: DataFrame) -> date | None:
     return day
 
 
+def baselines_without_loads(fares: DataFrame, loads: DataFrame) -> DataFrame:
+    """The markets that some loads (by ``loaded_at``) feed, with and without those loads' fares."""
+    unwanted = materialize(loads.select("loaded_at", F.lit(True).alias("unwanted")), "loads")
+    marked = lookup(by_market(fares), unwanted, ["loaded_at"])
+    counts = histogram(marked, MARKET, "fare_usd", F.count_if(F.isnull("unwanted")).alias("kept"))
+    shift = money_ratio(F.col("corrected_median_usd"), F.col("median_fare_usd")) - 1
+    return (
+        cumulative(counts, MARKET, "fare_usd", ["n", "kept"])
+        .groupBy(*MARKET)
+        .agg(
+            F.sum("n").alias("sample_size"),
+            quantile("fare_usd", MEDIAN).alias("median_fare_usd"),
+            F.sum("kept").alias("corrected_sample_size"),
+            quantile("fare_usd", MEDIAN, "kept").alias("corrected_median_usd"),
+        )
+        .where(F.col("corrected_sample_size") < F.col("sample_size"))
+        .withColumn("median_shift", shift)
+    )
+
+
 def weighted_baselines(fares: DataFrame) -> DataFrame:
     """Quartiles of what passengers paid, and how far that moves the median of sampled rows."""
     counts = histogram(by_market(fares), MARKET, "fare_usd", F.sum("passengers").alias("seats"))

@@ -25,6 +25,7 @@ DAILY_RUSH_PREMIUM = Decimal("0.02")
 WEEKEND_FACTOR = Decimal("1.15")
 
 _FACTOR = "decimal(4,2)"
+_EXPECTED_FARE = "decimal(20,2)"
 
 
 def fare_calendar(
@@ -49,7 +50,27 @@ def fare_calendar(
             booking.cast(_FACTOR).alias("booking_factor"),
             weekend.cast(_FACTOR).alias("weekend_factor"),
         )
-        .withColumn("expected_fare_usd", expected.cast("decimal(20,2)"))
+        .withColumn("expected_fare_usd", expected.cast(_EXPECTED_FARE))
+    )
+
+
+def with_fitted_fares(calendar: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add ``fitted_fare_usd``: a calendar's fare with the route's own factors for the fixed ones.
+
+    Takes the result of :func:`faregauge.models.fare_factors.fit_price_factors`. A route's factors
+    only make sense together, so it keeps the fixed rule unless all three could be fitted.
+    """
+    fitted = (
+        F.col("median_fare_usd")
+        * F.col("level_factor")
+        * F.pow("daily_rush_factor", rush_days())
+        * F.pow("own_weekend_factor", departs_on_weekend().cast("int"))
+    ).try_cast(_EXPECTED_FARE)
+    own = factors.withColumnRenamed("weekend_factor", "own_weekend_factor")
+    return calendar.join(own, list(ROUTE), "left").select(
+        *calendar.columns,
+        F.coalesce(fitted, "expected_fare_usd").alias("fitted_fare_usd"),
+        fitted.isNotNull().alias("is_fitted"),
     )
 
 

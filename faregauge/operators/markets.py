@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from faregauge.functions.money import money_ratio
 from faregauge.operators.baselines import MIN_SAMPLES, well_sampled
 from faregauge.operators.staging import by_market, dated, in_calendar_quarters
-from faregauge.primitives.joins import null_safe_join
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.quantiles import (
     MEDIAN,
     cumulative,
@@ -89,7 +89,7 @@ def fare_drift(fares: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
     keys, samples = [*MARKET, "latest_year"], ("latest", "earlier")
     is_latest = F.col("year") == F.col("latest_year")
     counts = histogram(
-        null_safe_join(fares, materialize(comparable, "comparable-markets"), MARKET),
+        lookup(fares, materialize(comparable, "comparable-markets"), MARKET, "inner"),
         keys,
         "fare_usd",
         F.count_if(is_latest).alias("latest"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faregauge.functions.booking import departure_quarter
 from faregauge.functions.money import DEAL_THRESHOLD, deal_score, is_deal
 from faregauge.operators.staging import by_market
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.quantiles import cumulative
 from faregauge.schemas import MARKET, OFFER
 
@@ -24,6 +25,14 @@ def in_departure_market(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("quarter_bucket", departure_quarter())
 
 
+def with_market_columns(
+    snapshots: DataFrame, markets: DataFrame, how: str = "left", condition: Column | None = None
+) -> DataFrame:
+    """Look up each snapshot's market in a stored table. Without a departure date it has none."""
+    seasons = markets.where(F.isnotnull("quarter_bucket"))
+    return lookup(in_departure_market(snapshots), seasons, MARKET, how, condition)
+
+
 def score_columns(baseline: str, threshold: Decimal = DEAL_THRESHOLD) -> dict[str, Column]:
     """``deal_score`` and ``is_deal`` of ``price_usd`` against the named column."""
     price, usual = F.col("price_usd"), F.col(baseline)
@@ -34,10 +43,9 @@ def score_deals(
     snapshots: DataFrame, baselines: DataFrame, threshold: Decimal = DEAL_THRESHOLD
 ) -> DataFrame:
     """Add baseline, score and flag to every snapshot; null without a baseline. Works on streams."""
-    lookup = baselines.select(*MARKET, *_BASELINE_COLUMNS).withColumnsRenamed(_BASELINE_COLUMNS)
+    usual = baselines.select(*MARKET, *_BASELINE_COLUMNS).withColumnsRenamed(_BASELINE_COLUMNS)
     return (
-        in_departure_market(snapshots)
-        .join(lookup, list(MARKET), "left")
+        with_market_columns(snapshots, usual)
         .withColumnRenamed("quarter_bucket", "departure_quarter")
         .select(*snapshots.columns, "departure_quarter", *_BASELINE_COLUMNS.values())
         .withColumns(score_columns("baseline_median_usd", threshold))
@@ -66,19 +74,15 @@ def rescored_snapshots(snapshots: DataFrame, updated_baselines: DataFrame) -> Da
     ).where(~old.eqNullSafe(new))
     was, now = is_deal(price, old).eqNullSafe(True), is_deal(price, new).eqNullSafe(True)
     flag_change = F.when(now & ~was, "gained").when(was & ~now, "lost").otherwise("none")
-    return (
-        in_departure_market(snapshots)
-        .join(moved, list(MARKET))
-        .select(
-            *OFFER,
-            old,
-            new,
-            deal_score(price, old).alias("old_deal_score"),
-            deal_score(price, new).alias("new_deal_score"),
-            is_deal(price, old).alias("old_is_deal"),
-            is_deal(price, new).alias("new_is_deal"),
-            flag_change.alias("flag_change"),
-        )
+    return with_market_columns(snapshots, moved, "inner").select(
+        *OFFER,
+        old,
+        new,
+        deal_score(price, old).alias("old_deal_score"),
+        deal_score(price, new).alias("new_deal_score"),
+        is_deal(price, old).alias("old_is_deal"),
+        is_deal(price, new).alias("new_is_deal"),
+        flag_change.alias("flag_change"),
     )
 
 
@@ -90,21 +94,16 @@ def point_in_time_scores(snapshots: DataFrame, states: DataFrame) -> DataFrame:
     """
     by_load = Window.partitionBy(*MARKET).orderBy("valid_from")
     intervals = states.select(
-        *[F.col(name).alias(f"state_{name}") for name in MARKET],
+        *MARKET,
         F.col("median_fare_usd").alias("baseline_median_usd"),
         F.col("sample_size").alias("baseline_sample_size"),
         F.col("valid_from").alias("baseline_loaded_at"),
         F.lead("valid_from").over(by_load).alias("superseded_at"),
     )
-    polled_at = F.col("polled_at")
-    in_force = [
-        *[F.col(name) == F.col(f"state_{name}") for name in MARKET],
-        F.col("baseline_loaded_at") <= polled_at,
-        F.isnull("superseded_at") | (polled_at < F.col("superseded_at")),
-    ]
+    polled_at, end = F.col("polled_at"), F.col("superseded_at")
+    in_force = (F.col("baseline_loaded_at") <= polled_at) & (end.isNull() | (polled_at < end))
     return (
-        in_departure_market(snapshots)
-        .join(intervals, in_force, "left")
+        with_market_columns(snapshots, intervals, condition=in_force)
         .select(*OFFER, "baseline_median_usd", "baseline_sample_size", "baseline_loaded_at")
         .withColumns(score_columns("baseline_median_usd"))
     )

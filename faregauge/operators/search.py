@@ -9,6 +9,7 @@ from faregauge.functions.keys import is_route
 from faregauge.functions.money import best_score_first
 from faregauge.functions.utc import POLL_PERIOD, period_index, period_start, shifted, utc_day
 from faregauge.operators.scoring import deals, score_deals
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.quantiles import MEDIAN, distribution, quantile
 from faregauge.primitives.ranking import ascending, first_per_group, top_per_group
 from faregauge.schemas import ITINERARY, ROUTE
@@ -55,7 +56,7 @@ def route_search_cards(
 ) -> DataFrame:
     """Per route: the cheapest offer of its last polling period, and its recent price range."""
     last_polls = snapshots.groupBy(*ROUTE).agg(F.max("polled_at").alias("last_poll"))
-    recent = snapshots.join(materialize(last_polls, "last-polls"), list(ROUTE)).where(
+    recent = lookup(snapshots, materialize(last_polls, "last-polls"), ROUTE).where(
         F.datediff(utc_day("last_poll"), utc_day("polled_at")) < history_days
     )
     is_current = period_index("polled_at", POLL_PERIOD) == period_index("last_poll", POLL_PERIOD)

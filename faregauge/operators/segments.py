@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from faregauge.functions.booking import departure_weekday, lead_bucket
 from faregauge.functions.money import is_deal
 from faregauge.operators.baselines import MIN_SAMPLES
-from faregauge.operators.scoring import in_departure_market, score_columns
+from faregauge.operators.scoring import in_departure_market, score_columns, with_market_columns
 from faregauge.operators.staging import by_market
-from faregauge.primitives.joins import null_safe_join
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.quantiles import MEDIAN, distribution, part_and_pooled_medians, quantile
 from faregauge.schemas import MARKET, OFFER
 from faregauge.storage.scratch import materialize
@@ -23,14 +23,12 @@ def score_by_carrier(
     medians = materialize(
         part_and_pooled_medians(by_market(fares), MARKET, "carrier", "fare_usd"), "carrier-medians"
     )
-    carriers = medians.where(F.col("n") > min_samples).drop("pooled_median")
+    carriers = medians.where(F.isnotnull("carrier") & (F.col("n") > min_samples))
     markets = medians.groupBy(*MARKET).agg(
         F.max("pooled_median").alias("median_fare_usd"), F.sum("n").alias("sample_size")
     )
     return (
-        in_departure_market(snapshots)
-        .join(markets, list(MARKET), "left")
-        .join(carriers, [*MARKET, "carrier"], "left")
+        lookup(with_market_columns(snapshots, markets), carriers, [*MARKET, "carrier"])
         .select(
             *OFFER,
             _level("carrier", F.col("median")),
@@ -68,11 +66,10 @@ def score_by_segment(
 ) -> DataFrame:
     """Score prices against their segment's baseline, beside the flag of the route baseline."""
     trusted = _segment_medians(snapshots).where(F.col("snapshot_count") > min_samples)
-    with_route = _in_segments(snapshots).join(
-        baselines.select(*MARKET, "median_fare_usd"), list(MARKET), "left"
-    )
+    medians = baselines.select(*MARKET, "median_fare_usd")
+    with_route = with_market_columns(_in_segments(snapshots), medians)
     return (
-        null_safe_join(with_route, materialize(trusted, "segments"), SEGMENT, "left")
+        lookup(with_route, materialize(trusted, "segments"), SEGMENT)
         .withColumn("baseline_usd", F.coalesce("segment_median_usd", "median_fare_usd"))
         .withColumns(score_columns("baseline_usd"))
         .select(

@@ -15,7 +15,7 @@ from faregauge.functions.utc import (
     utc_day,
 )
 from faregauge.functions.validity import VALID, snapshot_rules, verdict, verdict_counts
-from faregauge.operators.scoring import in_departure_market
+from faregauge.operators.scoring import in_departure_market, with_market_columns
 from faregauge.operators.staging import newest_poll
 from faregauge.schemas import MARKET, ROUTE, STAGED_SNAPSHOTS
 
@@ -33,8 +33,7 @@ def daily_quality(raw_snapshots: DataFrame, baselines: DataFrame) -> DataFrame:
         {**route_columns(), "poll_date": utc_day("polled_at"), "verdict": verdict(snapshot_rules())}
     )
     return (
-        in_departure_market(judged)
-        .join(baselines.select(*MARKET, "median_fare_usd"), list(MARKET), "left")
+        with_market_columns(judged, baselines.select(*MARKET, "median_fare_usd"))
         .groupBy("poll_date")
         .agg(*verdict_counts(F.col("verdict"), snapshot_rules(), doubts))
         .withColumn("unscored_share", F.try_divide("unscored_count", "valid_count"))

@@ -26,7 +26,18 @@ from faregauge.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (loading, core, incremental, quality, history, scoring, search, alerting, modelling, streams)
+AREAS = (
+    loading,
+    core,
+    incremental,
+    quality,
+    history,
+    scoring,
+    search,
+    alerting,
+    modelling,
+    streams,
+)
 
 PLANS: dict[str, Plan] = {
     name: plan

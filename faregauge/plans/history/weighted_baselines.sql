@@ -7,7 +7,9 @@ SELECT route_origin, route_dest, quarter AS quarter_bucket,
        quantile_disc(fare_usd, 0.5) AS median_fare_usd,
        weighted_median_usd / nullif(median_fare_usd, 0) - 1 AS median_shift
 FROM (
-    SELECT *, sum(passengers) OVER market total, sum(passengers) OVER (market ORDER BY fare_usd) carried
+    SELECT *,
+           sum(passengers) OVER market AS total,
+           sum(passengers) OVER (market ORDER BY fare_usd) AS carried
     FROM valid_fares
     WINDOW market AS (PARTITION BY route_origin, route_dest, quarter)
 )

@@ -1,12 +1,15 @@
 """Fitted models: forecasts, price factors, drop predictions and anomalies."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregauge.functions.utc import utc_day
 from faregauge.models import anomalies, drop_prediction, fare_factors, forecasts
+from faregauge.operators import booking
+from faregauge.plans.history import CALENDAR_AS_OF
 from faregauge.plans.inputs import Inputs
 from faregauge.storage.scratch import materialize
 
@@ -31,11 +34,25 @@ def seasonal_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested
 
 
+def seasonal_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the test week, the forecasts' error beside that of repeating the last value."""
+    return forecasts.forecast_accuracy(seasonal_price_forecast(spark, data_dir), ["forecast_date"])
+
+
 def price_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's own booking-window and weekend premiums."""
     return fare_factors.fit_price_factors(Inputs(spark, data_dir).scores)
 
 
+def fitted_fare_calendar(
+    spark: SparkSession, data_dir: str, as_of: date = CALENDAR_AS_OF
+) -> DataFrame:
+    """The fare calendar, with a second fare from each route's own premiums where they are known."""
+    inputs = Inputs(spark, data_dir)
+    calendar = booking.fare_calendar(inputs.baselines, as_of)
+    return booking.with_fitted_fares(calendar, fare_factors.fit_price_factors(inputs.scores))
+
+
 def thin_route_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typical fare from distance and season, for routes with too little history."""
     return fare_factors.thin_market_fares(Inputs(spark, data_dir).fares)
@@ -55,6 +72,13 @@ def price_drop_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def drop_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cabin, how well the drop model did on the observations that it was not trained on."""
+    inputs = Inputs(spark, data_dir)
+    predictions = drop_prediction.predict_drops(inputs.snapshots, inputs.now)
+    return drop_prediction.prediction_quality(predictions, ["cabin_class"])
+
+
 def learned_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All polled prices, ranked by how unusual a model of normal prices finds them."""
     return anomalies.rank_anomalies(Inputs(spark, data_dir).scores)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faregauge.jobs import checks, fare_loads
 from faregauge.operators import data_tests, fare_quality, snapshot_quality
-from faregauge.operators.baselines import route_baselines
+from faregauge.operators.baselines import baselines_without_loads, route_baselines
 from faregauge.operators.sketches import coverage_counts
 from faregauge.plans.inputs import Inputs
 from faregauge.storage import layout
@@ -25,6 +25,12 @@ def repeated_fare_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_quality.repeated_loads(Inputs(spark, data_dir).raw.fares())
 
 
+def repeated_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baselines that repeated loads feed, and what their medians would be without those."""
+    repeats = repeated_fare_loads(spark, data_dir).where("is_repeat")
+    return baselines_without_loads(Inputs(spark, data_dir).fares, repeats)
+
+
 def check_baseline_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets in which stored baselines and fares part ways after a history refresh."""
     inputs = Inputs(spark, data_dir)

@@ -9,7 +9,8 @@ SELECT loaded_at,
            regexp_full_match(origin, '[A-Z]{3}') AND regexp_full_match(dest, '[A-Z]{3}')))
            AS odd_code_count,
        count(*) FILTER (reject IS NULL
-           AND (year IS NULL OR quarter IS NULL OR quarter NOT IN (1, 2, 3, 4))) AS bad_period_count,
+           AND (year IS NULL OR quarter IS NULL OR quarter NOT IN (1, 2, 3, 4)))
+           AS bad_period_count,
        count(*) FILTER (reject IS NULL AND carrier IS NULL) AS null_carrier_count,
        count(*) FILTER (reject IS NULL AND airline_id IS NULL) AS null_airline_count,
        count(*) FILTER (reject IS NULL AND (distance_miles > 0) IS NOT TRUE) AS bad_distance_count

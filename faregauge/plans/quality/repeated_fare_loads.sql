@@ -1,9 +1,12 @@
-WITH loads AS (
+WITH fare_texts AS (
     SELECT loaded_at,
-           count(*) AS row_count,
-           list_sort(list((year, quarter, origin, dest, airline_id, carrier, mkt_fare_usd,
-                           passengers, distance_miles))) AS content
+           (year, quarter, origin, dest, airline_id, carrier, mkt_fare_usd + 0, passengers,
+            distance_miles)::VARCHAR AS text
     FROM fares_historical
+),
+loads AS (
+    SELECT loaded_at, count(*) AS row_count, sha256(string_agg(text ORDER BY text)) AS content
+    FROM fare_texts
     GROUP BY loaded_at
 )
 SELECT loaded_at, row_count,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faregauge.jobs.publish import publish_dashboard
 from faregauge.operators import booking, itineraries, reports, search
-from faregauge.operators.baselines import route_baselines
 from faregauge.plans.inputs import Inputs
 
 
@@ -13,7 +12,7 @@ def current_prices(
 ) -> DataFrame:
     """The latest price and score of every itinerary, or of those on one route."""
     inputs = Inputs(spark, data_dir)
-    return search.current_prices(inputs.snapshots, route_baselines(inputs.fares), route)
+    return search.current_prices(inputs.snapshots, inputs.baselines, route)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +23,13 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's cheapest current offer, its score and the recent price range behind it."""
     inputs = Inputs(spark, data_dir)
-    return search.route_search_cards(inputs.snapshots, route_baselines(inputs.fares))
+    return search.route_search_cards(inputs.snapshots, inputs.baselines)
 
 
 def best_deals_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's five best live deals, one per destination."""
     inputs = Inputs(spark, data_dir)
-    return search.best_deals_by_airport(inputs.snapshots, route_baselines(inputs.fares), inputs.now)
+    return search.best_deals_by_airport(inputs.snapshots, inputs.baselines, inputs.now)
 
 
 def best_booking_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH aged AS (
     SELECT *,
            floor(epoch(polled_at) / 21600) = floor(epoch(max(polled_at) OVER route) / 21600)
                AS is_current,
-           timezone('UTC', max(polled_at) OVER route)::DATE - timezone('UTC', polled_at)::DATE AS age
+           timezone('UTC', max(polled_at) OVER route)::DATE - timezone('UTC', polled_at)::DATE
+               AS age
     FROM deal_scores
     WINDOW route AS (PARTITION BY route_origin, route_dest)
 )

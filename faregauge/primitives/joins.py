@@ -1,18 +1,66 @@
-"""Joins on keys in which null is a value like any other."""
+"""Joins on keys in which null is a value like any other, and one key may hold most rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregauge.primitives.skew import crowded_buckets, key_bucket
+
+# Salts are hashed to partitions, so a crowded key takes several per share to spread evenly.
+_SALTS_PER_SHARE = 4
+
 
 def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = [F.expr(f"`{key}` <=> `{other}`") for key, other in renamed.items()]
+    on = matches if condition is None else [*matches, condition]
+    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+
+
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join many rows with a stored dimension that has few rows per key; null matches null.
+
+    A dimension under the session's broadcast threshold is broadcast. Beyond it, both sides are
+    shuffled: the rows of crowded keys are salted, and only their part of the dimension is
+    repeated for each salt. A stream cannot be counted beforehand and is shuffled as it is.
+    """
+    if fits_broadcast(dimension):
+        return null_safe_join(rows, F.broadcast(dimension), keys, how, condition)
+    if rows.isStreaming:
+        return null_safe_join(rows, dimension, keys, how, condition)
+
+    crowded = F.broadcast(crowded_buckets(rows, keys))
+    is_crowded = key_bucket(rows, keys) == F.col("_bucket")
+    salts = F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(crowded, is_crowded, "left").select(*side.columns, salt.alias("_salt"))
+
+    # The input partition parts even identical rows and, unlike a random number, survives retries.
+    spread = salted(rows, F.spark_partition_id() % salts)
+    same_types = dimension.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in keys})
+    repeated = salted(same_types, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(spread, repeated, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size, exact for stored rows, is within the threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,48 +12,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faregauge.functions.keys import row_hash
 from faregauge.functions.utc import floor_div, micros, period_index
 from faregauge.primitives.ranking import ascending
+from faregauge.primitives.skew import crowded_buckets, key_bucket, shuffle_partitions, task_rows
 
-# The session setting for the number of rows that one task takes from a group without complaint.
-TASK_ROWS_SETTING = "spark.faregauge.rowsPerTask"
-DEFAULT_TASK_ROWS = 100_000
-
-_BUCKETS_PER_PARTITION = 16
 _TIME_PIECE = timedelta(minutes=1)
 
 # An aggregate function that can be applied to its own results (sum, min or max), and its input.
 Running = tuple[Callable[[str], Column], Column]
 
 
-def _task_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.pmod(row_hash(*keys), F.lit(_BUCKETS_PER_PARTITION * _shuffle_partitions(rows)))
-
-
-def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash buckets of the keys that hold more than a shuffle partition's share of the rows.
-
-    By that definition there are fewer of them than shuffle partitions, whatever the data.
-    """
-    counts = rows.groupBy(_bucket(rows, keys).alias("_bucket")).count()
-    fair_share = F.col("total") / _shuffle_partitions(rows)
-    return (
-        counts.agg(F.sum("count").alias("total"), F.collect_list(F.struct("*")).alias("buckets"))
-        .select("total", F.inline("buckets"))
-        .where(F.col("count") > F.greatest(fair_share, F.lit(_task_rows(rows))))
-        .select("_bucket")
-    )
-
-
 def _earlier_rows(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -73,8 +41,8 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], piece: Column) -> "OrderedGroups":
         """Count the groups of ``rows`` now, to find the crowded ones."""
-        buckets = [bucket for (bucket,) in _crowded_buckets(rows, keys).collect()]
-        return cls(keys, piece, _bucket(rows, keys).isin(buckets) if buckets else None)
+        buckets = [bucket for bucket, _ in crowded_buckets(rows, keys).collect()]
+        return cls(keys, piece, key_bucket(rows, keys).isin(buckets) if buckets else None)
 
     @classmethod
     def over_time(cls, rows: DataFrame, keys: Sequence[str], instant: str) -> "OrderedGroups":
@@ -162,8 +130,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     Crowded groups are cut by the first order column. The plan stays lazy, so it can back a view;
     when no group is crowded, adaptive execution drops that branch before it reads anything.
     """
-    crowded = F.broadcast(_crowded_buckets(rows, keys))
-    is_crowded = _bucket(rows, keys) == F.col("_bucket")
+    crowded = F.broadcast(crowded_buckets(rows, keys))
+    is_crowded = key_bucket(rows, keys) == F.col("_bucket")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*ascending(*order)))
     plain = rows.join(crowded, is_crowded, "left_anti").withColumn(name, position.cast("bigint"))
     split = _number_in_pieces(rows.join(crowded, is_crowded, "left_semi"), keys, order, name)
@@ -174,7 +142,7 @@ def _number_in_pieces(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Equal rows are numbered as one range, which is dealt out to tasks before it is unrolled."""
-    step = _task_rows(rows)
+    step = task_rows(rows)
     copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     ranges = OrderedGroups(keys, F.col(order[0]), crowded=F.lit(True)).before(
         copies, order, _earlier=(F.sum, F.col("_copies"))
@@ -184,6 +152,6 @@ def _number_in_pieces(
     stretches = ranges.withColumn("_first", F.explode(F.sequence(earlier + 1, last, F.lit(step))))
     numbers = F.sequence("_first", F.least(F.col("_first") + (step - 1), last))
     # The count is given, or Spark would merge these partitions for being small as yet.
-    return stretches.repartition(_shuffle_partitions(rows), *keys, "_first").select(
+    return stretches.repartition(shuffle_partitions(rows), *keys, "_first").select(
         *rows.columns, F.explode(numbers).alias(name)
     )

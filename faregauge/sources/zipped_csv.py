@@ -29,6 +29,9 @@ UNREADABLE, NO_CSV = "unreadable", "no_csv"
 _RECORD = rb'(?:[^"\r\n]++|(?<![^,\r\n])(?:"[^"]*+")++(?!")|(?<=[^,\r\n])")*+[\r\n]'
 _FIRST_RECORD = re.compile(_RECORD)
 _WHOLE_RECORDS = re.compile(b"(?:%b)*+" % _RECORD)
+# Whatever came before, the text after such a quote is outside any quoted field.
+_NO_OPENING_QUOTE = re.compile(rb'[^,"\r\n]"(?=[^"])')
+_TAIL_SHARE = 32
 
 # What the standard library raises for cut, corrupt, encrypted or undecodable archives.
 _DAMAGE = (
@@ -134,14 +137,23 @@ def _whole_records(member: IO[bytes], block_bytes: int) -> Iterator[bytes]:
     rest = member.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while data := member.read(max(block_bytes, len(rest))):
         text = rest + data
-        end = _WHOLE_RECORDS.match(text).end() if b'"' in text else text.rfind(b"\n") + 1
-        if end:
+        if end := _end_of_last_record(text):
             yield text[:end]
         rest = text[end:]
     if rest:
         yield rest
 
 
+def _end_of_last_record(text: bytes) -> int:
+    """Where the text can be cut, or 0. Quotes are followed from near the end if that is safe."""
+    if b'"' not in text:
+        return max(text.rfind(b"\n"), text.rfind(b"\r")) + 1
+    foothold = _NO_OPENING_QUOTE.search(text, len(text) - len(text) // _TAIL_SHARE)
+    start = foothold.end() if foothold else 0
+    end = _WHOLE_RECORDS.match(text, start).end()
+    return end if end > start else 0
+
+
 def _split_off_headers(blocks: Iterator[bytes]) -> tuple[list[str], bytes]:
     for block in blocks:
         if text := block.lstrip(b"\r\n"):

@@ -11,7 +11,7 @@ from faregauge.storage.warehouse import Warehouse
 
 
 def delivery_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The snapshot deliveries that land in a folder. Files must arrive in the order of their ids."""
+    """The snapshot deliveries that land in a folder. They must arrive in the order of their ids."""
     return spark.readStream.schema(schemas.ddl(schemas.DELIVERIES)).parquet(inbox)
 
 

@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from faregauge.primitives.ordered import TASK_ROWS_SETTING
+from faregauge.primitives.skew import TASK_ROWS_SETTING
 from faregauge.session import local_session
 from faregauge.storage.warehouse import Warehouse
 from tests.support import awkward
@@ -29,6 +29,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark: SparkSession) -> SparkSession:
+    """A session in which every dimension counts as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Input folders by name: the shared samples, and two that the tests make themselves."""
@@ -41,8 +49,12 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="session")
-def results(spark: SparkSession, data_dirs: dict[str, str]) -> Iterator[PlanResults]:
-    with PlanResults(spark, data_dirs) as plan_results:
+def results(
+    spark: SparkSession, shuffling_spark: SparkSession, data_dirs: dict[str, str]
+) -> Iterator[PlanResults]:
+    """The skewed input takes the joins meant for large data, and the others the broadcasts."""
+    sessions = dict.fromkeys(data_dirs, spark) | {"awkward": shuffling_spark}
+    with PlanResults(sessions, data_dirs) as plan_results:
         yield plan_results
 
 

@@ -63,8 +63,8 @@ def _airports(random: Random) -> dict[str, str | None]:
 
 
 def _price(random: Random) -> float | None:
-    kinds = [random.choice(_PRICES), random.randrange(6000, 26000) / 100, random.choice(_BAD_PRICES)]
-    return random.choices(kinds, [6, 6, 1])[0]
+    common, arbitrary = random.choice(_PRICES), random.randrange(6000, 26000) / 100
+    return random.choices([common, arbitrary, random.choice(_BAD_PRICES)], [6, 6, 1])[0]
 
 
 def _poll_time(random: Random) -> datetime:
@@ -89,11 +89,11 @@ def _fares(random: Random) -> list[dict]:
     ]
     one_group = [make.fare(_price(random), loaded_at=_LOADS[0]) for _ in range(400)]
     copies = [make.fare(150.0, loaded_at=_LOADS[0])] * 300
-    loaded_again = [row | {"loaded_at": at(days=9)} for row in fares if row["loaded_at"] == _LOADS[1]]
+    repeat = [row | {"loaded_at": at(days=9)} for row in fares if row["loaded_at"] == _LOADS[1]]
     zero_median = make.fare(0.004, origin="EEE", dest="FFF", loaded_at=_LOADS[0])
     new_market = make.fare(120.0, origin="FFF", dest="GGG", loaded_at=_LOADS[-1])
     replaced_market = make.fare(80.0, origin="GGG", dest="HHH", year=2024, quarter=3)
-    return [*fares, *one_group, *copies, *loaded_again, zero_median, new_market, replaced_market]
+    return [*fares, *one_group, *copies, *repeat, zero_median, new_market, replaced_market]
 
 
 def _snapshots(random: Random, count: int) -> list[dict]:
@@ -211,7 +211,7 @@ def _archives(random: Random) -> list[dict]:
     stored = make.zipped({"a.csv": text(2025, 1)}, zipfile.ZIP_STORED)
     downloads = [
         ("a", 2024, 3, None),
-        ("b", 2024, 3, make.zipped({"readme.txt": "x", "B.CSV": "﻿" + text(2024, 3)})),
+        ("b", 2024, 3, make.zipped({"readme.txt": "x", "B.CSV": "\ufeff" + text(2024, 3)})),
         ("c", 2025, 1, stored),
         ("d", 2025, 1, stored.replace(b"AAA", b"AAB")),
         ("e", 2026, 1, make.zipped({"e.csv": text(2026, 1).replace("AirlineID", "Carrier")})),

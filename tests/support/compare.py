@@ -18,7 +18,7 @@ _SPARK_TYPES = {"varchar": "string", "timestamp with time zone": "timestamp"}
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's input tables as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB"})
     connection.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)

@@ -20,8 +20,8 @@ class Result:
 class PlanResults:
     """The result of each plan on each named input folder, worked out once."""
 
-    def __init__(self, spark: SparkSession, data_dirs: Mapping[str, str]):
-        self._spark = spark
+    def __init__(self, sessions: Mapping[str, SparkSession], data_dirs: Mapping[str, str]):
+        self._sessions = sessions
         self._data_dirs = data_dirs
         self._pool = ThreadPoolExecutor(4)
         self._runs: dict[tuple[str, str], Future[Result]] = {}
@@ -34,10 +34,10 @@ class PlanResults:
 
     def start(self, runs: Iterable[tuple[str, str]]) -> None:
         """Begin the given pairs of plan and input in the background."""
-        for run in runs:
-            if run not in self._runs:
-                task = inheritable_thread_target(self._spark)(self._run)
-                self._runs[run] = self._pool.submit(task, *run)
+        for plan, data in runs:
+            if (plan, data) not in self._runs:
+                task = inheritable_thread_target(self._sessions[data])(self._run)
+                self._runs[plan, data] = self._pool.submit(task, plan, data)
 
     def of(self, plan: str, data: str) -> Result:
         self.start([(plan, data)])
@@ -47,5 +47,5 @@ class PlanResults:
         return self.of(plan, data).rows
 
     def _run(self, plan: str, data: str) -> Result:
-        frame = PLANS[plan](self._spark, self._data_dirs[data])
+        frame = PLANS[plan](self._sessions[data], self._data_dirs[data])
         return Result(frame.dtypes, rows_of(frame))

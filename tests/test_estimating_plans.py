@@ -42,6 +42,14 @@ def assert_near_quartiles(estimates, fares, slack):
         assert estimate in values[low - 1 : high]
 
 
+def area_under_roc(predictions):
+    drops, holds = (
+        [row["drop_probability"] for row in predictions if row["did_drop"] == outcome]
+        for outcome in (True, False)
+    )
+    return (np.sign(np.subtract.outer(drops, holds)).mean() + 1) / 2 if drops and holds else None
+
+
 def without(rows, *columns):
     return [{name: value for name, value in row.items() if name not in columns} for row in rows]
 
@@ -185,6 +193,22 @@ def test_price_factor_fit(found, data_dir):
     assert_same_rows(found, expected)
 
 
+def test_fitted_fare_calendar(found, results, data, data_dir):
+    fixed = without(found, "fitted_fare_usd", "is_fitted")
+    assert_same_rows(fixed, sql_rows(data_dir, "fare_calendar"))
+    complete = [row for row in results.rows("price_factor_fit", data) if None not in row.values()]
+    fits = grouped(complete, *ROUTE)
+    for row in found:
+        (fit,) = fits.get((row["route_origin"], row["route_dest"]), [None])
+        expected = float(row["expected_fare_usd"])
+        if fit:
+            rush = fit["daily_rush_factor"] ** (30 - row["days_to_departure"])
+            weekend = fit["weekend_factor"] if row["weekend_factor"] > 1 else 1
+            expected = float(row["median_fare_usd"]) * fit["level_factor"] * rush * weekend
+        assert row["is_fitted"] == bool(fit)
+        assert float(row["fitted_fare_usd"]) == pytest.approx(expected, abs=0.005)
+
+
 def test_seasonal_price_forecast(found, data, data_dir, newest_poll):
     first_test_day = newest_poll.date() - timedelta(days=6)
     expected = []
@@ -210,6 +234,21 @@ def test_seasonal_price_forecast(found, data, data_dir, newest_poll):
         assert 0.6 < fmean(r["lower_usd"] <= r["actual_usd"] <= r["upper_usd"] for r in found) < 0.9
 
 
+def test_seasonal_forecast_accuracy(found, results, data):
+    days = grouped(results.rows("seasonal_price_forecast", data), "forecast_date")
+    expected = [
+        {
+            "forecast_date": day,
+            "forecast_count": len(rows),
+            "model_error_usd": fmean(abs(r["forecast_usd"] - float(r["actual_usd"])) for r in rows),
+            "last_value_error_usd": fmean(abs(r["last_value_usd"] - r["actual_usd"]) for r in rows),
+            "coverage": fmean(r["lower_usd"] <= r["actual_usd"] <= r["upper_usd"] for r in rows),
+        }
+        for (day,), rows in days.items()
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_price_drop_prediction(found, data, snapshots, newest_poll):
     horizon, expected = timedelta(days=3), []
     for itinerary, rows in grouped(snapshots, *ITINERARY).items():
@@ -225,11 +264,16 @@ def test_price_drop_prediction(found, data, snapshots, newest_poll):
     assert all(0 <= row["drop_probability"] <= 1 for row in found)
 
     if data == "sample":
-        drops, holds = (
-            np.array([row["drop_probability"] for row in found if row["did_drop"] == outcome])
-            for outcome in (True, False)
-        )
-        assert np.greater.outer(drops, holds).mean() > 0.72
+        assert area_under_roc(found) > 0.72
+
+
+def test_drop_prediction_quality(found, results, data):
+    cabins = grouped(results.rows("price_drop_prediction", data), "cabin_class")
+    assert len(found) == len(cabins)
+    for row in found:
+        predictions = cabins[row["cabin_class"],]
+        assert row["observation_count"] == len(predictions)
+        assert row["auc"] == pytest.approx(area_under_roc(predictions), abs=0.001)
 
 
 def test_learned_price_anomalies(found, snapshots):

@@ -184,7 +184,7 @@ def test_applying_a_load_again_changes_no_baseline(spark, warehouse):
 
 def test_history_kept_load_by_load_equals_one_built_at_once(spark, warehouse):
     prices = [[100.0], [100.0], [300.0] * 2, [100.0] * 9]
-    loads = [[fare(price, loaded_at=at(hour)) for price in load] for hour, load in enumerate(prices)]
+    loads = [[fare(price, loaded_at=at(i)) for price in load] for i, load in enumerate(prices)]
     table = warehouse.table(layout.BASELINE_HISTORY)
     for count in (2, 3, 4):
         fares = frame(spark, sum(loads[:count], []))

@@ -46,13 +46,11 @@ def test_price_factors_are_fitted_as_far_as_the_data_allows(spark, offers, facto
     assert found == pytest.approx(factors)
 
 
-def test_carrier_effects_are_the_same_when_too_large_to_broadcast(spark):
-    prices = [("BBB", "Q0", 100.0), ("BBB", "R1", 200.0), ("CCC", "Q0", 300.0)]
+def test_a_carrier_is_not_called_dear_for_flying_a_dear_route(spark):
+    prices = [("BBB", "Q0", 100.0), ("BBB", "R1", 200.0), ("CCC", "Q0", 900.0)]
     fares = clean_fares(frame(spark, [fare(p, dest=d, carrier=c) for d, c, p in prices]))
-    joined = fare_factors.carrier_effects(fares, sweeps=4, max_broadcast_bytes=0)
-    assert_same_rows(joined, rows_of(fare_factors.carrier_effects(fares, sweeps=4)))
-    cheap, dear = values_of(joined, "price_factor")
-    assert dear / cheap == pytest.approx(2, rel=0.01)
+    factors = dict(values_of(fare_factors.carrier_effects(fares), "carrier", "price_factor"))
+    assert factors["R1"] / factors["Q0"] == pytest.approx(2, rel=0.001)
 
 
 def test_the_distance_model_needs_more_than_one_distance(spark):

@@ -6,7 +6,6 @@ import pytest
 
 from faregauge.operators import itineraries, reports, search
 from faregauge.operators.baselines import route_baselines, trimmed_baselines
-from faregauge.operators.scoring import score_deals
 from faregauge.plans.inputs import Inputs
 from faregauge.schemas import MARKET
 from faregauge.sources.polls import poll_snapshots, unreadable_messages
@@ -50,12 +49,10 @@ def test_scoring_against_small_baselines_shuffles_nothing(inputs, plan_of):
     assert "BroadcastHashJoin" in plan and shuffles(plan) == 0
 
 
-def test_baselines_over_the_size_limit_are_not_broadcast(spark, inputs, data_dirs, plan_of):
-    strict = spark.newSession()
-    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    large = Inputs(strict, data_dirs["sample"])
-    assert "Broadcast" not in plan_of(large.scores)
-    assert_same_rows(large.scores, rows_of(score_deals(inputs.snapshots, inputs.baselines)))
+def test_baselines_over_the_size_limit_are_joined_with_salt(shuffling_spark, inputs, plan_of):
+    scores = Inputs(shuffling_spark, inputs.raw.folder).scores
+    assert re.search(r"SortMergeJoin.*_salt", plan_of(scores))
+    assert_same_rows(scores, rows_of(inputs.scores))
 
 
 def test_the_best_deals_are_found_without_a_shuffle(inputs, plan_of):

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.ordered import OrderedGroups, number_rows
 from faregauge.primitives.quantiles import distribution, histogram, quartiles, ratio_medians
 from tests.support.compare import grouped, rows_of, values_of
@@ -31,7 +32,8 @@ def skewed_rows(draw):
 
 
 def as_frame(spark, rows):
-    return spark.createDataFrame(arrow_table(rows, {"g": "string", "t": "timestamp", "v": "bigint"}))
+    columns = {"g": "string", "t": "timestamp", "v": "bigint"}
+    return spark.createDataFrame(arrow_table(rows, columns))
 
 
 def ranked_value(rows, level):
@@ -41,7 +43,8 @@ def ranked_value(rows, level):
 @few_examples
 @given(rows=skewed_rows())
 def test_quartiles_are_the_values_at_the_ceiling_ranks(spark, rows):
-    result = distribution(as_frame(spark, rows), ["g"], "v").groupBy("g").agg(*quartiles("v", "abc"))
+    counts = distribution(as_frame(spark, rows), ["g"], "v")
+    result = counts.groupBy("g").agg(*quartiles("v", "abc"))
     assert set(values_of(result, "g", *"abc")) == {
         (*group, *[ranked_value(members, level) for level in (0.25, 0.5, 0.75)])
         for group, members in grouped(rows, "g").items()
@@ -96,3 +99,16 @@ def test_rows_are_numbered_without_gaps_even_among_many_copies(spark, rows):
 def test_small_or_evenly_spread_groups_are_left_whole(spark, group_count, row_count):
     rows = spark.range(row_count).withColumn("g", F.col("id") % group_count)
     assert OrderedGroups.of(rows, ["g"], F.col("id")).crowded is None
+
+
+def test_a_shuffled_lookup_spreads_identical_rows_over_tasks(shuffling_spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
+    rows = shuffling_spark.range(0, 300_000, 1, 12).select(key)
+    names = shuffling_spark.sql("VALUES (NULL, 'hot'), (1, 'one')").toDF("key", "name")
+
+    joined = lookup(rows, names, ["key"]).withColumn("task", F.spark_partition_id())
+
+    counts = grouped(rows_of(joined.groupBy("name", "task").count()), "name")
+    totals = {name: sum(row["count"] for row in tasks) for (name,), tasks in counts.items()}
+    assert totals == {"hot": 100_000, "one": 1, None: 199_999}
+    assert max(row["count"] for row in counts["hot",]) < 50_000

@@ -37,7 +37,7 @@ def messages_of(spark, *texts):
 @pytest.mark.parametrize("block_bytes", [1, 37, 1 << 20])
 def test_where_blocks_are_cut_changes_no_record(spark, block_bytes):
     random = Random(block_bytes)
-    scraps = ['"', '""', ",", "\n", "\r\n", "\r", "é", "x", " ", '"a\nb"', "﻿", "\x00"]
+    scraps = ['"', '""', ",", "\n", "\r\n", "\r", "é", "x", " ", '"a\nb"', "\ufeff", "\x00"]
 
     def record():
         noise = "".join(random.choices(scraps, k=random.randrange(3)))

@@ -109,7 +109,9 @@ def test_crossings_alternate_across_restarts(feed, marker):
 
 
 def test_a_late_sighting_confirms_the_day_before_and_is_confirmed_by_the_day_after(feed):
-    early, late, middle = (delivery(i, "s", 90.0, polled_at=at(h)) for i, h in enumerate((6, 54, 30)))
+    early, late, middle = (
+        delivery(i, "s", 90.0, polled_at=at(hours)) for i, hours in enumerate((6, 54, 30))
+    )
     feed.run("confirmed-deals", early, late)
     assert feed.stored(layout.CONFIRMED_DEALS, "polled_at") == []
     with stopping_before(Table, "replace_partitions", lambda *_: True):
