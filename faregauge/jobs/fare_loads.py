@@ -7,15 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from faregauge.sources.archives import (
-    ACCEPTED_HEADERS,
-    FAILED,
-    LOADED,
-    RELEASE,
-    SKIPPED,
-    DecodedArchives,
-    decode_archives,
-)
+from faregauge.operators.releases import Releases, quarter_summary
+from faregauge.sources.archives import ACCEPTED_HEADERS, LOADED, DecodedArchives, decode_archives
 from faregauge.storage import layout
 from faregauge.storage.progress import consume
 from faregauge.storage.scratch import materialize
@@ -26,8 +19,6 @@ log = logging.getLogger(__name__)
 
 QUARTERS = (1, 2, 3, 4)
 
-_PERIOD = ("year", "quarter")
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -84,8 +75,8 @@ def load_new_files(warehouse: Warehouse, archives: DataFrame) -> LoadReport:
         chosen = materialize(first_sound.select("archive_id"), "chosen-archives")
         unopened = arrived.drop("zip_bytes").join(loaded, "file_name", "left_semi")
         manifest = decoded.manifest.unionByName(unopened, allowMissingColumns=True)
-        fares = decoded.fares.join(chosen, "archive_id", "left_semi")
-        reports.append(_store(warehouse, _only(fares, manifest, chosen), batch))
+        chosen_only = DecodedArchives(decoded.fares, manifest).restricted_to(chosen)
+        reports.append(_store(warehouse, chosen_only, batch))
 
     consume(archives, "archive_id", warehouse.state("load_new_files"), load)
     return LoadReport(
@@ -115,70 +106,15 @@ def file_inventory(warehouse: Warehouse) -> DataFrame:
 def refresh_quarters(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Let every complete release replace its quarter, and return a summary of all quarters.
 
-    The newest download of each file counts, and a release is complete if none of those fails.
     The files of all other quarters are not touched. A refresh that was stopped must be run again
     before the fares are read, since its quarters may be empty until then.
     """
-    table = warehouse.table(layout.FARES)
-    newest = archives.groupBy("file_name").agg(F.max("archive_id").alias("archive_id"))
-    decoded = decode_archives(
-        archives.join(materialize(newest, "newest-downloads"), "archive_id", "left_semi")
-    )
-    outcomes = materialize(_release_outcomes(decoded.manifest, table.read()), "releases")
-    complete = outcomes.where(F.col("outcome") != "failed").select(*_PERIOD)
-    chosen = complete.toDF(*RELEASE)
-    fares = decoded.fares.join(chosen, list(RELEASE), "left_semi").where(
-        "year = release_year AND quarter = release_quarter"
-    )
-    for quarter in complete.collect():
+    table, releases = warehouse.table(layout.FARES), Releases(archives)
+    outcomes = materialize(releases.outcomes(table.read()), "outcomes")
+    for quarter in releases.complete.collect():
         table.clear(quarter.asDict())
-    _store(warehouse, _only(fares, decoded.manifest, chosen), _next_load(warehouse))
-    return _quarter_summary(table.read(), outcomes)
-
-
-def _quarter_summary(stored_fares: DataFrame, outcomes: DataFrame) -> DataFrame:
-    stored = stored_fares.groupBy(*_PERIOD).agg(
-        F.count("*").alias("rows"),
-        F.sum("passengers").alias("passengers"),
-        F.max("loaded_at").alias("loaded_at"),
-    )
-    return (
-        stored.unionByName(outcomes, allowMissingColumns=True)
-        .groupBy(*_PERIOD)
-        .agg(
-            F.coalesce(F.max("outcome"), F.lit("kept")).alias("outcome"),
-            F.zeroifnull(F.sum("rows")).alias("row_count"),
-            F.zeroifnull(F.sum("passengers")).alias("total_passengers"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-    )
-
-
-def _release_outcomes(manifest: DataFrame, stored_fares: DataFrame) -> DataFrame:
-    releases = (
-        manifest.groupBy(*RELEASE)
-        .agg(F.bool_or(F.col("status") == FAILED))
-        .toDF(*_PERIOD, "is_broken")
-    )
-    present = stored_fares.select(*_PERIOD).distinct().withColumn("is_present", F.lit(True))
-    outcome = F.when(F.col("is_broken"), "failed").when(F.col("is_present"), "replaced")
-    return releases.join(present, list(_PERIOD), "left").select(
-        *_PERIOD, outcome.otherwise("added").alias("outcome")
-    )
-
-
-def _only(fares: DataFrame, manifest: DataFrame, chosen: DataFrame) -> DecodedArchives:
-    """A load of just these fares, in which sound archives that were not chosen are skipped."""
-    counts = fares.groupBy("archive_id").agg(F.count("*").alias("rows_loaded"))
-    status = F.when(F.isnotnull("error_kind"), FAILED).when(F.col("is_chosen"), LOADED)
-    return DecodedArchives(
-        fares,
-        manifest.drop("rows_loaded")
-        .join(chosen.withColumn("is_chosen", F.lit(True)), chosen.columns, "left")
-        .join(counts, "archive_id", "left")
-        .withColumn("status", status.otherwise(SKIPPED))
-        .fillna(0, ["records_read", "rows_loaded"]),
-    )
+    _store(warehouse, releases.load, _next_load(warehouse))
+    return quarter_summary(table.read(), outcomes)
 
 
 def _next_load(warehouse: Warehouse) -> str:

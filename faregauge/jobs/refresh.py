@@ -22,7 +22,7 @@ from faregauge.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def refresh(
+def run_refresh(
     warehouse: Warehouse,
     run_id: str,
     archives: DataFrame,

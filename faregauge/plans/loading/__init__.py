@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faregauge.jobs import fare_loads, snapshot_loads
 from faregauge.jobs.lookups import stored_scores
-from faregauge.jobs.refresh import refresh, side_by_side
+from faregauge.jobs.refresh import run_refresh, side_by_side
 from faregauge.operators.staging import audit_snapshot_ids
 from faregauge.schemas import RAW_FARES
 from faregauge.sources.archives import audit_headers
@@ -77,5 +77,5 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: fare_loads.import_fares(warehouse, landing.fares()),
         lambda: snapshot_loads.load_snapshots(warehouse, landing.snapshots()),
     )
-    refresh(warehouse, "first", landing.archives(), landing.poll_messages())
+    run_refresh(warehouse, "first", landing.archives(), landing.poll_messages())
     return stored_scores(warehouse)

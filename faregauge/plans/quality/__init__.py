@@ -4,12 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregauge.jobs import checks, fare_loads
+from faregauge.jobs import checks
 from faregauge.operators import data_tests, fare_quality, snapshot_quality
 from faregauge.operators.baselines import baselines_without_loads, route_baselines
+from faregauge.operators.releases import Releases
 from faregauge.operators.sketches import coverage_counts
 from faregauge.plans.inputs import Inputs
-from faregauge.storage import layout
 
 # A fixed time makes the freshness plan repeatable; the command line defaults to the clock.
 FRESHNESS_CHECK_TIME = datetime(2025, 11, 24, 3, tzinfo=UTC)
@@ -32,12 +32,10 @@ def repeated_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_baseline_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The markets in which stored baselines and fares part ways after a history refresh."""
+    """The markets in which the baselines and the fares part ways after a history refresh."""
     inputs = Inputs(spark, data_dir)
-    baselines = inputs.build().rebuild_baselines()
-    fare_loads.import_fares(inputs.warehouse, inputs.raw.fares())
-    fare_loads.refresh_quarters(inputs.warehouse, inputs.raw.archives())
-    return checks.check_relationship(baselines, inputs.warehouse.table(layout.FARES).read()).rows
+    refreshed = Releases(inputs.raw.archives()).applied_to(inputs.raw.fares())
+    return checks.check_relationship(route_baselines(inputs.fares), refreshed).rows
 
 
 def check_quartile_order(spark: SparkSession, data_dir: str) -> DataFrame:

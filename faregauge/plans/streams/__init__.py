@@ -83,7 +83,7 @@ def stream_scores_during_refresh(spark: SparkSession, data_dir: str) -> DataFram
     inputs, inbox = Inputs(spark, data_dir), scratch_folder(spark, "inbox")
     warehouse = inputs.warehouse
     fare_loads.import_fares(warehouse, inputs.raw.fares())
-    scoring.publish_baselines(warehouse, route_baselines(inputs.fares))
+    scoring.publish_version(warehouse, route_baselines(inputs.fares))
     stream = scoring.score_with_latest_baselines(warehouse, delivery_stream(spark, inbox)).start()
     try:
         for instalment in landing_in(inbox, inputs.raw.deliveries(), "delivery_id"):
@@ -91,7 +91,7 @@ def stream_scores_during_refresh(spark: SparkSession, data_dir: str) -> DataFram
                 fare_loads.refresh_quarters(warehouse, inputs.raw.archives())
                 stream.processAllAvailable()
                 refreshed = clean_fares(warehouse.table(layout.FARES).read())
-                scoring.publish_baselines(warehouse, route_baselines(refreshed))
+                scoring.publish_version(warehouse, route_baselines(refreshed))
         stream.processAllAvailable()
     finally:
         stream.stop()

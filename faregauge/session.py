@@ -7,7 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These apply only where the user has set nothing.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot route's join partition even if the next step then needs a shuffle of its own.
@@ -18,12 +19,15 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketch aggregates fall back to sorting their input beyond this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+}
+
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 # One machine works on megabytes, which the default split sizes would leave to a single core.
-LOCAL_SETTINGS = {
+_LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
@@ -32,12 +36,16 @@ LOCAL_SETTINGS = {
 
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session whose master, size and checkpoint folder come from ``spark-submit``."""
-    merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("faregauge").config(map=merged).getOrCreate()
+    """A session as ``spark-submit`` and ``settings`` configure it, with tuned defaults."""
+    builder = SparkSession.builder.appName("faregauge")
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on ``cores`` threads of this machine."""
     size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return cluster_session({**size, **LOCAL_SETTINGS, **(settings or {})})
+    return cluster_session({**size, **_LOCAL_SETTINGS, **(settings or {})})

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregauge.functions.parsing import parse_number, parse_whole_number
+from faregauge.primitives.joins import lookup
 from faregauge.schemas import RAW_FARES
 from faregauge.sources import zipped_csv
 from faregauge.storage.scratch import materialize
@@ -42,6 +43,24 @@ class DecodedArchives:
     fares: DataFrame
     manifest: DataFrame
 
+    def restricted_to(self, chosen: DataFrame, keep: Column | None = None) -> "DecodedArchives":
+        """Only the archives that match a stored row of ``chosen``, and their fares to ``keep``.
+
+        The other sound archives stay in the manifest, as skipped.
+        """
+        fares = lookup(self.fares, chosen, chosen.columns, "left_semi")
+        fares = fares if keep is None else fares.where(keep)
+        counts = fares.groupBy("archive_id").agg(F.count("*").alias("rows_loaded"))
+        status = F.when(F.isnotnull("error_kind"), FAILED).when(F.col("is_chosen"), LOADED)
+        manifest = (
+            self.manifest.drop("rows_loaded")
+            .join(chosen.withColumn("is_chosen", F.lit(True)), chosen.columns, "left")
+            .join(counts, "archive_id", "left")
+            .withColumn("status", status.otherwise(SKIPPED))
+            .fillna(0, ["records_read", "rows_loaded"])
+        )
+        return DecodedArchives(fares, manifest)
+
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a folder that are named like ``sample_2025_1.zip``, as archive rows.

@@ -25,7 +25,7 @@ def score_deliveries(
     return into_table(scores, warehouse, "score_deliveries", layout.DELIVERY_SCORES)
 
 
-def publish_baselines(warehouse: Warehouse, baselines: DataFrame) -> int:
+def publish_version(warehouse: Warehouse, baselines: DataFrame) -> int:
     """Store the baselines as the next version and return its number.
 
     A version is never rewritten and counts only once it is complete, so a running stream cannot

@@ -2,7 +2,8 @@
 
 import pytest
 
-from faregauge.cli import FAILURE, SUCCESS, main
+from faregauge.cli import main
+from faregauge.cli.commands import FAILURE, SUCCESS
 from faregauge.storage import layout
 from tests.support.awkward import write_tables
 from tests.support.compare import values_of
@@ -58,7 +59,8 @@ def test_a_fare_load_fails_at_the_end_if_any_archive_did(run, landed, capsys):
 
 def test_zip_files_are_loaded_from_a_folder_once(run, tmp_path, capsys):
     (tmp_path / "sample_2025_2.zip").write_bytes(fares_zip(5, 6))
-    assert [run("load-new-files", "--zip-folder", str(tmp_path)) for _ in range(2)] == [SUCCESS] * 2
+    load = ("load-new-files", "--zip-files", "--archives", str(tmp_path))
+    assert [run(*load), run(*load)] == [SUCCESS] * 2
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["2", "0"]
 
 
@@ -93,11 +95,11 @@ def test_a_refreshed_warehouse_serves_every_other_command(run, landed, spark, wa
     for spec in (layout.BASELINE_HISTORY, layout.MERGED_SCORES, layout.OUTBOX):
         assert not warehouse.table(spec).read().isEmpty()
 
-    run("search", "BBB", "AAA", "--output", str(tmp_path / "found"))
-    run("calendar", "--as-of", "2025-04-01", "--step", "10", "--output", str(tmp_path / "calendar"))
-    assert values_of(spark.read.parquet(str(tmp_path / "found")), "is_deal") == [True]
-    calendar = spark.read.parquet(str(tmp_path / "calendar"))
-    assert values_of(calendar, "days_to_departure") == [1, 11, 21]
+    prices, calendar = str(tmp_path / "prices"), str(tmp_path / "calendar")
+    run("search", "BBB", "AAA", "--output", prices)
+    run("calendar", "--as-of", "2025-04-01", "--step-days", "10", "--output", calendar)
+    assert values_of(spark.read.parquet(prices), "is_deal") == [True]
+    assert values_of(spark.read.parquet(calendar), "days_to_departure") == [1, 11, 21]
 
 
 @pytest.mark.usefixtures("landed")

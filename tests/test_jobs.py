@@ -8,7 +8,7 @@ import pytest
 from faregauge.jobs import fare_loads, incremental, lookups
 from faregauge.jobs.build import ModelBuild
 from faregauge.jobs.publish import publish_price_drops
-from faregauge.jobs.refresh import refresh
+from faregauge.jobs.refresh import run_refresh
 from faregauge.operators.baseline_history import baseline_states, baseline_versions
 from faregauge.operators.baselines import route_baselines
 from faregauge.operators.sketches import rolling_baselines
@@ -94,10 +94,10 @@ def test_a_stopped_refresh_resumes_without_appending_twice(spark, warehouse, mar
     archives = frame(spark, [archive(1, fares_zip(200)), archive(2, None)])
     messages = frame(spark, [message(1, payload(offer())), message(2, "")])
     with stopping_before_marker(marker):
-        refresh(warehouse, "march", archives, messages)
+        run_refresh(warehouse, "march", archives, messages)
 
     warehouse = reopened(warehouse)
-    results = refresh(warehouse, "march", archives, messages)
+    results = run_refresh(warehouse, "march", archives, messages)
 
     assert values_of(results, "passed") == [True] * 9
     assert values_of(lookups.stored_scores(warehouse), "baseline_sample_size") == [1]
@@ -109,7 +109,7 @@ def test_a_stopped_refresh_resumes_without_appending_twice(spark, warehouse, mar
 def test_one_source_loads_although_the_other_breaks_down(spark, warehouse):
     archives, messages = [archive(1, fares_zip(200))], [message(1, payload(offer()))]
     with stopping_before_marker("quarantined_messages/batches"):
-        refresh(warehouse, "march", frame(spark, archives), frame(spark, messages))
+        run_refresh(warehouse, "march", frame(spark, archives), frame(spark, messages))
     assert warehouse.table(layout.FARES).read().count() == 1
     assert lookups.stored_baselines(warehouse).isEmpty()
 

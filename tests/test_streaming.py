@@ -8,7 +8,7 @@ from faregauge.storage import layout
 from faregauge.storage.table import Table
 from faregauge.streaming.feeds import drain
 from faregauge.streaming.jobs import stream_job
-from faregauge.streaming.scoring import publish_baselines
+from faregauge.streaming.scoring import publish_version
 from tests.support.compare import values_of
 from tests.support.faults import reopened, stopping_before, stopping_before_marker
 from tests.support.rows import at, delivery, fare, frame, message, offer, payload
@@ -133,15 +133,15 @@ def test_feed_metrics_survive_a_failed_write(feed):
 
 
 def test_a_running_stream_switches_only_to_complete_baselines(feed):
-    publish_baselines(feed.warehouse, feed.baselines(200.0))
+    publish_version(feed.warehouse, feed.baselines(200.0))
     feed.land(delivery(1, "a", 100.0))
     stream = stream_job("versioned-scores", feed.warehouse, feed.inbox).start()
     try:
         with stopping_before_marker("baseline_versions/batches"):
-            publish_baselines(feed.warehouse, feed.baselines(999.0))
+            publish_version(feed.warehouse, feed.baselines(999.0))
         feed.land(delivery(2, "b", 100.0))
         stream.processAllAvailable()
-        publish_baselines(feed.warehouse, feed.baselines(400.0))
+        publish_version(feed.warehouse, feed.baselines(400.0))
         feed.land(delivery(3, "c", 100.0))
         stream.processAllAvailable()
     finally:
