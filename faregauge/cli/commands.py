@@ -40,8 +40,10 @@ def load_new_files(args: Namespace) -> int:
 
 
 def refresh_quarters(args: Namespace) -> int:
-    """Replace the quarters that have a complete new release."""
-    quarters = fare_loads.refresh_quarters(_warehouse(args), _archives(args))
+    """Replace the quarters that have a complete new release, and their seasons' baselines."""
+    warehouse = _warehouse(args)
+    quarters = fare_loads.refresh_quarters(warehouse, _archives(args))
+    incremental.rebuild_seasons(warehouse, quarters)
     _show(quarters.orderBy(F.desc("year"), F.desc("quarter")))
     return _status(quarters.where(F.col("outcome") == "failed").isEmpty())
 

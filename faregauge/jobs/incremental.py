@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faregauge.operators.alerts import first_per_snapshot
 from faregauge.operators.baseline_history import baseline_states, baseline_versions
-from faregauge.operators.baselines import baselines_after_load
+from faregauge.operators.baselines import baselines_after_load, route_baselines
 from faregauge.operators.scoring import score_deals
 from faregauge.operators.sketches import fare_summaries
 from faregauge.operators.staging import clean_fares, stage_snapshots
@@ -57,6 +57,17 @@ def update_baselines(warehouse: Warehouse, raw_fares: DataFrame, load_day: date
     upsert(warehouse.table(layout.BASELINES), updated, MARKET)
 
 
+def rebuild_seasons(warehouse: Warehouse, quarters: DataFrame) -> None:
+    """Recompute the baselines of the seasons that a refresh has changed, reading no other fares.
+
+    Takes the result of :func:`faregauge.jobs.fare_loads.refresh_quarters`.
+    """
+    changed = quarters.where(F.col("outcome").isin("replaced", "added"))
+    seasons = [season for (season,) in changed.select("quarter").distinct().collect()]
+    fares = clean_fares(warehouse.table(layout.FARES).read(F.col("quarter").isin(seasons)))
+    warehouse.table(layout.BASELINES).replace_partitions(route_baselines(fares), seasons)
+
+
 def baselines_with_changes(warehouse: Warehouse, load_day: date | None) -> DataFrame:
     """All stored baselines, each with what the update for ``load_day`` did to it."""
     log = warehouse.table(layout.BASELINE_CHANGES)

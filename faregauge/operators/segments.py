@@ -1,5 +1,7 @@
 """Baselines finer than route and quarter, which fall back to those where they are thin."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from faregauge.primitives.quantiles import MEDIAN, distribution, part_and_pooled
 from faregauge.schemas import MARKET, OFFER
 from faregauge.storage.scratch import materialize
 
-SEGMENT = (*MARKET, "cabin_class", "departure_weekday", "lead_from_days")
+# Any of these, and ``carrier``, can divide a market into segments.
+SEGMENT_COLUMNS = ("cabin_class", "departure_weekday", "lead_from_days")
 
 
 def score_by_carrier(
@@ -40,7 +43,10 @@ def score_by_carrier(
 
 
 def segment_baselines(
-    snapshots: DataFrame, baselines: DataFrame, min_samples: int = MIN_SAMPLES
+    snapshots: DataFrame,
+    baselines: DataFrame,
+    by: Sequence[str] = SEGMENT_COLUMNS,
+    min_samples: int = MIN_SAMPLES,
 ) -> DataFrame:
     """The usual price per market, cabin, weekday and lead time.
 
@@ -48,10 +54,11 @@ def segment_baselines(
     """
     own = F.when(F.col("snapshot_count") > min_samples, F.col("segment_median_usd"))
     return (
-        _segment_medians(snapshots)
+        _segment_medians(snapshots, by)
         .join(baselines.select(*MARKET, "median_fare_usd"), list(MARKET), "left")
         .select(
-            *SEGMENT,
+            *MARKET,
+            *by,
             "snapshot_count",
             "segment_median_usd",
             F.coalesce(own, "median_fare_usd").alias("baseline_usd"),
@@ -62,14 +69,17 @@ def segment_baselines(
 
 
 def score_by_segment(
-    snapshots: DataFrame, baselines: DataFrame, min_samples: int = MIN_SAMPLES
+    snapshots: DataFrame,
+    baselines: DataFrame,
+    by: Sequence[str] = SEGMENT_COLUMNS,
+    min_samples: int = MIN_SAMPLES,
 ) -> DataFrame:
     """Score prices against their segment's baseline, beside the flag of the route baseline."""
-    trusted = _segment_medians(snapshots).where(F.col("snapshot_count") > min_samples)
+    trusted = _segment_medians(snapshots, by).where(F.col("snapshot_count") > min_samples)
     medians = baselines.select(*MARKET, "median_fare_usd")
     with_route = with_market_columns(_in_segments(snapshots), medians)
     return (
-        lookup(with_route, materialize(trusted, "segments"), SEGMENT)
+        lookup(with_route, materialize(trusted, "segments"), [*MARKET, *by])
         .withColumn("baseline_usd", F.coalesce("segment_median_usd", "median_fare_usd"))
         .withColumns(score_columns("baseline_usd"))
         .select(
@@ -90,11 +100,13 @@ def _in_segments(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _segment_medians(snapshots: DataFrame) -> DataFrame:
-    placeable = snapshots.where(F.isnotnull("departure_date") & (F.col("days_to_departure") >= 0))
+def _segment_medians(snapshots: DataFrame, by: Sequence[str]) -> DataFrame:
+    placeable = snapshots.where(F.isnotnull("departure_date"))
+    if "lead_from_days" in by:
+        placeable = placeable.where(F.col("days_to_departure") >= 0)
     return (
-        distribution(_in_segments(placeable), SEGMENT, "price_usd")
-        .groupBy(*SEGMENT)
+        distribution(_in_segments(placeable), [*MARKET, *by], "price_usd")
+        .groupBy(*MARKET, *by)
         .agg(
             F.sum("n").alias("snapshot_count"),
             quantile("price_usd", MEDIAN).alias("segment_median_usd"),

@@ -14,6 +14,7 @@ from faregauge.functions.utc import DAY, floor_div, micros, shifted, utc_day
 from faregauge.functions.validity import airport_rules, passes
 from faregauge.operators.scoring import deals
 from faregauge.operators.staging import in_calendar_quarters
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.ordered import OrderedGroups
 from faregauge.schemas import ROUTE
 
@@ -32,6 +33,11 @@ def clean_watches(raw_watches: DataFrame) -> DataFrame:
     )
 
 
+def on_routes(snapshots: DataFrame, routes: DataFrame) -> DataFrame:
+    """The snapshots of a plain list of routes, such as the busiest ones. Works on streams."""
+    return lookup(snapshots, routes.select(*ROUTE).distinct(), ROUTE, "left_semi")
+
+
 def watched_snapshots(snapshots: DataFrame, watches: DataFrame) -> DataFrame:
     """The snapshots polled while their route had at least one watch, each kept once.
 
@@ -93,10 +99,11 @@ def watch_alert_digest(scores: DataFrame, watches: DataFrame) -> DataFrame:
     def covers(first: Column, width: str) -> Column:
         return (start <= first) & (first + F.col(width) <= end)
 
+    requests = _cell_requests(watches).where(
+        F.isnull("parent_width") | ~covers(parent_start, "parent_width")
+    )
     return (
-        _cell_requests(watches)
-        .where(F.isnull("parent_width") | ~covers(parent_start, "parent_width"))
-        .join(_deal_cells(deals(scores)), [*ROUTE, "width", "parent"])
+        lookup(requests, _deal_cells(deals(scores)), [*ROUTE, "width", "parent"], "inner")
         .where(covers(cell_start, "width"))
         .groupBy("watch_id", utc_day("first_polled_at").alias("alert_date"), "channel", *ROUTE)
         .agg(*_deal_totals())

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faregauge.functions.money import DEAL_THRESHOLD
 from faregauge.jobs.publish import publish_digest, publish_price_drops
 from faregauge.operators import alerts, watchlist
+from faregauge.operators.baselines import route_baselines
+from faregauge.operators.reports import top_routes
 from faregauge.plans.inputs import Inputs
 
 
@@ -37,6 +39,12 @@ def watched_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist.watched_snapshots(inputs.snapshots, watches)
 
 
+def top_route_snapshots(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The polled prices of the busiest routes, the watchlist that needs no subscribers."""
+    inputs = Inputs(spark, data_dir)
+    return watchlist.on_routes(inputs.snapshots, top_routes(route_baselines(inputs.fares), count))
+
+
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each watched route is still polled and has the history to be scored."""
     inputs = Inputs(spark, data_dir)

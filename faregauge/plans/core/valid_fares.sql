@@ -1,4 +1,5 @@
 -- The cast goes through text, so that cents are taken from a double's shortest decimal form.
+-- NaN needs a test of its own: DuckDB skips the limit where Parquet statistics seem to settle it.
 SELECT year, quarter,
        least(origin, dest) AS route_origin,
        greatest(origin, dest) AS route_dest,
@@ -6,4 +7,5 @@ SELECT year, quarter,
        TRY_CAST(mkt_fare_usd::VARCHAR AS DECIMAL(18, 2)) AS fare_usd,
        passengers, distance_miles, loaded_at
 FROM fares_historical
-WHERE mkt_fare_usd > 0 AND mkt_fare_usd < 1e16 AND passengers > 0 AND origin <> dest
+WHERE isfinite(mkt_fare_usd) AND mkt_fare_usd > 0 AND mkt_fare_usd < 1e16
+  AND passengers > 0 AND origin <> dest

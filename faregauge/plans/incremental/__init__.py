@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregauge.functions.utc import utc_day
-from faregauge.jobs import incremental
-from faregauge.jobs.lookups import stored_scores
+from faregauge.jobs import fare_loads, incremental
+from faregauge.jobs.lookups import stored_baselines, stored_scores
 from faregauge.operators.baselines import baselines_after_load, newest_load_day, route_baselines
 from faregauge.operators.reports import daily_route_summary
 from faregauge.operators.scoring import rescored_snapshots
@@ -47,6 +47,17 @@ def incremental_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.baselines_with_changes(inputs.warehouse, load_day)
 
 
+def baselines_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baselines after a history refresh, with only the re-released seasons recomputed."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse
+    inputs.build().rebuild_baselines()
+    fare_loads.import_fares(warehouse, inputs.raw.fares())
+    quarters = fare_loads.refresh_quarters(warehouse, inputs.raw.archives())
+    incremental.rebuild_seasons(warehouse, quarters)
+    return stored_baselines(warehouse)
+
+
 def rescore_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices whose score the newest day's loads changed, and what became of their flag."""
     inputs = Inputs(spark, data_dir)

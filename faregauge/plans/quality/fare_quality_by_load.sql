@@ -16,7 +16,8 @@ SELECT loaded_at,
        count(*) FILTER (reject IS NULL AND (distance_miles > 0) IS NOT TRUE) AS bad_distance_count
 FROM (
     SELECT *,
-           CASE WHEN (mkt_fare_usd > 0 AND mkt_fare_usd < 1e16) IS NOT TRUE THEN 'fare'
+           CASE WHEN (isfinite(mkt_fare_usd) AND mkt_fare_usd > 0 AND mkt_fare_usd < 1e16)
+                    IS NOT TRUE THEN 'fare'
                 WHEN (passengers > 0) IS NOT TRUE THEN 'passengers'
                 WHEN origin IS NULL OR dest IS NULL THEN 'missing'
                 WHEN origin = dest THEN 'same' END AS reject

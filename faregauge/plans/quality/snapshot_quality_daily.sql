@@ -1,7 +1,8 @@
 -- uses: deal_scores
 WITH judged AS (
     SELECT timezone('UTC', polled_at)::DATE AS poll_date,
-           CASE WHEN (price_usd > 0 AND price_usd < 1e16) IS NOT TRUE THEN 'price'
+           CASE WHEN (isfinite(price_usd) AND price_usd > 0 AND price_usd < 1e16)
+                    IS NOT TRUE THEN 'price'
                 WHEN origin IS NULL OR dest IS NULL THEN 'missing'
                 WHEN origin = dest THEN 'same' END AS reject
     FROM price_snapshots

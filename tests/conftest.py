@@ -20,8 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         8,
         {
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             TASK_ROWS_SETTING: "40",

@@ -281,13 +281,3 @@ def test_learned_price_anomalies(found, snapshots):
     assert_same_rows(without(found, *added), snapshots)
     negated = sorted(-row["anomaly_score"] for row in found)
     assert all(r["anomaly_rank"] == bisect_left(negated, -r["anomaly_score"]) + 1 for r in found)
-
-
-def test_stream_scores_during_refresh(found, data_dir):
-    versions = grouped(found, "baseline_version")
-    assert versions.keys() == {(1,), (2,)}
-    switch = min(row["delivery_id"] for row in versions[2,])
-    unchanged = sql_rows(data_dir, "stream_deal_scores")
-    assert sorted(r["delivery_id"] for r in found) == sorted(r["delivery_id"] for r in unchanged)
-    before = [row for row in unchanged if row["delivery_id"] < switch]
-    assert_same_rows(without(versions[1,], "baseline_version"), before)

@@ -38,6 +38,16 @@ def refreshed(data_dir, archives):
     return quarters
 
 
+@pytest.fixture
+def refreshed_dir(data_dir, refreshed, tmp_path):
+    """A folder with the refreshed fares and the same deliveries."""
+    tables = {
+        "fares_historical": [fare for _, fares in refreshed.values() for fare in fares],
+        "snapshot_deliveries": input_rows(data_dir, "snapshot_deliveries"),
+    }
+    return write_tables(tmp_path, tables)
+
+
 def test_load_fare_archives(found, archives):
     assert_same_rows(found, [fare for row in archives for fare in row["read"].fares])
 
@@ -89,12 +99,27 @@ def test_refresh_fare_quarters(found, refreshed):
     assert_same_rows(found, expected)
 
 
-def test_check_baseline_relationship(found, data_dir, refreshed, tmp_path):
-    fares = [fare for _, quarter in refreshed.values() for fare in quarter]
+def test_baselines_after_refresh(found, refreshed_dir):
+    assert_same_rows(found, sql_rows(refreshed_dir, "route_baselines"))
+
+
+def test_stream_scores_during_refresh(found, data_dir, refreshed_dir):
+    switch = min(row["delivery_id"] for row in found if row["baseline_version"] == 2)
+    expected = [
+        row | {"baseline_version": version}
+        for version, folder in ((1, data_dir), (2, refreshed_dir))
+        for row in sql_rows(folder, "stream_deal_scores")
+        if (row["delivery_id"] >= switch) == (version == 2)
+    ]
+    assert {row["baseline_version"] for row in expected} == {1, 2}
+    assert_same_rows(found, expected)
+
+
+def test_check_baseline_relationship(found, data_dir, refreshed_dir):
     market = ("route_origin", "route_dest", "quarter_bucket")
     before, after = (
         grouped(sql_rows(folder, "route_baselines"), *market)
-        for folder in (data_dir, write_tables(tmp_path, {"fares_historical": fares}))
+        for folder in (data_dir, refreshed_dir)
     )
     expected = [
         dict(zip(market, key), problem=problem, row_count=side[key][0]["sample_size"])

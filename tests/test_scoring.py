@@ -12,6 +12,7 @@ from faregauge.operators.baselines import route_baselines, trimmed_baselines, we
 from faregauge.operators.booking import fare_calendar
 from faregauge.operators.scoring import score_deals
 from faregauge.operators.search import current_prices
+from faregauge.operators.segments import score_by_segment
 from faregauge.operators.staging import clean_fares, stage_fares, stage_snapshots
 from faregauge.schemas import MARKET, QUARTILES
 from tests.support.compare import assert_same_rows, rows_of, values_of
@@ -141,6 +142,16 @@ def test_trimming_repeats_until_nothing_is_outside(spark, passes, expected):
     assert values_of(trimmed, "trim_rounds", "kept_count", "high_fare_usd") == [expected]
 
 
+def test_segments_can_be_drawn_along_other_columns(spark):
+    polls = [*[snapshot("own", 80.0, days_to_departure=None)] * 3, snapshot("s", 9.0, carrier="R1")]
+    staged, baselines = stage_snapshots(frame(spark, polls)), baselines_of(spark, FARES)
+    scores = score_by_segment(staged, baselines, by=["carrier"], min_samples=2)
+    assert set(values_of(scores, "carrier", "baseline_level", "baseline_usd")) == {
+        ("Q0", "segment", 80),
+        ("R1", "route", 200),
+    }
+
+
 def test_the_calendar_follows_quarter_lead_time_and_weekend(spark):
     baselines = baselines_of(spark, FARES[:6])
     calendar = fare_calendar(baselines, date(2025, 3, 27), horizon_days=41, step_days=20)
