@@ -48,7 +48,7 @@ def load_archives(
     warehouse: Warehouse, archives: DataFrame, batch: str | None = None
 ) -> LoadReport:
     """Append the fares of every sound archive. A bad archive is recorded and stops nothing."""
-    batch = batch or _next_load(warehouse)
+    batch = batch or _next_batch(warehouse, "load")
     if warehouse.table(layout.FARE_MANIFEST).has_batch(batch):
         log.info("Load %s has finished before", batch)
         return LoadReport(0, 0)
@@ -113,13 +113,13 @@ def refresh_quarters(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     outcomes = materialize(releases.outcomes(table.read()), "outcomes")
     for quarter in releases.complete.collect():
         table.clear(quarter.asDict())
-    _store(warehouse, releases.load, _next_load(warehouse))
+    _store(warehouse, releases.load, _next_batch(warehouse, "release"))
     return quarter_summary(table.read(), outcomes)
 
 
-def _next_load(warehouse: Warehouse) -> str:
+def _next_batch(warehouse: Warehouse, kind: str) -> str:
     """A load has finished once its manifest is stored, so the manifest table names the next."""
-    return f"load-{warehouse.table(layout.FARE_MANIFEST).next_batch()}"
+    return f"{kind}-{warehouse.table(layout.FARE_MANIFEST).next_batch()}"
 
 
 def _store(warehouse: Warehouse, load: DecodedArchives, batch: str) -> LoadReport:

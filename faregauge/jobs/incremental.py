@@ -10,7 +10,7 @@ from faregauge.operators.baseline_history import baseline_states, baseline_versi
 from faregauge.operators.baselines import baselines_after_load, route_baselines
 from faregauge.operators.scoring import score_deals
 from faregauge.operators.sketches import fare_summaries
-from faregauge.operators.staging import clean_fares, stage_snapshots
+from faregauge.operators.staging import clean_fares, newest, stage_snapshots
 from faregauge.primitives.joins import null_safe_join
 from faregauge.schemas import BASELINES, MARKET
 from faregauge.storage import layout
@@ -88,9 +88,8 @@ def update_baseline_history(warehouse: Warehouse, raw_fares: DataFrame) -> None:
     table = warehouse.table(layout.BASELINE_HISTORY)
     finish_upserts(table)
     current = table.read(F.col("is_current"))
-    (newest,) = current.agg(F.unix_micros(F.max("valid_from"))).first()
-    after = None if newest is None else F.timestamp_micros(F.lit(newest))
-    versions = baseline_versions(baseline_states(clean_fares(raw_fares), after), current)
+    states = baseline_states(clean_fares(raw_fares), after=newest(current, "valid_from"))
+    versions = baseline_versions(states, current)
     upsert(table, versions, [*MARKET, "version_number"])
 
 

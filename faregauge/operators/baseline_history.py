@@ -18,8 +18,8 @@ def baseline_states(
     """Per market and load (``valid_from``), the quartiles and count of the fares known by then.
 
     Consecutive loads share one histogram, with a column of counts for each. A market's fares are
-    thus sorted once for several loads, and not copied to each later load. With ``after``, only
-    later loads get a state, and all earlier ones are counted as one.
+    thus sorted once for several loads, and not copied to each later load. With an ``after`` that
+    is not null, only later loads get a state, and all earlier ones are counted as one.
     """
     fares = by_market(fares)
     if after is not None:
@@ -47,7 +47,7 @@ def baseline_states(
         .groupBy(*keys)
         .agg(F.inline(F.array(*states)))
     )
-    wanted = loads if after is None else loads.where(F.col("loaded_at") > after)
+    wanted = loads if after is None else loads.where(~F.col("loaded_at").eqNullSafe(after))
     return null_safe_join(numbered_states, wanted, [*MARKET, "load"]).select(
         *MARKET, F.col("loaded_at").alias("valid_from"), *QUARTILES, "sample_size"
     )

@@ -16,7 +16,7 @@ from faregauge.functions.utc import (
 )
 from faregauge.functions.validity import VALID, snapshot_rules, verdict, verdict_counts
 from faregauge.operators.scoring import in_departure_market, with_market_columns
-from faregauge.operators.staging import newest_poll
+from faregauge.operators.staging import newest
 from faregauge.schemas import MARKET, ROUTE, STAGED_SNAPSHOTS
 
 ALLOWED_DELAY = timedelta(hours=6)
@@ -93,7 +93,7 @@ def baseline_gaps(snapshots: DataFrame, baselines: DataFrame) -> DataFrame:
 
 def poll_gaps(snapshots: DataFrame, every: timedelta = POLL_PERIOD) -> DataFrame:
     """The runs of periods in which a route was not polled; open if it has not been since."""
-    after_newest = period_index(newest_poll(snapshots), every) + 1
+    after_newest = period_index(newest(snapshots, "polled_at"), every) + 1
     first_missed, resumed = F.col("period") + 1, F.coalesce("next_period", after_newest)
     by_period = Window.partitionBy(*ROUTE).orderBy("period")
     return (

@@ -85,6 +85,10 @@ def dated(fares: DataFrame) -> DataFrame:
     return in_calendar_quarters(fares).where(F.isnotnull("year"))
 
 
-def newest_poll(snapshots: DataFrame) -> Column:
-    """The latest poll time as a subquery. It stands in for the clock, so results repeat."""
-    return snapshots.agg(F.max("polled_at")).scalar()
+def newest(rows: DataFrame, instant: str) -> Column:
+    """The latest value of a timestamp column, null if there is none.
+
+    It is read now and given as a literal, so that filters on it reach the scan.
+    """
+    (latest,) = rows.agg(F.unix_micros(F.max(instant))).first()
+    return F.timestamp_micros(F.lit(latest).cast("bigint"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from faregauge.jobs.build import ModelBuild
 from faregauge.operators.baselines import route_baselines
 from faregauge.operators.scoring import score_deals
-from faregauge.operators.staging import clean_fares, newest_poll, stage_snapshots
+from faregauge.operators.staging import clean_fares, newest, stage_snapshots
 from faregauge.schemas import MARKET, QUARTILES
 from faregauge.sources.landing import Landing
 from faregauge.storage.scratch import materialize
@@ -41,8 +41,8 @@ class Inputs:
 
     @cached_property
     def now(self) -> Column:
-        """The time of the newest poll, valid or not."""
-        return newest_poll(self.raw.snapshots())
+        """The time of the newest poll, valid or not. Unlike the clock, it gives the same twice."""
+        return newest(self.raw.snapshots(), "polled_at")
 
     @cached_property
     def warehouse(self) -> Warehouse:

@@ -8,8 +8,8 @@ WITH spanned AS (
 SELECT span_start,
        span_start + INTERVAL 24 HOURS AS span_end,
        count(*) AS delivery_count,
-       count(*) FILTER ((isfinite(price_usd) AND price_usd > 0 AND price_usd < 1e16 AND origin <> dest)
-           IS NOT TRUE) AS invalid_count,
+       count(*) FILTER ((isfinite(price_usd) AND price_usd > 0 AND price_usd < 1e16
+           AND origin <> dest) IS NOT TRUE) AS invalid_count,
        count(*) FILTER (delay > 21600) AS late_count,
        late_count / delivery_count AS late_share,
        avg(delay) AS mean_delay_seconds,

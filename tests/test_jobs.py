@@ -155,6 +155,24 @@ def test_the_detector_publishes_each_deal_once(spark, warehouse):
     assert values_of(publish_price_drops(warehouse, scores, 0.1), "price_usd") == [90, 90, 175]
 
 
+def test_staging_skips_replays_keeps_late_rows_and_adds_nothing_on_a_rerun(spark, warehouse):
+    feed = [
+        delivery(1, "a", 90.0),
+        delivery(2, "b", 0.0),
+        delivery(3, "a", 80.0),
+        delivery(4, "b", 70.0, polled_at=at(days=-40)),
+    ]
+    incremental.stage_new_deliveries(warehouse, frame(spark, feed[:2]))
+    with stopping_before_marker("staged_snapshots/batches"):
+        incremental.stage_new_deliveries(warehouse, frame(spark, feed))
+    incremental.stage_new_deliveries(warehouse, frame(spark, feed))
+    files = files_of(warehouse)
+    incremental.stage_new_deliveries(warehouse, frame(spark, feed))
+
+    assert values_of(warehouse.table(layout.STAGED_SNAPSHOTS).read(), "delivery_id") == [1, 4]
+    assert files_of(warehouse) == files
+
+
 def test_merged_batches_may_come_in_any_order_and_more_than_once(spark, warehouse):
     baselines = route_baselines(clean_fares(frame(spark, [fare(200.0)])))
     early = [delivery(1, "a", 90.0), delivery(2, "b", 91.0)]
