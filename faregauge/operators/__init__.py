@@ -2,5 +2,5 @@
 
 ``fares`` and ``snapshots`` mean cleaned rows, ``raw_fares`` and ``raw_snapshots`` rows as they
 arrived, and ``scores`` the result of :func:`faregauge.operators.scoring.score_deals`. Pass
-baselines as a stored table: Spark then knows their size and broadcasts them only if it may.
+baselines as a stored table: only then is their size known, so that they can be broadcast.
 """

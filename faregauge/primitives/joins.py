@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from faregauge.primitives.skew import crowded_buckets, key_bucket
 
+# The session setting for the uncompressed size up to which a dimension is broadcast.
+BROADCAST_LIMIT_SETTING = "spark.faregauge.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 128 << 20
+
+_MAX_COMPRESSION = 200
+_FIELD_BYTES = 16
 # Salts are hashed to partitions, so a crowded key takes several per share to spread evenly.
 _SALTS_PER_SHARE = 4
 
@@ -34,7 +40,7 @@ def lookup(
 ) -> DataFrame:
     """Join many rows with a stored dimension that has few rows per key; null matches null.
 
-    A dimension under the session's broadcast threshold is broadcast. Beyond it, both sides are
+    A dimension that passes :func:`fits_broadcast` is broadcast. Otherwise both sides are
     shuffled: the rows of crowded keys are salted, and only their part of the dimension is
     repeated for each salt. A stream cannot be counted beforehand and is shuffled as it is.
     """
@@ -58,9 +64,22 @@ def lookup(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size, exact for stored rows, is within the threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether stored rows are within the broadcast limit; never, if broadcasts are switched off.
+
+    Parquet can be a hundred times smaller than the rows in it. Where the size of the files
+    leaves the answer open, the rows are therefore measured.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if spark._jconf.autoBroadcastJoinThreshold() < 0 or stored_bytes > limit:
+        return False
+    if stored_bytes * _MAX_COMPRESSION <= limit:
+        return True
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(rows.columns)))
+    (measured,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return measured <= limit
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,8 +13,6 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot route's join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stored dimensions up to this size are broadcast; larger ones are joined by shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketch aggregates fall back to sorting their input beyond this many groups per task.

@@ -19,9 +19,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
-    This cuts the lineage in a way that survives lost executors. It also gives Spark the real
-    size of the rows, so a join broadcasts them only if they are under the broadcast threshold,
-    and otherwise shuffles and splits its skewed partitions.
+    This cuts the lineage in a way that survives lost executors. It also makes the size of the
+    rows known, which a join needs in order to choose between a broadcast and a shuffle.
     """
     return _written(rows, scratch_folder(rows.sparkSession, label))
 

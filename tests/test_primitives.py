@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from faregauge.primitives.joins import lookup
+from faregauge.primitives.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
 from faregauge.primitives.ordered import OrderedGroups, number_rows
 from faregauge.primitives.quantiles import distribution, histogram, quartiles, ratio_medians
+from faregauge.storage.scratch import materialize
 from tests.support.compare import grouped, rows_of, values_of
 from tests.support.rows import arrow_table, at
 
@@ -112,3 +113,11 @@ def test_a_shuffled_lookup_spreads_identical_rows_over_tasks(shuffling_spark):
     totals = {name: sum(row["count"] for row in tasks) for (name,), tasks in counts.items()}
     assert totals == {"hot": 100_000, "one": 1, None: 199_999}
     assert max(row["count"] for row in counts["hot",]) < 50_000
+
+
+@pytest.mark.parametrize(("count", "fits"), [(50, True), (500, False)])
+def test_rows_that_compress_well_are_measured_before_a_broadcast(spark, count, fits):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "100000")
+    rows = session.range(0, count, 1, 1).select(F.lit("x" * 1000).alias("text"))
+    assert fits_broadcast(materialize(rows, "test")) == fits
