@@ -45,16 +45,12 @@ def deal_score(price: Column, baseline: Column) -> Column:
     return money_ratio(baseline - price, baseline)
 
 
-def is_deal(
-    price: Column, baseline: Column, threshold: Decimal | Column = DEAL_THRESHOLD
-) -> Column:
+def is_deal(price: Column, baseline: Column, threshold: Decimal = DEAL_THRESHOLD) -> Column:
     """Whether a price is at least ``threshold`` below its baseline; null for a zero baseline.
 
     Comparing the score instead would miss exact hits such as 86.70 against 102.00.
     """
-    if not isinstance(threshold, Column):
-        threshold = F.lit(Decimal(str(threshold)))
-    return F.when(baseline != 0, price <= (1 - threshold) * baseline)
+    return F.when(baseline != 0, price <= F.lit(1 - Decimal(str(threshold))) * baseline)
 
 
 def best_score_first(price: Column, baseline: Column) -> list[Column]:

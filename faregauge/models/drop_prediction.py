@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faregauge.functions.booking import RUSH_WINDOW_DAYS
 from faregauge.functions.statistics import clip
 from faregauge.functions.utc import micros, micros_between, shifted, utc_day
-from faregauge.operators.itineraries import observations
+from faregauge.operators.itineraries import itineraries_of, observations
 from faregauge.primitives.quantiles import cumulative, histogram
 from faregauge.schemas import ITINERARY
 from faregauge.storage.scratch import materialize
@@ -52,7 +52,8 @@ def predict_drops(
 
 def labelled_observations(snapshots: DataFrame, drop: Decimal, horizon: timedelta) -> DataFrame:
     """The observations that have a successor in time, with ``features`` from their past alone."""
-    seen, itineraries = observations(snapshots, F.min("seats_remaining").alias("seats"))
+    itineraries = itineraries_of(snapshots)
+    seen = observations(itineraries, snapshots, F.min("seats_remaining").alias("seats"))
     price = F.col("price_usd")
     with_past = itineraries.before(
         seen,

@@ -24,6 +24,8 @@ _MAX_PERSISTENCE = 0.95
 _LEVEL_HALF_LIFE = 7
 # The width of a normal interval counts for this many rehearsed forecasts.
 _NORMAL_WIDTH_ROWS = 20
+# A rehearsed day this far off was mispriced, and must not widen every interval.
+_MISPRICED_DEVIATIONS = 6
 
 
 def daily_prices(snapshots: DataFrame) -> DataFrame:
@@ -39,10 +41,9 @@ def daily_prices(snapshots: DataFrame) -> DataFrame:
 
 def autoregressive_forecast(daily: DataFrame, horizon: int = 7, min_pairs: int = 7) -> DataFrame:
     """Fit each day's price to that of the day before, and run the rule ``horizon`` days ahead."""
-    day_before = Window.partitionBy(*ROUTE).orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     fits = (
         daily.withColumn("price", F.col("price_usd").cast("double"))
-        .withColumn("previous", F.max("price").over(day_before))
+        .withColumn("previous", _of_day_before("price"))
         .groupBy(*ROUTE)
         .agg(
             F.regr_intercept("price", "previous").alias("intercept"),
@@ -77,14 +78,10 @@ def seasonal_forecast(
 
     A route's log price is a level, a weekday effect and a deviation that fades at the route's
     own rate. The weekday effects lean on those of all routes, since each route has few weeks.
-    Intervals are as wide as they needed to be in a rehearsal on the last week of training.
     """
     training = daily.where(F.col("day") < first_test_day)
     rehearsal = _log_forecasts(training, F.date_sub(first_test_day, 7), min_training_days - 7)
-    miss = F.try_divide(F.abs(F.log1p("price_usd") - F.col("expected")), F.col("deviation"))
-    needed = F.zeroifnull(F.percentile_approx(miss, coverage))
-    normal = NormalDist().inv_cdf((1 + coverage) / 2)
-    (width,) = rehearsal.agg(shrunk(needed, F.count(miss), normal, _NORMAL_WIDTH_ROWS)).first()
+    width = _interval_width(rehearsal, coverage)
 
     def dollars(deviations: float) -> Column:
         return F.greatest(F.expm1(F.col("expected") + deviations * F.col("deviation")), F.lit(0.0))
@@ -112,6 +109,16 @@ def forecast_accuracy(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def _interval_width(rehearsal: DataFrame, coverage: float) -> float:
+    """How many deviations it took to cover the last week of training, forecast from before it."""
+    miss = F.try_divide(F.abs(F.log1p("price_usd") - F.col("expected")), F.col("deviation"))
+    needed = F.zeroifnull(F.percentile_approx(miss, coverage))
+    normal = NormalDist().inv_cdf((1 + coverage) / 2)
+    ordinary = rehearsal.where(miss < _MISPRICED_DEVIATIONS)
+    (width,) = ordinary.agg(shrunk(needed, F.count("*"), normal, _NORMAL_WIDTH_ROWS)).first()
+    return width
+
+
 def _log_forecasts(daily: DataFrame, first_day: Column, min_days: int) -> DataFrame:
     """The days from ``first_day`` with their ``expected`` log price and its ``deviation``."""
     fits = _weekly_fits(daily.where(F.col("day") < first_day), min_days)
@@ -128,25 +135,30 @@ def _log_forecasts(daily: DataFrame, first_day: Column, min_days: int) -> DataFr
     )
 
 
-def _weekly_fits(training: DataFrame, min_days: int) -> DataFrame:
-    route, weekday = Window.partitionBy(*ROUTE), F.col("weekday")
-    route_weekday = Window.partitionBy(*ROUTE, weekday)
-    day_before = route.orderBy(F.unix_date("day")).rangeBetween(-1, -1)
-    log_price, centre = F.log1p("price_usd"), F.get("quartiles", 1)
-    offset = log_price - centre
+def _centred_days(training: DataFrame, min_days: int) -> DataFrame:
+    """Each day's log price as its route's ``centre`` and an ``offset`` with outliers pulled in."""
+    route = Window.partitionBy(*ROUTE)
+    offset = F.log1p("price_usd") - F.col("centre")
     reach = _OUTLIER_LIMIT * robust_spread(F.col("quartiles"))
-    days = (
+    return (
         training.withColumns(
             {
-                "weekday": F.weekday("day"),
                 "training_days": F.count("*").over(route),
                 "last_day": F.max("day").over(route),
-                "quartiles": F.percentile(log_price, [0.25, 0.5, 0.75]).over(route),
+                "quartiles": F.percentile(F.log1p("price_usd"), [0.25, 0.5, 0.75]).over(route),
             }
         )
         .where(F.col("training_days") >= min_days)
+        .withColumn("centre", F.get("quartiles", 1))
         .withColumn("offset", F.when(reach > 0, clip(offset, -reach, reach)).otherwise(offset))
     )
+
+
+def _weekly_fits(training: DataFrame, min_days: int) -> DataFrame:
+    """One row per route with its level, weekday effects, persistence and spread."""
+    days = _centred_days(training, min_days).withColumn("weekday", F.weekday("day"))
+    weekday = F.col("weekday")
+    route_weekday = Window.partitionBy(*ROUTE, weekday)
     pooled_week = days.groupBy(weekday).agg(F.avg("offset").alias("pooled_effect"))
     effect = shrunk(
         F.avg("offset").over(route_weekday),
@@ -156,12 +168,13 @@ def _weekly_fits(training: DataFrame, min_days: int) -> DataFrame:
     )
     recency = F.pow(0.5, F.datediff("last_day", "day") / _LEVEL_HALF_LIFE)
     persistence = F.zeroifnull(F.regr_slope("adjusted", "previous"))
+    week = [F.max(F.when(weekday == day, F.col("effect"))) for day in range(7)]
     return (
         # The broadcast side has one row per weekday.
         days.join(F.broadcast(pooled_week), "weekday")
         .withColumn("effect", effect)
-        .withColumn("adjusted", centre + F.col("offset") - F.col("effect"))
-        .withColumn("previous", F.max("adjusted").over(day_before))
+        .withColumn("adjusted", F.col("centre") + F.col("offset") - F.col("effect"))
+        .withColumn("previous", _of_day_before("adjusted"))
         .groupBy(*ROUTE, "training_days", "last_day")
         .agg(
             F.max_by("price_usd", "day").alias("last_value_usd"),
@@ -169,8 +182,12 @@ def _weekly_fits(training: DataFrame, min_days: int) -> DataFrame:
             (F.sum(recency * F.col("adjusted")) / F.sum(recency)).alias("level"),
             clip(persistence, 0.0, _MAX_PERSISTENCE).alias("persistence"),
             F.stddev_pop("adjusted").alias("spread"),
-            F.array(*[F.max(F.when(weekday == day, F.col("effect"))) for day in range(7)]).alias(
-                "weekday_effects"
-            ),
+            F.array(*week).alias("weekday_effects"),
         )
     )
+
+
+def _of_day_before(column: str) -> Column:
+    """The route's value on the previous calendar day; null after a gap."""
+    by_day = Window.partitionBy(*ROUTE).orderBy(F.unix_date("day"))
+    return F.max(column).over(by_day.rangeBetween(-1, -1))

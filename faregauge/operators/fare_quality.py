@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faregauge.functions.keys import row_hash
 from faregauge.functions.validity import fare_rules, verdict, verdict_counts
+from faregauge.primitives.joins import lookup
 from faregauge.schemas import RAW_FARES
 from faregauge.storage.scratch import materialize
 
@@ -66,7 +67,7 @@ def _different_loads(raw_fares: DataFrame, suspects: DataFrame) -> DataFrame:
     ).distinct()
     in_original = F.max(F.when(F.col("loaded_at") == F.col("repeat_of"), F.col("count")))
     return (
-        raw_fares.join(members, "loaded_at")
+        lookup(raw_fares, members, ["loaded_at"], "inner")
         .groupBy("repeat_of", *_CONTENT, "loaded_at")
         .count()
         .withColumn("expected", in_original.over(Window.partitionBy("repeat_of", *_CONTENT)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faregauge.functions.money import money_ratio
 from faregauge.functions.utc import micros, micros_between, whole_seconds_between
-from faregauge.operators.scoring import scored
+from faregauge.operators.scoring import score_deals, scored
 from faregauge.primitives.ordered import OrderedGroups
 from faregauge.schemas import ITINERARY, MONEY, OFFER
 
@@ -19,16 +19,21 @@ from faregauge.schemas import ITINERARY, MONEY, OFFER
 _DELIVERY_PIECE_BITS = 16
 
 
-def observations(rows: DataFrame, *measures: Column) -> tuple[DataFrame, OrderedGroups]:
-    """The observations in the rows, and their itineraries as groups to scan in time order."""
-    itineraries = OrderedGroups.over_time(rows, ITINERARY, "polled_at")
+def itineraries_of(snapshots: DataFrame) -> OrderedGroups:
+    """The snapshots' itineraries, as groups to scan in time order."""
+    return OrderedGroups.over_time(snapshots, ITINERARY, "polled_at")
+
+
+def observations(itineraries: OrderedGroups, rows: DataFrame, *measures: Column) -> DataFrame:
+    """The observations in the rows, with any further aggregates."""
     lowest = F.min("price_usd").alias("price_usd")
-    return itineraries.aggregate(rows, ["polled_at"], lowest, *measures), itineraries
+    return itineraries.aggregate(rows, ["polled_at"], lowest, *measures)
 
 
 def price_changes(snapshots: DataFrame) -> DataFrame:
     """Every observation whose price differs from the one before, with new lows marked."""
-    seen, itineraries = observations(snapshots)
+    itineraries = itineraries_of(snapshots)
+    seen = observations(itineraries, snapshots)
     price, previous = F.col("price_usd"), F.col("previous.price_usd")
     return (
         itineraries.before(
@@ -49,14 +54,14 @@ def price_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def deal_episodes(scores: DataFrame) -> DataFrame:
+def deal_episodes(snapshots: DataFrame, baselines: DataFrame) -> DataFrame:
     """The unbroken runs of observations in which an itinerary was a deal.
 
     The deals of one run are those that have the same next observation that is no deal.
     """
-    seen, itineraries = observations(
-        scored(scores), F.max("deal_score").alias("score"), F.bool_or("is_deal").alias("is_deal")
-    )
+    itineraries = itineraries_of(snapshots)
+    verdict = F.max("deal_score").alias("score"), F.bool_or("is_deal").alias("is_deal")
+    seen = observations(itineraries, scored(score_deals(snapshots, baselines)), *verdict)
     no_deal_at = F.when(~F.col("is_deal"), F.col("polled_at"))
     return (
         itineraries.after(seen, ["polled_at"], run_end=(F.min, no_deal_at))
@@ -77,9 +82,9 @@ def deal_episodes(scores: DataFrame) -> DataFrame:
 
 def confirmed_deals(deals: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """The deal observations that a later one repeats in time, which rules out one-off errors."""
-    seen, itineraries = observations(
-        deals, F.max("baseline_median_usd").alias("baseline_median_usd")
-    )
+    itineraries = itineraries_of(deals)
+    median = F.max("baseline_median_usd").alias("baseline_median_usd")
+    seen = observations(itineraries, deals, median)
     return (
         itineraries.after(seen, ["polled_at"], repeat=(F.min, F.struct("polled_at", "price_usd")))
         .where(micros_between("polled_at", "repeat.polled_at") <= micros(within))

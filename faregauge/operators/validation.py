@@ -10,45 +10,29 @@ from faregauge.functions.booking import lead_bucket
 from faregauge.functions.keys import DEFAULT_CABIN
 from faregauge.functions.money import FENCE_WIDTH, fences, is_deal, money_ratio
 from faregauge.functions.utc import utc_day
-from faregauge.operators.scoring import scored
-from faregauge.primitives.ordered import OrderedGroups
+from faregauge.operators.itineraries import itineraries_of
+from faregauge.operators.scoring import point_in_time_scores, scored
 from faregauge.primitives.quantiles import histogram, lower_middle, ratio_medians
-from faregauge.schemas import ITINERARY, OFFER
+from faregauge.schemas import OFFER
 
 BACKTEST_THRESHOLDS = tuple(Decimal(percent) / 100 for percent in range(5, 31, 5))
 
 
 def backtest_thresholds(
-    scores: DataFrame, thresholds: Sequence[Decimal] = BACKTEST_THRESHOLDS
+    snapshots: DataFrame, states: DataFrame, thresholds: Sequence[Decimal] = BACKTEST_THRESHOLDS
 ) -> DataFrame:
     """Per threshold: how many prices it flags, and how often no later poll was cheaper.
 
-    Pass point-in-time scores, so that no flag profits from fares loaded after its poll.
+    Prices meet the baseline ``states`` of their own time, so no flag profits from later fares.
     """
-    price, median, n = F.col("price_usd"), F.col("baseline_median_usd"), F.col("n")
-    itineraries = OrderedGroups.over_time(scores, ITINERARY, "polled_at")
-    prices = itineraries.aggregate(
-        scores, ["polled_at", "price_usd", "baseline_median_usd"], F.count("*").alias("n")
-    )
-    # Rows of the same poll follow in this order only if they are dearer, so they cause no regret.
-    hindsight = itineraries.after(
-        prices,
-        ["polled_at", "price_usd"],
-        last_poll=(F.max, F.col("polled_at")),
-        later_low=(F.min, price),
-    ).withColumn(
-        "regret",
-        F.when(
-            F.col("last_poll") > F.col("polled_at"),
-            F.greatest((price - F.col("later_low")).cast("double"), F.lit(0.0)),
-        ),
-    )
+    price, median = F.col("price_usd"), F.col("baseline_median_usd")
+    n, regret = F.col("n"), F.col("regret")
 
     def count(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, n)))
 
     def outcome(threshold: Decimal) -> Column:
-        flagged, regret = is_deal(price, median, threshold), F.col("regret")
+        flagged = is_deal(price, median, threshold)
         judged, hits = count(flagged & regret.isNotNull()), count(flagged & (regret == 0))
         return F.struct(
             F.lit(threshold).cast("decimal(4,2)").alias("threshold"),
@@ -60,8 +44,8 @@ def backtest_thresholds(
             F.try_divide(F.sum(F.when(flagged, regret * n)), judged).alias("mean_regret_usd"),
         )
 
-    outcomes = hindsight.agg(F.array(*map(outcome, thresholds)).alias("outcomes"))
-    return outcomes.select(F.inline("outcomes"))
+    outcomes = F.array(*map(outcome, thresholds)).alias("outcomes")
+    return _regrets(snapshots, states).agg(outcomes).select(F.inline("outcomes"))
 
 
 def score_calibration(scores: DataFrame) -> DataFrame:
@@ -128,3 +112,25 @@ def price_level_monitor(
         .withColumn("usual_ratio", lower_middle(days_before))
         .withColumn("status", status)
     )
+
+
+def _regrets(snapshots: DataFrame, states: DataFrame) -> DataFrame:
+    """Each distinct price of a poll with its count ``n``, and what waiting would have saved.
+
+    The ``regret`` is null at an itinerary's last poll.
+    """
+    price, itineraries = F.col("price_usd"), itineraries_of(snapshots)
+    prices = itineraries.aggregate(
+        point_in_time_scores(snapshots, states),
+        ["polled_at", "price_usd", "baseline_median_usd"],
+        F.count("*").alias("n"),
+    )
+    # Rows of the same poll follow in this order only if they are dearer, so they cause no regret.
+    hindsight = itineraries.after(
+        prices,
+        ["polled_at", "price_usd"],
+        last_poll=(F.max, F.col("polled_at")),
+        later_low=(F.min, price),
+    )
+    saving = F.greatest((price - F.col("later_low")).cast("double"), F.lit(0.0))
+    return hindsight.withColumn("regret", F.when(F.col("last_poll") > F.col("polled_at"), saving))

@@ -36,13 +36,13 @@ def price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past polls against the baseline as it stood at each of them."""
     inputs = Inputs(spark, data_dir)
-    states = baseline_states(inputs.fares).drop("p25_fare_usd", "p75_fare_usd")
-    return scoring.point_in_time_scores(inputs.snapshots, materialize(states, "baseline-states"))
+    return scoring.point_in_time_scores(inputs.snapshots, _stored_states(inputs))
 
 
 def backtest_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each deal threshold would have flagged, and how often waiting did not pay."""
-    return validation.backtest_thresholds(point_in_time_scores(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return validation.backtest_thresholds(inputs.snapshots, _stored_states(inputs))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,8 @@ def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_level_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's daily price level, flagged when its whole feed looks mispriced."""
     return validation.price_level_monitor(Inputs(spark, data_dir).scores)
+
+
+def _stored_states(inputs: Inputs) -> DataFrame:
+    states = baseline_states(inputs.fares).drop("p25_fare_usd", "p75_fare_usd")
+    return materialize(states, "baseline-states")

@@ -44,7 +44,8 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long deals last: each unbroken run of polls in which an itinerary was one."""
-    return itineraries.deal_episodes(Inputs(spark, data_dir).scores)
+    inputs = Inputs(spark, data_dir)
+    return itineraries.deal_episodes(inputs.snapshots, inputs.baselines)
 
 
 def deal_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,17 +80,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(rows.columns)))
     (measured,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
     return measured <= limit
-
-
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``.
-
-    Spark can split only the left side of a skewed semi or anti join, so the right side is
-    reduced to its distinct keys first.
-    """
-    return null_safe_join(rows, others.select(*keys).distinct(), keys, "left_semi")
-
-
-def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return null_safe_join(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -10,6 +10,7 @@ import csv
 import io
 import lzma
 import re
+import struct
 import sys
 import zipfile
 import zlib
@@ -32,12 +33,15 @@ _WHOLE_RECORDS = re.compile(b"(?:%b)*+" % _RECORD)
 # Whatever came before, the text after such a quote is outside any quoted field.
 _NO_OPENING_QUOTE = re.compile(rb'[^,"\r\n]"(?=[^"])')
 _TAIL_SHARE = 32
+# Only a quote that is never closed makes a record this long. It fails its archive, not the job.
+_MAX_RECORD_BYTES = 256 << 20
 
 # What the standard library raises for cut, corrupt, encrypted or undecodable archives.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
+    struct.error,
     csv.Error,
     EOFError,
     OSError,
@@ -107,14 +111,15 @@ def _block_batch(archives: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _unpack(content: bytes | None, block_bytes: int, headers_only: bool) -> Iterator[Block]:
-    """The first CSV member, checked to its end before any of its records is given out."""
+    """The first CSV member. It is read twice, since its checksum is only compared at the end."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         members = [info for info in archive.infolist() if info.filename.lower().endswith(".csv")]
         if not members:
             yield NO_CSV, None, None
             return
-        _verify(archive.open(members[0]), block_bytes)
+        for block in _whole_records(archive.open(members[0]), block_bytes):
+            block.decode("utf-8")
         blocks = _whole_records(archive.open(members[0]), block_bytes)
         headers, first_records = _split_off_headers(blocks)
     except _DAMAGE:
@@ -125,14 +130,6 @@ def _unpack(content: bytes | None, block_bytes: int, headers_only: bool) -> Iter
         yield from ((None, headers, block) for block in blocks)
 
 
-def _verify(member: IO[bytes], block_bytes: int) -> None:
-    """Read to the end, where the checksum is compared, and insist on UTF-8."""
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    while data := member.read(block_bytes):
-        decoder.decode(data)
-    decoder.decode(b"", final=True)
-
-
 def _whole_records(member: IO[bytes], block_bytes: int) -> Iterator[bytes]:
     rest = member.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while data := member.read(max(block_bytes, len(rest))):
@@ -140,6 +137,8 @@ def _whole_records(member: IO[bytes], block_bytes: int) -> Iterator[bytes]:
         if end := _end_of_last_record(text):
             yield text[:end]
         rest = text[end:]
+        if len(rest) > _MAX_RECORD_BYTES:
+            raise csv.Error("a record does not end")
     if rest:
         yield rest
 
@@ -172,6 +171,8 @@ def _parse(block: bytes, width: int, positions: list[int | None]) -> tuple[pa.Ta
         ragged += 1
         return "skip"
 
+    # A column without a position is asked for under a name that none has, which gives nulls.
+    wanted = [f"absent{i}" if at is None else str(at) for i, at in enumerate(positions)]
     # Arrow would take a U+FEFF at the very start for a byte-order mark.
     block = b"\n" + block
     table = arrow_csv.read_csv(
@@ -183,9 +184,9 @@ def _parse(block: bytes, width: int, positions: list[int | None]) -> tuple[pa.Ta
         ),
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=skip),
         arrow_csv.ConvertOptions(
-            include_columns=[str(position) for position in positions],
+            include_columns=wanted,
             include_missing_columns=True,
-            column_types={str(position): pa.string() for position in positions},
+            column_types=dict.fromkeys(wanted, pa.string()),
             null_values=[""],
             strings_can_be_null=True,
         ),

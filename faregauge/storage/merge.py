@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.primitives.joins import matching, missing_from, null_safe_join
+from faregauge.primitives.joins import lookup, null_safe_join
 from faregauge.schemas import ddl
 from faregauge.storage.folders import Folder, OwnFolder
 from faregauge.storage.scratch import materialized
@@ -17,14 +17,14 @@ _PARTITIONS = "partitions.json"
 
 
 def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with ``rows``; null matches null.
+    """The table's rows that share a key with the stored ``rows``; null matches null.
 
     If the key fixes the partition, only the partitions of ``rows`` are read.
     """
     stored = table.scan()
     if table.spec.partitions and table.spec.partitions[0].source in key:
         stored = stored.where(table.in_partitions(table.partitions_of(rows)))
-    return matching(stored, rows, key)
+    return lookup(stored, rows.select(*key).distinct(), key, "left_semi")
 
 
 def append_new(table: Table, rows: DataFrame, key: Sequence[str], batch: str | None = None) -> int:
@@ -35,8 +35,8 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str], batch: str | N
     if not table.batches() or (batch and table.has_batch(batch)):
         return table.append(rows, batch)
     with materialized(rows, "incoming") as incoming:
-        new = missing_from(incoming, stored_matches(table, incoming, key), key)
-        return table.append(new, batch)
+        seen = stored_matches(table, incoming, key).select(*key).distinct()
+        return table.append(null_safe_join(incoming, seen, key, "left_anti"), batch)
 
 
 def upsert(
@@ -60,7 +60,8 @@ def upsert(
     ):
         touched = winners.select(F.explode("_partitions")).distinct()
         if partitions := [value for (value,) in touched.collect()]:
-            kept = missing_from(table.read(table.in_partitions(partitions)), winners, key)
+            affected = table.read(table.in_partitions(partitions))
+            kept = lookup(affected, winners.select(*key), key, "left_anti")
             _rewrite(table, kept.unionByName(winners.drop("_partitions")), partitions)
 
 

@@ -67,7 +67,7 @@ def test_latest_prices_are_picked_before_the_shuffle(inputs, plan_of):
 
 def test_uncrowded_itineraries_are_shuffled_once(inputs, plan_of):
     assert shuffles(plan_of(itineraries.price_changes(inputs.snapshots))) == 1
-    assert shuffles(plan_of(itineraries.deal_episodes(inputs.scores))) == 1
+    assert shuffles(plan_of(itineraries.deal_episodes(inputs.snapshots, inputs.baselines))) == 1
 
 
 def test_each_message_and_offer_is_parsed_once(inputs, plan_of):
