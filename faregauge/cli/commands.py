@@ -30,7 +30,7 @@ _SHOWN_ROWS = 50
 
 def load_fares(args: Namespace) -> int:
     """Append the archives of some quarters to the raw fare table."""
-    archives = fare_loads.select_releases(_archives(args), args.year, args.quarters)
+    archives = fare_loads.select_releases(_archives(args, args.year), args.year, args.quarters)
     return _report_load(fare_loads.load_archives(_warehouse(args), archives))
 
 
@@ -189,9 +189,9 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(args.spark, args.warehouse, args.name)
 
 
-def _archives(args: Namespace) -> DataFrame:
+def _archives(args: Namespace, year: int | None = None) -> DataFrame:
     if args.zip_files:
-        return read_archive_files(args.spark, args.archives)
+        return read_archive_files(args.spark, args.archives, year)
     return read_parquet(args.spark, args.archives, schemas.ARCHIVES)
 
 

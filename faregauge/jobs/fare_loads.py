@@ -66,17 +66,7 @@ def load_new_files(warehouse: Warehouse, archives: DataFrame) -> LoadReport:
     def load(arrived: DataFrame, batch: str) -> None:
         recorded = warehouse.table(layout.FARE_MANIFEST).read(F.col(BATCH) != batch)
         loaded = recorded.where(F.col("status") == LOADED).select("file_name")
-        decoded = decode_archives(arrived.join(loaded, "file_name", "left_anti"))
-        first_sound = (
-            decoded.manifest.where(F.col("status") == LOADED)
-            .groupBy("file_name")
-            .agg(F.min("archive_id").alias("archive_id"))
-        )
-        chosen = materialize(first_sound.select("archive_id"), "chosen-archives")
-        unopened = arrived.drop("zip_bytes").join(loaded, "file_name", "left_semi")
-        manifest = decoded.manifest.unionByName(unopened, allowMissingColumns=True)
-        chosen_only = DecodedArchives(decoded.fares, manifest).restricted_to(chosen)
-        reports.append(_store(warehouse, chosen_only, batch))
+        reports.append(_store(warehouse, _first_sound_downloads(arrived, loaded), batch))
 
     consume(archives, "archive_id", warehouse.state("load_new_files"), load)
     return LoadReport(
@@ -117,6 +107,23 @@ def refresh_quarters(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     return quarter_summary(table.read(), outcomes)
 
 
+def _first_sound_downloads(arrived: DataFrame, loaded: DataFrame) -> DecodedArchives:
+    """A load of the first sound download of each file name that is not ``loaded`` yet."""
+    # A folder of files can skip old ones by their time, but not by an id derived from it.
+    (since,) = arrived.agg(F.unix_micros(F.min("landed_at"))).first()
+    arrived = arrived.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
+    decoded = decode_archives(arrived.join(loaded, "file_name", "left_anti"))
+    first_sound = (
+        decoded.manifest.where(F.col("status") == LOADED)
+        .groupBy("file_name")
+        .agg(F.min("archive_id").alias("archive_id"))
+    )
+    unopened = arrived.drop("zip_bytes").join(loaded, "file_name", "left_semi")
+    manifest = decoded.manifest.unionByName(unopened, allowMissingColumns=True)
+    chosen = materialize(first_sound.select("archive_id"), "chosen-archives")
+    return DecodedArchives(decoded.fares, manifest).restricted_to(chosen)
+
+
 def _next_batch(warehouse: Warehouse, kind: str) -> str:
     """A load has finished once its manifest is stored, so the manifest table names the next."""
     return f"{kind}-{warehouse.table(layout.FARE_MANIFEST).next_batch()}"

@@ -56,7 +56,7 @@ def lookup(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(crowded, is_crowded, "left").select(*side.columns, salt.alias("_salt"))
 
-    # The input partition parts even identical rows and, unlike a random number, survives retries.
+    # Salting by input partition separates identical rows too, and a retry gives the same salt.
     spread = salted(rows, F.spark_partition_id() % salts)
     same_types = dimension.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in keys})
     repeated = salted(same_types, F.explode(F.sequence(F.lit(0), salts - 1)))

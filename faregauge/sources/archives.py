@@ -62,13 +62,14 @@ class DecodedArchives:
         return DecodedArchives(fares, manifest)
 
 
-def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_archive_files(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """The files under a folder that are named like ``sample_2025_1.zip``, as archive rows.
 
     A file's id is its modification time in milliseconds followed by 20 bits of a hash of its
-    path, so that a later download has a greater id.
+    path, so that a later download has a greater id. With a ``year``, no other file is opened.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
+    pattern = "*.zip" if year is None else f"*_{year}_*.zip"
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     name = F.substring_index("path", "/", -1)
     path_hash = F.pmod(F.xxhash64("path"), F.lit(1 << 20))
     return files.where(name.rlike(_RELEASE_IN_NAME)).select(

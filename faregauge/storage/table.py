@@ -105,8 +105,9 @@ class Table:
         """The current rows with their partition columns. Unfinished appends are not shown."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        begun = {partition[BATCH] for partition in self.partitions()} if self.spec.batched else None
-        unfinished = begun and begun.difference(self.batches())
+        if not self.spec.batched:
+            return rows
+        unfinished = {partition[BATCH] for partition in self.partitions()} - set(self.batches())
         return rows.where(~F.col(BATCH).isin(unfinished)) if unfinished else rows
 
     def read(self, where: Column | None = None) -> DataFrame:

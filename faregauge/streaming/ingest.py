@@ -27,7 +27,11 @@ def ingest_polls(warehouse: Warehouse, messages: DataFrame) -> DataStreamWriter:
 
 
 def monitor_feed(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamWriter:
-    """Keep the feed's health metrics up to date. The state is four small rows per day."""
+    """Keep the feed's health metrics up to date.
+
+    The state is four small rows per day, so start this job with few shuffle partitions: Spark
+    keeps a state store for each, and their number is fixed by the first run.
+    """
     table = warehouse.table(layout.FEED_METRICS)
     return for_each_batch(
         feed_health(deliveries), warehouse, "monitor_feed", lambda spans, _: table.replace(spans)
