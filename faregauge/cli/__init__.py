@@ -1,4 +1,4 @@
-"""The command line. A command ends with status 1 if an archive, a test or a check failed."""
+"""The command line. Loads, tests and checks end with status 1 if any part of them failed."""
 
 import logging
 from collections.abc import Sequence

@@ -1,6 +1,6 @@
 """Which arguments each command takes."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -21,6 +21,13 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    if instant.tzinfo is None:
+        raise ArgumentTypeError("the time needs an offset, as in 2025-11-24T03:00Z")
+    return instant
+
+
 def _table(name: str, content: str, required: bool = True) -> Arguments:
     return {name: {"required": required, "help": f"a Parquet table of {content}"}}
 
@@ -48,6 +55,7 @@ _MESSAGES = _table("--messages", "poll responses")
 _THRESHOLD = {"--threshold": {"type": Decimal, "default": DEAL_THRESHOLD}}
 _APPROXIMATE = {"--approximate": {"dest": "exact", "action": "store_false"}}
 _OUTPUT = {"--output": {"help": "a new folder for the whole result, as Parquet"}}
+_EVERY = {"--every": {"metavar": "INTERVAL", "help": "keep running, as in '5 minutes'"}}
 _LIMITS = {"type": _hours, "nargs": 2, "metavar": ("WARN_HOURS", "ERROR_HOURS")}
 
 _WAREHOUSE_COMMANDS: dict[Callable[[Namespace], int | None], Arguments] = {
@@ -75,7 +83,7 @@ _WAREHOUSE_COMMANDS: dict[Callable[[Namespace], int | None], Arguments] = {
     commands.check_relationship: {},
     commands.check_quartiles: {"--allow-ties": {"action": "store_true"}},
     commands.check_freshness: {
-        "--as-of": {"type": datetime.fromisoformat, "help": "with an offset; now by default"},
+        "--as-of": {"type": _instant, "help": "with an offset; now by default"},
         "--fare-limits": _LIMITS,
         "--snapshot-limits": _LIMITS,
     },
@@ -89,9 +97,10 @@ _WAREHOUSE_COMMANDS: dict[Callable[[Namespace], int | None], Arguments] = {
     },
     commands.stream: {
         "job": {"choices": STREAM_JOBS},
-        "--inbox": {"help": "the folder in which the feed lands"},
-        "--every": {"metavar": "INTERVAL", "help": "keep running, as in '5 minutes'"},
+        "--inbox": {"required": True, "help": "the folder in which the feed lands"},
+        **_EVERY,
     },
+    commands.alert_worker: _EVERY,
 }
 _RUN = {
     "plan": {"choices": PLANS, "metavar": "plan", "help": ", ".join(PLANS)},

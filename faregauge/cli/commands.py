@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from faregauge import schemas
 from faregauge.jobs import checks, fare_loads, incremental, lookups, snapshot_loads
@@ -19,6 +20,7 @@ from faregauge.sources.archives import read_archive_files
 from faregauge.sources.landing import read_parquet
 from faregauge.storage import layout
 from faregauge.storage.warehouse import Warehouse
+from faregauge.streaming.alerts import raise_alerts
 from faregauge.streaming.feeds import drain
 from faregauge.streaming.jobs import stream_job
 from faregauge.streaming.scoring import publish_version
@@ -173,11 +175,12 @@ def calendar(args: Namespace) -> None:
 
 def stream(args: Namespace) -> None:
     """Run a streaming job over what has arrived, or keep it running."""
-    writer = stream_job(args.job, _warehouse(args), args.inbox)
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        drain(writer)
+    _follow(stream_job(args.job, _warehouse(args), args.inbox), args)
+
+
+def alert_worker(args: Namespace) -> None:
+    """Turn the events of the price-drops stream into alerts, once or for good."""
+    _follow(raise_alerts(_warehouse(args)), args)
 
 
 def run(args: Namespace) -> None:
@@ -199,6 +202,13 @@ def _messages(args: Namespace) -> DataFrame:
     return read_parquet(args.spark, args.messages, schemas.POLL_MESSAGES)
 
 
+def _follow(writer: DataStreamWriter, args: Namespace) -> None:
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        drain(writer)
+
+
 def _status(passed: bool) -> int:
     return SUCCESS if passed else FAILURE
 

@@ -1,6 +1,7 @@
 """A warehouse: one folder on shared storage, shown in the catalog as one database per layer."""
 
 import re
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -24,6 +25,7 @@ class Warehouse:
         self.root = Folder(spark, root).path
         self.name = name
         self._tables: dict[str, Table] = {}
+        self._creating = Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -32,11 +34,12 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that spec; it and its database are created if absent."""
-        if spec.name not in self._tables:
-            table = Table(self.spark, spec, self._database(spec.layer), self.root)
-            table.create_if_absent()
-            self._tables[spec.name] = table
-        return self._tables[spec.name]
+        with self._creating:
+            if spec.name not in self._tables:
+                table = Table(self.spark, spec, self._database(spec.layer), self.root)
+                table.create_if_absent()
+                self._tables[spec.name] = table
+            return self._tables[spec.name]
 
     def create_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Offer the rows to SQL users of this session as ``<warehouse>_<layer>_<name>``."""

@@ -21,15 +21,11 @@ _ON_DELIVERIES_AND_BASELINES = {
     "confirmed-deals": alerts.confirm_deals,
 }
 
-STREAM_JOBS = ("polls", "alerts", *_ON_DELIVERIES, *_ON_DELIVERIES_AND_BASELINES)
+STREAM_JOBS = ("polls", *_ON_DELIVERIES, *_ON_DELIVERIES_AND_BASELINES)
 
 
-def stream_job(name: str, warehouse: Warehouse, inbox: str | None) -> DataStreamWriter:
-    """The writer of one job. Only ``alerts``, which reads the event table, needs no inbox."""
-    if name == "alerts":
-        return alerts.raise_alerts(warehouse)
-    if inbox is None:
-        raise ValueError(f"The {name} job needs the folder in which its feed lands")
+def stream_job(name: str, warehouse: Warehouse, inbox: str) -> DataStreamWriter:
+    """The writer of one job over the feed that lands in ``inbox``."""
     if name == "polls":
         return ingest.ingest_polls(warehouse, message_stream(warehouse.spark, inbox))
     deliveries = delivery_stream(warehouse.spark, inbox)

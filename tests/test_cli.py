@@ -91,7 +91,7 @@ def test_a_refreshed_warehouse_serves_every_other_command(run, landed, spark, wa
     run("merge-deliveries", "--deliveries", landed["snapshot_deliveries"])
     run("publish", "--watchlist", landed["route_watchlist"])
     run("publish-baselines")
-    run("stream", "alerts")
+    run("alert-worker")
     for spec in (layout.BASELINE_HISTORY, layout.MERGED_SCORES, layout.OUTBOX):
         assert not warehouse.table(spec).read().isEmpty()
 

@@ -6,6 +6,7 @@ from faregauge.operators.baselines import route_baselines
 from faregauge.operators.staging import clean_fares
 from faregauge.storage import layout
 from faregauge.storage.table import Table
+from faregauge.streaming.alerts import raise_alerts
 from faregauge.streaming.feeds import drain
 from faregauge.streaming.jobs import stream_job
 from faregauge.streaming.scoring import publish_version
@@ -65,12 +66,12 @@ def test_each_delivery_is_scored_once_however_often_the_job_runs(feed):
 def test_the_detector_goes_on_while_the_worker_is_down(feed):
     feed.run("price-drops", delivery(1, "a", 100.0), delivery(2, "b", 199.0))
     with stopping_before_marker("alerts/batches"):
-        feed.run("alerts")
+        drain(raise_alerts(feed.warehouse))
     feed.run("price-drops", delivery(3, "a", 90.0), delivery(4, "b", 90.0))
     assert feed.stored(layout.DELIVERY_EVENTS, "delivery_id") == [1, 3, 4]
     assert feed.stored(layout.ALERTS, "delivery_id") == []
 
-    feed.run("alerts")
+    drain(raise_alerts(feed.warehouse))
 
     assert feed.stored(layout.ALERTS, "snapshot_id", "delivery_id") == [("a", 1), ("b", 4)]
 
