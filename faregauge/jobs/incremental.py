@@ -88,8 +88,8 @@ def update_baseline_history(warehouse: Warehouse, raw_fares: DataFrame) -> None:
     table = warehouse.table(layout.BASELINE_HISTORY)
     finish_upserts(table)
     current = table.read(F.col("is_current"))
-    states = baseline_states(clean_fares(raw_fares), after=newest(current, "valid_from"))
-    versions = baseline_versions(states, current)
+    after = newest(current, "valid_from") if table.partitions() else None
+    versions = baseline_versions(baseline_states(clean_fares(raw_fares), after), current)
     upsert(table, versions, [*MARKET, "version_number"])
 
 

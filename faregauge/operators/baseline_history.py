@@ -3,54 +3,29 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faregauge.operators.baselines import in_markets_with
 from faregauge.operators.staging import by_market
-from faregauge.primitives.joins import lookup, null_safe_join
-from faregauge.primitives.quantiles import cumulative, histogram, quartiles
+from faregauge.primitives.running_quantiles import running_quartiles
 from faregauge.schemas import MARKET, QUARTILES
-from faregauge.storage.scratch import materialize
 
-LOADS_PER_HISTOGRAM = 8
 
-
-def baseline_states(
-    fares: DataFrame, after: Column | None = None, loads_per_histogram: int = LOADS_PER_HISTOGRAM
-) -> DataFrame:
+def baseline_states(fares: DataFrame, after: Column | None = None) -> DataFrame:
     """Per market and load (``valid_from``), the quartiles and count of the fares known by then.
 
-    Consecutive loads share one histogram, with a column of counts for each. A market's fares are
-    thus sorted once for several loads, and not copied to each later load. With an ``after`` that
-    is not null, only later loads get a state, and all earlier ones are counted as one.
+    With ``after``, only later loads get a state. Markets without one are then left out from the
+    start, and all earlier loads are counted as one.
     """
     fares = by_market(fares)
     if after is not None:
+        fares = in_markets_with(fares, F.col("loaded_at") > after)
         fares = fares.withColumn("loaded_at", F.greatest("loaded_at", after))
-    loads = materialize(_numbered_loads(fares), "market-loads")
-
-    def first_of_run(load: str) -> Column:
-        return F.col(load) - F.col(load) % loads_per_histogram
-
-    runs = F.sequence(first_of_run("load"), first_of_run("last_load"), F.lit(loads_per_histogram))
-    placed = lookup(fares, loads, [*MARKET, "loaded_at"]).withColumn("run", F.explode(runs))
-    keys = [*MARKET, "run"]
-    slots = {f"known{step}": F.col("run") + step for step in range(loads_per_histogram)}
-    known = [F.count_if(F.col("load") <= load).alias(slot) for slot, load in slots.items()]
-    states = [
-        F.struct(
-            load.alias("load"),
-            *quartiles("fare_usd", QUARTILES, slot),
-            F.sum(slot).alias("sample_size"),
-        )
-        for slot, load in slots.items()
-    ]
-    numbered_states = (
-        cumulative(histogram(placed, keys, "fare_usd", *known), keys, "fare_usd", list(slots))
-        .groupBy(*keys)
-        .agg(F.inline(F.array(*states)))
-    )
-    wanted = loads if after is None else loads.where(~F.col("loaded_at").eqNullSafe(after))
-    return null_safe_join(numbered_states, wanted, [*MARKET, "load"]).select(
-        *MARKET, F.col("loaded_at").alias("valid_from"), *QUARTILES, "sample_size"
+    states = running_quartiles(fares, MARKET, "loaded_at", "fare_usd").select(
+        *MARKET,
+        F.col("loaded_at").alias("valid_from"),
+        *[F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES)],
+        F.col("n").alias("sample_size"),
     )
+    return states if after is None else states.where(F.col("valid_from") > after)
 
 
 def baseline_versions(states: DataFrame, current: DataFrame | None = None) -> DataFrame:
@@ -86,14 +61,3 @@ def baseline_versions(states: DataFrame, current: DataFrame | None = None) -> Da
             "sample_size",
         )
     )
-
-
-def _numbered_loads(fares: DataFrame) -> DataFrame:
-    """Each market's loads, numbered from 0 in ``load`` up to its ``last_load``."""
-    market = Window.partitionBy(*MARKET)
-    return (
-        fares.select(*MARKET, "loaded_at")
-        .distinct()
-        .withColumn("load", F.row_number().over(market.orderBy("loaded_at")) - 1)
-        .withColumn("last_load", F.max("load").over(market))
-    )

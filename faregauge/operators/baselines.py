@@ -55,16 +55,20 @@ def well_sampled(min_samples: int = MIN_SAMPLES) -> Column:
     return F.col("sample_size") > min_samples
 
 
+def in_markets_with(fares: DataFrame, condition: Column) -> DataFrame:
+    """All fares of the markets in which at least one fare meets the condition."""
+    markets = materialize(fares.where(condition).select(*MARKET).distinct(), "markets")
+    return lookup(fares, markets, MARKET, "left_semi")
+
+
 def baselines_after_load(fares: DataFrame, load_day: date | None) -> DataFrame:
     """The baselines of just those markets that have gained fares since the start of a UTC day.
 
     Adds ``previous_median_usd``, the median without those fares, and ``new_fare_count``.
     """
-    fares = by_market(fares)
     is_new = utc_day("loaded_at") >= F.lit(load_day)
-    touched = materialize(fares.where(is_new).select(*MARKET).distinct(), "touched-markets")
+    affected = in_markets_with(by_market(fares), is_new)
     earlier = F.count_if(~is_new).alias("earlier")
-    affected = lookup(fares, touched, MARKET, "left_semi")
     counts = histogram(affected, MARKET, "fare_usd", earlier, *_volume())
     updated = (
         cumulative(counts, MARKET, "fare_usd", ["n", "earlier"])

@@ -2,12 +2,13 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions.booking import departure_quarter
 from faregauge.functions.money import DEAL_THRESHOLD, deal_score, is_deal
 from faregauge.operators.staging import by_market
+from faregauge.primitives.as_of import as_of_join
 from faregauge.primitives.joins import lookup
 from faregauge.primitives.quantiles import cumulative
 from faregauge.schemas import MARKET, OFFER
@@ -25,12 +26,10 @@ def in_departure_market(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("quarter_bucket", departure_quarter())
 
 
-def with_market_columns(
-    snapshots: DataFrame, markets: DataFrame, how: str = "left", condition: Column | None = None
-) -> DataFrame:
+def with_market_columns(snapshots: DataFrame, markets: DataFrame, how: str = "left") -> DataFrame:
     """Look up each snapshot's market in a stored table. Without a departure date it has none."""
     seasons = markets.where(F.isnotnull("quarter_bucket"))
-    return lookup(in_departure_market(snapshots), seasons, MARKET, how, condition)
+    return lookup(in_departure_market(snapshots), seasons, MARKET, how)
 
 
 def score_columns(baseline: str, threshold: Decimal = DEAL_THRESHOLD) -> dict[str, Column]:
@@ -89,21 +88,17 @@ def rescored_snapshots(snapshots: DataFrame, updated_baselines: DataFrame) -> Da
 def point_in_time_scores(snapshots: DataFrame, states: DataFrame) -> DataFrame:
     """Score each poll against the baseline of its own moment, using no fare loaded later.
 
-    Takes the result of :func:`faregauge.operators.baseline_history.baseline_states`. A market's
-    states do not overlap in time, so a snapshot meets at most one.
+    Takes the stored result of :func:`faregauge.operators.baseline_history.baseline_states`.
     """
-    by_load = Window.partitionBy(*MARKET).orderBy("valid_from")
-    intervals = states.select(
+    timeline = states.where(F.isnotnull("quarter_bucket")).select(
         *MARKET,
         F.col("median_fare_usd").alias("baseline_median_usd"),
         F.col("sample_size").alias("baseline_sample_size"),
         F.col("valid_from").alias("baseline_loaded_at"),
-        F.lead("valid_from").over(by_load).alias("superseded_at"),
     )
-    polled_at, end = F.col("polled_at"), F.col("superseded_at")
-    in_force = (F.col("baseline_loaded_at") <= polled_at) & (end.isNull() | (polled_at < end))
+    polls = in_departure_market(snapshots)
     return (
-        with_market_columns(snapshots, intervals, condition=in_force)
+        as_of_join(polls, timeline, MARKET, "polled_at", "baseline_loaded_at")
         .select(*OFFER, "baseline_median_usd", "baseline_sample_size", "baseline_loaded_at")
         .withColumns(score_columns("baseline_median_usd"))
     )

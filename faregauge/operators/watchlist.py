@@ -14,13 +14,12 @@ from faregauge.functions.utc import DAY, floor_div, micros, shifted, utc_day
 from faregauge.functions.validity import airport_rules, passes
 from faregauge.operators.scoring import deals
 from faregauge.operators.staging import in_calendar_quarters
+from faregauge.primitives.as_of import as_of_join
 from faregauge.primitives.joins import lookup
 from faregauge.primitives.ordered import OrderedGroups
 from faregauge.schemas import ROUTE
 from faregauge.storage.scratch import materialize
 
-MAX_LOOKUP_PERIODS = 32
-
 # Nested units of time in microseconds: day, hour, minute, second and three steps below.
 _CELL_WIDTHS = (micros(DAY), 3_600_000_000, 60_000_000, 1_000_000, 10_000, 100, 1)
 _END_OF_TIME = 1 << 62
@@ -41,34 +40,26 @@ def on_routes(snapshots: DataFrame, routes: DataFrame) -> DataFrame:
     return lookup(snapshots, routes.select(*ROUTE).distinct(), ROUTE, "left_semi")
 
 
-def watched_periods(watches: DataFrame) -> DataFrame:
-    """Each route's watches, merged into separate periods from ``since`` to ``until`` or null."""
-    moments, routes = _watches_in_force(_steps(watches))
-    is_watched = F.col("in_force") > 0
-    turns = moments.where(is_watched != (F.col("in_force") - F.col("step") > 0))
+def watch_timeline(watches: DataFrame) -> DataFrame:
+    """The moments ``since`` which a route ``is_watched`` or no longer is; overlaps merge."""
+    ends = F.stack(F.lit(2), "added_at", F.lit(1), "removed_at", F.lit(-1))
+    steps = watches.select(*ROUTE, ends.alias("since", "step")).where(F.isnotnull("since"))
+    routes = OrderedGroups.over_time(steps, ROUTE, "since")
+    moments = routes.aggregate(steps, ["since"], F.sum("step").alias("step"))
+    before = F.zeroifnull("in_force")
     return (
-        routes.after(turns, ["moment"], until=(F.min, F.col("moment")))
-        .where(is_watched)
-        .select(*ROUTE, F.col("moment").alias("since"), "until")
+        routes.before(moments, ["since"], in_force=(F.sum, F.col("step")))
+        .withColumn("is_watched", before + F.col("step") > 0)
+        .where(F.col("is_watched") != (before > 0))
+        .select(*ROUTE, "since", "is_watched")
     )
 
 
-def watched_snapshots(
-    snapshots: DataFrame, watches: DataFrame, max_lookup_periods: int = MAX_LOOKUP_PERIODS
-) -> DataFrame:
-    """The snapshots polled while their route had at least one watch, each kept once.
-
-    Watches usually merge into a few periods per route, which every snapshot can simply check.
-    If a route has many, the distinct poll times are swept along with the watches instead.
-    """
-    periods = materialize(watched_periods(watches), "watched-periods")
-    if periods.groupBy(*ROUTE).count().where(F.col("count") > max_lookup_periods).isEmpty():
-        inside = F.expr("since <= polled_at AND (until IS NULL OR polled_at < until)")
-        return lookup(snapshots, periods, ROUTE, "left_semi", inside)
-    polls = snapshots.select(*ROUTE, F.col("polled_at").alias("moment"), F.lit(0).alias("step"))
-    moments, _ = _watches_in_force(_steps(watches).unionByName(polls))
-    watched = moments.where(F.col("in_force") > 0).withColumnRenamed("moment", "polled_at")
-    return snapshots.join(watched, [*ROUTE, "polled_at"], "left_semi").select(*snapshots.columns)
+def watched_snapshots(snapshots: DataFrame, watches: DataFrame) -> DataFrame:
+    """The snapshots polled while their route had at least one watch, each kept once."""
+    timeline = materialize(watch_timeline(watches), "watch-timeline")
+    marked = as_of_join(snapshots, timeline, ROUTE, "polled_at", "since")
+    return marked.where("is_watched").select(*snapshots.columns)
 
 
 def watchlist_coverage(
@@ -125,20 +116,6 @@ def watch_alert_digest(scores: DataFrame, watches: DataFrame) -> DataFrame:
     )
 
 
-def _steps(watches: DataFrame) -> DataFrame:
-    """A ``step`` of 1 at the ``moment`` at which each watch starts, and of -1 where it ends."""
-    ends = F.stack(F.lit(2), "added_at", F.lit(1), "removed_at", F.lit(-1))
-    return watches.select(*ROUTE, ends.alias("moment", "step")).where(F.isnotnull("moment"))
-
-
-def _watches_in_force(steps: DataFrame) -> tuple[DataFrame, OrderedGroups]:
-    """Each route's distinct moments, with the number of watches ``in_force`` from then on."""
-    routes = OrderedGroups.over_time(steps, ROUTE, "moment")
-    moments = routes.aggregate(steps, ["moment"], F.sum("step").alias("step"))
-    summed = routes.before(moments, ["moment"], earlier=(F.sum, F.col("step")))
-    return summed.withColumn("in_force", F.zeroifnull("earlier") + F.col("step")), routes
-
-
 def _cell_levels() -> Column:
     """Generates ``width`` and ``parent_width``; days have no parent."""
     levels = [

@@ -213,7 +213,7 @@ def test_history_kept_load_by_load_equals_one_built_at_once(spark, warehouse):
     assert files_of(table) == files
     ends = values_of(table.read(), "version_number", "valid_to")
     assert ends == [(1, at(2)), (2, at(3)), (3, None)]
-    states = baseline_states(clean_fares(fares), loads_per_histogram=3)
+    states = baseline_states(clean_fares(fares))
     assert_same_rows(table.read(), rows_of(baseline_versions(states)))
 
 

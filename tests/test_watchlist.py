@@ -8,6 +8,7 @@ from faregauge.operators import watchlist
 from faregauge.operators.baselines import route_baselines
 from faregauge.operators.scoring import score_deals
 from faregauge.operators.staging import clean_fares, stage_snapshots
+from faregauge.primitives.as_of import SHORT_TIMELINE
 from tests.support.compare import values_of
 from tests.support.rows import at, fare, frame, snapshot, watch
 
@@ -26,16 +27,17 @@ def watches_of(spark, rows):
 
 
 def test_overlapping_and_touching_watches_merge(spark):
-    periods = watchlist.watched_periods(watches_of(spark, WATCHES))
-    assert values_of(periods, "since", "until") == [(at(1), at(5)), (at(8), None)]
+    timeline = watchlist.watch_timeline(watches_of(spark, WATCHES))
+    turns = values_of(timeline, "since", "is_watched")
+    assert turns == [(at(1), True), (at(5), False), (at(8), True)]
 
 
-@pytest.mark.parametrize("max_lookup_periods", [1, 2], ids=["swept", "looked up"])
-def test_a_watched_poll_is_kept_as_often_as_it_was_seen(spark, max_lookup_periods):
+@pytest.mark.parametrize("old_watches", [0, SHORT_TIMELINE], ids=["looked up", "swept"])
+def test_a_watched_poll_is_kept_as_often_as_it_was_seen(spark, old_watches):
     polls = [snapshot("s", 9.0, polled_at=at(hour)) for hour in (0, 1, 2, 2, 4, 5, 6.5, 8, 900)]
-    watched = watchlist.watched_snapshots(
-        stage_snapshots(frame(spark, polls)), watches_of(spark, WATCHES), max_lookup_periods
-    )
+    long_ago = [watch(-day, at(-2, days=-day), at(-1, days=-day)) for day in range(old_watches)]
+    watches = watches_of(spark, WATCHES + long_ago)
+    watched = watchlist.watched_snapshots(stage_snapshots(frame(spark, polls)), watches)
     assert values_of(watched, "polled_at") == [at(hour) for hour in (1, 2, 2, 4, 8, 900)]
 
 
