@@ -5,8 +5,9 @@ the median the lower middle one.
 
 Rows are counted per value before they are shuffled, and only these counts are ranked. For money
 that leaves one row per distinct price in cents, so the work on a hot route is bounded by its
-price range and not by its number of rows. The ranking is a sort that can spill, unlike Spark's
-exact percentile aggregates, which hold a group's values in memory and return doubles.
+price range and not by its number of rows: ten million at most for prices up to $100,000. The
+ranking is a sort that can spill, unlike Spark's exact percentile aggregates, which hold a group's
+values in memory and return doubles.
 """
 
 from collections.abc import Sequence

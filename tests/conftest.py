@@ -79,11 +79,20 @@ def found(request: pytest.FixtureRequest, results: PlanResults, data: str) -> li
     return results.rows(_plan_of(request.node), data)
 
 
-@pytest.fixture(scope="module")
-def head_start(request: pytest.FixtureRequest, results: PlanResults) -> None:
-    """Begin the plans of all the module's selected tests, so that they run side by side."""
-    tests = (item for item in request.session.items if item.path == request.path)
-    results.start((_plan_of(test), test.callspec.params["data"]) for test in tests)
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request: pytest.FixtureRequest) -> None:
+    """Begin the plans that the selected tests look at, so that they run beside the other tests."""
+    tests = filter(_reads_results, request.session.items)
+    if runs := [(_plan_of(test), test.callspec.params["data"]) for test in tests]:
+        request.getfixturevalue("results").start(runs)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=_reads_results)
+
+
+def _reads_results(test: pytest.Function) -> bool:
+    return {"results", "data"} <= set(test.fixturenames)
 
 
 def _plan_of(test: pytest.Function) -> str:

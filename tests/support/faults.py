@@ -17,13 +17,16 @@ _MESSAGE = "stopped on purpose"
 
 @contextmanager
 def stopping_before(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
-    """Expect the block to stop just before the first call of a method for which ``when`` holds."""
+    """Expect the block to stop just before the first call of a method for which ``when`` holds.
+
+    The plans that run in the background, on scratch warehouses, are left alone.
+    """
     original = getattr(owner, method)
 
-    def guarded(*args, **kwargs):
-        if when(*args, **kwargs):
+    def guarded(target: Folder | Table, *args, **kwargs):
+        if "/faregauge-warehouse-" not in target.path and when(target, *args, **kwargs):
             raise InterruptedError(_MESSAGE)
-        return original(*args, **kwargs)
+        return original(target, *args, **kwargs)
 
     with patch.object(owner, method, guarded), pytest.raises(Exception, match=_MESSAGE):
         yield

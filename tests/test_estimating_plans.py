@@ -15,8 +15,6 @@ import pytest
 from faregauge.schemas import ITINERARY, MARKET, QUARTILES, ROUTE
 from tests.support.compare import assert_same_rows, grouped, input_rows, sql_rows
 
-pytestmark = pytest.mark.usefixtures("head_start")
-
 
 @pytest.fixture
 def fares(data_dir):

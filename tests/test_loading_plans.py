@@ -9,8 +9,6 @@ from tests.support.awkward import write_tables
 from tests.support.brute_force import read_archive, read_message
 from tests.support.compare import assert_same_rows, grouped, input_rows, sql_rows
 
-pytestmark = pytest.mark.usefixtures("head_start")
-
 
 @pytest.fixture
 def archives(data_dir):

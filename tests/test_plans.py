@@ -8,8 +8,6 @@ from tests.support.compare import assert_same_rows, sql_dtypes, sql_rows
 # The plans that report on a fixed list of things, whatever the data.
 _ROWS_WITHOUT_INPUT = {"model_tests": 9, "source_freshness": 2, "backtest_thresholds": 6}
 
-pytestmark = pytest.mark.usefixtures("head_start")
-
 
 @pytest.mark.parametrize("plan", STATED_IN_SQL)
 @pytest.mark.parametrize("data", ["awkward", "sample"])

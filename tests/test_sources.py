@@ -86,7 +86,7 @@ def test_a_load_warns_of_every_column_without_a_header(spark, warehouse, caplog)
     headless = zipped({"f.csv": CSV_HEADER.replace("AirlineID", "x").replace("MktFare", "mktfare")})
     with caplog.at_level(logging.WARNING, "faregauge"):
         load_archives(warehouse, frame(spark, [archive(1, headless), archive(2, fares_zip(5))]))
-    assert caplog.messages == [
+    assert [record.message for record in caplog.records if record.threadName == "MainThread"] == [
         "1 archives have no header for airline_id",
         "1 archives have no header for mkt_fare_usd",
     ]
