@@ -14,6 +14,7 @@ _TIME_WITHOUT_SECONDS = r"(T\d\d:\d\d)(?=[Z+-])"
 
 
 def parse_number(text: Column) -> Column:
+    """A double in decimal or exponent notation, without thousands separators."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
@@ -31,6 +32,7 @@ def parse_whole_number(text: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
+    """A calendar date written as YYYY-MM-DD."""
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 

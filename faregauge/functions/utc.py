@@ -47,6 +47,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The elapsed seconds, without their fraction."""
     return floor_div(micros_between(start, end), 1_000_000)
 
 

@@ -24,6 +24,7 @@ def airport_rules() -> Rules:
 
 
 def fare_rules() -> Rules:
+    """The rules for raw fares, in the order in which a reject is blamed on them."""
     return {
         "bad_fare": is_amount(F.col("mkt_fare_usd")),
         "bad_passengers": F.col("passengers") > 0,
@@ -32,6 +33,7 @@ def fare_rules() -> Rules:
 
 
 def snapshot_rules() -> Rules:
+    """The rules for raw snapshots, in the order in which a reject is blamed on them."""
     return {"bad_price": is_amount(F.col("price_usd")), **airport_rules()}
 
 

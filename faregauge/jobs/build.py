@@ -55,10 +55,12 @@ class ModelBuild:
 
     @cached_property
     def fares_view(self) -> DataFrame:
+        """The staged fares, offered to SQL as ``<warehouse>_staging_fares``."""
         return self.warehouse.create_view(layout.STAGING, "fares", stage_fares(self.raw_fares))
 
     @cached_property
     def snapshots_view(self) -> DataFrame:
+        """The staged snapshots, offered to SQL as ``<warehouse>_staging_snapshots``."""
         staged = stage_snapshots(self.raw_snapshots)
         return self.warehouse.create_view(layout.STAGING, "snapshots", staged)
 
@@ -69,6 +71,7 @@ class ModelBuild:
         return table.read()
 
     def rebuild_scores(self) -> DataFrame:
+        """Replace the score table, scoring against the stored baselines."""
         table = self.warehouse.table(layout.SCORES)
         table.replace(self._score(self.snapshots_view))
         return table.read()

@@ -42,12 +42,15 @@ def route_prices(warehouse: Warehouse, route: tuple[str, str]) -> DataFrame:
 
 
 def top_deals(warehouse: Warehouse, count: int = 20) -> DataFrame:
+    """The best-scoring prices in the score table."""
     return reports.top_deals(stored_scores(warehouse), count)
 
 
 def top_baselines(warehouse: Warehouse, count: int = 10) -> DataFrame:
+    """The busiest markets in the baseline table."""
     return reports.top_baselines(stored_baselines(warehouse), count)
 
 
 def top_routes(warehouse: Warehouse, count: int = 10) -> DataFrame:
+    """The busiest routes in the baseline table."""
     return reports.top_routes(stored_baselines(warehouse), count)

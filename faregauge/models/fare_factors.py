@@ -104,6 +104,7 @@ def carrier_effects(fares: DataFrame, sweeps: int = 10) -> DataFrame:
         F.count("*").alias("n"), F.sum(F.log("fare_usd")).alias("total")
     )
     stored = materialize(sums, "carrier-cells")
+    # Effects are one number per carrier. If that fits a broadcast, the cells never move again.
     carriers = stored.groupBy("carrier").agg(F.sum("total").alias("total"))
     is_small = fits_broadcast(stored) or fits_broadcast(materialize(carriers, "carriers"))
     cells = stored.repartition(*MARKET)

@@ -52,6 +52,7 @@ def route_baselines(fares: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def well_sampled(min_samples: int = MIN_SAMPLES) -> Column:
+    """Whether a baseline rests on enough fares to be ranked."""
     return F.col("sample_size") > min_samples
 
 

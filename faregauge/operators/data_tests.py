@@ -41,6 +41,7 @@ class ColumnTest:
         return self.check(models[self.model], self.column)
 
     def result(self, models: Mapping[str, DataFrame]) -> DataFrame:
+        """One row with the number of failures."""
         return self.violations(models).agg(
             F.lit(self.model).alias("model_name"),
             F.lit(self.column).alias("column_name"),

@@ -57,6 +57,7 @@ def scored(scores: DataFrame) -> DataFrame:
 
 
 def deals(scores: DataFrame) -> DataFrame:
+    """The rows that are flagged as deals."""
     return scored(scores).where("is_deal")
 
 

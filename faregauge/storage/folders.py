@@ -49,8 +49,7 @@ class OwnFolder(Folder):
     """A folder made here and now under a fresh name: the only kind that is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}-{uuid4().hex}"
-        super().__init__(spark, f"{parent}/{self.name}")
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
         self.make()
 
     def remove(self) -> None:
