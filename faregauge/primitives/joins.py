@@ -40,15 +40,28 @@ def lookup(
 ) -> DataFrame:
     """Join many rows with a stored dimension that has few rows per key; null matches null.
 
-    A dimension that passes :func:`fits_broadcast` is broadcast. Otherwise both sides are
-    shuffled: the rows of crowded keys are salted, and only their part of the dimension is
-    repeated for each salt. A stream cannot be counted beforehand and is shuffled as it is.
+    A dimension that passes :func:`fits_broadcast` is broadcast, and any other goes through
+    :func:`salted_join`. A stream cannot be counted beforehand and is shuffled as it is.
     """
     if fits_broadcast(dimension):
         return null_safe_join(rows, F.broadcast(dimension), keys, how, condition)
     if rows.isStreaming:
         return null_safe_join(rows, dimension, keys, how, condition)
+    return salted_join(rows, dimension, keys, how, condition)
 
+
+def salted_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join many rows with a dimension of any size that has few rows per key; null matches null.
+
+    The rows of crowded keys are salted, and only their part of the dimension is repeated for each
+    salt. The keys of ``rows`` are read once more to find those; the dimension is read only once.
+    """
     crowded = F.broadcast(crowded_buckets(rows, keys))
     is_crowded = key_bucket(rows, keys) == F.col("_bucket")
     salts = F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))

@@ -1,6 +1,8 @@
-"""Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Intermediate results in the shared folder that ``spark.checkpoint.dir`` names.
+
+Where that is unset they go below ``spark.sql.warehouse.dir``, which executors share as well.
+"""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -45,11 +47,8 @@ def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="faregauge-"))
-    return context.getCheckpointDir()
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/faregauge-scratch"
+    )
