@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\s*+\z"
 _PLAIN_WHOLE_NUMBER = r"\A\d{1,18}+(?:\.0*+)?\z"
 _DATE = r"\A\d{4}-\d\d-\d\d\z"
-_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-_TIME_WITHOUT_SECONDS = r"(T\d\d:\d\d)(?=[Z+-])"
+_INSTANT = (
+    r"\A\d{4}(-?)\d\d\1\d\dT\d\d(?:(:?)\d\d(?:\2\d\d(?:[.,]\d+)?)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+)
+# These rewrite the basic format, and times that stop at the hour or the minute, in full.
+_EXTENSIONS = {
+    r"\A(\d{4})(\d\d)(\d\d)T": "$1-$2-$3T",
+    r"T(\d\d)(?=[Z+-])": "T$1:00",
+    r"T(\d\d):?(\d\d)(?=[Z+-])": "T$1:$2:00",
+    r"T(\d\d)(\d\d)(\d\d)": "T$1:$2:$3",
+}
 
 
 def parse_number(text: Column) -> Column:
@@ -38,5 +46,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 time with ``Z`` or an offset. Without either it names no instant."""
-    with_seconds = F.regexp_replace(F.translate(text, ",", "."), _TIME_WITHOUT_SECONDS, "$1:00")
-    return F.when(text.rlike(_INSTANT), with_seconds.try_cast("timestamp"))
+    in_full = F.translate(text, ",", ".")
+    for pattern, replacement in _EXTENSIONS.items():
+        in_full = F.regexp_replace(in_full, pattern, replacement)
+    return F.when(text.rlike(_INSTANT), in_full.try_cast("timestamp"))

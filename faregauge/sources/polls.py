@@ -1,6 +1,6 @@
 """Raw snapshots from the JSON responses of a price poller. Works on batches and streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions.keys import snapshot_key
@@ -11,7 +11,7 @@ from faregauge.schemas import POLL_MESSAGES, RAW_SNAPSHOTS
 # Offers are read one by one, so that a bad value in one cannot spoil its neighbours.
 MESSAGE_SCHEMA = "polled_at string, origin string, dest string, offers array<string>"
 OFFER_SCHEMA = (
-    "carrier string, cabin_class string, price_usd double, seats_remaining double, "
+    "carrier string, cabin_class string, price_usd double, seats_remaining variant, "
     "departure_date string"
 )
 
@@ -27,7 +27,7 @@ def poll_snapshots(messages: DataFrame) -> DataFrame:
         .select("polled_at", "message.origin", "message.dest", F.explode(offers).alias("text"))
         .withColumn("offer", F.from_json("text", OFFER_SCHEMA, _STRICT_JSON))
         .select("polled_at", "origin", "dest", "offer.*")
-        .withColumn("seats_remaining", whole_number(F.col("seats_remaining")))
+        .withColumn("seats_remaining", whole_number(_exact_number("seats_remaining")))
         .withColumn("departure_date", parse_date(F.col("departure_date")))
         .withColumns({"snapshot_id": snapshot_key(), "days_to_departure": lead_time})
         .select(*RAW_SNAPSHOTS)
@@ -40,27 +40,35 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
     return _parsed(messages).select(*POLL_MESSAGES, reason)
 
 
+def _exact_number(value: str) -> Column:
+    """A JSON number with all its digits; null for text and for anything else."""
+    is_number = F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(value, "$", "decimal(38,18)"))
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
     """Adds ``message``, ``polled_at`` and, to unreadable messages, a ``reason``.
 
     Callers drop rows by exploding an empty array, since a filter would be pushed below this
     projection and parse the JSON again for every field that it mentions.
     """
-    # The parser accepts a good beginning with a bad end. Put inside an envelope, only a payload
-    # that is exactly one JSON value lets it reach the field behind.
+    # The parser accepts a good beginning with a bad end. So the payload is put first in an array
+    # of two, before a seal that it cannot contain itself. Only one JSON value leaves that intact.
+    seal = F.md5("payload")
     envelope = F.from_json(
-        F.concat(F.lit('{"message":'), "payload", F.lit(',"complete":true}')),
-        f"message struct<{MESSAGE_SCHEMA}>, complete boolean",
+        F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]')),
+        f"array<struct<{MESSAGE_SCHEMA}, _seal string>>",
         _STRICT_JSON,
     )
+    is_whole = F.get("envelope", 1)["_seal"].eqNullSafe(seal) & (F.size("envelope") == 2)
     reason = (
-        F.when(F.isnull("complete") | F.isnull("message"), "not_a_json_object")
+        F.when(~is_whole | F.isnull("message"), "not_a_json_object")
         .when(F.isnull("polled_at"), "no_poll_time")
         .when(F.isnull("message.offers"), "no_offers")
     )
     return (
-        messages.withColumn("envelope", envelope)
-        .select(*POLL_MESSAGES, "envelope.*")
+        messages.select(*POLL_MESSAGES, envelope.alias("envelope"))
+        .withColumn("message", F.get("envelope", 0))
         .withColumn("polled_at", parse_instant(F.col("message.polled_at")))
         .withColumn("reason", reason)
     )
