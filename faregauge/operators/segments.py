@@ -26,7 +26,7 @@ def score_by_carrier(
     medians = materialize(
         part_and_pooled_medians(by_market(fares), MARKET, "carrier", "fare_usd"), "carrier-medians"
     )
-    carriers = medians.where(F.isnotnull("carrier") & (F.col("n") > min_samples))
+    carriers = medians.dropna(subset=["quarter_bucket", "carrier"]).where(F.col("n") > min_samples)
     markets = medians.groupBy(*MARKET).agg(
         F.max("pooled_median").alias("median_fare_usd"), F.sum("n").alias("sample_size")
     )

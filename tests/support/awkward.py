@@ -93,7 +93,9 @@ def _fares(random: Random) -> list[dict]:
     zero_median = make.fare(0.004, origin="EEE", dest="FFF", loaded_at=_LOADS[0])
     new_market = make.fare(120.0, origin="FFF", dest="GGG", loaded_at=_LOADS[-1])
     replaced_market = make.fare(80.0, origin="GGG", dest="HHH", year=2024, quarter=3)
-    return [*fares, *one_group, *copies, *repeat, zero_median, new_market, replaced_market]
+    no_quarter = [make.fare(400.0, quarter=None, loaded_at=_LOADS[0])] * 101
+    singles = [zero_median, new_market, replaced_market]
+    return [*fares, *one_group, *copies, *repeat, *no_quarter, *singles]
 
 
 def _snapshots(random: Random, count: int) -> list[dict]:
