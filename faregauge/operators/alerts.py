@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from faregauge.functions.money import DEAL_THRESHOLD, is_deal
 from faregauge.functions.utc import shifted
 from faregauge.operators.scoring import scored
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.ranking import ascending, first_per_group, top
 from faregauge.schemas import ITINERARY, MONEY, OFFER
+from faregauge.storage.scratch import materialize
 
 
 def price_drop_events(
@@ -35,7 +37,13 @@ def first_per_snapshot(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 def recent_alerts(
     events: DataFrame, now: Column, count: int = 50, max_age: timedelta = timedelta(days=7)
 ) -> DataFrame:
-    """The newest alerts. A snapshot alerts once, at its first event, so repeats stay out."""
-    alerts = first_per_snapshot(events, ascending("polled_at", "price_usd", *ITINERARY))
-    recent = alerts.where(F.col("polled_at") >= shifted(now, -max_age)).drop("saving_usd")
+    """The newest alerts. A snapshot alerts once, at its first event, so repeats stay out.
+
+    Of the older events, only those with the id of a recent one are ranked.
+    """
+    is_recent = F.col("polled_at") >= shifted(now, -max_age)
+    ids = materialize(events.where(is_recent).select("snapshot_id").distinct(), "recent-ids")
+    rivals = lookup(events, ids, ["snapshot_id"], "left_semi")
+    alerts = first_per_snapshot(rivals, ascending("polled_at", "price_usd", *ITINERARY))
+    recent = alerts.where(is_recent).drop("saving_usd")
     return top(recent, count, [F.desc("polled_at"), F.asc("snapshot_id")], "feed_rank")

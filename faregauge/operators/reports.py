@@ -10,9 +10,10 @@ from faregauge.functions.money import best_score_first
 from faregauge.functions.utc import utc_day, week_start
 from faregauge.operators.baselines import MIN_SAMPLES, well_sampled
 from faregauge.primitives.joins import null_safe_join
-from faregauge.primitives.quantiles import MEDIAN, cumulative, histogram, quantile
+from faregauge.primitives.quantiles import histogram, ratio_medians
 from faregauge.primitives.ranking import ascending, top
 from faregauge.schemas import MARKET, ROUTE
+from faregauge.storage.scratch import materialize
 
 # The dashboard's dimensions, each with the flag that marks a total over it.
 _DIMENSIONS = {"week_start": "all_weeks", "carrier": "all_carriers", "cabin_class": "all_cabins"}
@@ -103,7 +104,8 @@ def deal_frequency(scores: DataFrame) -> DataFrame:
 def dashboard_metrics(scores: DataFrame) -> DataFrame:
     """Scoring metrics by week, carrier and cabin, with every subtotal and the grand total.
 
-    Rows are reduced to price counts and to distinct routes before the subtotals multiply them.
+    Rows are reduced to price counts and to distinct routes before the subtotals multiply them. The
+    grand total has every price that there is, so medians are found by bands and not by one sort.
     """
     dimensions = list(_DIMENSIONS)
     flags = [(F.grouping(name) == 1).alias(flag) for name, flag in _DIMENSIONS.items()]
@@ -123,11 +125,8 @@ def dashboard_metrics(scores: DataFrame) -> DataFrame:
         .groupingSets([[*subset, "price_usd"] for subset in subsets], *dimensions, "price_usd")
         .agg(*flags, *totals)
     )
-    prices = (
-        cumulative(price_counts, cell, "price_usd")
-        .groupBy(*cell)
-        .agg(*totals, quantile("price_usd", MEDIAN).alias("median_price_usd"))
-    )
+    price_counts = materialize(price_counts, "price-counts")
+    prices = ratio_medians(price_counts, cell, "price_usd", ["scored_count", "deal_count"])
     routes = (
         scores.select(*dimensions, *ROUTE)
         .distinct()
@@ -141,5 +140,5 @@ def dashboard_metrics(scores: DataFrame) -> DataFrame:
         "scored_count",
         "deal_count",
         F.try_divide("deal_count", "scored_count").alias("deal_rate"),
-        "median_price_usd",
+        F.col("median").alias("median_price_usd"),
     )

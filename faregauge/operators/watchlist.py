@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions.keys import route_columns
+from faregauge.functions.statistics import clip
 from faregauge.functions.utc import DAY, floor_div, micros, shifted, utc_day
 from faregauge.functions.validity import airport_rules, passes
 from faregauge.operators.scoring import deals
@@ -22,6 +23,8 @@ from faregauge.storage.scratch import materialize
 
 # Nested units of time in microseconds: day, hour, minute, second and three steps below.
 _CELL_WIDTHS = (micros(DAY), 3_600_000_000, 60_000_000, 1_000_000, 10_000, 100, 1)
+# Days are looked up by the week, so that a watch meets only the deals of its own weeks.
+_WEEK = 7 * micros(DAY)
 _END_OF_TIME = 1 << 62
 
 
@@ -105,11 +108,14 @@ def watch_alert_digest(scores: DataFrame, watches: DataFrame) -> DataFrame:
     def covers(first: Column, width: str) -> Column:
         return (start <= first) & (first + F.col(width) <= end)
 
-    requests = _cell_requests(watches).where(
+    cells = materialize(_deal_cells(deals(scores)), "deal-cells")
+    week = F.when(F.col("width") == micros(DAY), F.col("parent"))
+    deal_weeks = cells.agg(F.zeroifnull(F.min(week)), F.zeroifnull(F.max(week))).first()
+    requests = _cell_requests(watches, *deal_weeks).where(
         F.isnull("parent_width") | ~covers(parent_start, "parent_width")
     )
     return (
-        lookup(requests, _deal_cells(deals(scores)), [*ROUTE, "width", "parent"], "inner")
+        lookup(requests, cells, [*ROUTE, "width", "parent"], "inner")
         .where(covers(cell_start, "width"))
         .groupBy("watch_id", utc_day("first_polled_at").alias("alert_date"), "channel", *ROUTE)
         .agg(*_deal_totals())
@@ -129,12 +135,14 @@ def _cell_levels() -> Column:
 
 
 def _parent_cell(instant: Column) -> Column:
-    return F.zeroifnull(floor_div(instant, F.col("parent_width")))
+    return floor_div(instant, F.coalesce("parent_width", F.lit(_WEEK)))
 
 
-def _cell_requests(watches: DataFrame) -> DataFrame:
-    """Per watch and level, the one or two parent cells in which the watch begins or ends."""
-    parents = F.array(_parent_cell(F.col("watch_start")), _parent_cell(F.col("watch_end")))
+def _cell_requests(watches: DataFrame, first_week: int, last_week: int) -> DataFrame:
+    """Per watch: its weeks within a range, and at each finer level the parents of its two ends."""
+    ends = [_parent_cell(F.col(end)) for end in ("watch_start", "watch_end")]
+    weeks = F.sequence(*[clip(week, first_week, last_week) for week in ends])
+    parents = F.when(F.isnull("parent_width"), weeks).otherwise(F.array(*ends))
     return watches.select(
         "watch_id",
         "channel",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.primitives.skew import crowded_buckets, key_bucket
+from faregauge.primitives.skew import crowded_buckets, key_bucket, shuffle_partitions
 
 # The session setting for the uncompressed size up to which a dimension is broadcast.
 BROADCAST_LIMIT_SETTING = "spark.faregauge.maxBroadcastBytes"
@@ -15,6 +15,7 @@ _MAX_COMPRESSION = 200
 _FIELD_BYTES = 16
 # Salts are hashed to partitions, so a crowded key takes several per share to spread evenly.
 _SALTS_PER_SHARE = 4
+_STREAM_SALTS = 16
 
 
 def null_safe_join(
@@ -41,12 +42,15 @@ def lookup(
     """Join many rows with a stored dimension that has few rows per key; null matches null.
 
     A dimension that passes :func:`fits_broadcast` is broadcast, and any other goes through
-    :func:`salted_join`. A stream cannot be counted beforehand and is shuffled as it is.
+    :func:`salted_join`. A stream cannot be counted beforehand, so all its keys are salted alike.
     """
     if fits_broadcast(dimension):
         return null_safe_join(rows, F.broadcast(dimension), keys, how, condition)
     if rows.isStreaming:
-        return null_safe_join(rows, dimension, keys, how, condition)
+        salts = min(_STREAM_SALTS, shuffle_partitions(rows))
+        spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+        repeated = dimension.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+        return null_safe_join(spread, repeated, [*keys, "_salt"], how, condition).drop("_salt")
     return salted_join(rows, dimension, keys, how, condition)
 
 

@@ -127,15 +127,15 @@ class OrderedGroups:
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of every group from 1 in ascending ``order``, nulls last.
 
-    Crowded groups are cut by the first order column. The plan stays lazy, so it can back a view;
-    when no group is crowded, adaptive execution drops that branch before it reads anything.
+    The groups are counted now. Crowded ones are cut by the first order column, and where there
+    are none, the plan is one scan and one window.
     """
-    crowded = F.broadcast(crowded_buckets(rows, keys))
-    is_crowded = key_bucket(rows, keys) == F.col("_bucket")
+    crowded = OrderedGroups.of(rows, keys, F.col(order[0])).crowded
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*ascending(*order)))
-    plain = rows.join(crowded, is_crowded, "left_anti").withColumn(name, position.cast("bigint"))
-    split = _number_in_pieces(rows.join(crowded, is_crowded, "left_semi"), keys, order, name)
-    return plain.unionByName(split)
+    if crowded is None:
+        return rows.withColumn(name, position.cast("bigint"))
+    plain = rows.where(~crowded).withColumn(name, position.cast("bigint"))
+    return plain.unionByName(_number_in_pieces(rows.where(crowded), keys, order, name))
 
 
 def _number_in_pieces(

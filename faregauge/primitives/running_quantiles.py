@@ -1,7 +1,8 @@
 """Exact quartiles of money over everything that a group had received by each moment.
 
 Pairing each moment with all rows before it would be quadratic. Two methods avoid that: one that
-is quick for a few moments per group, and one whose cost does not depend on their number.
+is quick for a few moments per group, and one whose cost does not depend on their number. Each group
+takes the method that suits it.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregauge.functions.money import from_cents, to_cents
 from faregauge.functions.utc import floor_div
 from faregauge.primitives.joins import lookup, null_safe_join
+from faregauge.primitives.ordered import OrderedGroups
 from faregauge.primitives.quantiles import QUARTILE_LEVELS, cumulative, histogram, quantile
+from faregauge.primitives.ranking import top_per_group
 from faregauge.storage.scratch import materialize
 
 FEW_MOMENTS = 32
@@ -24,20 +26,23 @@ _BASE = 1 << _DIGIT_BITS
 
 def running_quartiles(rows: DataFrame, keys: Sequence[str], time: str, amount: str) -> DataFrame:
     """Per group and distinct ``time``, the count ``n`` and the ``quartiles`` of the rows so far."""
-    group = Window.partitionBy(*keys)
-    numbered = (
-        rows.select(*keys, time)
-        .distinct()
-        .withColumn("_moment", F.row_number().over(group.orderBy(time)) - 1)
-        .withColumn("_last", F.max("_moment").over(group))
+    first_few = top_per_group(
+        rows.select(*keys, time).distinct(), keys, FEW_MOMENTS + 1, [F.asc(time)], "_moment"
+    )
+    numbered = first_few.withColumn("_moment", F.col("_moment").cast("int") - 1).withColumn(
+        "_last", F.max("_moment").over(Window.partitionBy(*keys))
     )
     moments = materialize(numbered, "moments")
-    if moments.where(F.col("_moment") >= FEW_MOMENTS).isEmpty():
-        found = _from_shared_histograms(lookup(rows, moments, [*keys, time]), keys, amount)
-        found = null_safe_join(found, moments, [*keys, "_moment"])
-    else:
-        found = _digit_by_digit(rows.withColumn("_cents", to_cents(F.col(amount))), keys, time)
-    return found.select(*keys, time, "n", "quartiles")
+    few = moments.where(F.col("_last") < FEW_MOMENTS)
+    found = _from_shared_histograms(lookup(rows, few, [*keys, time], "inner"), keys, amount)
+    found = null_safe_join(found, few, [*keys, "_moment"]).select(*keys, time, "n", "quartiles")
+
+    busy = moments.where(F.col("_moment") == FEW_MOMENTS).select(*keys)
+    if busy.isEmpty():
+        return found
+    busy_rows = lookup(rows, materialize(busy, "busy-groups"), keys, "left_semi")
+    searched = _digit_by_digit(busy_rows, keys, time, amount)
+    return found.unionByName(materialize(searched, "busy-quartiles"))
 
 
 def _from_shared_histograms(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
@@ -62,38 +67,55 @@ def _from_shared_histograms(rows: DataFrame, keys: Sequence[str], amount: str) -
     return cumulative(counts, run, amount, list(slots)).groupBy(run).agg(F.inline(F.array(results)))
 
 
-def _digit_by_digit(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """All quartiles are searched for at once, gaining a hexadecimal digit of cents per step."""
-    counts = materialize(histogram(rows, [*keys, time], "_cents"), "moment-counts")
-    (highest,) = counts.agg(F.max("_cents")).first()
-    sizes = cumulative(counts.groupBy(*keys, time).agg(F.sum("n").alias("n")), keys, time)
-    size = F.col("n_upto")
+def _digit_by_digit(rows: DataFrame, keys: Sequence[str], time: str, amount: str) -> DataFrame:
+    """All quartiles are searched for at once, among the places of a group's distinct amounts.
+
+    Each step gains a hexadecimal digit of the place, so a huge amount adds no step.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(amount)) - 1
+    places = rows.select(*keys, amount).distinct().withColumn("_place", place)
+    places = materialize(places, "amount-places")
+    counts = histogram(lookup(rows, places, [*keys, amount]), [*keys, time], "_place")
+    counts = materialize(counts, "moment-counts")
+    (highest,) = places.agg(F.max("_place")).first()
+
+    groups = OrderedGroups.over_time(counts, keys, time)
+    sizes = groups.aggregate(counts, [time], F.sum("n").alias("n"))
+    size = F.col("n") + F.zeroifnull("_earlier")
     ranks = [-floor_div(-size * p.numerator, p.denominator) for p in QUARTILE_LEVELS]
-    searches = sizes.select(
-        *keys, time, size, F.explode(F.array(*ranks)).alias("_rank"), F.lit(0).alias("_prefix")
+    searches = groups.before(sizes, [time], _earlier=(F.sum, F.col("n"))).select(
+        *keys,
+        time,
+        size.alias("_size"),
+        F.explode(F.array(*ranks)).alias("_rank"),
+        F.lit(0).alias("_prefix"),
     )
     for shift in reversed(range(0, highest.bit_length(), _DIGIT_BITS)):
-        searches = _with_next_digit(searches, counts, keys, time, shift)
-    return searches.groupBy(*keys, time, size.alias("n")).agg(
-        F.sort_array(F.collect_list(from_cents(F.col("_prefix")))).alias("quartiles")
+        searches = _with_next_digit(searches, counts, groups, time, shift)
+    return (
+        null_safe_join(searches.withColumnRenamed("_prefix", "_place"), places, [*keys, "_place"])
+        .groupBy(*keys, time, F.col("_size").alias("n"))
+        .agg(F.sort_array(F.collect_list(amount)).alias("quartiles"))
     )
 
 
 def _with_next_digit(
-    searches: DataFrame, counts: DataFrame, keys: Sequence[str], time: str, shift: int
+    searches: DataFrame, counts: DataFrame, groups: OrderedGroups, time: str, shift: int
 ) -> DataFrame:
-    """A search wants the ``_rank``-th of the values so far that begin with its ``_prefix``."""
-    prefix = F.shiftright("_cents", shift + _DIGIT_BITS)
-    digit = F.shiftright("_cents", shift) % _BASE
+    """A search wants the ``_rank``-th of the places so far that begin with its ``_prefix``."""
+    prefix = F.shiftright("_place", shift + _DIGIT_BITS)
+    digit = F.shiftright("_place", shift) % _BASE
     limits = {f"_upto{limit}": limit for limit in range(_BASE - 1)}
-    arrivals = counts.groupBy(*keys, time, prefix.alias("_prefix")).agg(
-        *[F.sum(F.when(digit <= limit, F.col("n"))).alias(name) for name, limit in limits.items()]
+    arrivals = counts.groupBy(*groups.keys, time, prefix.alias("_prefix")).agg(
+        F.lit(0).alias("_rank"),
+        *[F.sum(F.when(digit <= limit, F.col("n"))).alias(name) for name, limit in limits.items()],
     )
-    so_far = Window.partitionBy(*keys, "_prefix").orderBy(time)
+    mixed = searches.unionByName(arrivals, allowMissingColumns=True)
+    by_prefix = OrderedGroups([*groups.keys, "_prefix"], groups.piece, groups.crowded)
     return (
-        searches.unionByName(arrivals, allowMissingColumns=True)
-        .withColumn("_counts", F.array([F.sum(F.zeroifnull(name)).over(so_far) for name in limits]))
-        .where(F.isnotnull("_rank"))
+        by_prefix.before(mixed, [time, "_rank"], **{name: (F.sum, F.col(name)) for name in limits})
+        .where(F.col("_rank") > 0)
+        .withColumn("_counts", F.array(*map(F.zeroifnull, limits)))
         .withColumn("_too_few", F.filter("_counts", lambda count: count < F.col("_rank")))
         .withColumn("_prefix", F.col("_prefix") * _BASE + F.size("_too_few"))
         .withColumn("_rank", F.col("_rank") - F.zeroifnull(F.array_max("_too_few")))

@@ -271,6 +271,9 @@ def test_drop_prediction_quality(found, results, data):
     for row in found:
         predictions = cabins[row["cabin_class"],]
         assert row["observation_count"] == len(predictions)
+        errors = [(one["drop_probability"] - one["did_drop"]) ** 2 for one in predictions]
+        assert row["drop_rate"] == pytest.approx(fmean(one["did_drop"] for one in predictions))
+        assert row["brier_score"] == pytest.approx(fmean(errors))
         assert row["auc"] == pytest.approx(area_under_roc(predictions), abs=0.001)
 
 
