@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faregauge.functions.parsing import parse_number, parse_whole_number
@@ -28,7 +28,7 @@ OPTIONAL_COLUMNS = ("airline_id",)
 
 RELEASE = ("release_year", "release_quarter")
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
-MISSING_HEADER = "missing_header"
+MISSING_HEADER, UNKNOWN_RELEASE = "missing_header", "unknown_release"
 BLOCK_BYTES = 1 << 20
 
 _IDENTITY = ("archive_id", "file_name", *RELEASE)
@@ -62,31 +62,32 @@ class DecodedArchives:
         return DecodedArchives(fares, manifest)
 
 
-def read_archive_files(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    """The files under a folder that are named like ``sample_2025_1.zip``, as archive rows.
+def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP files under a folder as archive rows, with a ``zip_path`` in place of their bytes.
 
-    A file's id is its modification time in milliseconds followed by 20 bits of a hash of its
-    path, so that a later download has a greater id. With a ``year``, no other file is opened.
+    Executors stream the files through PyArrow's file systems, so they may be of any size. The
+    release comes from a name like ``sample_2025_1.zip``, and is null for other names. A file's id
+    is its modification time in milliseconds followed by 20 bits of a hash of its path, so that a
+    later download has a greater id. Spark does not list a file while it is still empty.
     """
-    pattern = "*.zip" if year is None else f"*_{year}_*.zip"
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
     name = F.substring_index("path", "/", -1)
     path_hash = F.pmod(F.xxhash64("path"), F.lit(1 << 20))
-    return files.where(name.rlike(_RELEASE_IN_NAME)).select(
+    return reader.load(folder, "binaryFile").select(
         (F.shiftleft(F.unix_millis("modificationTime"), 20) + path_hash).alias("archive_id"),
         name.alias("file_name"),
         F.regexp_extract(name, _RELEASE_IN_NAME, 1).try_cast("bigint").alias("release_year"),
         F.regexp_extract(name, _RELEASE_IN_NAME, 2).try_cast("bigint").alias("release_quarter"),
         F.col("modificationTime").alias("landed_at"),
-        F.col("content").alias("zip_bytes"),
+        F.col("_metadata.file_path").alias("zip_path"),
     )
 
 
 def decode_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DecodedArchives:
     """Decode every archive once, each by its own headers, into typed fares and a manifest.
 
-    An archive that is damaged, has no CSV or lacks a required header fails whole and gives no
-    fare. Records need a finite, positive fare and at least one passenger to be kept.
+    An archive that is of no known release, is damaged, has no CSV or lacks a required header fails
+    whole and gives no fare. Records need a finite, positive fare and a passenger to be kept.
     """
     fare = F.col("mkt_fare_usd")
     records = (
@@ -94,6 +95,7 @@ def decode_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Deco
         .select("*", F.posexplode_outer("records").alias("record_number", "record"))
         .select(
             *[f"archive.{name}" for name in (*_IDENTITY, "loaded_at")],
+            "block_number",
             "error_kind",
             "missing_columns",
             # A block's count goes with its first row alone, so that it can be summed.
@@ -105,13 +107,28 @@ def decode_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Deco
         )
         .withColumn("kept", (fare > 0) & (fare < float("inf")) & (F.col("passengers") > 0))
     )
-    records = materialize(records, "decoded-archives")
-    manifest = (
-        records.groupBy(*_IDENTITY, "error_kind", "missing_columns")
-        .agg(F.sum("read").alias("records_read"), F.count_if("kept").alias("rows_loaded"))
-        .withColumn("status", F.when(F.isnull("error_kind"), LOADED).otherwise(FAILED))
+    damage = Observation()
+    is_late = (F.col("error_kind") == zipped_csv.UNREADABLE) & (F.col("block_number") > 0)
+    records = materialize(records.observe(damage, F.count_if(is_late).alias("late")), "archives")
+    fares = records.where("kept").select(*RAW_FARES, *_IDENTITY)
+    if damage.get["late"]:
+        taken_back = materialize(records.where(is_late).select("archive_id"), "damaged-archives")
+        fares = lookup(fares, taken_back, ["archive_id"], "left_anti")
+
+    # Of two errors in one archive, one is damage, which both counts first and sorts last.
+    error = F.max("error_kind")
+    is_readable = ~error.eqNullSafe(zipped_csv.UNREADABLE)
+    verdicts = records.groupBy(*_IDENTITY, "error_kind", "missing_columns").agg(
+        F.sum("read").alias("read"), F.count_if("kept").alias("kept")
     )
-    return DecodedArchives(records.where("kept").select(*RAW_FARES, *_IDENTITY), manifest)
+    manifest = verdicts.groupBy(*_IDENTITY).agg(
+        error.alias("error_kind"),
+        F.when(is_readable, F.max("missing_columns")).alias("missing_columns"),
+        F.when(error.isNull(), F.sum("read")).otherwise(0).alias("records_read"),
+        F.when(error.isNull(), F.sum("kept")).otherwise(0).alias("rows_loaded"),
+        F.when(error.isNull(), LOADED).otherwise(FAILED).alias("status"),
+    )
+    return DecodedArchives(fares, manifest)
 
 
 def audit_headers(archives: DataFrame) -> DataFrame:
@@ -141,7 +158,8 @@ def _present(accepted: tuple[str, ...]) -> Column:
 
 def _blocks(archives: DataFrame, block_bytes: int, headers_only: bool) -> DataFrame:
     archive = F.struct(*_IDENTITY, F.col("landed_at").alias("loaded_at")).alias("archive")
-    packed = archives.select(archive, "zip_bytes")
+    content = F.col("zip_path" if "zip_path" in archives.columns else "zip_bytes")
+    packed = archives.select(archive, F.when(F.isnotnull("release_year"), content).alias("content"))
     return packed.mapInArrow(
         partial(zipped_csv.cut_into_blocks, block_bytes=block_bytes, headers_only=headers_only),
         f"archive {packed.schema['archive'].dataType.simpleString()}, error_kind string, "
@@ -158,14 +176,17 @@ def _records(archives: DataFrame, block_bytes: int) -> DataFrame:
     names = list(ACCEPTED_HEADERS)
     missing = F.filter(F.lit(names), lambda _, index: F.isnull(F.get("positions", index)))
     lacks_required = F.exists("missing_columns", lambda name: ~name.isin(*OPTIONAL_COLUMNS))
+    unnamed = F.when(F.isnull("archive.release_year"), UNKNOWN_RELEASE)
+    error = F.coalesce(unnamed, "error_kind", F.when(lacks_required, MISSING_HEADER))
     blocks = (
         _blocks(archives, block_bytes, headers_only=False)
         .repartition("archive.archive_id", "block_number")
         .withColumn("positions", F.array(*positions))
         .withColumn("missing_columns", F.when(F.isnull("error_kind"), missing))
-        .withColumn("error_kind", F.coalesce("error_kind", F.when(lacks_required, MISSING_HEADER)))
+        .withColumn("error_kind", error)
         .select(
             "archive",
+            "block_number",
             "error_kind",
             "missing_columns",
             F.when(F.isnull("error_kind"), F.col("block")).alias("block"),
@@ -176,6 +197,7 @@ def _records(archives: DataFrame, block_bytes: int) -> DataFrame:
     fields = ", ".join(f"{name} string" for name in names)
     return blocks.mapInArrow(
         partial(zipped_csv.split_into_fields, names=names),
-        f"archive {blocks.schema['archive'].dataType.simpleString()}, error_kind string, "
-        f"missing_columns array<string>, records_read bigint, records array<struct<{fields}>>",
+        f"archive {blocks.schema['archive'].dataType.simpleString()}, block_number bigint, "
+        "error_kind string, missing_columns array<string>, records_read bigint, "
+        f"records array<struct<{fields}>>",
     )

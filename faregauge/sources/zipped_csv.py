@@ -6,7 +6,6 @@ other tasks split them into fields, so one huge archive is parsed by the whole c
 """
 
 import codecs
-import csv
 import io
 import lzma
 import re
@@ -16,9 +15,11 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import IO
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 # Tasks carry these functions with them, so executors do not need the package installed.
@@ -27,14 +28,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNREADABLE, NO_CSV = "unreadable", "no_csv"
 
 # A quote opens a quoted field only at the start of a field; elsewhere it is plain text.
-_RECORD = rb'(?:[^"\r\n]++|(?<![^,\r\n])(?:"[^"]*+")++(?!")|(?<=[^,\r\n])")*+[\r\n]'
-_FIRST_RECORD = re.compile(_RECORD)
-_WHOLE_RECORDS = re.compile(b"(?:%b)*+" % _RECORD)
+_FIELDS = rb'(?:[^"\r\n]++|(?<![^,\r\n])(?:"[^"]*+")++(?!")|(?<=[^,\r\n])")*+'
+# In a record that has not ended, this reaches up to the quote that is still open, if there is one.
+_CLOSED_FIELDS = re.compile(_FIELDS)
+_WHOLE_RECORDS = re.compile(rb"(?:%b[\r\n])*+" % _FIELDS)
 # Whatever came before, the text after such a quote is outside any quoted field.
 _NO_OPENING_QUOTE = re.compile(rb'[^,"\r\n]"(?=[^"])')
 _TAIL_SHARE = 32
-# Only a quote that is never closed makes a record this long. It fails its archive, not the job.
-_MAX_RECORD_BYTES = 256 << 20
+# Before more of a record than this many blocks is held, it is made sure that its quote closes.
+_BLOCKS_HELD_ON_TRUST = 16
 
 # What the standard library raises for cut, corrupt, encrypted or undecodable archives.
 _DAMAGE = (
@@ -42,7 +44,6 @@ _DAMAGE = (
     zlib.error,
     lzma.LZMAError,
     struct.error,
-    csv.Error,
     EOFError,
     OSError,
     OverflowError,
@@ -66,10 +67,14 @@ Block = tuple[str | None, list[str] | None, bytes | None]
 def cut_into_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int, headers_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ``(archive, zip_bytes)`` into at least one row each of ``archive`` and a block."""
+    """Turn ``(archive, content)`` into at least one row each of ``archive`` and a block.
+
+    The content is the ZIP file itself or its URI. Damage may show only at a member's end, so a row
+    that reports it can follow blocks of the same archive, and then takes them back.
+    """
     for batch in batches:
         owners, rows, size = [], [], 0
-        for index, content in enumerate(batch["zip_bytes"]):
+        for index, content in enumerate(batch["content"]):
             for number, block in enumerate(_unpack(content.as_py(), block_bytes, headers_only)):
                 owners.append(index)
                 rows.append((*block, number))
@@ -110,37 +115,75 @@ def _block_batch(archives: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
     return blocks.add_column(0, "archive", archives)
 
 
-def _unpack(content: bytes | None, block_bytes: int, headers_only: bool) -> Iterator[Block]:
-    """The first CSV member. It is read twice, since its checksum is only compared at the end."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        members = [info for info in archive.infolist() if info.filename.lower().endswith(".csv")]
-        if not members:
-            yield NO_CSV, None, None
-            return
-        for block in _whole_records(archive.open(members[0]), block_bytes):
-            block.decode("utf-8")
-        blocks = _whole_records(archive.open(members[0]), block_bytes)
-        headers, first_records = _split_off_headers(blocks)
-    except _DAMAGE:
-        yield UNREADABLE, None, None
-        return
-    yield None, headers, None if headers_only else first_records
-    if not headers_only:
-        yield from ((None, headers, block) for block in blocks)
+def _unpack(content: bytes | str | None, block_bytes: int, headers_only: bool) -> Iterator[Block]:
+    """The first CSV member. A block waits for the next, so a short, damaged one gives none."""
+    with _opened(content) as source:
+        try:
+            archive = zipfile.ZipFile(source)
+            members = [one for one in archive.infolist() if one.filename.lower().endswith(".csv")]
+            if not members:
+                yield NO_CSV, None, None
+                return
+            blocks = _whole_records(archive.open(members[0]), block_bytes)
+            headers, waiting = _split_off_headers(blocks)
+            for block in blocks:
+                if not headers_only:
+                    yield None, headers, waiting
+                waiting = block
+            yield None, headers, None if headers_only else waiting
+        except _DAMAGE:
+            yield UNREADABLE, None, None
+
+
+def _opened(content: bytes | str | None) -> IO[bytes]:
+    if not isinstance(content, str):
+        return io.BytesIO(content or b"")
+    # Hadoop leaves letters beyond ASCII as they are in a URI, and has a name of its own for S3.
+    file_system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", content), safe="%/:@"))
+    return file_system.open_input_file(path)
 
 
 def _whole_records(member: IO[bytes], block_bytes: int) -> Iterator[bytes]:
+    """Blocks of valid UTF-8 that end where a record does.
+
+    A quote that is never closed makes the rest of the member one field. If that has several lines
+    it is read as empty, however long it is, and so it never has to be held.
+    """
     rest = member.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while data := member.read(max(block_bytes, len(rest))):
         text = rest + data
         if end := _end_of_last_record(text):
+            text[:end].decode()
             yield text[:end]
         rest = text[end:]
-        if len(rest) > _MAX_RECORD_BYTES:
-            raise csv.Error("a record does not end")
-    if rest:
-        yield rest
+        is_doubtful = len(rest) > _BLOCKS_HELD_ON_TRUST * block_bytes and not end
+        if is_doubtful and _runaway_quote(rest) is not None and _ends_unclosed(member, rest):
+            yield rest[: _runaway_quote(rest)] + b'""'
+            return
+    if rest.decode():
+        runaway = _runaway_quote(rest)
+        yield rest if runaway is None else rest[:runaway] + b'""'
+
+
+def _runaway_quote(text: bytes) -> int | None:
+    """Where a quote opens that is still open at the end of the text, more than a line later."""
+    opening = _CLOSED_FIELDS.match(text, _WHOLE_RECORDS.match(text).end()).end()
+    return opening if re.search(rb"[\r\n][^\r\n]", text[opening:]) else None
+
+
+def _ends_unclosed(member: IO[bytes], held: bytes) -> bool:
+    """Read on inside a quoted field, keeping nothing. If the field closes, go back."""
+    position, undecided = member.tell(), b""
+    check = codecs.getincrementaldecoder("utf-8")().decode
+    check(held)
+    while b'"' not in undecided[:-1] and (data := member.read(len(held))):
+        check(data)
+        undecided = (undecided[-1:] + data).replace(b'""', b"")
+    if b'"' in undecided:
+        member.seek(position)
+        return False
+    check(b"", final=True)
+    return True
 
 
 def _end_of_last_record(text: bytes) -> int:
@@ -156,12 +199,22 @@ def _end_of_last_record(text: bytes) -> int:
 def _split_off_headers(blocks: Iterator[bytes]) -> tuple[list[str], bytes]:
     for block in blocks:
         if text := block.lstrip(b"\r\n"):
-            first = _FIRST_RECORD.match(text)
-            end = first.end() if first else len(text)
-            return next(csv.reader([text[:end].decode()])), text[end:]
+            end = _CLOSED_FIELDS.match(text).end()
+            if text.startswith(b'"', end):
+                return _field_names(text + b'"'), b""
+            return _field_names(text[:end]), text[end:]
     return [], b""
 
 
+def _field_names(record: bytes) -> list[str]:
+    line = b"\n%b\n" % record
+    return arrow_csv.read_csv(
+        pa.BufferReader(line),
+        arrow_csv.ReadOptions(block_size=len(line) + 1, use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+    ).column_names
+
+
 def _parse(block: bytes, width: int, positions: list[int | None]) -> tuple[pa.Table, int]:
     """The wanted columns of a block's well-formed records, and the number of ragged ones."""
     ragged = 0
