@@ -9,6 +9,7 @@ from faregauge.cli import commands
 from faregauge.functions.money import DEAL_THRESHOLD
 from faregauge.jobs.build import MODELS
 from faregauge.jobs.fare_loads import QUARTERS
+from faregauge.jobs.maintenance import FILE_ROWS, KEEP_DAYS
 from faregauge.jobs.snapshot_loads import MODES
 from faregauge.plans.catalog import PLANS
 from faregauge.streaming.jobs import STREAM_JOBS
@@ -52,6 +53,7 @@ _RELEASES = {
     "--quarters": {"type": int, "nargs": "+", "choices": QUARTERS, "default": QUARTERS},
 }
 _MESSAGES = _table("--messages", "poll responses")
+_DELIVERIES = _table("--deliveries", "delivered snapshots")
 _THRESHOLD = {"--threshold": {"type": Decimal, "default": DEAL_THRESHOLD}}
 _APPROXIMATE = {"--approximate": {"dest": "exact", "action": "store_false"}}
 _OUTPUT = {"--output": {"help": "a new folder for the whole result, as Parquet"}}
@@ -68,20 +70,21 @@ _WAREHOUSE_COMMANDS: dict[Callable[[Namespace], int | None], Arguments] = {
         "--mode": {"choices": MODES, "default": "append"},
     },
     commands.load_polls: _MESSAGES,
+    commands.compact: _number("--file-rows", FILE_ROWS),
+    commands.expire: _number("--keep-days", KEEP_DAYS),
     commands.build: _THRESHOLD | _APPROXIMATE | {"--model": {"choices": MODELS}},
     commands.test: {},
     commands.refresh: {
         "--run-id": {"required": True},
         **(_ARCHIVES | _MESSAGES | _THRESHOLD | _APPROXIMATE),
     },
-    commands.update_baselines: {
-        "--since": {"type": date.fromisoformat, "help": "the newest load day by default"},
-    },
-    commands.merge_deliveries: _table("--deliveries", "delivered snapshots"),
+    commands.update_baselines: {},
+    commands.stage_deliveries: _DELIVERIES,
+    commands.merge_deliveries: _DELIVERIES | _THRESHOLD | _number("--batches", 1),
     commands.publish: _THRESHOLD | _table("--watchlist", "watches", required=False),
     commands.publish_baselines: {},
-    commands.check_relationship: {},
-    commands.check_quartiles: {"--allow-ties": {"action": "store_true"}},
+    commands.check_relationship: _OUTPUT,
+    commands.check_quartiles: _OUTPUT | {"--allow-ties": {"action": "store_true"}},
     commands.check_freshness: {
         "--as-of": {"type": _instant, "help": "with an offset; now by default"},
         "--fare-limits": _LIMITS,
@@ -95,6 +98,8 @@ _WAREHOUSE_COMMANDS: dict[Callable[[Namespace], int | None], Arguments] = {
         "--as-of": {"type": date.fromisoformat, "help": "today by default"},
         **(_number("--horizon-days", 30) | _number("--step-days", 3) | _OUTPUT),
     },
+    commands.catalog: _OUTPUT,
+    commands.sql: _OUTPUT | {"query": {}},
     commands.stream: {
         "job": {"choices": STREAM_JOBS},
         "--inbox": {"required": True, "help": "the folder in which the feed lands"},

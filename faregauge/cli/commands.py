@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faregauge import schemas
-from faregauge.jobs import checks, fare_loads, incremental, lookups, snapshot_loads
+from faregauge.jobs import checks, fare_loads, incremental, lookups, maintenance, snapshot_loads
 from faregauge.jobs.build import ModelBuild
+from faregauge.jobs.documentation import describe_warehouse, open_all
 from faregauge.jobs.publish import publish_dashboard, publish_digest, publish_price_drops
 from faregauge.jobs.refresh import run_refresh
 from faregauge.operators import data_tests
-from faregauge.operators.baselines import newest_load_day
 from faregauge.operators.booking import fare_calendar
 from faregauge.plans.catalog import PLANS
 from faregauge.sources.archives import read_archive_files
@@ -28,11 +28,12 @@ from faregauge.streaming.scoring import publish_version
 SUCCESS, FAILURE = 0, 1
 
 _SHOWN_ROWS = 50
+_CATALOG_ROWS = 1000
 
 
 def load_fares(args: Namespace) -> int:
     """Append the archives of some quarters to the raw fare table."""
-    archives = fare_loads.select_releases(_archives(args, args.year), args.year, args.quarters)
+    archives = fare_loads.select_releases(_archives(args), args.year, args.quarters)
     return _report_load(fare_loads.load_archives(_warehouse(args), archives))
 
 
@@ -67,6 +68,16 @@ def load_polls(args: Namespace) -> None:
     print(f"{snapshot_loads.load_poll_messages(_warehouse(args), _messages(args))} rows written")
 
 
+def compact(args: Namespace) -> None:
+    """Rewrite the small appends of the raw snapshot table's closed days as a few files."""
+    print(f"{maintenance.compact_snapshots(_warehouse(args), args.file_rows)} days compacted")
+
+
+def expire(args: Namespace) -> None:
+    """Fold old days of the raw snapshot table into daily price summaries."""
+    print(f"{maintenance.expire_snapshots(_warehouse(args), args.keep_days)} rows removed")
+
+
 def build(args: Namespace) -> None:
     """Rebuild all models, or one."""
     ModelBuild.from_raw_layer(_warehouse(args), args.exact, args.threshold).run(args.model)
@@ -86,19 +97,18 @@ def refresh(args: Namespace) -> int:
 
 
 def update_baselines(args: Namespace) -> None:
-    """Bring the baselines and their history up to date with recent loads."""
-    warehouse = _warehouse(args)
-    fares = warehouse.table(layout.FARES).read()
-    incremental.update_baselines(warehouse, fares, args.since or newest_load_day(fares))
-    incremental.update_baseline_history(warehouse, fares)
+    """Bring the baselines and their history up to date with the loads since the last run."""
+    incremental.apply_new_loads(_warehouse(args))
+
+
+def stage_deliveries(args: Namespace) -> None:
+    """Add the deliveries with new snapshot ids to the stored table of staged snapshots."""
+    incremental.stage_new_deliveries(_warehouse(args), _deliveries(args))
 
 
 def merge_deliveries(args: Namespace) -> None:
-    """Stage the deliveries since the last run, and merge their scores."""
-    warehouse = _warehouse(args)
-    deliveries = read_parquet(args.spark, args.deliveries, schemas.DELIVERIES)
-    incremental.stage_new_deliveries(warehouse, deliveries)
-    incremental.merge_new_deliveries(warehouse, deliveries, lookups.stored_baselines(warehouse))
+    """Merge the deliveries since the last run into the scores, and publish the new deals."""
+    incremental.update_scores(_warehouse(args), _deliveries(args), args.threshold, args.batches)
 
 
 def publish(args: Namespace) -> None:
@@ -122,13 +132,14 @@ def check_relationship(args: Namespace) -> int:
     """List the markets with a baseline but no fares, or fares but no baseline."""
     warehouse = _warehouse(args)
     fares = warehouse.table(layout.FARES).read()
-    return _report_check(checks.check_relationship(lookups.stored_baselines(warehouse), fares))
+    result = checks.check_relationship(lookups.stored_baselines(warehouse), fares)
+    return _report_check(result, args)
 
 
 def check_quartiles(args: Namespace) -> int:
     """List the baselines whose quartiles do not increase."""
     baselines = lookups.stored_baselines(_warehouse(args))
-    return _report_check(checks.check_quartiles(baselines, strict=not args.allow_ties))
+    return _report_check(checks.check_quartiles(baselines, strict=not args.allow_ties), args)
 
 
 def check_freshness(args: Namespace) -> int:
@@ -173,6 +184,18 @@ def calendar(args: Namespace) -> None:
     _deliver(fare_calendar(baselines, as_of, args.horizon_days, args.step_days), args)
 
 
+def catalog(args: Namespace) -> None:
+    """Describe the raw tables and models: their columns, lineage, nulls and failing rows."""
+    columns = describe_warehouse(_warehouse(args)).orderBy("relation_name", "column_position")
+    _deliver(columns, args, _CATALOG_ROWS)
+
+
+def sql(args: Namespace) -> None:
+    """Run a query over the warehouse's tables and views."""
+    open_all(_warehouse(args))
+    _deliver(args.spark.sql(args.query), args)
+
+
 def stream(args: Namespace) -> None:
     """Run a streaming job over what has arrived, or keep it running."""
     _follow(stream_job(args.job, _warehouse(args), args.inbox), args)
@@ -192,9 +215,9 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(args.spark, args.warehouse, args.name)
 
 
-def _archives(args: Namespace, year: int | None = None) -> DataFrame:
+def _archives(args: Namespace) -> DataFrame:
     if args.zip_files:
-        return read_archive_files(args.spark, args.archives, year)
+        return read_archive_files(args.spark, args.archives)
     return read_parquet(args.spark, args.archives, schemas.ARCHIVES)
 
 
@@ -202,6 +225,10 @@ def _messages(args: Namespace) -> DataFrame:
     return read_parquet(args.spark, args.messages, schemas.POLL_MESSAGES)
 
 
+def _deliveries(args: Namespace) -> DataFrame:
+    return read_parquet(args.spark, args.deliveries, schemas.DELIVERIES)
+
+
 def _follow(writer: DataStreamWriter, args: Namespace) -> None:
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
@@ -217,11 +244,11 @@ def _show(rows: DataFrame, count: int = _SHOWN_ROWS) -> None:
     rows.show(count, truncate=False)
 
 
-def _deliver(rows: DataFrame, args: Namespace) -> None:
+def _deliver(rows: DataFrame, args: Namespace, shown: int = _SHOWN_ROWS) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        _show(rows)
+        _show(rows, shown)
 
 
 def _report_load(report: fare_loads.LoadReport) -> int:
@@ -234,6 +261,7 @@ def _report_tests(results: DataFrame) -> int:
     return _status(results.where(~F.col("passed")).isEmpty())
 
 
-def _report_check(result: checks.CheckResult) -> int:
-    _show(result.rows)
+def _report_check(result: checks.CheckResult, args: Namespace) -> int:
+    print(f"{result.failures} violations")
+    _deliver(result.rows, args)
     return _status(result.passed)

@@ -1,6 +1,6 @@
 """Days and periods of instants in UTC, whatever the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_index(instant, DAY).cast("int"))
 
 
+def day_start(day: date) -> datetime:
+    return datetime.combine(day, time.min, UTC)
+
+
 def week_start(instant: Column | str) -> Column:
     """The Monday of an instant's UTC week."""
     return F.trunc(utc_day(instant), "week")

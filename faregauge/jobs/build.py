@@ -1,7 +1,7 @@
 """The model build: two staging views, the baseline table and the score table."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time
+from datetime import date
 from decimal import Decimal
 from functools import cached_property
 
@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions.money import DEAL_THRESHOLD
-from faregauge.functions.utc import DAY
+from faregauge.functions.utc import DAY, day_start
+from faregauge.jobs.incremental import forget_merged_deliveries
+from faregauge.jobs.lookups import stored_baselines, stored_scores
 from faregauge.operators.baselines import route_baselines
-from faregauge.operators.data_tests import MODEL_TESTS, run_column_tests
+from faregauge.operators.data_tests import column_test_results, failing_rows
 from faregauge.operators.scoring import score_deals
-from faregauge.operators.staging import clean_fares, stage_fares, stage_snapshots
+from faregauge.operators.staging import clean_fares, stage_snapshots
 from faregauge.storage import layout
-from faregauge.storage.table import BATCH
 from faregauge.storage.warehouse import Warehouse
 
 # In the order in which they are built.
@@ -38,7 +39,7 @@ class ModelBuild:
     ) -> "ModelBuild":
         """A build from what has been loaded into the warehouse itself."""
         fares, snapshots = warehouse.table(layout.FARES), warehouse.table(layout.SNAPSHOTS)
-        return cls(warehouse, fares.read(), snapshots.read(), exact, threshold)
+        return cls(warehouse, fares.scan(), snapshots.scan(), exact, threshold)
 
     def run(self, model: str | None = None) -> DataFrame:
         """Build all models, or one from the stored state of the others; returns the last built."""
@@ -55,14 +56,13 @@ class ModelBuild:
 
     @cached_property
     def fares_view(self) -> DataFrame:
-        """The staged fares, offered to SQL as ``<warehouse>_staging_fares``."""
-        return self.warehouse.create_view(layout.STAGING, "fares", stage_fares(self.raw_fares))
+        """The staged fares, offered to SQL as ``<warehouse>_staged_fares``."""
+        return self.warehouse.create_view(layout.FARES_VIEW, self.raw_fares)
 
     @cached_property
     def snapshots_view(self) -> DataFrame:
-        """The staged snapshots, offered to SQL as ``<warehouse>_staging_snapshots``."""
-        staged = stage_snapshots(self.raw_snapshots)
-        return self.warehouse.create_view(layout.STAGING, "snapshots", staged)
+        """The staged snapshots, offered to SQL as ``<warehouse>_staged_snapshots``."""
+        return self.warehouse.create_view(layout.SNAPSHOTS_VIEW, self.raw_snapshots)
 
     def rebuild_baselines(self) -> DataFrame:
         """Baselines need no fare ids, so they skip the view and the sort behind it."""
@@ -71,38 +71,46 @@ class ModelBuild:
         return table.read()
 
     def rebuild_scores(self) -> DataFrame:
-        """Replace the score table, scoring against the stored baselines."""
-        table = self.warehouse.table(layout.SCORES)
-        table.replace(self._score(self.snapshots_view))
-        return table.read()
+        """Replace the score table, scoring against the stored baselines.
+
+        Deliveries that had been merged into it come back with the next merge.
+        """
+        forget_merged_deliveries(self.warehouse)
+        self.warehouse.table(layout.SCORES).replace(self._score(self.snapshots_view))
+        return stored_scores(self.warehouse)
 
     def rebuild_score_day(self, day: date) -> int:
         """Score one UTC poll day again, leaving the files of all other days as they are."""
-        start = datetime.combine(day, time.min, UTC)
-        polled_at = F.col("polled_at")
-        polls = self.snapshots_view.where((polled_at >= start) & (polled_at < start + DAY))
-        return self.warehouse.table(layout.SCORES).replace_partitions(self._score(polls), [day])
+        forget_merged_deliveries(self.warehouse)
+        scores = self._score(self.polls_of(day))
+        return self.warehouse.table(layout.SCORES).replace_partitions(scores, [day])
+
+    def polls_of(self, day: date) -> DataFrame:
+        """The staged snapshots of a UTC day. Of a stored raw table, no other day is opened."""
+        polled_at, raw = F.col("polled_at"), self.raw_snapshots
+        if "poll_date" in raw.columns:
+            raw = raw.where(F.col("poll_date") == day)
+        start = day_start(day)
+        return stage_snapshots(raw.where((polled_at >= start) & (polled_at < start + DAY)))
 
     def models(self) -> dict[str, DataFrame]:
         """The current content of every model."""
         return {
             "staged_fares": self.fares_view,
             "staged_snapshots": self.snapshots_view,
-            "route_baselines": self.warehouse.table(layout.BASELINES).read(),
-            "deal_scores": self.warehouse.table(layout.SCORES).read(),
+            "route_baselines": stored_baselines(self.warehouse),
+            "deal_scores": stored_scores(self.warehouse),
         }
 
     def test(self, batch: str | None = None) -> DataFrame:
-        """Run every model test, keep the results and return them.
-
-        The rows that fail a test are offered as the view ``<warehouse>_failures_<test name>``.
-        """
-        models, results = self.models(), self.warehouse.table(layout.TEST_RESULTS)
-        for test in MODEL_TESTS:
-            self.warehouse.create_view("failures", test.name, test.violations(models))
+        """Run every model test, store the failing rows and the results, and return the latter."""
+        failures = self.warehouse.table(layout.TEST_FAILURES)
+        results = self.warehouse.table(layout.TEST_RESULTS)
+        failures.replace(failing_rows(self.models()))
         batch = batch or results.next_batch()
-        results.write_batch(run_column_tests(models), batch)
-        return results.read(F.col(BATCH) == batch)
+        results.write_batch(column_test_results(failures.read()), batch)
+        return results.read_batch(batch)
 
     def _score(self, snapshots: DataFrame) -> DataFrame:
-        return score_deals(snapshots, self.warehouse.table(layout.BASELINES).read(), self.threshold)
+        scores = score_deals(snapshots, stored_baselines(self.warehouse), self.threshold)
+        return scores.withColumn("delivery_id", F.lit(None))

@@ -7,17 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from faregauge.operators.releases import Releases, quarter_summary
+from faregauge.operators.releases import PERIOD, Releases, quarter_summary
+from faregauge.primitives.joins import lookup
 from faregauge.sources.archives import ACCEPTED_HEADERS, LOADED, DecodedArchives, decode_archives
 from faregauge.storage import layout
-from faregauge.storage.progress import consume
 from faregauge.storage.scratch import materialize
-from faregauge.storage.table import BATCH
+from faregauge.storage.table import BATCH, in_any_of
 from faregauge.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 QUARTERS = (1, 2, 3, 4)
+# The names of the batches that replace quarters begin with this.
+RELEASE_BATCH = "release"
 
 
 @dataclass(frozen=True)
@@ -31,11 +33,16 @@ class LoadReport:
 def select_releases(
     archives: DataFrame, year: int | None = None, quarters: Collection[int] = QUARTERS
 ) -> DataFrame:
-    """The archives of the given quarters of one year, or of every year."""
+    """The archives of the given quarters of one year, or of every year.
+
+    Those whose release is unknown are among them, so that a load reports them.
+    """
     if unknown := sorted(set(quarters) - set(QUARTERS)):
         raise ValueError(f"Quarters run from 1 to 4, which leaves out {unknown}")
-    wanted = archives.where(F.col("release_quarter").isin(list(quarters)))
-    return wanted if year is None else wanted.where(F.col("release_year") == year)
+    wanted = F.col("release_quarter").isin(list(quarters))
+    if year is not None:
+        wanted &= F.col("release_year") == year
+    return archives.where(wanted | F.isnull("release_quarter"))
 
 
 def import_fares(warehouse: Warehouse, raw_fares: DataFrame, batch: str | None = None) -> int:
@@ -58,21 +65,20 @@ def load_archives(
 def load_new_files(warehouse: Warehouse, archives: DataFrame) -> LoadReport:
     """Load each file name once, from its first download that does not fail.
 
-    Only archives that arrived since the last run are looked at, and a further download of a
-    loaded file is not even opened. The manifest is the lasting record of what has been loaded.
+    The manifest is the lasting record. Only archives that it does not list are looked at, however
+    old they are, and a further download of a loaded file is not even opened.
     """
-    reports = []
-
-    def load(arrived: DataFrame, batch: str) -> None:
-        recorded = warehouse.table(layout.FARE_MANIFEST).read(F.col(BATCH) != batch)
-        loaded = recorded.where(F.col("status") == LOADED).select("file_name")
-        reports.append(_store(warehouse, _first_sound_downloads(arrived, loaded), batch))
-
-    consume(archives, "archive_id", warehouse.state("load_new_files"), load)
-    return LoadReport(
-        sum(report.rows_loaded for report in reports),
-        sum(report.archives_failed for report in reports),
-    )
+    manifest = warehouse.table(layout.FARE_MANIFEST).read()
+    unlisted = archives.select("archive_id").join(manifest, "archive_id", "left_anti")
+    new_ids = materialize(unlisted, "new-archives")
+    (lowest,) = new_ids.agg(F.min("archive_id")).first()
+    if lowest is None:
+        return LoadReport(0, 0)
+    recent = archives.where(F.col("archive_id") >= lowest)
+    arrived = lookup(recent, new_ids, ["archive_id"], "left_semi")
+    loaded = manifest.where(F.col("status") == LOADED).select("file_name")
+    load = _first_sound_downloads(arrived, materialize(loaded, "loaded-files"))
+    return _store(warehouse, load, _next_batch(warehouse, "files"))
 
 
 def file_inventory(warehouse: Warehouse) -> DataFrame:
@@ -96,29 +102,33 @@ def file_inventory(warehouse: Warehouse) -> DataFrame:
 def refresh_quarters(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Let every complete release replace its quarter, and return a summary of all quarters.
 
-    The files of all other quarters are not touched. A refresh that was stopped must be run again
-    before the fares are read, since its quarters may be empty until then.
+    The files of all other quarters are not touched. Wherever a refresh stops, readers see either
+    the old rows of its quarters or the new ones.
     """
     table, releases = warehouse.table(layout.FARES), Releases(archives)
+    table.settle()
     outcomes = materialize(releases.outcomes(table.read()), "outcomes")
-    for quarter in releases.complete.collect():
-        table.clear(quarter.asDict())
-    _store(warehouse, releases.load, _next_batch(warehouse, "release"))
+    batch = _next_batch(warehouse, RELEASE_BATCH)
+    levels = [level.value().cast("string").alias(level.name) for level in table.spec.partitions[:2]]
+    replaced = [values.asDict() for values in releases.complete.select(levels).distinct().collect()]
+    # Impossible quarters share their folder with others.
+    others = lookup(table.read(in_any_of(replaced)), releases.complete, PERIOD, "left_anti")
+    rows = others.unionByName(releases.load.fares.select(*others.columns))
+    count = table.rewrite(table.in_new_files(rows.withColumn(BATCH, F.lit(batch))), replaced)
+    table.state("batches").write(batch)
+    _record(warehouse, releases.load, batch, count)
     return quarter_summary(table.read(), outcomes)
 
 
 def _first_sound_downloads(arrived: DataFrame, loaded: DataFrame) -> DecodedArchives:
     """A load of the first sound download of each file name that is not ``loaded`` yet."""
-    # A folder of files can skip old ones by their time, but not by an id derived from it.
-    (since,) = arrived.agg(F.unix_micros(F.min("landed_at"))).first()
-    arrived = arrived.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
     decoded = decode_archives(arrived.join(loaded, "file_name", "left_anti"))
     first_sound = (
         decoded.manifest.where(F.col("status") == LOADED)
         .groupBy("file_name")
         .agg(F.min("archive_id").alias("archive_id"))
     )
-    unopened = arrived.drop("zip_bytes").join(loaded, "file_name", "left_semi")
+    unopened = arrived.drop("zip_bytes", "zip_path").join(loaded, "file_name", "left_semi")
     manifest = decoded.manifest.unionByName(unopened, allowMissingColumns=True)
     chosen = materialize(first_sound.select("archive_id"), "chosen-archives")
     return DecodedArchives(decoded.fares, manifest).restricted_to(chosen)
@@ -126,11 +136,16 @@ def _first_sound_downloads(arrived: DataFrame, loaded: DataFrame) -> DecodedArch
 
 def _next_batch(warehouse: Warehouse, kind: str) -> str:
     """A load has finished once its manifest is stored, so the manifest table names the next."""
-    return f"{kind}-{warehouse.table(layout.FARE_MANIFEST).next_batch()}"
+    finished = warehouse.table(layout.FARE_MANIFEST).batches()
+    return f"{kind}-{sum(batch.startswith(f'{kind}-') for batch in finished):06d}"
 
 
 def _store(warehouse: Warehouse, load: DecodedArchives, batch: str) -> LoadReport:
     rows = warehouse.table(layout.FARES).write_batch(load.fares, batch)
+    return _record(warehouse, load, batch, rows)
+
+
+def _record(warehouse: Warehouse, load: DecodedArchives, batch: str, rows: int) -> LoadReport:
     findings = Observation()
     manifest = load.manifest.observe(
         findings,

@@ -1,57 +1,138 @@
 """Updates whose cost follows what is new, not what is stored."""
 
 from datetime import date
+from decimal import Decimal
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregauge.functions.money import DEAL_THRESHOLD
+from faregauge.jobs.fare_loads import RELEASE_BATCH
+from faregauge.jobs.lookups import stored_baselines
+from faregauge.jobs.publish import publish_price_drops
 from faregauge.operators.alerts import first_per_snapshot
 from faregauge.operators.baseline_history import baseline_states, baseline_versions
-from faregauge.operators.baselines import baselines_after_load, route_baselines
+from faregauge.operators.baselines import (
+    baselines_after_load,
+    in_markets_with,
+    loaded_since,
+    newest_load_day,
+    route_baselines,
+)
 from faregauge.operators.scoring import score_deals
 from faregauge.operators.sketches import fare_summaries
-from faregauge.operators.staging import clean_fares, newest, stage_snapshots
+from faregauge.operators.staging import by_market, clean_fares, stage_snapshots
 from faregauge.primitives.joins import null_safe_join
 from faregauge.schemas import BASELINES, MARKET
+from faregauge.sources.replay import growing
 from faregauge.storage import layout
-from faregauge.storage.merge import append_new, finish_upserts, upsert
+from faregauge.storage.folders import Folder
+from faregauge.storage.merge import append_new, upsert
 from faregauge.storage.progress import consume
+from faregauge.storage.scratch import materialize
+from faregauge.storage.table import BATCH, REPLACEMENT, is_one_of
 from faregauge.storage.warehouse import Warehouse
 
 
 def stage_new_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Stage the deliveries since the last run whose snapshot id is new, however late they are."""
+    """Stage the deliveries since the last run whose snapshot id is new, however late they are.
+
+    The staged table starts from the valid rows of the raw snapshot table.
+    """
+    table = warehouse.table(layout.STAGED_SNAPSHOTS)
+    if not table.has_batch(REPLACEMENT):
+        raw = stage_snapshots(warehouse.table(layout.SNAPSHOTS).read())
+        table.replace(raw.withColumn("delivery_id", F.lit(None)))
 
     def stage(arrived: DataFrame, batch: str) -> None:
         staged = stage_snapshots(arrived, ["delivery_id"])
         first = first_per_snapshot(staged, [F.asc("delivery_id")])
-        append_new(warehouse.table(layout.STAGED_SNAPSHOTS), first, ["snapshot_id"], batch)
+        append_new(table, first, ["snapshot_id"], batch)
 
     consume(deliveries, "delivery_id", warehouse.state("stage_new_deliveries"), stage)
 
 
-def merge_new_deliveries(warehouse: Warehouse, deliveries: DataFrame, baselines: DataFrame) -> None:
-    """Score the deliveries since the last run and merge them into the stored scores."""
+def update_scores(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    threshold: Decimal = DEAL_THRESHOLD,
+    batches: int = 1,
+) -> None:
+    """Merge the deliveries since the last run into a built warehouse, then publish its deals.
+
+    A long backlog can be merged in several ``batches``, each of which a stop does not undo. Events
+    follow the last one, and only the rows merged since the last publication are looked at.
+    """
+    baselines = stored_baselines(warehouse)
+    for arrived in growing(deliveries, "delivery_id", batches):
+        merge_new_deliveries(warehouse, arrived, baselines, threshold)
+
+    def publish(merged: DataFrame, _: str) -> None:
+        publish_price_drops(warehouse, merged, threshold)
+
+    scores = warehouse.table(layout.SCORES).read(F.isnotnull("delivery_id"))
+    consume(scores, "delivery_id", _since_last_build(warehouse, "publish_merged_deals"), publish)
+
+
+def merge_new_deliveries(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    baselines: DataFrame,
+    threshold: Decimal = DEAL_THRESHOLD,
+) -> None:
+    """Score the deliveries since the last run and merge them into the score table."""
 
     def merge(arrived: DataFrame, _: str) -> None:
-        merge_scores(warehouse, arrived, baselines)
+        merge_scores(warehouse, arrived, baselines, threshold)
 
-    consume(deliveries, "delivery_id", warehouse.state("merge_new_deliveries"), merge)
+    consume(deliveries, "delivery_id", _since_last_build(warehouse, "merge_new_deliveries"), merge)
 
 
-def merge_scores(warehouse: Warehouse, deliveries: DataFrame, baselines: DataFrame) -> None:
+def merge_scores(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    baselines: DataFrame,
+    threshold: Decimal = DEAL_THRESHOLD,
+) -> None:
     """Upsert by snapshot id. The latest valid delivery wins, in whatever order batches come."""
     staged = stage_snapshots(deliveries, ["delivery_id"])
-    scores = score_deals(first_per_snapshot(staged, [F.desc("delivery_id")]), baselines)
-    upsert(warehouse.table(layout.MERGED_SCORES), scores, ["snapshot_id"], F.col("delivery_id"))
+    scores = score_deals(first_per_snapshot(staged, [F.desc("delivery_id")]), baselines, threshold)
+    upsert(warehouse.table(layout.SCORES), scores, ["snapshot_id"], F.col("delivery_id"))
+
+
+def forget_merged_deliveries(warehouse: Warehouse) -> None:
+    """Let the next merge start from the first delivery, as it must once scores were rebuilt."""
+    warehouse.state("score_builds").write(uuid4().hex)
 
 
-def update_baselines(warehouse: Warehouse, raw_fares: DataFrame, load_day: date | None) -> None:
-    """Recompute the baselines that have gained fares since ``load_day`` began, and log the change.
+def apply_new_loads(warehouse: Warehouse) -> None:
+    """Update the baselines and their history for the fare batches that no run has applied yet.
 
-    The old median is worked out from the fares as well, so a second run logs the same change.
+    Batches are told by name and not by their stamps, so they may be loaded in any order.
     """
-    updated = baselines_after_load(clean_fares(raw_fares), load_day)
+    table, applied = warehouse.table(layout.FARES), warehouse.state("apply_new_loads")
+    if batches := sorted(set(table.batches()) - set(applied.names())):
+        is_new = F.col(BATCH).isin(batches)
+        update_baselines(warehouse, table.scan(), newest_load_day(table.read(is_new)), is_new)
+        # A re-release also takes fares away, from markets that none of its rows names.
+        has_replaced = any(batch.startswith(RELEASE_BATCH) for batch in batches)
+        update_baseline_history(warehouse, table.scan(), None if has_replaced else is_new)
+        for batch in batches:
+            applied.write(batch)
+
+
+def update_baselines(
+    warehouse: Warehouse, raw_fares: DataFrame, load_day: date | None, is_new: Column | None = None
+) -> None:
+    """Recompute the baselines that have gained fares, and log the change under ``load_day``.
+
+    Unless ``is_new`` says otherwise, new fares are those loaded since that day began. The old
+    median is worked out from the fares as well, so a second run logs the same change.
+    """
+    fares = _with_partitions(raw_fares)
+    is_new = loaded_since(fares, load_day) if is_new is None else is_new
+    updated = baselines_after_load(fares, is_new)
     changes = updated.withColumn("load_date", F.lit(load_day))
     warehouse.table(layout.BASELINE_CHANGES).replace_partitions(changes, [load_day])
     upsert(warehouse.table(layout.BASELINES), updated, MARKET)
@@ -64,7 +145,7 @@ def rebuild_seasons(warehouse: Warehouse, quarters: DataFrame) -> None:
     """
     changed = quarters.where(F.col("outcome").isin("replaced", "added"))
     seasons = [season for (season,) in changed.select("quarter").distinct().collect()]
-    fares = clean_fares(warehouse.table(layout.FARES).read(F.col("quarter").isin(seasons)))
+    fares = clean_fares(warehouse.table(layout.FARES).read(_in_seasons(seasons)))
     warehouse.table(layout.BASELINES).replace_partitions(route_baselines(fares), seasons)
 
 
@@ -83,14 +164,24 @@ def baselines_with_changes(warehouse: Warehouse, load_day: date | None) -> DataF
     )
 
 
-def update_baseline_history(warehouse: Warehouse, raw_fares: DataFrame) -> None:
-    """Open and close baseline versions for the loads after the newest stored version."""
-    table = warehouse.table(layout.BASELINE_HISTORY)
-    finish_upserts(table)
-    current = table.read(F.col("is_current"))
-    after = newest(current, "valid_from") if table.partitions() else None
-    versions = baseline_versions(baseline_states(clean_fares(raw_fares), after), current)
-    upsert(table, versions, [*MARKET, "version_number"])
+def update_baseline_history(
+    warehouse: Warehouse, raw_fares: DataFrame, is_new: Column | None = None
+) -> None:
+    """Open and close baseline versions, in the markets with a fare that ``is_new`` or in all.
+
+    A late load can change every version after it, so those markets' versions are all worked out
+    again. Where that changes nothing in any market, the table is not written.
+    """
+    table, fares = warehouse.table(layout.BASELINE_HISTORY), by_market(_with_partitions(raw_fares))
+    if table.is_new():
+        table.replace(baseline_versions(baseline_states(fares)))
+    elif is_new is not None:
+        upsert(table, baseline_versions(baseline_states(in_markets_with(fares, is_new))), MARKET)
+    else:
+        versions = materialize(baseline_versions(baseline_states(fares)), "versions")
+        differences = versions.exceptAll(table.read()).union(table.read().exceptAll(versions))
+        if seasons := table.partitions_of(differences):
+            table.replace_partitions(versions.where(table.in_partitions(seasons)), seasons)
 
 
 def update_fare_summaries(
@@ -102,3 +193,16 @@ def update_fare_summaries(
         table.replace(fare_summaries(fares))
     else:
         table.replace_partitions(fare_summaries(fares.where(F.col("year").isin(years))), years)
+
+
+def _since_last_build(warehouse: Warehouse, job: str) -> Folder:
+    return warehouse.state(f"{job}/build-{warehouse.state('score_builds').count()}")
+
+
+def _with_partitions(raw_fares: DataFrame) -> DataFrame:
+    """The valid fares, with those partition columns of a stored table that tell new from old."""
+    return clean_fares(raw_fares, sorted({"load_date", BATCH}.intersection(raw_fares.columns)))
+
+
+def _in_seasons(seasons: list[int]) -> Column:
+    return is_one_of("travel_quarter", [*seasons, None]) & F.col("quarter").isin(seasons)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from faregauge.functions.keys import is_route
 from faregauge.operators import reports
-from faregauge.operators.search import current_prices
-from faregauge.schemas import STAGED_SNAPSHOTS
+from faregauge.operators.search import latest_scores
+from faregauge.schemas import SCORES
 from faregauge.storage import layout
 from faregauge.storage.warehouse import Warehouse
 
@@ -32,13 +32,12 @@ def stored_scores(
         wanted &= F.col("poll_date") >= first_day
     if last_day is not None:
         wanted &= F.col("poll_date") <= last_day
-    return warehouse.table(layout.SCORES).read(wanted)
+    return warehouse.table(layout.SCORES).read(wanted).select(*SCORES)
 
 
-def route_prices(warehouse: Warehouse, route: tuple[str, str]) -> DataFrame:
-    """The current price and score of every itinerary between two airports."""
-    polls = stored_scores(warehouse, route=route).select(*STAGED_SNAPSHOTS)
-    return current_prices(polls, stored_baselines(warehouse))
+def route_prices(warehouse: Warehouse, route: tuple[str, str] | None = None) -> DataFrame:
+    """The current price and stored score of every itinerary, or of those between two airports."""
+    return latest_scores(stored_scores(warehouse, route=route))
 
 
 def top_deals(warehouse: Warehouse, count: int = 20) -> DataFrame:

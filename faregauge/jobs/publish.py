@@ -8,9 +8,8 @@ from faregauge.functions.money import DEAL_THRESHOLD
 from faregauge.operators.alerts import price_drop_events
 from faregauge.operators.reports import dashboard_metrics
 from faregauge.operators.watchlist import clean_watches, watch_alert_digest
-from faregauge.schemas import OFFER
 from faregauge.storage import layout
-from faregauge.storage.merge import append_new
+from faregauge.storage.merge import append_missing
 from faregauge.storage.warehouse import Warehouse
 
 
@@ -20,9 +19,9 @@ def publish_price_drops(
     threshold: Decimal = DEAL_THRESHOLD,
     batch: str | None = None,
 ) -> DataFrame:
-    """Append an event for every deal that has none yet, and return the event table."""
+    """Append an event for every deal row that has none yet, repeats too; returns the table."""
     table = warehouse.table(layout.PRICE_DROP_EVENTS)
-    append_new(table, price_drop_events(scores, threshold), OFFER, batch)
+    append_missing(table, price_drop_events(scores, threshold), batch)
     return table.read()
 
 

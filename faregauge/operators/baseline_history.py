@@ -1,63 +1,40 @@
 """Baselines as they stood after each load of fares."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.operators.baselines import in_markets_with
 from faregauge.operators.staging import by_market
+from faregauge.primitives.ordered import OrderedGroups
 from faregauge.primitives.running_quantiles import running_quartiles
 from faregauge.schemas import MARKET, QUARTILES
+from faregauge.storage.scratch import materialize
 
 
-def baseline_states(fares: DataFrame, after: Column | None = None) -> DataFrame:
-    """Per market and load (``valid_from``), the quartiles and count of the fares known by then.
-
-    With ``after``, only later loads get a state. Markets without one are then left out from the
-    start, and all earlier loads are counted as one.
-    """
-    fares = by_market(fares)
-    if after is not None:
-        fares = in_markets_with(fares, F.col("loaded_at") > after)
-        fares = fares.withColumn("loaded_at", F.greatest("loaded_at", after))
-    states = running_quartiles(fares, MARKET, "loaded_at", "fare_usd").select(
+def baseline_states(fares: DataFrame) -> DataFrame:
+    """Per market and load (``valid_from``), the quartiles and count of the fares known by then."""
+    return running_quartiles(by_market(fares), MARKET, "loaded_at", "fare_usd").select(
         *MARKET,
         F.col("loaded_at").alias("valid_from"),
         *[F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES)],
         F.col("n").alias("sample_size"),
     )
-    return states if after is None else states.where(F.col("valid_from") > after)
-
 
-def baseline_versions(states: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """A type 2 history: one version per state in which a quartile differs from the one before.
 
-    To extend a stored history, pass its ``current`` versions. Numbering goes on from them, and
-    those that a state supersedes come back closed.
-    """
-    states = states.withColumn("version_number", F.lit(None).cast("bigint"))
-    if current is not None:
-        states = states.unionByName(current.select(*states.columns))
-    by_load = Window.partitionBy(*MARKET).orderBy("valid_from")
-    values = F.struct(*QUARTILES)
-    first_number = F.coalesce(F.first("version_number").over(by_load), F.lit(1))
-    return (
-        states.withColumn("unchanged", values.eqNullSafe(F.lag(values).over(by_load)))
-        .where(~F.col("unchanged"))
-        .withColumns(
-            {
-                "is_new": F.isnull("version_number"),
-                "version_number": first_number + F.row_number().over(by_load) - 1,
-                "valid_to": F.lead("valid_from").over(by_load),
-            }
-        )
-        .where(F.col("is_new") | F.isnotnull("valid_to"))
-        .select(
-            *MARKET,
-            "version_number",
-            "valid_from",
-            "valid_to",
-            F.isnull("valid_to").alias("is_current"),
-            *QUARTILES,
-            "sample_size",
-        )
+def baseline_versions(states: DataFrame) -> DataFrame:
+    """A type 2 history: one version per state in which a quartile differs from the one before."""
+    states, order = materialize(states, "baseline-states"), ["valid_from"]
+    markets = OrderedGroups.over_time(states, MARKET, "valid_from")
+    quartiles = F.array(*QUARTILES)
+    state = F.struct("valid_from", quartiles.alias("quartiles"))
+    changes = markets.before(states, order, previous=(F.max, state))
+    changes = changes.where(~quartiles.eqNullSafe(F.col("previous.quartiles")))
+    numbered = markets.before(changes, order, earlier=(F.sum, F.lit(1)))
+    return markets.after(numbered, order, valid_to=(F.min, F.col("valid_from"))).select(
+        *MARKET,
+        (F.zeroifnull("earlier") + 1).alias("version_number"),
+        "valid_from",
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
+        *QUARTILES,
+        "sample_size",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faregauge.functions.keys import surrogate_key
 from faregauge.functions.money import fences, money_ratio
-from faregauge.functions.utc import utc_day
+from faregauge.functions.utc import day_start, utc_day
 from faregauge.operators.staging import by_market
 from faregauge.primitives.joins import lookup
 from faregauge.primitives.quantiles import (
@@ -62,12 +62,17 @@ def in_markets_with(fares: DataFrame, condition: Column) -> DataFrame:
     return lookup(fares, markets, MARKET, "left_semi")
 
 
-def baselines_after_load(fares: DataFrame, load_day: date | None) -> DataFrame:
-    """The baselines of just those markets that have gained fares since the start of a UTC day.
+def loaded_since(fares: DataFrame, day: date | None) -> Column:
+    """Whether a fare was loaded on or after a UTC day, in a form that lets a scan skip the rest."""
+    since = F.col("loaded_at") >= F.lit(day and day_start(day))
+    return since & (F.col("load_date") >= F.lit(day)) if "load_date" in fares.columns else since
+
+
+def baselines_after_load(fares: DataFrame, is_new: Column) -> DataFrame:
+    """The baselines of just those markets that have a fare which ``is_new``.
 
     Adds ``previous_median_usd``, the median without those fares, and ``new_fare_count``.
     """
-    is_new = utc_day("loaded_at") >= F.lit(load_day)
     affected = in_markets_with(by_market(fares), is_new)
     earlier = F.count_if(~is_new).alias("earlier")
     counts = histogram(affected, MARKET, "fare_usd", earlier, *_volume())

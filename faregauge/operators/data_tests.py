@@ -1,74 +1,93 @@
 """Pass-or-fail tests of the stored models and their sources."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions.utc import POLL_PERIOD, whole_seconds_between
 from faregauge.operators.baselines import well_sampled
 from faregauge.operators.staging import by_market
+from faregauge.primitives.joins import lookup
 from faregauge.schemas import MARKET, QUARTILES
+from faregauge.storage.scratch import materialize
 
+NOT_NULL, UNIQUE = "not_null", "unique"
 
-def not_null(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in which the column is null."""
-    return rows.where(F.isnull(column))
 
+class ColumnTest(NamedTuple):
+    """A test that one model's column has no nulls, or no value twice."""
 
-def unique(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once, with their ``row_count``."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    model_name: str
+    column_name: str
+    test_name: str
 
-
-@dataclass(frozen=True)
-class ColumnTest:
-    """A test of one model's column; every row that ``check`` finds is one failure."""
-
-    model: str
-    column: str
-    check: Callable[[DataFrame, str], DataFrame]
-
-    @property
-    def name(self) -> str:
-        return f"{self.model}_{self.column}_{self.check.__name__}"
-
-    def violations(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        return self.check(models[self.model], self.column)
-
-    def result(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        """One row with the number of failures."""
-        return self.violations(models).agg(
-            F.lit(self.model).alias("model_name"),
-            F.lit(self.column).alias("column_name"),
-            F.lit(self.check.__name__).alias("test_name"),
-            F.count("*").alias("failures"),
-            (F.count("*") == 0).alias("passed"),
-        )
+    def labels(self) -> list[Column]:
+        return [F.lit(value).alias(name) for name, value in self._asdict().items()]
 
 
 MODEL_TESTS = (
-    ColumnTest("staged_fares", "fare_id", not_null),
-    ColumnTest("staged_fares", "fare_id", unique),
-    ColumnTest("staged_snapshots", "snapshot_id", not_null),
-    ColumnTest("staged_snapshots", "snapshot_id", unique),
-    ColumnTest("route_baselines", "baseline_id", not_null),
-    ColumnTest("route_baselines", "baseline_id", unique),
-    ColumnTest("deal_scores", "snapshot_id", not_null),
-    ColumnTest("deal_scores", "snapshot_id", unique),
-    ColumnTest("deal_scores", "deal_score", not_null),
+    ColumnTest("staged_fares", "fare_id", NOT_NULL),
+    ColumnTest("staged_fares", "fare_id", UNIQUE),
+    ColumnTest("staged_snapshots", "snapshot_id", NOT_NULL),
+    ColumnTest("staged_snapshots", "snapshot_id", UNIQUE),
+    ColumnTest("route_baselines", "baseline_id", NOT_NULL),
+    ColumnTest("route_baselines", "baseline_id", UNIQUE),
+    ColumnTest("deal_scores", "snapshot_id", NOT_NULL),
+    ColumnTest("deal_scores", "snapshot_id", UNIQUE),
+    ColumnTest("deal_scores", "deal_score", NOT_NULL),
 )
 
 
-def run_column_tests(
+def failing_rows(
     models: Mapping[str, DataFrame], tests: Sequence[ColumnTest] = MODEL_TESTS
 ) -> DataFrame:
-    """One row per test with its number of failures. The tests run side by side in one plan."""
-    return reduce(DataFrame.unionByName, [test.result(models) for test in tests])
+    """Per test, every row that fails it: the tested ``value`` and the ``failing_row`` as JSON.
+
+    Repeated values are looked for now, in all models at once and reading the tested columns alone.
+    A model's whole rows are then read only where some were found.
+    """
+    value = F.col("value")
+    counts = [
+        models[test.model_name]
+        .groupBy(F.lit(number).alias("test"), F.col(test.column_name).cast("string").alias("value"))
+        .count()
+        .where(F.isnotnull(value) & (F.col("count") > 1) & F.lit(test.test_name == UNIQUE))
+        for number, test in enumerate(tests)
+    ]
+    repeated = materialize(reduce(DataFrame.union, counts), "repeated-values")
+    with_repeats = {number for (number,) in repeated.select("test").distinct().collect()}
+
+    def failing(number: int, test: ColumnTest) -> DataFrame:
+        model = models[test.model_name]
+        rows = model.withColumn("value", F.col(test.column_name).cast("string"))
+        if number in with_repeats:
+            values = repeated.where(F.col("test") == number).select(value)
+            rows = lookup(rows, values, ["value"], "left_semi")
+        else:
+            rows = rows.where(F.isnull(test.column_name) & F.lit(test.test_name == NOT_NULL))
+        whole = F.to_json(F.struct(*model.columns), {"timeZone": "UTC"})
+        return rows.select(*test.labels(), value, whole.alias("failing_row"))
+
+    return reduce(DataFrame.union, [failing(*numbered) for numbered in enumerate(tests)])
+
+
+def column_test_results(
+    failures: DataFrame, tests: Sequence[ColumnTest] = MODEL_TESTS
+) -> DataFrame:
+    """One row per test, from the :func:`failing_rows`. A repeated value is one failure."""
+    labels = F.array(*[F.struct(*test.labels()) for test in tests])
+    listed = failures.sparkSession.range(0, 1, 1, 1).select(F.inline(labels))
+    count = F.count_if(F.isnull("value") & F.isnotnull("failing_row")) + F.count_distinct("value")
+    return (
+        failures.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*ColumnTest._fields)
+        .agg(count.alias("failures"), (count == 0).alias("passed"))
+    )
 
 
 def unmatched_markets(baselines: DataFrame, fares: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from faregauge.storage.scratch import materialize
 
 _VERDICT = ("baseline_median_usd", "deal_score", "is_deal")
 _FLIGHT = ("departure_date", "carrier", "cabin_class")
+_CURRENT_PRICE = (*ITINERARY, "snapshot_id", "polled_at", "price_usd", "seats_remaining", *_VERDICT)
 
 
 def current_prices(
@@ -28,10 +29,12 @@ def current_prices(
     """
     if route is not None:
         snapshots = snapshots.where(is_route(*route))
-    order = [F.desc("polled_at"), *ascending("price_usd", "snapshot_id", "seats_remaining")]
-    return score_deals(first_per_group(snapshots, ITINERARY, order), baselines).select(
-        *ITINERARY, "snapshot_id", "polled_at", "price_usd", "seats_remaining", *_VERDICT
-    )
+    return score_deals(_latest(snapshots), baselines).select(*_CURRENT_PRICE)
+
+
+def latest_scores(scores: DataFrame) -> DataFrame:
+    """The :func:`current_prices` among rows that have been scored already."""
+    return _latest(scores).select(*_CURRENT_PRICE)
 
 
 def price_history(snapshots: DataFrame, every: timedelta = POLL_PERIOD) -> DataFrame:
@@ -111,6 +114,11 @@ def best_deals_by_airport(
     )
 
 
+def _latest(polls: DataFrame) -> DataFrame:
+    order = [F.desc("polled_at"), *ascending("price_usd", "snapshot_id", "seats_remaining")]
+    return first_per_group(polls, ITINERARY, order)
+
+
 def _price_summary(count_name: str, name_pattern: str) -> list[Column]:
     return [
         F.sum("n").alias(count_name),

@@ -26,12 +26,12 @@ _FARE_GROUP = ("year", "quarter", *ROUTE, "carrier")
 _FARE_ORDER = ("fare_usd", "passengers", "distance_miles", "airline_id", "loaded_at")
 
 
-def clean_fares(raw_fares: DataFrame) -> DataFrame:
+def clean_fares(raw_fares: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The valid fares, without ids and so without a shuffle. Equal rows are separate tickets."""
     return (
         raw_fares.where(passes(fare_rules()))
         .withColumns({**route_columns(), "fare_usd": to_money(F.col("mkt_fare_usd"))})
-        .select(*_FARE_COLUMNS)
+        .select(*_FARE_COLUMNS, *keep)
     )
 
 

@@ -1,10 +1,14 @@
-"""The model build, its tests and the three reports on it."""
+"""The model build, its tests, its documentation and the three reports on it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregauge.jobs import lookups
+from faregauge.jobs import fare_loads, lookups, snapshot_loads
+from faregauge.jobs.build import ModelBuild
+from faregauge.jobs.documentation import describe_warehouse
+from faregauge.jobs.refresh import side_by_side
 from faregauge.operators import baselines, reports
 from faregauge.plans.inputs import Inputs
+from faregauge.storage.warehouse import Warehouse
 
 
 def staged_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +48,23 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.test()
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of a built and tested warehouse, as found after more snapshots were appended."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse
+    side_by_side(
+        spark,
+        lambda: fare_loads.import_fares(warehouse, inputs.raw.fares()),
+        lambda: snapshot_loads.load_snapshots(warehouse, inputs.raw.snapshots()),
+    )
+    build = ModelBuild.from_raw_layer(warehouse)
+    build.run()
+    build.test()
+    snapshot_loads.load_snapshots(warehouse, inputs.raw.deliveries())
+    # Under another name nothing is in the catalog, so all must come from the folder.
+    return describe_warehouse(Warehouse(spark, warehouse.root, f"{warehouse.name}_later"))
+
+
 def top_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best-scoring prices of the stored scores, with labels for display."""
     build = Inputs(spark, data_dir).build()

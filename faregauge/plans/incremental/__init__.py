@@ -1,19 +1,25 @@
 """Keeping stored tables current without rebuilding them."""
 
-from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregauge.functions.utc import utc_day
-from faregauge.jobs import fare_loads, incremental
+from faregauge.jobs import fare_loads, incremental, lookups
 from faregauge.jobs.lookups import stored_baselines, stored_scores
-from faregauge.operators.baselines import baselines_after_load, newest_load_day, route_baselines
+from faregauge.jobs.publish import publish_price_drops
+from faregauge.operators.baselines import (
+    baselines_after_load,
+    loaded_since,
+    newest_load_day,
+    route_baselines,
+)
 from faregauge.operators.reports import daily_route_summary
 from faregauge.operators.scoring import rescored_snapshots
 from faregauge.operators.sketches import rolling_baselines
 from faregauge.plans.inputs import Inputs
-from faregauge.sources.replay import growing
+from faregauge.schemas import ROUTE
+from faregauge.sources.replay import INSTALMENTS, growing
 from faregauge.storage import layout
 
 
@@ -30,18 +36,38 @@ def incremental_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table after the deliveries have been merged into it in several batches."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.warehouse.table(layout.MERGED_SCORES)
+    table = inputs.warehouse.table(layout.SCORES)
     table.replace(inputs.scores.withColumn("delivery_id", F.lit(None)))
     for arrived in growing(inputs.raw.deliveries(), "delivery_id"):
         incremental.merge_new_deliveries(inputs.warehouse, arrived, inputs.baselines)
     return table.read()
 
 
+def incremental_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top deals, current prices and all events, after deliveries were merged into a build."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, build = inputs.warehouse, inputs.build()
+    build.rebuild_baselines()
+    publish_price_drops(warehouse, build.rebuild_scores())
+    incremental.update_scores(warehouse, inputs.raw.deliveries(), batches=INSTALMENTS)
+
+    unranked = {"deal_rank": F.lit(None)}
+    reports = {
+        "top_deals": lookups.top_deals(warehouse),
+        "current_prices": lookups.route_prices(warehouse).withColumns(unranked),
+        "price_drop_events": warehouse.table(layout.PRICE_DROP_EVENTS).read().withColumns(unranked),
+    }
+    offer = ("snapshot_id", *ROUTE, "carrier", "departure_date", "price_usd")
+    shown = ("deal_rank", *offer, "baseline_median_usd", "deal_score")
+    named = [rows.select(F.lit(name), *shown) for name, rows in reports.items()]
+    return reduce(DataFrame.union, named).toDF("report_name", *shown)
+
+
 def incremental_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baselines after the newest day's loads have been applied, and what that changed."""
     inputs = Inputs(spark, data_dir)
     load_day = newest_load_day(inputs.raw.fares())
-    earlier_fares = inputs.fares.where(utc_day("loaded_at") < F.lit(load_day))
+    earlier_fares = inputs.fares.where(~loaded_since(inputs.fares, load_day))
     inputs.warehouse.table(layout.BASELINES).replace(route_baselines(earlier_fares))
     incremental.update_baselines(inputs.warehouse, inputs.raw.fares(), load_day)
     return incremental.baselines_with_changes(inputs.warehouse, load_day)
@@ -61,7 +87,8 @@ def baselines_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices whose score the newest day's loads changed, and what became of their flag."""
     inputs = Inputs(spark, data_dir)
-    updated = baselines_after_load(inputs.fares, newest_load_day(inputs.raw.fares()))
+    is_new = loaded_since(inputs.fares, newest_load_day(inputs.raw.fares()))
+    updated = baselines_after_load(inputs.fares, is_new)
     return rescored_snapshots(inputs.snapshots, updated)
 
 
@@ -77,8 +104,9 @@ def partitioned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     build = Inputs(spark, data_dir).build()
     build.rebuild_baselines()
     build.rebuild_scores()
-    if partitions := build.warehouse.table(layout.SCORES).partitions():
-        build.rebuild_score_day(max(date.fromisoformat(day["poll_date"]) for day in partitions))
+    (newest_day,) = build.warehouse.table(layout.SCORES).scan().agg(F.max("poll_date")).first()
+    if newest_day is not None:
+        build.rebuild_score_day(newest_day)
     return daily_route_summary(stored_scores(build.warehouse)).drop("best_deal_score")
 
 

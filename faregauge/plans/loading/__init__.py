@@ -1,18 +1,22 @@
 """Getting archives, polled prices and poll responses into the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faregauge.jobs import fare_loads, snapshot_loads
+from faregauge.jobs import fare_loads, maintenance, snapshot_loads
 from faregauge.jobs.lookups import stored_scores
 from faregauge.jobs.refresh import run_refresh, side_by_side
 from faregauge.operators.staging import audit_snapshot_ids
-from faregauge.schemas import RAW_FARES
+from faregauge.primitives.joins import lookup
+from faregauge.schemas import RAW_FARES, RAW_SNAPSHOTS
 from faregauge.sources.archives import audit_headers
 from faregauge.sources.landing import Landing
-from faregauge.sources.replay import growing
+from faregauge.sources.replay import growing, instalments_of
 from faregauge.storage import layout
 from faregauge.storage.warehouse import Warehouse
 
+_APPENDS_BEFORE_COMPACTION = 8
+
 
 def load_fare_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fare table after a load of every landed archive."""
@@ -64,6 +68,37 @@ def load_poll_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(layout.SNAPSHOTS).read()
 
 
+def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw snapshots after many appends and a compaction, with their day's number of files."""
+    warehouse, landing = Warehouse.scratch(spark), Landing(spark, data_dir)
+    snapshot_loads.load_snapshots(warehouse, landing.snapshots())
+    for arrived in instalments_of(landing.deliveries(), "delivery_id", _APPENDS_BEFORE_COMPACTION):
+        snapshot_loads.load_snapshots(warehouse, arrived)
+
+    before = maintenance.snapshot_files(warehouse).withColumnRenamed("files", "files_before")
+    maintenance.compact_snapshots(warehouse)
+    after = maintenance.snapshot_files(warehouse).withColumnRenamed("files", "files_after")
+
+    (open_day,) = after.agg(F.max("poll_date")).first()
+    rows = warehouse.table(layout.SNAPSHOTS).scan()
+    return lookup(lookup(rows, before, ["poll_date"]), after, ["poll_date"]).select(
+        *RAW_SNAPSHOTS,
+        "poll_date",
+        (F.col("poll_date") < F.lit(open_day)).alias("is_closed"),
+        "files_before",
+        "files_after",
+    )
+
+
+def expire_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily prices per route after two expiries, between which the deliveries were appended."""
+    warehouse, landing = Warehouse.scratch(spark), Landing(spark, data_dir)
+    for arrived in (landing.snapshots(), landing.deliveries()):
+        snapshot_loads.load_snapshots(warehouse, arrived)
+        maintenance.expire_snapshots(warehouse)
+    return maintenance.daily_prices(warehouse)
+
+
 def snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw snapshot's stored id beside the one derived from its columns."""
     return audit_snapshot_ids(Landing(spark, data_dir).snapshots())

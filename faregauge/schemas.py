@@ -98,6 +98,49 @@ SCORES = {
     "is_deal": "boolean",
 }
 
+# What a column means, in whichever of the raw tables and core models it stands.
+DESCRIPTIONS = {
+    "year": "Year of travel.",
+    "quarter": "Calendar quarter of travel.",
+    "origin": "Airport of departure, as delivered.",
+    "dest": "Airport of arrival, as delivered.",
+    "airline_id": "Number of the carrier; null in releases that lack it.",
+    "carrier": "Code of the carrier, as delivered.",
+    "mkt_fare_usd": "Fare per passenger, unchecked and unrounded.",
+    "passengers": "Travellers who paid this fare.",
+    "distance_miles": "Miles flown.",
+    "loaded_at": "When the fare's archive was downloaded.",
+    "fare_id": "Hash of period, route, carrier and the fare's rank among them; unique.",
+    "fare_usd": "Fare per passenger, in cents.",
+    "snapshot_id": "Airports, carrier, departure date and poll time; meant to be unique.",
+    "polled_at": "When the price was seen.",
+    "cabin_class": "Cabin that the price is for.",
+    "price_usd": "Price on offer.",
+    "seats_remaining": "Seats left at that price.",
+    "departure_date": "Day of the flight.",
+    "days_to_departure": "Lead time, as the poller worked it out.",
+    "route_origin": "The airport of the route whose code sorts first.",
+    "route_dest": "The airport of the route whose code sorts last.",
+    "baseline_id": "Hash of route and quarter; unique.",
+    "quarter_bucket": "Calendar quarter, with all years pooled.",
+    "p25_fare_usd": "Lower quartile of the fares.",
+    "median_fare_usd": "Median of the fares; the lower of two middle ones.",
+    "p75_fare_usd": "Upper quartile of the fares.",
+    "sample_size": "Number of fares behind the baseline.",
+    "total_passengers": "Travellers who paid those fares.",
+    "earliest_year": "First year with a fare.",
+    "latest_year": "Last year with a fare.",
+    "departure_quarter": "Calendar quarter of the flight, which picks the baseline.",
+    "baseline_median_usd": "Median fare of the route in that quarter.",
+    "baseline_p25_usd": "Lower quartile of the route's fares in that quarter.",
+    "baseline_p75_usd": "Upper quartile of the route's fares in that quarter.",
+    "baseline_sample_size": "Number of fares behind the baseline.",
+    "deal_score": "Share by which the price is below the median; null without a baseline.",
+    "is_deal": "Whether the score reaches the deal threshold.",
+    "file_name": "Archive that the fare was loaded from; null if it was imported.",
+    "delivery_id": "Delivery that supplied the row; null if a build did.",
+}
+
 
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for readers and ``CREATE TABLE``."""

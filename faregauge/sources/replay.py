@@ -14,14 +14,22 @@ def growing(feed: DataFrame, position: str, instalments: int = INSTALMENTS) -> I
         yield feed.where(F.col(position) <= end)
 
 
+def instalments_of(
+    feed: DataFrame, position: str, instalments: int = INSTALMENTS
+) -> Iterator[DataFrame]:
+    """The feed in order, cut into several about equal instalments."""
+    rest = feed
+    for end in _ends(feed, position, instalments):
+        yield rest.where(F.col(position) <= end)
+        rest = feed.where(F.col(position) > end)
+
+
 def landing_in(
     inbox: str, feed: DataFrame, position: str, instalments: int = INSTALMENTS
 ) -> Iterator[int]:
     """Write the feed into a folder in order, pausing after each instalment with its number."""
-    rest = feed
-    for number, end in enumerate(_ends(feed, position, instalments)):
-        rest.where(F.col(position) <= end).write.mode("append").parquet(inbox)
-        rest = feed.where(F.col(position) > end)
+    for number, arrived in enumerate(instalments_of(feed, position, instalments)):
+        arrived.write.mode("append").parquet(inbox)
         yield number
 
 

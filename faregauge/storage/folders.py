@@ -23,6 +23,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
+    def count(self) -> int:
+        """The number of entries, without fetching their names."""
+        return len(self._fs.listStatus(self._location)) if self._fs.exists(self._location) else 0
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 

@@ -1,14 +1,24 @@
-"""Every table of a warehouse, by layer."""
+"""Every table and view of a warehouse, by layer."""
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from faregauge import schemas
 from faregauge.functions.utc import utc_day
-from faregauge.schemas import ITINERARY, MARKET, MONEY, OFFER, QUARTILES, ROUTE, pick
+from faregauge.operators.staging import stage_fares, stage_snapshots
+from faregauge.schemas import DESCRIPTIONS, ITINERARY, MARKET, MONEY, OFFER, QUARTILES, ROUTE, pick
 from faregauge.storage.table import Partition, TableSpec
+from faregauge.storage.warehouse import ViewSpec
 
 RAW, STAGING, INTERMEDIATE, ANALYTICS = "raw", "staging", "intermediate", "analytics"
 
+
+def _if_between(low: int, high: int) -> Callable[[str], Column]:
+    return lambda name: F.when(F.col(name).between(low, high), F.col(name))
+
+
 _BY_POLL_DAY = (Partition("poll_date", "date", "polled_at", utc_day),)
 _BY_QUARTER = (Partition("quarter_bucket", "bigint", "quarter_bucket"),)
 # Once a month's flights have left, its partition is no longer rewritten.
@@ -29,13 +39,16 @@ FARES = TableSpec(
     RAW,
     "fares_historical",
     {**schemas.RAW_FARES, "file_name": "string"},
-    # Loads add to a load day, and a re-release replaces a quarter.
+    # Loads add to a load day, and a re-release replaces a quarter. All impossible years share a
+    # folder, and so do impossible quarters, or a file with shifted columns would make thousands.
     partitions=(
-        Partition("year", "bigint", "year"),
-        Partition("quarter", "bigint", "quarter"),
+        Partition("travel_year", "bigint", "year", _if_between(1970, 2099)),
+        Partition("travel_quarter", "bigint", "quarter", _if_between(1, 4)),
         Partition("load_date", "date", "loaded_at", utc_day),
     ),
     batched=True,
+    description="Sampled ticket prices as the quarterly loads appended them; equal rows are valid.",
+    column_descriptions=DESCRIPTIONS,
 )
 
 FARE_MANIFEST = TableSpec(
@@ -52,7 +65,15 @@ FARE_MANIFEST = TableSpec(
     batched=True,
 )
 
-SNAPSHOTS = TableSpec(RAW, "price_snapshots", schemas.RAW_SNAPSHOTS, _BY_POLL_DAY, batched=True)
+SNAPSHOTS = TableSpec(
+    RAW,
+    "price_snapshots",
+    schemas.RAW_SNAPSHOTS,
+    _BY_POLL_DAY,
+    batched=True,
+    description="Every price seen at every poll, unchecked.",
+    column_descriptions=DESCRIPTIONS,
+)
 
 QUARANTINED_MESSAGES = TableSpec(
     RAW, "quarantined_messages", {**schemas.POLL_MESSAGES, "reason": "string"}, batched=True
@@ -62,12 +83,31 @@ LATE_DELIVERIES = TableSpec(RAW, "late_deliveries", schemas.DELIVERIES, batched=
 
 # Staging: cleaned rows. The staged forms of the two raw tables are views.
 
-STAGED_SNAPSHOTS = TableSpec(
+FARES_VIEW = ViewSpec(
+    STAGING,
+    "staged_fares",
+    FARES,
+    stage_fares,
+    "The valid fares in cents, on routes without direction, each with a key.",
+    DESCRIPTIONS,
+)
+
+SNAPSHOTS_VIEW = ViewSpec(
     STAGING,
     "staged_snapshots",
+    SNAPSHOTS,
+    stage_snapshots,
+    "The valid polled prices in cents, on routes without direction.",
+    DESCRIPTIONS,
+)
+
+STAGED_SNAPSHOTS = TableSpec(
+    STAGING,
+    "stored_snapshots",
     {**schemas.STAGED_SNAPSHOTS, **_DELIVERY},
     _BY_POLL_DAY,
     batched=True,
+    indexed="snapshot_id",
 )
 
 ON_TIME_SNAPSHOTS = TableSpec(
@@ -76,7 +116,17 @@ ON_TIME_SNAPSHOTS = TableSpec(
 
 # Intermediate: what prices are compared with.
 
-BASELINES = TableSpec(INTERMEDIATE, "route_baselines", schemas.BASELINES, _BY_QUARTER, ROUTE)
+BASELINES = TableSpec(
+    INTERMEDIATE,
+    "route_baselines",
+    schemas.BASELINES,
+    _BY_QUARTER,
+    ROUTE,
+    keyed=True,
+    description="What each route usually costs in each quarter of the year.",
+    column_descriptions=DESCRIPTIONS,
+    built_from=(FARES_VIEW.name,),
+)
 
 BASELINE_CHANGES = TableSpec(
     INTERMEDIATE,
@@ -98,6 +148,7 @@ BASELINE_HISTORY = TableSpec(
     },
     _BY_QUARTER,
     ROUTE,
+    keyed=True,
 )
 
 BASELINE_VERSIONS = TableSpec(INTERMEDIATE, "baseline_versions", schemas.BASELINES, batched=True)
@@ -117,18 +168,26 @@ ITINERARY_STATES = TableSpec(
     "itinerary_states",
     {**pick(schemas.SCORES, *ITINERARY, "polled_at", "price_usd", "is_deal"), **_DELIVERY},
     _BY_DEPARTURE_MONTH,
+    keyed=True,
 )
 
 # Analytics: what reports, search and alerting read.
 
-SCORES = TableSpec(ANALYTICS, "deal_scores", schemas.SCORES, _BY_POLL_DAY, ROUTE)
-
-MERGED_SCORES = TableSpec(
-    ANALYTICS, "merged_scores", {**schemas.SCORES, **_DELIVERY}, _BY_POLL_DAY, ROUTE
+SCORES = TableSpec(
+    ANALYTICS,
+    "deal_scores",
+    {**schemas.SCORES, **_DELIVERY},
+    _BY_POLL_DAY,
+    ROUTE,
+    keyed=True,
+    indexed="snapshot_id",
+    description="Every valid polled price against the baseline of its route and departure quarter.",
+    column_descriptions=DESCRIPTIONS,
+    built_from=(SNAPSHOTS_VIEW.name, BASELINES.name),
 )
 
 DELIVERY_SCORES = TableSpec(
-    ANALYTICS, "delivery_scores", {**_DELIVERY, **schemas.SCORES}, _BY_POLL_DAY, ROUTE
+    ANALYTICS, "delivery_scores", {**_DELIVERY, **schemas.SCORES}, _BY_POLL_DAY, ROUTE, batched=True
 )
 
 VERSIONED_SCORES = TableSpec(
@@ -153,6 +212,33 @@ TEST_RESULTS = TableSpec(
     batched=True,
 )
 
+TEST_FAILURES = TableSpec(
+    ANALYTICS,
+    "test_failures",
+    {
+        **pick(TEST_RESULTS.columns, "model_name", "column_name", "test_name"),
+        "value": "string",
+        "failing_row": "string",
+    },
+    description="The rows, as JSON, that failed the latest run of the model tests.",
+)
+
+EXPIRED_PRICES = TableSpec(
+    ANALYTICS,
+    "expired_prices",
+    {
+        "poll_date": "date",
+        **_ROUTE,
+        "snapshot_count": "bigint",
+        "low_price_usd": MONEY,
+        "high_price_usd": MONEY,
+        "total_price_usd": "decimal(38,2)",
+    },
+    cluster_by=("poll_date", *ROUTE),
+    batched=True,
+    description="Prices per day and route of expired snapshots; late ones add further rows.",
+)
+
 PRICE_DROP_EVENTS = TableSpec(
     ANALYTICS,
     "price_drop_events",
@@ -163,7 +249,7 @@ PRICE_DROP_EVENTS = TableSpec(
 
 DELIVERY_EVENTS = TableSpec(ANALYTICS, "delivery_events", _DELIVERED_DROP)
 
-ALERTS = TableSpec(ANALYTICS, "alerts", _DELIVERED_DROP, batched=True)
+ALERTS = TableSpec(ANALYTICS, "alerts", _DELIVERED_DROP, batched=True, indexed="snapshot_id")
 
 OUTBOX = TableSpec(
     ANALYTICS,
@@ -192,6 +278,7 @@ CURRENT_PRICES = TableSpec(
     },
     _BY_DEPARTURE_MONTH,
     ROUTE,
+    keyed=True,
 )
 
 PRICE_HISTORY = TableSpec(
@@ -208,6 +295,7 @@ PRICE_HISTORY = TableSpec(
     },
     (Partition("poll_date", "date", "period_start", utc_day),),
     ROUTE,
+    keyed=True,
 )
 
 THRESHOLD_CROSSINGS = TableSpec(
@@ -229,6 +317,7 @@ CONFIRMED_DEALS = TableSpec(
     {**_SIGHTING, "confirmed_at": "timestamp", "confirmed_price_usd": MONEY},
     _BY_POLL_DAY,
     ROUTE,
+    keyed=True,
 )
 
 FEED_METRICS = TableSpec(

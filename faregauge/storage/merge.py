@@ -1,29 +1,30 @@
 """Keyed writes to plain Parquet tables, which have no ``MERGE INTO``."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.primitives.joins import lookup, null_safe_join
-from faregauge.schemas import ddl
-from faregauge.storage.folders import Folder, OwnFolder
 from faregauge.storage.scratch import materialized
-from faregauge.storage.table import Table
+from faregauge.storage.table import PART, Table, in_any_of, is_one_of
 
-_STAGED = "staged"
-_PARTITIONS = "partitions.json"
+# Up to this many ids are handed to the scan. More would be found in nearly every row group.
+PUSHED_IDS = 2000
 
 
 def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table's rows that share a key with the stored ``rows``; null matches null.
 
-    If the key fixes the partition, only the partitions of ``rows`` are read.
+    If the key fixes the partition, only the partitions of ``rows`` are read. If it has the indexed
+    column and there are few ids, only the row groups whose bloom filters know one are.
     """
-    stored = table.scan()
-    if table.spec.partitions and table.spec.partitions[0].source in key:
+    stored, spec = table.scan(), table.spec
+    if spec.partitions and spec.partitions[0].source in key:
         stored = stored.where(table.in_partitions(table.partitions_of(rows)))
+    elif spec.indexed in key:
+        ids = [value for (value,) in rows.select(spec.indexed).take(PUSHED_IDS + 1)]
+        stored = stored if len(ids) > PUSHED_IDS else stored.where(is_one_of(spec.indexed, ids))
     return lookup(stored, rows.select(*key).distinct(), key, "left_semi")
 
 
@@ -32,74 +33,71 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str], batch: str | N
 
     The table is its own memory of what was seen, so no state grows beside it.
     """
-    if not table.batches() or (batch and table.has_batch(batch)):
+    if table.is_new() or (batch and table.has_batch(batch)):
         return table.append(rows, batch)
     with materialized(rows, "incoming") as incoming:
         seen = stored_matches(table, incoming, key).select(*key).distinct()
         return table.append(null_safe_join(incoming, seen, key, "left_anti"), batch)
 
 
+def append_missing(table: Table, rows: DataFrame, batch: str | None = None) -> int:
+    """Append each row as often as it takes for the table to hold it as often as ``rows`` does."""
+    if table.is_new() or (batch and table.has_batch(batch)):
+        return table.append(rows, batch)
+    with materialized(rows.select(*table.spec.columns), "incoming") as incoming:
+        stored = table.read(table.in_partitions(table.partitions_of(incoming)))
+        return table.append(incoming.exceptAll(stored), batch)
+
+
 def upsert(
     table: Table, rows: DataFrame, key: Sequence[str], version: Column | None = None
 ) -> None:
-    """Let each row replace all stored rows with its key, or insert it. Keys must be distinct.
+    """Let the rows of each key replace all stored rows with that key, or insert them.
 
-    With a ``version``, a row replaces only stored rows of a lower or null version, which makes
-    replays harmless. Only partitions that gain or lose a row are rewritten. Their merged content
-    is staged in full first, so after a stop at any point :func:`finish_upserts` can complete
-    the job. Until then, readers may see some partitions merged and others not.
+    With a ``version``, keys must be distinct, and a row gives way to a stored one of the same or a
+    higher version, which makes replays harmless. Inserted rows go to new files. Only the files
+    that hold a replaced row are rewritten, and a replacement takes that row's place if it can.
     """
-    finish_upserts(table)
+    if not table.spec.keyed:
+        raise ValueError(f"{table.name} is not laid out for upserts")
+    table.settle()
     rows = rows.select(*table.spec.columns)
-    if not table.partitions():
-        _rewrite(table, rows, [])
+    if table.is_new():
+        table.rewrite(table.in_new_files(rows), [])
         return
     with (
         materialized(rows, "incoming") as incoming,
         materialized(_winners(table, incoming, key, version), "winners") as winners,
     ):
-        touched = winners.select(F.explode("_partitions")).distinct()
-        if partitions := [value for (value,) in touched.collect()]:
-            affected = table.read(table.in_partitions(partitions))
-            kept = lookup(affected, winners.select(*key), key, "left_anti")
-            _rewrite(table, kept.unionByName(winners.drop("_partitions")), partitions)
-
-
-def finish_upserts(table: Table) -> None:
-    """Publish any merge that was staged in full but is not known to have been published."""
-    pending, published = table.state("pending"), table.state("published")
-    for name in pending.names():
-        merge = Folder(table.spark, f"{pending.path}/{name}")
-        if merge.has(_STAGED) and not published.has(name):
-            rows = table.spark.read.schema(ddl(table.spec.columns)).parquet(f"{merge.path}/rows")
-            table.replace_partitions(rows, json.loads(merge.read(_PARTITIONS)))
-            published.write(name)
-
-
-def _rewrite(table: Table, rows: DataFrame, partitions: list[str | None]) -> None:
-    pending = OwnFolder(table.spark, table.state("pending").path, "merge")
-    rows.write.parquet(f"{pending.path}/rows")
-    pending.write(_PARTITIONS, json.dumps(partitions))
-    pending.write(_STAGED)
-    finish_upserts(table)
-    pending.remove()
+        vacated = table.partitions_holding(winners.select(F.inline("_vacated")))
+        changed = table.in_new_files(winners.where(F.isnull(PART)))
+        if vacated:
+            affected = table.scan().where(in_any_of(vacated))
+            kept = lookup(affected, winners.select(*key).distinct(), key, "left_anti")
+            in_place = table.typed(winners.where(F.isnotnull(PART)))
+            changed = changed.unionByName(in_place).unionByName(kept)
+        table.rewrite(changed, vacated)
 
 
 def _winners(
     table: Table, rows: DataFrame, key: Sequence[str], version: Column | None
 ) -> DataFrame:
-    """The rows that take effect, each with the ``_partitions`` that it enters or vacates."""
+    """The rows that take effect, with the files ``_vacated`` and one ``part`` that they fit in."""
     stored_version = F.lit(None) if version is None else version
     rivals = (
         stored_matches(table, rows, key)
         .groupBy(*key)
         .agg(
             F.max(stored_version).alias("_version"),
-            F.flatten(F.collect_set(F.array(table.partition_of()))).alias("_vacated"),
+            F.bool_or(F.isnull(stored_version)).alias("_unversioned"),
+            F.sort_array(F.collect_set(F.struct(*table.spec.partition_columns))).alias("_vacated"),
         )
     )
     paired = null_safe_join(rows, rivals, key, "left")
     if version is not None:
-        paired = paired.where(F.isnull("_version") | (version > F.col("_version")))
-    partitions = F.array_append(F.coalesce("_vacated", F.array()), table.partition_of())
-    return paired.select(*rows.columns, partitions.alias("_partitions"))
+        # A rebuilt day can bring back a row that this very version had replaced before.
+        is_back = (version == F.col("_version")) & F.col("_unversioned")
+        paired = paired.where(F.isnull("_version") | (version > F.col("_version")) | is_back)
+    (partition,) = table.spec.partitions
+    fitting = F.filter("_vacated", lambda file: file[partition.name].eqNullSafe(partition.value()))
+    return paired.select(*rows.columns, "_vacated", F.get(fitting, 0)[PART].alias(PART))

@@ -3,25 +3,32 @@
 A table takes one writer at a time.
 """
 
+import json
 import logging
 import re
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faregauge.schemas import Columns, ddl
-from faregauge.storage.folders import Folder
+from faregauge.storage.folders import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
 
-BATCH = "batch"
+BATCH, PART = "batch", "part"
+# The batch that replacing a whole table leaves.
+REPLACEMENT = "base"
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
-_REPLACEMENT = "base"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LAST_BEGUN = "last_begun"
+_STAGED, _PUBLISHED, _PARTITIONS = "staged", "published", "partitions.json"
+
+# The text of a partition's values in all partition columns, or in some leading ones.
+PartitionValues = Mapping[str, str | None]
 
 
 @dataclass(frozen=True)
@@ -42,7 +49,9 @@ class TableSpec:
     """The columns and layout of a table.
 
     A ``batched`` table takes appends. It keeps each one in subfolders of its own, so that an
-    append that was cut short can be repeated without doubling rows.
+    append that was cut short can be repeated without doubling rows. A ``keyed`` table takes
+    upserts. Each of its files is a partition, since Spark replaces nothing smaller. An
+    ``indexed`` column gets Parquet bloom filters, so that a search for ids skips most row groups.
     """
 
     layer: str
@@ -51,11 +60,16 @@ class TableSpec:
     partitions: tuple[Partition, ...] = ()
     cluster_by: tuple[str, ...] = ()
     batched: bool = False
+    keyed: bool = False
+    indexed: str | None = None
+    description: str = ""
+    column_descriptions: Mapping[str, str] = field(default_factory=dict)
+    built_from: tuple[str, ...] = ()
 
     @property
     def partition_columns(self) -> dict[str, str]:
         columns = {partition.name: partition.data_type for partition in self.partitions}
-        return {**columns, BATCH: "string"} if self.batched else columns
+        return columns | dict.fromkeys([BATCH] * self.batched + [PART] * self.keyed, "string")
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -71,6 +85,24 @@ def sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_one_of(expression: str, values: Collection[object]) -> Column:
+    """Whether an SQL expression equals one of the values, as text; null matches null."""
+    literals = ", ".join(sql_text(value) for value in values if value is not None)
+    listed = F.expr(f"CAST({expression} AS string) IN ({literals})") if literals else F.lit(False)
+    return F.expr(f"{expression} IS NULL") | listed if None in values else listed
+
+
+def in_any_of(partitions: Sequence[PartitionValues]) -> Column:
+    """A filter, never null, that reads only the given partitions."""
+    wanted = F.lit(False)
+    for names in {tuple(partition) for partition in partitions}:
+        texts = ", ".join(f"coalesce(CAST({name} AS string), '')" for name in names)
+        alike = (values.values() for values in partitions if tuple(values) == names)
+        paths = ["/".join(value or "" for value in values) for values in alike]
+        wanted |= is_one_of(f"concat_ws('/', {texts})", paths)
+    return wanted
+
+
 class Table:
     """A stored table. Every write imposes the declared columns and returns its row count."""
 
@@ -80,85 +112,95 @@ class Table:
         self.name = f"{database}.{spec.name}"
         self.path = f"{root}/{spec.layer}/{spec.name}"
         self._state_path = f"{root}/state/tables/{spec.name}"
+        self._folders: dict[str, Folder] = {}
 
     def create_if_absent(self) -> None:
         """Enter the table in the catalog, with any partitions that an earlier session left."""
         if self.spark.catalog.tableExists(self.name):
             return
-        partitions = ", ".join(self.spec.partition_columns)
+        spec, partitions = self.spec, ", ".join(self.spec.partition_columns)
+        columns = {
+            name: f"{kind} COMMENT {sql_text(spec.column_descriptions.get(name, ''))}"
+            for name, kind in spec.stored_columns.items()
+        }
         folder = Folder(self.spark, self.path)
         folder.make()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.stored_columns)}) "
-            f"USING parquet {f'PARTITIONED BY ({partitions})' if partitions else ''} "
-            f"LOCATION {sql_text(self.path)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet "
+            f"{_bloom_filter_options(spec.indexed) if spec.indexed else ''} "
+            f"{f'PARTITIONED BY ({partitions})' if partitions else ''} "
+            f"LOCATION {sql_text(self.path)} COMMENT {sql_text(spec.description)}"
         )
         # Where a file sink writes, Spark finds the partitions through the sink's own log.
-        if partitions and folder.names() and not folder.has("_spark_metadata"):
+        if partitions and folder.count() and not folder.has("_spark_metadata"):
             self.spark.catalog.recoverPartitions(self.name)
 
     def state(self, purpose: str) -> Folder:
         """A lasting folder, outside the data, for bookkeeping about this table."""
-        return Folder(self.spark, f"{self._state_path}/{purpose}")
+        if purpose not in self._folders:
+            self._folders[purpose] = Folder(self.spark, f"{self._state_path}/{purpose}")
+        return self._folders[purpose]
 
     def scan(self) -> DataFrame:
-        """The current rows with their partition columns. Unfinished appends are not shown."""
+        """The current rows with their partition columns.
+
+        An append that was cut short is not shown, and a rewrite that was is shown as complete.
+        """
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        if not self.spec.batched:
-            return rows
-        unfinished = {partition[BATCH] for partition in self.partitions()} - set(self.batches())
-        return rows.where(~F.col(BATCH).isin(unfinished)) if unfinished else rows
+        if unfinished := self._unfinished_batch():
+            rows = rows.where(F.col(BATCH) != unfinished)
+        for rewrite in self._unpublished_rewrites():
+            emptied, filled = json.loads(rewrite.read(_PARTITIONS))
+            staged = self._staged_rows(rewrite).select(*rows.columns)
+            rows = rows.where(~in_any_of([*emptied, *filled])).union(staged)
+        return rows
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The declared columns of the current rows; ``where`` may use partition columns."""
         rows = self.scan()
         return (rows if where is None else rows.where(where)).select(*self.spec.columns)
 
-    def partition_of(self) -> Column:
-        """The text of the top-level partition that a row belongs in."""
-        return self.spec.partitions[0].value().cast("string")
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows of an append that has finished. Others may be going on meanwhile."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name).where(F.col(BATCH) == batch).select(*self.spec.columns)
+
+    def is_new(self) -> bool:
+        """Whether nothing has ever been written to the table's folder."""
+        return Folder(self.spark, self.path).count() == 0
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The top-level partitions that the rows belong in; they follow the calendar."""
-        return [value for (value,) in rows.select(self.partition_of()).distinct().collect()]
+        partition = self.spec.partitions[0].value().cast("string")
+        return [value for (value,) in rows.select(partition).distinct().collect()]
 
     def in_partitions(self, values: Collection[object]) -> Column:
         """A filter that reads only the given top-level partitions."""
-        partition = self.spec.partitions[0]
-        literals = ", ".join(
-            f"CAST({sql_text(value)} AS {partition.data_type})"
-            for value in values
-            if value is not None
-        )
-        listed = F.expr(f"{partition.name} IN ({literals})") if literals else F.lit(False)
-        return listed | F.isnull(partition.name) if None in values else listed
-
-    def partitions(self, batch: str | None = None) -> list[dict[str, str | None]]:
-        """The column values of every stored partition, or of one batch's, from the catalog."""
-        scope = "" if batch is None else f"PARTITION ({BATCH} = {sql_text(batch)})"
-        names = self.spark.sql(f"SHOW PARTITIONS {self.name} {scope}").collect()
-        levels = ([level.split("=") for level in name.split("/")] for (name,) in names)
-        return [
-            {column: None if value == _NULL_PARTITION else value for column, value in partition}
-            for partition in levels
-        ]
+        return is_one_of(self.spec.partitions[0].name, values)
+
+    def partitions_holding(self, rows: DataFrame) -> list[PartitionValues]:
+        """The innermost partitions of rows that have their partition columns."""
+        texts = [F.col(name).cast("string") for name in self.spec.partition_columns]
+        return [partition.asDict() for partition in rows.select(texts).distinct().collect()]
 
     def partitions_of_batch(self, batch: str) -> set[str | None]:
-        """The top-level partitions that an append wrote to."""
-        return {partition[self.spec.partitions[0].name] for partition in self.partitions(batch)}
+        """The top-level partitions that an append wrote to, from the catalog."""
+        listing = f"SHOW PARTITIONS {self.name} PARTITION ({BATCH} = {sql_text(batch)})"
+        values = {re.split("[=/]", path)[1] for (path,) in self.spark.sql(listing).collect()}
+        return {None if value == _NULL_PARTITION else value for value in values}
 
     def batches(self) -> list[str]:
-        """The names of the appends that have finished."""
+        """The names of the appends that have finished; not for tables that a stream feeds."""
         return self.state("batches").names()
 
     def has_batch(self, batch: str) -> bool:
-        """Whether the append of this name has finished."""
+        """Whether the append of this name has finished, wherever its rows have gone since."""
         return self.state("batches").has(batch)
 
     def next_batch(self) -> str:
         """A name for the next append. It stays the same until that append has finished."""
-        return f"b{len(self.batches()):06d}"
+        return f"b{self.state('batches').count():06d}"
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows exactly once per ``batch`` name: a batch that has finished is skipped."""
@@ -174,33 +216,61 @@ class Table:
             raise ValueError(f"{self.name} is not laid out for appends")
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"Batch names consist of letters, digits and '_.-', unlike {batch!r}")
-        for partition in self.partitions(batch):
-            self.clear(partition)
-        count = self._overwrite(rows.withColumn(BATCH, F.lit(batch)), "dynamic")["rows"]
+        self.settle()
+        if self.has_batch(batch):
+            self._clear_batch(batch)
+        self.state("appends").write(_LAST_BEGUN, batch)
+        count = self._overwrite(self.conform(rows.withColumn(BATCH, F.lit(batch))), "dynamic")
         self.state("batches").write(batch)
         return count
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content."""
-        count = self._overwrite(rows.withColumn(BATCH, F.lit(_REPLACEMENT)), "static")["rows"]
+        self.settle()
+        count = self._overwrite(self.conform(rows.withColumn(BATCH, F.lit(REPLACEMENT))), "static")
         if self.spec.batched:
-            self.state("batches").write(_REPLACEMENT)
+            self.state("batches").write(REPLACEMENT)
         return count
 
     def replace_partitions(self, rows: DataFrame, values: Collection[object]) -> int:
-        """Make the rows the content of the given partitions, and touch no other file."""
-        if len(self.spec.partition_columns) != 1:
-            raise ValueError(f"{self.name} does not have a single partition column")
+        """Make the rows the content of the given top-level partitions, and touch no other file."""
         name = self.spec.partitions[0].name
-        # Inside an array, a null is collected like any other value.
-        filled = F.flatten(F.collect_set(F.array(name))).cast("array<string>").alias("filled")
-        written = self._overwrite(rows, "dynamic", filled)
-        given = {None if value is None else str(value) for value in values}
-        if emptied := given.difference(written["filled"]):
-            for partition in self.partitions():
-                if partition[name] in emptied:
-                    self.clear(partition)
-        return written["rows"]
+        replaced = [{name: None if value is None else str(value)} for value in values]
+        return self.rewrite(self.in_new_files(rows), replaced)
+
+    def rewrite(
+        self, rows: DataFrame, replaced: Sequence[PartitionValues], expected: int | None = None
+    ) -> int:
+        """Swap some partitions for the rows, so that a stop at any point loses nothing.
+
+        The rows have the stored columns and a ``part``; each part of a partition becomes one file.
+        They are staged in full first, and nothing is replaced unless they number ``expected``.
+        """
+        self.settle()
+        rewrite = OwnFolder(self.spark, self.state("pending").path, "rewrite")
+        texts = [F.col(name).cast("string").alias(name) for name in self.spec.partition_columns]
+        found = Observation()
+        measures = F.count("*").alias("rows"), F.collect_set(F.struct(*texts)).alias("filled")
+        rows.observe(found, *measures).write.parquet(f"{rewrite.path}/rows")
+        count, filled = found.get["rows"], [values.asDict() for values in found.get["filled"]]
+        if expected not in (None, count):
+            rewrite.remove()
+            raise RuntimeError(f"A rewrite of {self.name} holds {count} rows, not {expected}")
+        refilled = {tuple(values.items()) for values in filled}
+        emptied = [values for values in replaced if tuple(values.items()) not in refilled]
+        rewrite.write(_PARTITIONS, json.dumps([emptied, filled]))
+        rewrite.write(_STAGED)
+        self._publish(rewrite)
+        rewrite.remove()
+        return count
+
+    def settle(self) -> None:
+        """Undo an append that was cut short and complete such a rewrite, as every write does."""
+        if unfinished := self._unfinished_batch():
+            self._clear_batch(unfinished)
+            self.state("appends").write(_LAST_BEGUN)
+        for rewrite in self._unpublished_rewrites():
+            self._publish(rewrite)
 
     def clear(self, partition: Mapping[str, object]) -> None:
         """Empty the partitions that have these values in their leading partition columns."""
@@ -213,24 +283,78 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows as stored. Rebalancing gives a small partition one file and a hot one many."""
-        derived = {partition.name: partition.value() for partition in self.spec.partitions}
-        stored = rows.withColumns(derived).selectExpr(
-            *[f"CAST({name} AS {kind}) {name}" for name, kind in self.spec.stored_columns.items()]
-        )
-        return stored.hint("rebalance", *derived) if derived else stored
+        return self.in_new_files(rows) if self.spec.keyed else self._balanced(rows)
+
+    def in_new_files(self, rows: DataFrame) -> DataFrame:
+        """The rows as stored, each with the ``part`` that names the new file that it goes to."""
+        name = F.concat(F.lit(f"p{uuid4().hex[:12]}-"), F.spark_partition_id())
+        return self._balanced(rows).withColumn(PART, name)
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The stored columns that the rows have or imply, in their declared types."""
+        derived = rows.withColumns({level.name: level.value() for level in self.spec.partitions})
+        stored = self.spec.stored_columns
+        names = [name for name in stored if name != PART or PART in rows.columns]
+        return derived.selectExpr(*[f"CAST({name} AS {stored[name]}) {name}" for name in names])
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        names = [partition.name for partition in self.spec.partitions]
+        return self.typed(rows).hint("rebalance", *names) if names else self.typed(rows)
+
+    def _unfinished_batch(self) -> str | None:
+        """Each write settles the one before, so only the last append can be unfinished."""
+        if not (self.spec.batched and self.state("appends").has(_LAST_BEGUN)):
+            return None
+        batch = self.state("appends").read(_LAST_BEGUN)
+        return batch if batch and not self.has_batch(batch) else None
+
+    def _clear_batch(self, batch: str) -> None:
+        # A write that was cut short can leave folders that the catalog has not heard of.
+        self.spark.catalog.recoverPartitions(self.name)
+        left = self.spark.table(self.name).where(F.col(BATCH) == batch)
+        for partition in self.partitions_holding(left):
+            self.clear(partition)
+
+    def _unpublished_rewrites(self) -> Iterator[Folder]:
+        pending = self.state("pending")
+        rewrites = (Folder(self.spark, f"{pending.path}/{name}") for name in pending.names())
+        return (one for one in rewrites if one.has(_STAGED) and not one.has(_PUBLISHED))
+
+    def _staged_rows(self, rewrite: Folder) -> DataFrame:
+        columns = ddl(self.spec.stored_columns | {PART: "string"})
+        return self.spark.read.schema(columns).parquet(f"{rewrite.path}/rows")
+
+    def _publish(self, rewrite: Folder) -> None:
+        emptied, filled = json.loads(rewrite.read(_PARTITIONS))
+        for partition in emptied:
+            self.clear(partition)
+        if filled:
+            by_file = self._staged_rows(rewrite).repartition(*self.spec.partition_columns, PART)
+            self._overwrite(by_file.select(*self.spec.stored_columns), "dynamic")
+        rewrite.write(_PUBLISHED)
 
     def _insert(self, mode: str) -> str:
         return f"INSERT OVERWRITE TABLE {self.name} WITH (partitionOverwriteMode = '{mode}')"
 
-    def _overwrite(self, rows: DataFrame, mode: str, *metrics: Column) -> dict[str, Any]:
-        """Write the rows, and give their number as ``rows`` along with any other aggregates."""
-        stored = self.conform(rows)
+    def _overwrite(self, stored: DataFrame, mode: str) -> int:
         if self.spec.cluster_by:
             order = [*self.spec.partition_columns, *self.spec.cluster_by]
             stored = stored.sortWithinPartitions(order)
-        observation = Observation()
-        observed = stored.observe(observation, F.count("*").alias("rows"), *metrics)
-        rows.sparkSession.sql(f"{self._insert(mode)} SELECT * FROM {{rows}}", rows=observed)
-        written = observation.get
-        log.info("Wrote %d rows to %s", written["rows"], self.name)
-        return written
+        written = Observation()
+        observed = stored.observe(written, F.count("*").alias("rows"))
+        stored.sparkSession.sql(f"{self._insert(mode)} SELECT * FROM {{rows}}", rows=observed)
+        log.info("Wrote %d rows to %s", written.get["rows"], self.name)
+        return written.get["rows"]
+
+
+def _bloom_filter_options(column: str) -> str:
+    """Filters that fit each row group's size, and stay selective for thousands of ids at once."""
+    settings = {
+        f"enabled#{column}": "true",
+        f"fpp#{column}": "0.00001",
+        f"candidates.number#{column}": "11",
+        "adaptive.enabled": "true",
+        "max.bytes": str(4 << 20),
+    }
+    listed = (f"'parquet.bloom.filter.{name}' = '{value}'" for name, value in settings.items())
+    return f"OPTIONS ({', '.join(listed)})"

@@ -1,6 +1,9 @@
 """A warehouse: one folder on shared storage, shown in the catalog as one database per layer."""
 
+import json
 import re
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
@@ -12,6 +15,22 @@ from faregauge.storage.scratch import scratch_folder
 from faregauge.storage.table import Table, TableSpec, sql_text
 
 
+@dataclass(frozen=True)
+class ViewSpec:
+    """A view: what ``define`` makes of the ``source`` table at the time of reading."""
+
+    layer: str
+    name: str
+    source: TableSpec
+    define: Callable[[DataFrame], DataFrame]
+    description: str
+    column_descriptions: Mapping[str, str]
+
+    @property
+    def built_from(self) -> tuple[str, ...]:
+        return (self.source.name,)
+
+
 class Warehouse:
     """The tables under ``root``, in the databases ``<name>_raw``, ``<name>_staging`` and so on.
 
@@ -25,6 +44,7 @@ class Warehouse:
         self.root = Folder(spark, root).path
         self.name = name
         self._tables: dict[str, Table] = {}
+        self._records = Folder(spark, f"{self.root}/state/relations")
         self._creating = Lock()
 
     @classmethod
@@ -38,19 +58,41 @@ class Warehouse:
             if spec.name not in self._tables:
                 table = Table(self.spark, spec, self._database(spec.layer), self.root)
                 table.create_if_absent()
+                self._record(spec, "table")
                 self._tables[spec.name] = table
             return self._tables[spec.name]
 
-    def create_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Offer the rows to SQL users of this session as ``<warehouse>_<layer>_<name>``."""
-        view = f"{self.name}_{layer}_{name}"
-        rows.createOrReplaceTempView(view)
-        return self.spark.table(view)
+    def create_view(self, spec: ViewSpec, source: DataFrame | None = None) -> DataFrame:
+        """Record the view, and offer it to SQL users of this session as ``<warehouse>_<name>``.
+
+        It reads the warehouse's own source table, unless other ``source`` rows are given.
+        """
+        rows = spec.define(self.table(spec.source).read() if source is None else source)
+        rows.createOrReplaceTempView(f"{self.name}_{spec.name}")
+        self._record(spec, "view")
+        return rows
+
+    def relations(self) -> list[dict]:
+        """What any session has recorded of each table and view: kind, lineage and descriptions."""
+        return [json.loads(self._records.read(name)) for name in self._records.names()]
 
     def state(self, job: str) -> Folder:
         """A lasting folder for a job's progress markers or stream checkpoint."""
         return Folder(self.spark, f"{self.root}/state/jobs/{job}")
 
+    def _record(self, spec: TableSpec | ViewSpec, kind: str) -> None:
+        record = {
+            "layer": spec.layer,
+            "name": spec.name,
+            "kind": kind,
+            "built_from": sorted(spec.built_from),
+            "description": spec.description,
+            "column_descriptions": dict(spec.column_descriptions),
+        }
+        text = json.dumps(record, indent=1)
+        if not self._records.has(spec.name) or self._records.read(spec.name) != text:
+            self._records.write(spec.name, text)
+
     def _database(self, layer: str) -> str:
         database, location = f"{self.name}_{layer}", f"{self.root}/{layer}"
         if not self.spark.catalog.databaseExists(database):

@@ -10,6 +10,7 @@ from faregauge.functions.utc import DAY, utc_day
 from faregauge.operators.alerts import first_per_snapshot, price_drop_events
 from faregauge.operators.itineraries import confirmed_deals, threshold_crossings
 from faregauge.operators.scoring import deals, scored
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.ranking import first_per_group
 from faregauge.schemas import ITINERARY
 from faregauge.storage import layout
@@ -67,8 +68,8 @@ def confirm_deals(
 ) -> DataStreamWriter:
     """Keep the table of deals that a second poll repeated within a day.
 
-    A new sighting can confirm one of its own day or the day before. Those days are worked out
-    again from the stored sightings, so late deliveries count on both sides.
+    A new sighting can confirm one of its own day or the day before. Those days of its itinerary
+    are worked out again from the stored sightings, so late deliveries count on both sides.
     """
 
     def confirm(arrived: DataFrame, batch: str) -> None:
@@ -79,7 +80,9 @@ def confirm_deals(
             return
         changed = sighted | {day - DAY for day in sighted}
         needed = sightings.read(sightings.in_partitions(changed | {day + DAY for day in sighted}))
-        confirmed = confirmed_deals(needed, DAY).where(utc_day("polled_at").isin(changed))
-        warehouse.table(layout.CONFIRMED_DEALS).replace_partitions(confirmed, changed)
+        touched = sightings.read_batch(batch).select(*ITINERARY).distinct()
+        affected = lookup(needed, touched, ITINERARY, "left_semi")
+        confirmed = confirmed_deals(affected, DAY).where(utc_day("polled_at").isin(changed))
+        upsert(warehouse.table(layout.CONFIRMED_DEALS), confirmed, [*ITINERARY, "polled_at"])
 
     return for_each_batch(deliveries, warehouse, "confirm_deals", confirm)

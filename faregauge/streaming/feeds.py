@@ -9,27 +9,31 @@ from faregauge import schemas
 from faregauge.storage.table import TableSpec
 from faregauge.storage.warehouse import Warehouse
 
+# By default Spark passes over files that are a week older than the newest that it has seen.
+_ANY_FILE_AGE = "365000d"
+
 
 def delivery_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The snapshot deliveries that land in a folder. They must arrive in the order of their ids."""
-    return spark.readStream.schema(schemas.ddl(schemas.DELIVERIES)).parquet(inbox)
+    return _file_stream(spark, inbox, schemas.DELIVERIES)
 
 
 def message_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The poll responses that land in a folder."""
-    return spark.readStream.schema(schemas.ddl(schemas.POLL_MESSAGES)).parquet(inbox)
+    return _file_stream(spark, inbox, schemas.POLL_MESSAGES)
 
 
 def table_stream(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """The batches that another stream has committed to a table with :func:`into_table`."""
-    reader = warehouse.spark.readStream.schema(schemas.ddl(spec.stored_columns))
-    return reader.parquet(warehouse.table(spec).path)
+    return _file_stream(warehouse.spark, warehouse.table(spec).path, spec.stored_columns)
 
 
 def into_table(
     rows: DataFrame, warehouse: Warehouse, job: str, spec: TableSpec
 ) -> DataStreamWriter:
     """Append a stream to a table through Spark's file sink, whose log makes it exactly-once."""
+    if spec.cluster_by:
+        raise ValueError(f"A file sink cannot sort, so {spec.name} needs for_each_batch")
     table = warehouse.table(spec)
     return (
         _writer(table.conform(rows), warehouse, job)
@@ -55,6 +59,11 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def _file_stream(spark: SparkSession, folder: str, columns: schemas.Columns) -> DataFrame:
+    reader = spark.readStream.schema(schemas.ddl(columns))
+    return reader.option("maxFileAge", _ANY_FILE_AGE).parquet(folder)
+
+
 def _writer(rows: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
     writer = rows.writeStream.queryName(f"{warehouse.name}_{job}")
     return writer.option("checkpointLocation", warehouse.state(job).path)

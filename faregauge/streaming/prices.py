@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from faregauge.functions.utc import POLL_PERIOD, period_index
 from faregauge.operators.search import price_history
 from faregauge.operators.snapshot_quality import is_late
 from faregauge.operators.staging import stage_snapshots
+from faregauge.primitives.joins import lookup
 from faregauge.primitives.ranking import first_per_group
-from faregauge.schemas import ITINERARY
+from faregauge.schemas import ITINERARY, ROUTE
 from faregauge.storage import layout
 from faregauge.storage.merge import upsert
 from faregauge.storage.warehouse import Warehouse
@@ -19,17 +21,21 @@ from faregauge.streaming.scoring import delivery_scores
 def track_price_history(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamWriter:
     """Keep each route's price history up to date, setting late deliveries aside.
 
-    An exact median cannot be updated from a summary, so the poll days that a batch adds to are
-    worked out again from their stored rows. With late rows set aside, those are the newest days.
+    An exact median cannot be updated from a summary, so the routes and periods that a batch adds
+    to are worked out again from their stored rows.
     """
+    period = period_index("polled_at", POLL_PERIOD).alias("period")
 
     def track(arrived: DataFrame, batch: str) -> None:
         warehouse.table(layout.LATE_DELIVERIES).append(arrived.where(is_late()), batch)
         on_time = warehouse.table(layout.ON_TIME_SNAPSHOTS)
         on_time.append(stage_snapshots(arrived.where(~is_late())), batch)
         if days := on_time.partitions_of_batch(batch):
-            history = price_history(on_time.read(on_time.in_partitions(days)).distinct())
-            warehouse.table(layout.PRICE_HISTORY).replace_partitions(history, days)
+            touched = on_time.read_batch(batch).select(*ROUTE, period).distinct()
+            stored = on_time.read(on_time.in_partitions(days)).select("*", period)
+            affected = lookup(stored, touched, touched.columns, "left_semi")
+            history = price_history(affected.distinct())
+            upsert(warehouse.table(layout.PRICE_HISTORY), history, [*ROUTE, "period_start"])
 
     return for_each_batch(deliveries, warehouse, "track_price_history", track)
 

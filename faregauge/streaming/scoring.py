@@ -7,9 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from faregauge.operators.scoring import score_deals
 from faregauge.operators.staging import stage_snapshots
 from faregauge.storage import layout
-from faregauge.storage.table import BATCH
 from faregauge.storage.warehouse import Warehouse
-from faregauge.streaming.feeds import for_each_batch, into_table
+from faregauge.streaming.feeds import for_each_batch
 
 
 def delivery_scores(deliveries: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -21,8 +20,11 @@ def score_deliveries(
     warehouse: Warehouse, deliveries: DataFrame, baselines: DataFrame
 ) -> DataStreamWriter:
     """Append a score for every valid delivery. The baselines must not change during the run."""
-    scores = delivery_scores(deliveries, baselines)
-    return into_table(scores, warehouse, "score_deliveries", layout.DELIVERY_SCORES)
+
+    def score(arrived: DataFrame, batch: str) -> None:
+        warehouse.table(layout.DELIVERY_SCORES).append(delivery_scores(arrived, baselines), batch)
+
+    return for_each_batch(deliveries, warehouse, "score_deliveries", score)
 
 
 def publish_version(warehouse: Warehouse, baselines: DataFrame) -> int:
@@ -48,7 +50,7 @@ def score_with_latest_baselines(warehouse: Warehouse, deliveries: DataFrame) ->
         version = published_version(warehouse)
         if not version:
             raise RuntimeError("No baselines have been published yet")
-        baselines = warehouse.table(layout.BASELINE_VERSIONS).read(F.col(BATCH) == str(version))
+        baselines = warehouse.table(layout.BASELINE_VERSIONS).read_batch(str(version))
         scores = delivery_scores(arrived, baselines).withColumn("baseline_version", F.lit(version))
         warehouse.table(layout.VERSIONED_SCORES).append(scores, batch)
 

@@ -88,17 +88,23 @@ def test_a_refreshed_warehouse_serves_every_other_command(run, landed, spark, wa
     assert run("refresh-quarters", *archives) == FAILURE
 
     run("update-baselines")
+    run("stage-deliveries", "--deliveries", landed["snapshot_deliveries"])
     run("merge-deliveries", "--deliveries", landed["snapshot_deliveries"])
     run("publish", "--watchlist", landed["route_watchlist"])
     run("publish-baselines")
     run("alert-worker")
-    for spec in (layout.BASELINE_HISTORY, layout.MERGED_SCORES, layout.OUTBOX):
+    for spec in (layout.BASELINE_HISTORY, layout.OUTBOX):
         assert not warehouse.table(spec).read().isEmpty()
+    assert values_of(warehouse.table(layout.STAGED_SNAPSHOTS).read(), "delivery_id") == [None, 1]
+    assert [run("compact"), run("expire", "--keep-days", "1"), run("catalog")] == [SUCCESS] * 3
+    assert run("sql", f"SELECT count(*) FROM {warehouse.name}_staged_fares") == SUCCESS
+    run("check-quartiles", "--output", str(tmp_path / "violations"))
+    assert spark.read.parquet(str(tmp_path / "violations")).count() == 1
 
     prices, calendar = str(tmp_path / "prices"), str(tmp_path / "calendar")
     run("search", "BBB", "AAA", "--output", prices)
     run("calendar", "--as-of", "2025-04-01", "--step-days", "10", "--output", calendar)
-    assert values_of(spark.read.parquet(prices), "is_deal") == [True]
+    assert values_of(spark.read.parquet(prices), "price_usd", "is_deal") == [(90, True)]
     assert values_of(spark.read.parquet(calendar), "days_to_departure") == [1, 11, 21]
 
 

@@ -5,8 +5,9 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from faregauge.jobs import fare_loads, incremental, lookups
+from faregauge.jobs import fare_loads, incremental, lookups, snapshot_loads
 from faregauge.jobs.build import ModelBuild
+from faregauge.jobs.documentation import open_all
 from faregauge.jobs.publish import publish_price_drops
 from faregauge.jobs.refresh import run_refresh
 from faregauge.operators.baseline_history import baseline_states, baseline_versions
@@ -14,8 +15,9 @@ from faregauge.operators.baselines import route_baselines
 from faregauge.operators.sketches import rolling_baselines
 from faregauge.operators.staging import clean_fares
 from faregauge.storage import layout
+from faregauge.storage.table import Table
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.faults import files_of, reopened, stopping_before_marker
+from tests.support.faults import files_of, reopened, stopping_before, stopping_before_marker
 from tests.support.rows import (
     archive,
     at,
@@ -36,9 +38,7 @@ def built(spark, warehouse, snapshots):
     return build
 
 
-@pytest.mark.parametrize(
-    "marker", ["fares_historical/batches", "fare_load_manifest/batches", "/finished_"]
-)
+@pytest.mark.parametrize("marker", ["fares_historical/batches", "fare_load_manifest/batches"])
 def test_a_stopped_file_load_neither_loses_nor_doubles_rows(spark, warehouse, marker):
     downloads = [
         archive(1, None, file_name="a"),
@@ -82,6 +82,28 @@ def test_a_refresh_replaces_complete_quarters_only_and_can_be_repeated(spark, wa
     ]
 
 
+@pytest.mark.parametrize(("step", "seen"), [("rewrite", [2]), ("_overwrite", [20, 21])])
+def test_a_stopped_refresh_never_shows_an_empty_quarter(spark, warehouse, step, seen):
+    fare_loads.import_fares(warehouse, frame(spark, [fare(2.0)]))
+    archives = frame(spark, [archive(1, fares_zip(20, 21))])
+    with stopping_before(Table, step, lambda *_: True):
+        fare_loads.refresh_quarters(warehouse, archives)
+
+    warehouse = reopened(warehouse)
+    assert values_of(warehouse.table(layout.FARES).read(), "mkt_fare_usd") == seen
+    summary = fare_loads.refresh_quarters(warehouse, archives)
+    assert values_of(summary, "outcome", "row_count") == [("replaced", 2)]
+
+
+def test_impossible_years_share_a_folder_and_are_still_replaced_one_by_one(spark, warehouse):
+    fare_loads.import_fares(warehouse, frame(spark, [fare(1.0, year=year) for year in range(30)]))
+    assert len(files_of(warehouse.table(layout.FARES))) == 1
+    release = archive(1, fares_zip(20, year=7), release_year=7)
+    fare_loads.refresh_quarters(warehouse, frame(spark, [release]))
+    stored = values_of(warehouse.table(layout.FARES).read(), "year", "mkt_fare_usd")
+    assert stored == [(year, 20 if year == 7 else 1) for year in range(30)]
+
+
 def test_quarters_outside_the_year_are_rejected(spark):
     with pytest.raises(ValueError, match="1 to 4"):
         fare_loads.select_releases(frame(spark, [archive(1, None)]), 2025, [4, 5])
@@ -114,17 +136,27 @@ def test_one_source_loads_although_the_other_breaks_down(spark, warehouse):
     assert lookups.stored_baselines(warehouse).isEmpty()
 
 
-def test_failing_rows_and_staged_rows_can_be_queried_in_sql(spark, warehouse):
+def test_a_later_session_finds_failing_rows_and_live_views_in_sql(spark, warehouse):
     polls = [snapshot("twice", 90.0), snapshot("twice", 95.0), snapshot("lost", 9.0, dest="CCC")]
-    results = built(spark, warehouse, polls).test()
+    fare_loads.import_fares(warehouse, frame(spark, [fare(200.0)]))
+    snapshot_loads.load_snapshots(warehouse, frame(spark, polls))
+    build = ModelBuild.from_raw_layer(warehouse)
+    build.run()
+    assert sum(values_of(build.test(), "failures")) == 3
+    snapshot_loads.load_snapshots(warehouse, frame(spark, [snapshot("new", 5.0)]))
 
-    def ids(view):
-        return values_of(spark.sql(f"SELECT * FROM {warehouse.name}_{view}"), "snapshot_id")
+    later = reopened(warehouse)
+    open_all(later)
 
-    assert sum(values_of(results, "failures")) == 3
-    assert ids("failures_deal_scores_snapshot_id_unique") == ["twice"]
-    assert ids("failures_deal_scores_deal_score_not_null") == ["lost"]
-    assert ids("staging_snapshots") == ids("analytics.deal_scores") == ["lost", "twice", "twice"]
+    def ids(relation, column="snapshot_id"):
+        return values_of(spark.sql(f"SELECT {column} AS id FROM {later.name}_{relation}"), "id")
+
+    failures = "analytics.test_failures WHERE model_name = 'deal_scores'"
+    assert ids(failures, "get_json_object(failing_row, '$.price_usd')") == ["9.0", "90.0", "95.0"]
+    assert ids("analytics.deal_scores") == ["lost", "twice", "twice"]
+    assert ids("staged_snapshots") == ["lost", "new", "twice", "twice"]
+    assert ids("staged_fares", "fare_usd") == [200]
+    assert spark.catalog.getTable(f"{later.name}_analytics.deal_scores").description
 
 
 def test_one_score_day_is_rebuilt_alone_and_files_are_sorted_by_route(spark, warehouse):
@@ -155,6 +187,27 @@ def test_the_detector_publishes_each_deal_once(spark, warehouse):
     assert values_of(publish_price_drops(warehouse, scores, 0.1), "price_usd") == [90, 90, 175]
 
 
+def test_a_repeat_that_arrives_later_gets_its_own_event(spark, warehouse):
+    built(spark, warehouse, [snapshot("a", 90.0)])
+    once = lookups.stored_scores(warehouse)
+    publish_price_drops(warehouse, once)
+    assert publish_price_drops(warehouse, once.union(once)).count() == 2
+
+
+def test_corrections_reach_every_report_across_a_stop_and_a_rebuild(spark, warehouse):
+    build = built(spark, warehouse, [snapshot("a", 190.0)])
+    feed = frame(spark, [delivery(1, "a", 100.0), delivery(2, "a", 80.0, polled_at=at(30))])
+    with stopping_before_marker("price_drop_events/batches"):
+        incremental.update_scores(warehouse, feed, batches=2)
+
+    for rebuild in (lambda: None, lambda: build.rebuild_score_day(at().date())):
+        rebuild()
+        incremental.update_scores(warehouse, feed)
+        events = warehouse.table(layout.PRICE_DROP_EVENTS).read()
+        for report in (lookups.top_deals(warehouse), lookups.route_prices(warehouse), events):
+            assert values_of(report, "price_usd") == [80]
+
+
 def test_staging_skips_replays_keeps_late_rows_and_adds_nothing_on_a_rerun(spark, warehouse):
     feed = [
         delivery(1, "a", 90.0),
@@ -163,7 +216,7 @@ def test_staging_skips_replays_keeps_late_rows_and_adds_nothing_on_a_rerun(spark
         delivery(4, "b", 70.0, polled_at=at(days=-40)),
     ]
     incremental.stage_new_deliveries(warehouse, frame(spark, feed[:2]))
-    with stopping_before_marker("staged_snapshots/batches"):
+    with stopping_before_marker("stored_snapshots/batches"):
         incremental.stage_new_deliveries(warehouse, frame(spark, feed))
     incremental.stage_new_deliveries(warehouse, frame(spark, feed))
     files = files_of(warehouse)
@@ -179,7 +232,7 @@ def test_merged_batches_may_come_in_any_order_and_more_than_once(spark, warehous
     late = [delivery(3, "a", 92.0, polled_at=at(48)), delivery(4, "b", 0.0), delivery(5, None, 9.0)]
     for batch in (late, early, late):
         incremental.merge_scores(warehouse, frame(spark, batch), baselines)
-    merged = warehouse.table(layout.MERGED_SCORES).read()
+    merged = warehouse.table(layout.SCORES).read()
     assert values_of(merged, "snapshot_id", "delivery_id") == [("a", 3), ("b", 2)]
 
 
@@ -217,6 +270,20 @@ def test_history_kept_load_by_load_equals_one_built_at_once(spark, warehouse):
     assert_same_rows(table.read(), rows_of(baseline_versions(states)))
 
 
+def test_loads_applied_out_of_stamp_order_equal_one_full_build(spark, warehouse):
+    later = [fare(100.0, loaded_at=at(days=9))]
+    earlier = [[fare(50.0, loaded_at=at(days=1))], [fare(70.0, quarter=1, loaded_at=at(days=2))]]
+    for loads in ([later], earlier):
+        for load in loads:
+            fare_loads.import_fares(warehouse, frame(spark, load))
+        incremental.apply_new_loads(warehouse)
+
+    fares = clean_fares(warehouse.table(layout.FARES).read())
+    assert_same_rows(lookups.stored_baselines(warehouse), rows_of(route_baselines(fares)))
+    history = warehouse.table(layout.BASELINE_HISTORY).read()
+    assert_same_rows(history, rows_of(baseline_versions(baseline_states(fares))))
+
+
 def test_rolling_baselines_need_only_the_new_year_of_fares(spark, warehouse):
     incremental.update_fare_summaries(warehouse, frame(spark, [fare(10.0, year=2024, quarter=4)]))
     incremental.update_fare_summaries(warehouse, frame(spark, [fare(30.0)]), years=[2025])

@@ -4,12 +4,21 @@ import re
 
 import pytest
 
+from faregauge.jobs.build import ModelBuild
+from faregauge.models.anomalies import rank_anomalies
 from faregauge.operators import itineraries, reports, search
-from faregauge.operators.baselines import route_baselines, trimmed_baselines
+from faregauge.operators.baseline_history import baseline_states
+from faregauge.operators.baselines import loaded_since, route_baselines, trimmed_baselines
+from faregauge.operators.staging import clean_fares, stage_fares
+from faregauge.operators.watchlist import clean_watches, watch_alert_digest
 from faregauge.plans.inputs import Inputs
 from faregauge.schemas import MARKET
 from faregauge.sources.polls import poll_snapshots, unreadable_messages
+from faregauge.storage import layout
+from faregauge.streaming.feeds import delivery_stream
+from faregauge.streaming.scoring import delivery_scores
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.rows import at, fare, frame
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +83,41 @@ def test_each_message_and_offer_is_parsed_once(inputs, plan_of):
     messages = inputs.raw.poll_messages()
     assert plan_of(poll_snapshots(messages)).count("from_json(") == 2
     assert plan_of(unreadable_messages(messages)).count("from_json(") == 1
+
+
+def test_uncrowded_fares_are_numbered_in_one_scan_and_one_shuffle(inputs, plan_of):
+    plan = plan_of(stage_fares(inputs.raw.fares()))
+    assert plan.count("FileScan") == shuffles(plan) == 1
+
+
+def test_one_busy_market_with_a_huge_fare_adds_no_shuffle_for_the_others(spark, plan_of):
+    quiet = [fare(100.0, loaded_at=at(hour)) for hour in range(3)]
+    busy = [fare(9e15 if hour else 1.0, dest="HUB", loaded_at=at(hour)) for hour in range(40)]
+    alone, together = (baseline_states(clean_fares(frame(spark, f))) for f in (quiet, quiet + busy))
+    assert shuffles(plan_of(together)) == shuffles(plan_of(alone))
+
+
+def test_the_scans_for_one_day_open_only_its_partitions(warehouse, plan_of):
+    day, fares = at().date(), warehouse.table(layout.FARES).scan()
+    polls = plan_of(ModelBuild.from_raw_layer(warehouse).polls_of(day), "formatted")
+    loads = plan_of(fares.where(loaded_since(fares, day)), "formatted")
+    assert re.search(r"PartitionFilters: .*poll_date#\d+ = ", polls)
+    assert re.search(r"PartitionFilters: .*load_date#\d+ >= ", loads)
+    assert "GreaterThanOrEqual(loaded_at" in loads
+
+
+def test_a_stream_is_salted_against_large_baselines(shuffling_spark, inputs, tmp_path):
+    baselines = shuffling_spark.read.parquet(*inputs.baselines.inputFiles())
+    scores = delivery_scores(delivery_stream(shuffling_spark, str(tmp_path)), baselines)
+    assert re.search(r"Join .*_salt", scores._jdf.queryExecution().analyzed().toString())
+
+
+def test_stored_steps_keep_the_snapshots_out_of_the_final_plans(inputs, plan_of):
+    digest = plan_of(watch_alert_digest(inputs.scores, clean_watches(inputs.raw.watchlist())))
+    assert "BroadcastHashJoin" in digest and "_salt" not in digest
+    assert "price_snapshots" not in digest + plan_of(rank_anomalies(inputs.scores))
+
+
+def test_the_dashboard_ranks_one_band_of_prices_only(inputs, plan_of):
+    plan = plan_of(reports.dashboard_metrics(inputs.scores))
+    assert re.search(r"hashpartitioning\(.*_band", plan)

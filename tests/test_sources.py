@@ -6,12 +6,15 @@ import zipfile
 from datetime import UTC, date, datetime
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from faregauge.jobs.fare_loads import load_archives
+from faregauge.jobs.fare_loads import load_archives, load_new_files
 from faregauge.schemas import RAW_FARES
 from faregauge.sources.archives import decode_archives, read_archive_files
 from faregauge.sources.polls import poll_snapshots, unreadable_messages
+from faregauge.sources.zipped_csv import cut_into_blocks
+from faregauge.storage import layout
 from tests.support.brute_force import read_archive
 from tests.support.compare import assert_same_rows, values_of
 from tests.support.rows import (
@@ -98,7 +101,52 @@ def test_archives_in_a_folder_are_ordered_by_their_download_time(spark, tmp_path
         os.utime(tmp_path / name, (modified, modified))
     archives = read_archive_files(spark, str(tmp_path))
     found = values_of(archives, "archive_id", "file_name", "release_year", "release_quarter")
-    assert [row[1:] for row in found] == [("b_2024_4_01.zip", 2024, 4), ("a_2025_2.zip", 2025, 2)]
+    assert [row[1:] for row in found] == [
+        ("other.zip", None, None),
+        ("b_2024_4_01.zip", 2024, 4),
+        ("a_2025_2.zip", 2025, 2),
+    ]
+    assert "binary" not in dict(archives.dtypes).values()
+
+
+def test_every_zip_file_gets_a_manifest_row_whatever_its_time_or_name(spark, warehouse, tmp_path):
+    folder = tmp_path / "it's a café"
+    folder.mkdir()
+    for names, modified in [(["a_2025_2.zip"], 2000), (["b_2025_2.ZIP", "other.zip"], 1000)]:
+        for name in names:
+            (folder / name).write_bytes(fares_zip(5))
+            os.utime(folder / name, (modified, modified))
+        load_new_files(warehouse, read_archive_files(spark, str(folder)))
+    manifest = warehouse.table(layout.FARE_MANIFEST).read()
+    assert values_of(manifest, "file_name", "error_kind", "rows_loaded") == [
+        ("a_2025_2.zip", None, 1),
+        ("b_2025_2.ZIP", None, 1),
+        ("other.zip", "unknown_release", 0),
+    ]
+
+
+def test_an_unclosed_quote_has_the_same_outcome_whatever_follows_it(spark):
+    record = "2025,2,AAA,BBB,7,Q0,99,1,80"
+    tails = ['\n""x""' * lines for lines in (1, 20_000)]
+    starts = ['2025,2,"AAA', '2025,2,AAA,BBB,7,Q0,99,1,"80']
+    closed = f'2025,2,"A{tails[1]}",BBB,7,Q0,99,1,80\n{record}'
+    endings = [*(start + tail for start in starts for tail in tails), closed]
+    contents = [zipped({"f.csv": f"{CSV_HEADER}\n{record}\n{ending}"}) for ending in endings]
+    manifest = decode(spark, *contents, block_bytes=50).manifest
+    found = [row[1:] for row in values_of(manifest, "archive_id", "records_read", "rows_loaded")]
+    assert found == [(2, 1), (2, 1), (2, 2), (2, 2), (3, 3)]
+
+
+def test_the_text_behind_an_unclosed_quote_is_never_held():
+    content = zipped({"f.csv": b'a,b\n1,2\n3,"' + b"endless\n" * (40 << 20)})
+    batch = pa.record_batch({"archive": [1], "content": [content]})
+    (blocks,) = cut_into_blocks([batch], 1 << 16, headers_only=False)
+    assert blocks["block"].to_pylist() == [b"\n1,2\n", b'3,""']
+
+
+def test_a_header_may_be_of_any_length(spark):
+    text = f"{CSV_HEADER},{'x' * 200_000}\n2025,2,AAA,BBB,7,Q0,99,1,80,"
+    assert values_of(decode(spark, zipped({"f.csv": text})).fares, "mkt_fare_usd") == [99]
 
 
 def test_an_offer_gets_its_id_and_lead_time_in_utc(spark):
@@ -129,6 +177,20 @@ def test_a_bad_value_spoils_only_its_own_field(spark):
     ]
 
 
+def test_nothing_may_follow_the_object_of_a_payload(spark):
+    endings = [',"x":1', ',"complete":true}<html>', ",{}", "]<html>", ',{"_seal":""}]']
+    messages = messages_of(spark, *[payload(offer()) + ending for ending in endings])
+    assert poll_snapshots(messages).isEmpty()
+    assert values_of(unreadable_messages(messages), "reason") == ["not_a_json_object"] * 5
+
+
+def test_basic_format_times_and_large_counts_are_read_exactly(spark):
+    times = ["20250301T060000Z", "20250301T0700+0100", "2025-03-01T06Z", "20250301T010000,0-05"]
+    texts = [payload(offer(seats_remaining=2**53 + 1), polled_at=time) for time in times]
+    found = values_of(poll_snapshots(messages_of(spark, *texts)), "polled_at", "seats_remaining")
+    assert found == [(datetime(2025, 3, 1, 6, tzinfo=UTC), 2**53 + 1)] * 4
+
+
 def test_unreadable_messages_are_told_apart_from_empty_ones(spark):
     whole = payload(offer())
     texts = [payload(), whole[:-1], whole * 2, payload(polled_at="now"), payload(offers={"a": 1})]

@@ -2,25 +2,26 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from faregauge.storage.folders import Folder
-from faregauge.storage.merge import append_new, finish_upserts, upsert
+from faregauge.storage.merge import append_new, stored_matches, upsert
 from faregauge.storage.progress import consume
 from faregauge.storage.scratch import materialized, scratch_folder
-from faregauge.storage.table import Partition, Table, TableSpec
+from faregauge.storage.table import PART, Partition, TableSpec
 from faregauge.storage.warehouse import Warehouse
 from tests.support.compare import values_of
-from tests.support.faults import files_of, reopened, stopping_before, stopping_before_marker
+from tests.support.faults import files_of, reopened, stopping_before_marker
 from tests.support.rows import arrow_table
 
 COLUMNS = {"key": "string", "day": "date", "version": "bigint"}
 BY_DAY = (Partition("day", "date", "day"),)
 LOG = TableSpec("raw", "log", COLUMNS, BY_DAY, batched=True)
-STATE = TableSpec("raw", "state", COLUMNS, BY_DAY)
+STATE = TableSpec("raw", "state", COLUMNS, BY_DAY, keyed=True, indexed="key")
 MONDAY, TUESDAY, FRIDAY = date(2025, 3, 3), date(2025, 3, 4), date(2025, 3, 7)
 
 
@@ -89,16 +90,62 @@ def test_an_upsert_moves_rows_between_partitions_and_ignores_older_versions(ware
     assert table.state("pending").names() == []
 
 
+def test_an_insert_rewrites_no_file_and_a_correction_only_that_with_its_key(warehouse, rows):
+    table = warehouse.table(STATE)
+    table.replace(rows(("a", MONDAY, 1), ("b", MONDAY, 1)))
+    first_file = files_of(table)
+
+    upsert(table, rows(("c", MONDAY, 2), ("d", MONDAY, 2)), ["key"], F.col("version"))
+    upsert(table, rows(("c", MONDAY, 3)), ["key"], F.col("version"))
+
+    assert values_of(table.read(), "key", "version") == [("a", 1), ("b", 1), ("c", 3), ("d", 2)]
+    assert len(files_of(table)) == 2 and first_file.items() <= files_of(table).items()
+
+
+def test_a_few_ids_are_searched_for_through_bloom_filters(warehouse, rows):
+    table = warehouse.table(STATE)
+    table.replace(rows(*[(f"key{number}", MONDAY, 1) for number in range(0, 400, 2)]))
+    (path,) = files_of(table)
+    absent = rows(*[(f"key{number}", MONDAY, 2) for number in range(1, 100, 2)])
+
+    matches = stored_matches(table, absent, ["key"])
+
+    assert "In(key" in matches._jdf.queryExecution().executedPlan().toString()
+    probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{path}', 'key', 'key11')"
+    assert duckdb.sql(probe).fetchall() == [(True,)] and Path(path).stat().st_size < 50_000
+
+
+def test_a_read_lists_neither_partitions_nor_markers(warehouse, rows):
+    table = warehouse.table(LOG)
+    for number in range(3):
+        table.append(rows(("a", MONDAY, number)))
+    with (
+        patch.object(table, "spark", wraps=table.spark) as session,
+        patch.object(table.state("batches"), "names") as names,
+    ):
+        assert table.read().count() == 3
+    assert not names.called and not session.sql.called
+
+
+def test_a_rewrite_with_the_wrong_number_of_rows_replaces_nothing(warehouse, rows):
+    table = warehouse.table(STATE)
+    table.replace(rows(("a", MONDAY, 1), ("b", MONDAY, 1)))
+    too_few = rows(("a", MONDAY, 1)).withColumn(PART, F.lit("one"))
+    with pytest.raises(RuntimeError, match="1 rows, not 2"):
+        table.rewrite(too_few, [{"day": str(MONDAY)}], expected=2)
+    assert values_of(table.read(), "key") == ["a", "b"]
+
+
 def test_an_upsert_that_stops_with_a_partition_gone_loses_nothing(warehouse, rows):
     table = warehouse.table(STATE)
     table.replace(rows(("a", MONDAY, 1), ("bystander", MONDAY, 1)))
-    with stopping_before(Table, "replace_partitions", lambda *_: True):
+    with stopping_before_marker("/published"):
         upsert(table, rows(("a", TUESDAY, 2)), ["key"], F.col("version"))
     table.clear({"day": MONDAY})
 
     table = reopened(warehouse).table(STATE)
+    assert content(table) == [("a", TUESDAY, 2), ("bystander", MONDAY, 1)]
     upsert(table, rows(("c", MONDAY, 3)), ["key"], F.col("version"))
-    finish_upserts(table)
 
     assert content(table) == [("a", TUESDAY, 2), ("bystander", MONDAY, 1), ("c", MONDAY, 3)]
 
@@ -109,7 +156,7 @@ def test_an_upsert_that_stops_before_it_is_staged_changes_nothing(warehouse, row
     with stopping_before_marker("/staged"):
         upsert(table, rows(("a", TUESDAY, 2)), ["key"])
 
-    finish_upserts(table)
+    table.settle()
 
     assert content(table) == [("a", MONDAY, 1)]
 
@@ -145,18 +192,17 @@ def test_a_warehouse_folder_may_have_any_name(spark, rows, tmp_path):
     assert content(reopened(warehouse).table(STATE)) == [("a", MONDAY, 1)]
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_block(spark):
-    root = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
-    assert str(root) in (spark.conf.get("spark.checkpoint.dir", None) or str(root))
-    with materialized(spark.range(3), "test") as stored:
+def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_block(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with materialized(session.range(3), "test") as stored:
         folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
-        assert folder.parent == root
-    assert root.exists() and not folder.exists()
+        assert folder.parent == tmp_path
+    assert tmp_path.exists() and not folder.exists()
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "test")
+def test_without_a_checkpoint_folder_scratch_space_is_in_the_sql_warehouse(spark, tmp_path):
+    session = Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf={"spark.sql.warehouse.dir": tmp_path})
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert scratch_folder(session, "test").startswith(f"file:{tmp_path}/")

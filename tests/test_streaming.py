@@ -1,5 +1,8 @@
 """A streaming job that dies inside a micro-batch and is restarted ends with the right table."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from faregauge.operators.baselines import route_baselines
@@ -11,7 +14,7 @@ from faregauge.streaming.feeds import drain
 from faregauge.streaming.jobs import stream_job
 from faregauge.streaming.scoring import publish_version
 from tests.support.compare import values_of
-from tests.support.faults import reopened, stopping_before, stopping_before_marker
+from tests.support.faults import files_of, reopened, stopping_before, stopping_before_marker
 from tests.support.rows import at, delivery, fare, frame, message, offer, payload
 
 
@@ -63,6 +66,18 @@ def test_each_delivery_is_scored_once_however_often_the_job_runs(feed):
     assert feed.stored(layout.DELIVERY_SCORES, "delivery_id", "deal_score") == [(1, 0.5), (2, 0.25)]
 
 
+def test_a_file_with_an_old_modification_time_is_scored_and_sorted_by_route(feed, tmp_path):
+    feed.run("scores", delivery(1, "a", 100.0))
+    feed.land(delivery(2, "b", 100.0, dest="ZZZ"), delivery(3, "c", 100.0))
+    for path in (tmp_path / "inbox").glob("*.parquet"):
+        os.utime(path, (86_400, 86_400))
+    feed.run("scores")
+
+    files = files_of(feed.warehouse.table(layout.DELIVERY_SCORES))
+    stored = sorted(pq.ParquetFile(path).read()["delivery_id"].to_pylist() for path in files)
+    assert stored == [[1], [3, 2]]
+
+
 def test_the_detector_goes_on_while_the_worker_is_down(feed):
     feed.run("price-drops", delivery(1, "a", 100.0), delivery(2, "b", 199.0))
     with stopping_before_marker("alerts/batches"):
@@ -79,7 +94,7 @@ def test_the_detector_goes_on_while_the_worker_is_down(feed):
 def test_history_counts_a_replay_once_and_sets_late_rows_aside(feed):
     feed.run("price-history", delivery(1, "a", 100.0))
     on_time, late = delivery(3, "b", 300.0), delivery(4, "c", 1.0, received_at=at(6, seconds=1))
-    with stopping_before(Table, "replace_partitions", lambda *_: True):
+    with stopping_before_marker("/staged"):
         feed.run("price-history", delivery(2, "a", 100.0, received_at=at(6)), on_time, late)
     feed.run("price-history")
 
@@ -89,14 +104,14 @@ def test_history_counts_a_replay_once_and_sets_late_rows_aside(feed):
 
 def test_a_correction_wins_and_a_late_older_poll_does_not(feed):
     feed.run("current-prices", delivery(1, "a", 100.0, polled_at=at(6)))
-    with stopping_before_marker("/published/"):
+    with stopping_before_marker("/published"):
         feed.run("current-prices", delivery(2, "a", 110.0, polled_at=at(6)))
     feed.run("current-prices", delivery(3, "older", 50.0))
 
     assert feed.stored(layout.CURRENT_PRICES, "delivery_id", "price_usd") == [(2, 110)]
 
 
-@pytest.mark.parametrize("marker", ["threshold_crossings/batches", "/staged", "/published/"])
+@pytest.mark.parametrize("marker", ["threshold_crossings/batches", "/staged", "/published"])
 def test_crossings_alternate_across_restarts(feed, marker):
     prices = [100.0, 110.0, 190.0, 195.0, 120.0]
     polls = [delivery(i, "s", price, polled_at=at(6 * i)) for i, price in enumerate(prices)]
@@ -115,7 +130,7 @@ def test_a_late_sighting_confirms_the_day_before_and_is_confirmed_by_the_day_aft
     )
     feed.run("confirmed-deals", early, late)
     assert feed.stored(layout.CONFIRMED_DEALS, "polled_at") == []
-    with stopping_before(Table, "replace_partitions", lambda *_: True):
+    with stopping_before_marker("/staged"):
         feed.run("confirmed-deals", middle)
     feed.run("confirmed-deals")
 
