@@ -38,8 +38,10 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the folder's tables. A lone file is dealt out, as it may be one row group."""
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    is_lone = len(rows.inputFiles()) == 1
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_lone else rows
 
 
 def source_weights(sources: Sequence[Source]) -> list[int]:

@@ -57,7 +57,7 @@ def drop_near_duplicates(
     """Of each of the :func:`simhash_groups`, the one row with the smallest id, all columns kept."""
     named = one_row_per_id(docs, "doc_id", "text")
     copies = _groups(named, shingle_words, radius, PART_ROWS).where("doc_id != component_id")
-    return named.join(copies.select("doc_id"), "doc_id", "left_anti")
+    return named.join(copies.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -268,7 +268,8 @@ def _seeds(batches: Iterable[pa.RecordBatch], search: PassageSearch) -> Iterator
             continue
         kmers = _stretch_hashes(words.hashes(), search.seed_words)
         firsts = ranges(words.bounds[:-1], windows)
-        chosen = firsts + sliding_window_view(kmers, search.window).argmin(axis=1)[firsts]
+        views = np.array_split(sliding_window_view(kmers, search.window), search.window)
+        chosen = firsts + np.concatenate([view.argmin(axis=1) for view in views])[firsts]
         runs = run_bounds(kmers[chosen], owners(windows))
         word, last_word = chosen[runs[:-1]], chosen[runs[1:] - 1]
         seed, text = kmers[word], np.searchsorted(words.bounds, word, "right") - 1

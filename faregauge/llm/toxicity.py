@@ -28,7 +28,7 @@ LEXICON_CUES = 100_000
 _STEM_BYTES = (4, 5, 6, 7)
 _IN_WORD = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
 # Each cue is taken to have been seen in this many more documents, toxic at the usual rate.
-_SMOOTHING_DOCS = 4
+_SMOOTHING_DOCS = 1
 _TELLING_WORDS = 2
 _PENALTY = 0.01
 
