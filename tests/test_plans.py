@@ -6,7 +6,12 @@ from faregauge.plans.catalog import PLANS, STATED_IN_SQL
 from tests.support.compare import assert_same_rows, sql_dtypes, sql_rows
 
 # The plans that report on a fixed list of things, whatever the data.
-_ROWS_WITHOUT_INPUT = {"model_tests": 9, "source_freshness": 2, "backtest_thresholds": 6}
+_ROWS_WITHOUT_INPUT = {
+    "model_tests": 9,
+    "source_freshness": 2,
+    "backtest_thresholds": 6,
+    "warehouse_catalog": 69,
+}
 
 
 @pytest.mark.parametrize("plan", STATED_IN_SQL)

@@ -38,7 +38,10 @@ def test_colliding_fingerprints_neither_make_nor_hide_a_repeat(spark):
 
 def test_the_uniqueness_test_finds_fare_ids_that_spell_the_same(spark):
     staged = stage_fares(frame(spark, [fare(5.0, carrier=None), fare(5.0, carrier="_null_")]))
-    assert values_of(data_tests.unique(staged, "fare_id"), "row_count") == [2]
+    tests = [data_tests.ColumnTest("fares", "fare_id", data_tests.UNIQUE)]
+    failing = data_tests.failing_rows({"fares": staged}, tests)
+    assert failing.count() == 2
+    assert values_of(data_tests.column_test_results(failing, tests), "failures") == [1]
 
 
 @pytest.mark.parametrize(
