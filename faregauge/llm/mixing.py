@@ -120,7 +120,8 @@ def mix_sources(
     slots = spark.range(0, draw.shards(), 1, tasks).mapInArrow(partial(_fill, draw=draw), _SLOTS)
     segments = (
         _block_contents(sized, block_words)
-        .join(slots, ["source_number", "block"])
+        # Spark would judge the slots by the few shard numbers behind them, and broadcast them.
+        .join(slots.hint("merge"), ["source_number", "block"])
         .withColumn("length", F.least("length", F.col("words") - F.col("offset")))
         .where(F.col("length") > 0)
         .select("shard", "slot", "offset", "pass", "doc_id", "start", "length")

@@ -1,5 +1,6 @@
 """A mix meets its targets, spreads repeats evenly and holds the words that it says it does."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -88,6 +89,11 @@ def test_blocks_and_documents_hold_the_words_of_the_segments(mix, rows, taken_wo
     ] * 3
 
 
+def test_the_slots_are_never_broadcast(mix):
+    plan = mix.segments._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"SortMergeJoin \[source_number.*block", plan)
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, mix, rows):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "3")
