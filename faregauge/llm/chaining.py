@@ -1,6 +1,6 @@
 """Chaining seed matches between two texts, and aligning the words along a chain.
 
-A *match* is a pair of word positions: one in the text under review and one in its source.
+A *match* is a pair of word positions: one in a text and one in its earlier source.
 """
 
 from collections.abc import Iterator, Sequence
