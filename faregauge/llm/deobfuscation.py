@@ -38,11 +38,10 @@ LEETSPEAK = {
     "|": "il",
 }
 
-# Channel costs, as negative natural logarithms. Reading a letter or a gap as itself is free.
+# Channel costs, as negative natural logarithms. Reading a letter as itself is free.
 _SUBSTITUTED = 2.0
-_STRAY_SYMBOL = 5.0
-_SPACED_OUT = 1.0
-_SPLIT = 4.0
+_STRAY_SYMBOL = 7.0
+_UNUSUAL_GAP = 3.0
 _DOUBLED = 6.0
 _STRETCHED = 1.0
 
@@ -58,10 +57,10 @@ _STAND_IN = f"[{re.escape(''.join(LEETSPEAK))}]"
 _GLYPH = _LETTER[:-1] + _STAND_IN[1:]
 # Full stop, underscore, soft hyphen, zero-width characters and hyphen.
 _JOINER = r"[._\u00ad\u200b-\u200d-]"
-_SINGLE_GLYPHS = rf"{_GLYPH}(?:(?: {{1,2}}|{_JOINER}){_GLYPH}(?!(?!!){_GLYPH})){{2,}}+"
+_SINGLE_GLYPHS = rf"{_GLYPH}(?:(?: {{1,2}}|\*|{_JOINER}){_GLYPH}(?!(?![!*]){_GLYPH})){{2,}}+"
 _WORD = rf"{_GLYPH}++(?:{_JOINER}{_GLYPH}++)*+"
 # Exclamation marks, or three and more symbols, that end a word are decoration and no disguise.
-_DECORATION = rf"(?:!++|{_STAND_IN}{{3,}}+)(?!{_GLYPH})"
+_DECORATION = rf"(?:!++|[$*+@|]{{3,}}+)(?!{_GLYPH})"
 _IRREGULAR = (
     rf"(?:({_LETTER})(?!\2))*+(?:{_LETTER}|(?!{_DECORATION}){_STAND_IN}|{_JOINER}{_GLYPH})"
 )
@@ -135,13 +134,16 @@ def arcs(run: str, spaced_out: bool) -> list[Arc]:
     if _HAS_LETTER.match(character):
         readings = [(run, 0.0), *((character * n, stretched) for n in (1, 2) if n < len(run))]
     elif character in LEETSPEAK:
-        readings = [(run, _STRAY_SYMBOL)] + [
-            (letter * n, _SUBSTITUTED + (n < len(run)) * _STRETCHED)
+        readings = [(run, _STRAY_SYMBOL * len(run))] + [
+            (letter * n, _SUBSTITUTED + (n < len(run)) * stretched)
             for letter in LEETSPEAK[character]
             for n in range(1, min(len(run), 2) + 1)
         ]
+        readings += [("", 0.0)] if spaced_out and run == "*" else []
+    elif spaced_out and len(run) == 1:
+        readings = [("", 0.0), (run, _UNUSUAL_GAP)]
     else:
-        readings = [(run, 0.0), ("", _SPACED_OUT if spaced_out else _SPLIT)]
+        readings = [(run, 0.0), ("", _UNUSUAL_GAP)]
     return [(text, tuple(_symbols(text).tolist()), cost) for text, cost in readings]
 
 

@@ -56,6 +56,7 @@ def test_the_model_of_many_tasks_is_that_of_the_whole_text(model, characters):
         ("st*pid", "stupid"),
         ("the i d i o t is", "the idiot is"),
         ("l.o.s.e.r and id-iot", "loser and idiot"),
+        ("l*o*s*e*r, a  s t u p i d  i d i o t", "loser, a  stupid  idiot"),
         ("s t u p 1 d!", "stupid!"),
         ("id\u200biot", "idiot"),
         ("stuuuupid worthlesssss iddiot", "stupid worthless idiot"),
