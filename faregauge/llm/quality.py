@@ -24,7 +24,8 @@ from faregauge.llm.weak_labels import LabelModel, fit_label_model
 KEEP_FROM = 0.5
 SAMPLE_DOCS = 4000
 
-_FEATURE_BITS = 16
+# Few enough that the sample stays small even if it consists of whole books.
+_FEATURE_BITS = 14
 # Features are shares of a text's words plus this many, so a very short text stays near the prior.
 _SHRINKAGE_WORDS = 10
 _PENALTY = 0.02

@@ -94,11 +94,15 @@ class WordTraits:
         return {"words": counts.astype(float), **shares}
 
     def features(self, bits: int) -> list[np.ndarray]:
-        """Three hashed features of each word: itself, its shape and how it recurs."""
+        """Three hashed features of each word: itself, its shape and how it recurs.
+
+        Each kind has a quarter of the ``2 ** bits`` numbers, so that no word can pass for a shape.
+        """
         shape = np.stack([self._kinds, self._first, self._last_but_one, self._last], axis=1)
         recurrence = 2 * np.frexp(np.minimum(self._word_gap, 16))[1] + (self._pair_gap > 0)
         kinds = (self._hashes, scramble(shape.view(np.uint32).ravel()), scramble(~recurrence))
-        return [(hashes >> (64 - bits)).astype(np.int64) for hashes in kinds]
+        each = 2**bits // 4
+        return [at * each + (hashes & each - 1).astype(np.int64) for at, hashes in enumerate(kinds)]
 
 
 def _recurrence(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
