@@ -14,13 +14,15 @@ from faregauge.llm.common.arrays import bounds_of, owners, ranges
 
 # How far below its best filter a vector's list reaches, in standard deviations of the difference
 # that two vectors at the cosine threshold show along a random direction.
-REACH = 2.5
+REACH = 1.75
 
 _MIN_DIMENSIONS = 32
-_MAX_BLOCK_BITS = 10
+_MAX_BLOCK_BITS = 12
 _FILTERS_PER_VECTOR = 32
 _MAX_MEAN_LIST = 96
 _TRIAL_VECTORS = 128
+# The caps begin this share of the margin below the best filter of a usual vector.
+_CAP_DEPTH = 0.7
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class CapFilters:
         for bits in range(2, (_FILTERS_PER_VECTOR * max(vectors, 1)).bit_length() + 2, 2):
             filters = cls(_product_code(random, rotation, bits)[:, :, :dimensions], 0.0, margin)
             best = sum((trial @ code.T).max(axis=1) for code in filters.codes)
-            filters = replace(filters, height=float(np.median(best)) - margin)
+            filters = replace(filters, height=float(np.median(best)) - _CAP_DEPTH * margin)
             if chosen and len(filters.passed(trial)[1]) > _MAX_MEAN_LIST * _TRIAL_VECTORS:
                 break
             chosen = filters

@@ -26,7 +26,7 @@ MIN_COSINE = 0.98
 PART_ROWS = 512
 
 _CONTENT = ["content", "more_content"]
-_DECODED_AT_ONCE = 1024
+_DECODED_AT_ONCE = 128
 
 
 def embedding_groups(
@@ -39,7 +39,7 @@ def embedding_groups(
 
     Gives per ``vec_id`` its ``n_links``, the smallest id that links reach as ``component_id``, and
     whether it is that one and so ``kept``. No link is below the threshold. Of the pairs right at
-    it the filters miss about one in ten thousand, and fewer with a greater ``reach``.
+    it the filters miss fewer than one in ten thousand, and less with a greater ``reach``.
 
     A null label, or a vector that is null, zero or not finite throughout, links with nothing.
     Shorter vectors count as filled up with zeros. Rows without an id are left out, and a repeated
