@@ -26,13 +26,14 @@ from faregauge.primitives.skew import shuffle_partitions
 from faregauge.storage.scratch import materialize
 
 SAMPLE_VECTORS = 32_768
-SHARD_ENTRIES = 8192
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 4096
 TARGET_RECALL = 0.97
 TRIAL_QUERIES = 256
 
 _ENTRIES_PER_CELL = 8
 _MAX_CENTROIDS = 1024
+_MIN_SHARD_ENTRIES = 256
+_MAX_SHARD_COMPONENTS = 4 << 20
 _ROUTED_AT_ONCE = 64
 _SCANNED_AT_ONCE = 2048
 _MATCHES = "query_id bigint, vec_id bigint, score double, cell bigint"
@@ -101,7 +102,7 @@ class VectorIndex:
         queries: DataFrame,
         count: int,
         cells: int,
-        shard_entries: int = SHARD_ENTRIES,
+        shard_entries: int | None = None,
         block_queries: int = BLOCK_QUERIES,
     ) -> DataFrame:
         """For each row of ``(vec_id, embedding)``, the ``count`` best in its nearest ``cells``.
@@ -110,9 +111,11 @@ class VectorIndex:
         smaller id. A query never finds the entry with its own id. It visits more cells if those
         hold too few entries, so it gets fewer than ``count`` only if the index has no more.
         Queries take part on the same terms as entries, but not if they are longer than all those.
-        A task holds about ``shard_entries`` entries and ``block_queries`` queries at a time.
+
+        A task holds about ``shard_entries`` entries and ``block_queries`` queries at a time. By
+        default there is a shard for each shuffle partition, or more if memory calls for it.
         """
-        layout = _Layout(self.grid, self.cell_bounds, shard_entries)
+        layout = _Layout(self.grid, self.cell_bounds, shard_entries or self._shard_entries())
         usable = self._searchable(queries)
         probes = usable.repartition(shuffle_partitions(usable), "vec_id").mapInArrow(
             partial(_route, layout=layout, cells=cells, entries=count + 1),
@@ -136,6 +139,10 @@ class VectorIndex:
         rank = F.col("rank").cast("int")
         return _ranked(found, count).select("query_id", rank, "vec_id", "score")
 
+    def _shard_entries(self) -> int:
+        share = math.ceil(self.cell_bounds[-1] / shuffle_partitions(self.entries))
+        return max(min(share, _MAX_SHARD_COMPONENTS // self.grid.dimensions()), _MIN_SHARD_ENTRIES)
+
     def _searchable(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("embedding") <= self.grid.dimensions())
 
