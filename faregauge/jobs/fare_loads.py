@@ -12,7 +12,7 @@ from faregauge.primitives.joins import lookup
 from faregauge.sources.archives import ACCEPTED_HEADERS, LOADED, DecodedArchives, decode_archives
 from faregauge.storage import layout
 from faregauge.storage.scratch import materialize
-from faregauge.storage.table import BATCH, in_any_of
+from faregauge.storage.table import BATCH
 from faregauge.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,7 @@ def refresh_quarters(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     levels = [level.value().cast("string").alias(level.name) for level in table.spec.partitions[:2]]
     replaced = [values.asDict() for values in releases.complete.select(levels).distinct().collect()]
     # Impossible quarters share their folder with others.
-    others = lookup(table.read(in_any_of(replaced)), releases.complete, PERIOD, "left_anti")
+    others = lookup(table.read(table.in_any_of(replaced)), releases.complete, PERIOD, "left_anti")
     rows = others.unionByName(releases.load.fares.select(*others.columns))
     count = table.rewrite(table.in_new_files(rows.withColumn(BATCH, F.lit(batch))), replaced)
     table.state("batches").write(batch)

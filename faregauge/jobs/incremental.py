@@ -205,4 +205,4 @@ def _with_partitions(raw_fares: DataFrame) -> DataFrame:
 
 
 def _in_seasons(seasons: list[int]) -> Column:
-    return is_one_of("travel_quarter", [*seasons, None]) & F.col("quarter").isin(seasons)
+    return is_one_of("travel_quarter", [*seasons, None], "bigint") & F.col("quarter").isin(seasons)

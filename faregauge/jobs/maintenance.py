@@ -15,7 +15,7 @@ from faregauge.primitives.joins import lookup
 from faregauge.schemas import ROUTE
 from faregauge.storage import layout
 from faregauge.storage.scratch import materialize
-from faregauge.storage.table import BATCH, PART, PartitionValues, in_any_of
+from faregauge.storage.table import BATCH, PART, PartitionValues
 from faregauge.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def compact_snapshots(warehouse: Warehouse, file_rows: int = FILE_ROWS) -> int:
     if scattered:
         replaced = [{"poll_date": str(day.poll_date)} for day in scattered]
         part = F.monotonically_increasing_id() % F.ceil(F.col("rows") / file_rows)
-        rows = lookup(table.scan().where(in_any_of(replaced)), days, ["poll_date"])
+        rows = lookup(table.scan().where(table.in_any_of(replaced)), days, ["poll_date"])
         rows = rows.withColumns({BATCH: F.lit(_COMPACTED), PART: part.cast("string")})
         table.rewrite(rows.drop("rows", "files"), replaced, sum(day.rows for day in scattered))
     log.info("Compacted %d days of %s", len(scattered), table.name)
@@ -81,10 +81,10 @@ def expire_snapshots(warehouse: Warehouse, keep_days: int = KEEP_DAYS) -> int:
 
 def daily_prices(warehouse: Warehouse) -> DataFrame:
     """Count, low, high and mean of each route's valid prices per day, expired or not."""
-    summaries = warehouse.table(layout.EXPIRED_PRICES)
+    table, summaries = warehouse.table(layout.SNAPSHOTS), warehouse.table(layout.EXPIRED_PRICES)
     is_summarised = summaries.has_batch(_current_expiry(warehouse))
     leaving = _expiring_partitions(warehouse) if is_summarised else []
-    raw = _summarised(warehouse.table(layout.SNAPSHOTS).scan().where(~in_any_of(leaving)))
+    raw = _summarised(table.scan().where(~table.in_any_of(leaving)))
     mean = F.sum("total_price_usd").cast("double") / F.sum("snapshot_count")
     return (
         raw.withColumn("stored_as", F.lit("raw"))
@@ -129,7 +129,7 @@ def _finish_expiry(warehouse: Warehouse) -> int:
     partitions = sorted(_expiring_partitions(warehouse), key=itemgetter("poll_date"))
     if not partitions:
         return 0
-    is_leaving = in_any_of(partitions)
+    is_leaving = table.in_any_of(partitions)
     warehouse.table(layout.EXPIRED_PRICES).append(_summarised(table.scan().where(is_leaving)), name)
     removed = table.read(is_leaving).count()
 

@@ -146,8 +146,8 @@ def _opened(content: bytes | str | None) -> IO[bytes]:
 def _whole_records(member: IO[bytes], block_bytes: int) -> Iterator[bytes]:
     """Blocks of valid UTF-8 that end where a record does.
 
-    A quote that is never closed makes the rest of the member one field. If that has several lines
-    it is read as empty, however long it is, and so it never has to be held.
+    A quote that is never closed makes the rest of the member one field. That is read as empty,
+    however long or short it is, and so it never has to be held.
     """
     rest = member.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while data := member.read(max(block_bytes, len(rest))):
@@ -157,18 +157,18 @@ def _whole_records(member: IO[bytes], block_bytes: int) -> Iterator[bytes]:
             yield text[:end]
         rest = text[end:]
         is_doubtful = len(rest) > _BLOCKS_HELD_ON_TRUST * block_bytes and not end
-        if is_doubtful and _runaway_quote(rest) is not None and _ends_unclosed(member, rest):
-            yield rest[: _runaway_quote(rest)] + b'""'
+        if is_doubtful and _open_quote(rest) is not None and _ends_unclosed(member, rest):
+            yield rest[: _open_quote(rest)] + b'""'
             return
     if rest.decode():
-        runaway = _runaway_quote(rest)
-        yield rest if runaway is None else rest[:runaway] + b'""'
+        opening = _open_quote(rest)
+        yield rest if opening is None else rest[:opening] + b'""'
 
 
-def _runaway_quote(text: bytes) -> int | None:
-    """Where a quote opens that is still open at the end of the text, more than a line later."""
+def _open_quote(text: bytes) -> int | None:
+    """Where a quote opens that is still open at the end of the text."""
     opening = _CLOSED_FIELDS.match(text, _WHOLE_RECORDS.match(text).end()).end()
-    return opening if re.search(rb"[\r\n][^\r\n]", text[opening:]) else None
+    return opening if opening < len(text) else None
 
 
 def _ends_unclosed(member: IO[bytes], held: bytes) -> bool:
@@ -200,8 +200,6 @@ def _split_off_headers(blocks: Iterator[bytes]) -> tuple[list[str], bytes]:
     for block in blocks:
         if text := block.lstrip(b"\r\n"):
             end = _CLOSED_FIELDS.match(text).end()
-            if text.startswith(b'"', end):
-                return _field_names(text + b'"'), b""
             return _field_names(text[:end]), text[end:]
     return [], b""
 

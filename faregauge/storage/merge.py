@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faregauge.primitives.joins import lookup, null_safe_join
 from faregauge.storage.scratch import materialized
-from faregauge.storage.table import PART, Table, in_any_of, is_one_of
+from faregauge.storage.table import PART, Table, is_one_of
 
 # Up to this many ids are handed to the scan. More would be found in nearly every row group.
 PUSHED_IDS = 2000
@@ -72,7 +72,7 @@ def upsert(
         vacated = table.partitions_holding(winners.select(F.inline("_vacated")))
         changed = table.in_new_files(winners.where(F.isnull(PART)))
         if vacated:
-            affected = table.scan().where(in_any_of(vacated))
+            affected = table.scan().where(table.in_any_of(vacated))
             kept = lookup(affected, winners.select(*key).distinct(), key, "left_anti")
             in_place = table.typed(winners.where(F.isnotnull(PART)))
             changed = changed.unionByName(in_place).unionByName(kept)

@@ -85,24 +85,14 @@ def sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def is_one_of(expression: str, values: Collection[object]) -> Column:
-    """Whether an SQL expression equals one of the values, as text; null matches null."""
-    literals = ", ".join(sql_text(value) for value in values if value is not None)
-    listed = F.expr(f"CAST({expression} AS string) IN ({literals})") if literals else F.lit(False)
+def is_one_of(expression: str, values: Collection[object], data_type: str = "string") -> Column:
+    """Whether an SQL expression of that type equals one of the values; null matches null."""
+    known = (f"CAST({sql_text(value)} AS {data_type})" for value in values if value is not None)
+    literals = ", ".join(known)
+    listed = F.expr(f"{expression} IN ({literals})") if literals else F.lit(False)
     return F.expr(f"{expression} IS NULL") | listed if None in values else listed
 
 
-def in_any_of(partitions: Sequence[PartitionValues]) -> Column:
-    """A filter, never null, that reads only the given partitions."""
-    wanted = F.lit(False)
-    for names in {tuple(partition) for partition in partitions}:
-        texts = ", ".join(f"coalesce(CAST({name} AS string), '')" for name in names)
-        alike = (values.values() for values in partitions if tuple(values) == names)
-        paths = ["/".join(value or "" for value in values) for values in alike]
-        wanted |= is_one_of(f"concat_ws('/', {texts})", paths)
-    return wanted
-
-
 class Table:
     """A stored table. Every write imposes the declared columns and returns its row count."""
 
@@ -153,7 +143,7 @@ class Table:
         for rewrite in self._unpublished_rewrites():
             emptied, filled = json.loads(rewrite.read(_PARTITIONS))
             staged = self._staged_rows(rewrite).select(*rows.columns)
-            rows = rows.where(~in_any_of([*emptied, *filled])).union(staged)
+            rows = rows.where(~self.in_any_of([*emptied, *filled])).union(staged)
         return rows
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -177,7 +167,20 @@ class Table:
 
     def in_partitions(self, values: Collection[object]) -> Column:
         """A filter that reads only the given top-level partitions."""
-        return is_one_of(self.spec.partitions[0].name, values)
+        partition = self.spec.partitions[0]
+        return is_one_of(partition.name, values, partition.data_type)
+
+    def in_any_of(self, partitions: Sequence[PartitionValues]) -> Column:
+        """A filter, never null, that reads only the given partitions of any level."""
+        wanted = F.lit(False)
+        for names in {tuple(partition) for partition in partitions}:
+            texts = ", ".join(f"coalesce(CAST({name} AS string), '')" for name in names)
+            alike = (values.values() for values in partitions if tuple(values) == names)
+            paths = ["/".join(value or "" for value in values) for values in alike]
+            wanted |= is_one_of(f"concat_ws('/', {texts})", paths)
+        # A metastore can apply this first part itself.
+        top_level = {values[self.spec.partitions[0].name] for values in partitions}
+        return self.in_partitions(top_level) & wanted
 
     def partitions_holding(self, rows: DataFrame) -> list[PartitionValues]:
         """The innermost partitions of rows that have their partition columns."""

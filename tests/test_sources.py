@@ -137,8 +137,9 @@ def test_an_unclosed_quote_has_the_same_outcome_whatever_follows_it(spark):
     assert found == [(2, 1), (2, 1), (2, 2), (2, 2), (3, 3)]
 
 
-def test_the_text_behind_an_unclosed_quote_is_never_held():
-    content = zipped({"f.csv": b'a,b\n1,2\n3,"' + b"endless\n" * (40 << 20)})
+@pytest.mark.parametrize("filling", [b"endless\n", b"one line"])
+def test_the_text_behind_an_unclosed_quote_is_never_held(filling):
+    content = zipped({"f.csv": b'a,b\n1,2\n3,"' + filling * (40 << 20)})
     batch = pa.record_batch({"archive": [1], "content": [content]})
     (blocks,) = cut_into_blocks([batch], 1 << 16, headers_only=False)
     assert blocks["block"].to_pylist() == [b"\n1,2\n", b'3,""']
