@@ -63,8 +63,9 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """
     marked = _with_spans(one_row_per_id(docs, "doc_id", "text"), search)
     cut = marked.withColumn("text", _without(F.col("doc.text"), F.col("spans")))
-    kept = cut.where((F.size("spans") == 0) | (F.col("text") != ""))
-    return kept.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
+    stays = (F.size("spans") == 0) | (F.col("text") != "")
+    # A filter would be pushed below the cutting, which would then run twice, in two processes.
+    return cut.select(F.inline(F.when(stays, F.array(F.col("doc").withField("text", cut["text"])))))
 
 
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:

@@ -101,6 +101,7 @@ def test_whole_copies_go_and_odd_rows_stay(spark):
     docs = table(spark, DOCUMENTS, rows)
     kept = drop_repeated_passages(docs)
     assert kept.columns == docs.columns
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
     assert values_of(kept, "doc_id", "text", "spans") == [
         (doc_id, rest, "extra") for doc_id, rest in [(1, text), (3, "tail"), (4, None), (5, "")]
     ]
