@@ -12,9 +12,6 @@ from faregauge.storage.warehouse import Warehouse
 from tests.support import awkward
 from tests.support.plans import PlanResults
 
-# Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,7 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         8,
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             TASK_ROWS_SETTING: "40",
