@@ -2,7 +2,8 @@
 
 The scorer learns from labelled documents which *cues*, words and beginnings of words, set toxic
 ones apart. A text is judged by its most telling words, so that a few insults are not drowned in
-a long text. A logistic fit turns their evidence into a probability.
+a long text, and by how densely its cues stand, since a long text has weak ones by chance. A
+logistic fit turns this evidence into a probability.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,12 +13,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.llm.common.arrays import run_bounds, scramble
+from faregauge.llm.common.arrays import scramble
 from faregauge.llm.common.logistic import SparseMatrix, fit_logistic, sigmoid
-from faregauge.llm.common.rows import drawn_by_lot
+from faregauge.llm.common.rows import drawn_by_lot, one_row_per_id
 from faregauge.llm.common.words import Words, text_chunks
 from faregauge.llm.deobfuscation import CharacterModel, fit_character_model
 from faregauge.storage.scratch import materialized
@@ -27,44 +29,77 @@ LEXICON_CUES = 100_000
 
 _STEM_BYTES = (4, 5, 6, 7)
 _IN_WORD = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
-# Each cue is taken to have been seen in this many more documents, toxic at the usual rate.
-_SMOOTHING_DOCS = 1
-_TELLING_WORDS = 2
+# Each cue is taken to have been seen this much more often, in texts toxic at the usual rate.
+_SMOOTHING_USES = 1
+# A cue is evidence once it is this much likelier in toxic texts, and this many of them have it.
+_LEAST_LIFT = 3
+_LEAST_TOXIC_DOCS = 2
+_TELLING_WORDS = 3
+# Density is taken over this many more words, so that a very short text is not judged by it alone.
+_SHRINKAGE_WORDS = 20
+# The most telling words count as if the text had this many distinct words at most.
+_PAGE_WORDS = 500
+_FEATURES = _TELLING_WORDS + 3
 _PENALTY = 0.01
+_CUE_COUNTS = "cue bigint, toxic bigint, clean bigint, toxic_docs bigint, most_clean bigint"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The ``cues``, how many ``toxic`` and ``clean`` examples had each, and the toxic share."""
+    """The ``cues``, their uses in ``toxic`` and ``clean`` examples, and the toxic ones with each.
+
+    Every distinct word of a text is one use of its cues. So a stem that comes with several endings
+    is learned from few examples, while a word that a text only repeats gains nothing.
+    """
 
     cues: pd.Index
     toxic: np.ndarray
     clean: np.ndarray
+    toxic_docs: np.ndarray
     toxic_share: float
 
-    def evidence(self, texts: Sequence[bytes], own_labels: np.ndarray | None = None) -> np.ndarray:
-        """Per text, the mean log-lift of the best cues of its most telling words.
+    def prior_log_odds(self) -> float:
+        return float(np.log(self.toxic_share / (1 - self.toxic_share)))
+
+    def features(self, texts: Sequence[bytes], own_labels: np.ndarray | None = None) -> np.ndarray:
+        """A row per text: its most telling words' evidence, its cue density, its brevity and 1.
 
         For the lexicon's own examples, ``own_labels`` takes each out of the counts again. They
         then look as unseen texts will.
         """
-        words = Words.of(texts, _IN_WORD)
-        text_of_word, by_word = words.texts(), np.zeros(len(words.starts))
+        words = _distinct_words(texts)
+        lifts, counts = self._lifts(words, own_labels), words.counts()
+
+        telling, text_of_word = np.flatnonzero(lifts > 1), words.texts()
+        telling = telling[np.lexsort((-lifts[telling], text_of_word[telling]))]
+        text = text_of_word[telling]
+        place = np.arange(len(text)) - np.searchsorted(text, text)
+        best, is_best = np.zeros((len(texts), _TELLING_WORDS)), place < _TELLING_WORDS
+        best[text[is_best], place[is_best]] = np.log(lifts[telling[is_best]])
+
+        page = np.minimum(counts, _PAGE_WORDS)
+        overall = words.totals(lifts - 1) / (counts + _SHRINKAGE_WORDS)
+        of_best = np.expm1(best).sum(axis=1) / (page + _SHRINKAGE_WORDS)
+        density = np.maximum(overall, of_best) * _SHRINKAGE_WORDS
+        brevity = np.log((_PAGE_WORDS + 1) / (page + 1))
+        return np.column_stack([best, np.log1p(density), brevity, np.ones(len(texts))])
+
+    def _lifts(self, words: Words, own_labels: np.ndarray | None) -> np.ndarray:
+        """For each word the lift of its best cue, or 1 if none is evidence."""
+        text_of_word, lifts = words.texts(), np.ones(len(words.starts))
         for word, cues in _cues(words):
             entry = self.cues.get_indexer(cues)
             word, entry = word[entry >= 0], entry[entry >= 0]
-            toxic, clean = self.toxic[entry], self.clean[entry]
+            toxic, clean, toxic_docs = self.toxic[entry], self.clean[entry], self.toxic_docs[entry]
             if own_labels is not None:
                 own = own_labels[text_of_word[word]]
-                toxic, clean = toxic - own, clean - (1 - own)
-            evidence = np.log(_lift(toxic, clean, self.toxic_share))
-            by_word[word] = np.maximum(by_word[word], evidence)
-
-        telling = np.flatnonzero(by_word)
-        telling = telling[np.lexsort((-by_word[telling], text_of_word[telling]))]
-        text = text_of_word[telling]
-        is_top = np.arange(len(text)) - np.searchsorted(text, text) < _TELLING_WORDS
-        return np.bincount(text[is_top], by_word[telling[is_top]], len(texts)) / _TELLING_WORDS
+                same, _ = pd.factorize(text_of_word[word] * len(self.cues) + entry)
+                uses = np.bincount(same)[same]
+                toxic, clean = toxic - own * uses, clean - (1 - own) * uses
+                toxic_docs = toxic_docs - own
+            lift = _lift(toxic, clean, self.toxic_share) * (toxic_docs >= _LEAST_TOXIC_DOCS)
+            lifts[word] = np.maximum(lifts[word], lift)
+        return lifts
 
 
 @dataclass(frozen=True)
@@ -73,12 +108,14 @@ class ToxicityModel:
 
     characters: CharacterModel
     lexicon: Lexicon
-    intercept: float
-    slope: float
+    weights: np.ndarray
 
     def score(self, restored: Sequence[bytes]) -> np.ndarray:
-        """The probability that each restored text is toxic."""
-        return sigmoid(self.intercept + self.slope * self.lexicon.evidence(restored))
+        """The probability that each restored text is toxic; without a cue, the prior at most."""
+        features = self.lexicon.features(restored)
+        evidence = (features * self.weights).sum(axis=1)
+        evidence = np.where(features[:, 0] > 0, evidence, np.minimum(evidence, 0))
+        return sigmoid(self.lexicon.prior_log_odds() + evidence)
 
 
 def fit_toxicity_model(
@@ -92,28 +129,28 @@ def fit_toxicity_model(
     The character model counts all documents. The scorer is fitted to those of at most
     ``sample_docs`` labelled ids, drawn by a hash, and keeps its ``lexicon_cues`` best cues.
     Labels with a null id or value are ignored, and an id with several is toxic if one says so.
-    Without toxic examples every score is near 0.
+    A repeated id gives its smallest text, and copies of a text are one example. Without toxic
+    examples every score is near 0. The examples should span the lengths of the corpus: a model of
+    a few short ones overrates long texts.
     """
     characters = fit_character_model(docs)
     known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("bigint")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = drawn_by_lot(known, known.count(), sample_docs, ["doc_id"])
     chosen = F.broadcast(drawn.orderBy("lot").limit(sample_docs))
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text")
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    restored = restore_texts(one_row_per_id(labelled, "doc_id", "text"), characters)
+    # Counted one by one, the copies of a toxic text would make cues of all its ordinary words.
+    distinct = restored.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
-    with materialized(restore_texts(labelled, characters), "examples") as examples:
+    with materialized(distinct, "examples") as examples:
         toxic, total = examples.agg(F.zeroifnull(F.sum("toxic")), F.count("*")).first()
         lexicon = _lexicon(examples, (toxic + 0.1) / (total + 1), lexicon_cues)
-        weigh = partial(_weigh_examples, lexicon=lexicon)
-        weighed = examples.mapInArrow(weigh, "toxic bigint, evidence double")
-        # Examples with the same evidence and label come back as one row with their count.
-        weighed = weighed.groupBy("toxic", "evidence").count().toArrow()
-    weighed = weighed.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
-    targets, evidence, counts = (column.to_numpy() for column in weighed.columns)
-    features = SparseMatrix.of(np.column_stack([np.ones(len(evidence)), evidence]))
-    prior = np.log(lexicon.toxic_share / (1 - lexicon.toxic_share))
-    shift, slope = fit_logistic(features, targets, prior, _PENALTY, counts)
-    return ToxicityModel(characters, lexicon, float(prior + shift), float(slope))
+        describe = partial(_describe_examples, lexicon=lexicon)
+        described = examples.mapInArrow(describe, "toxic bigint, features array<double>").toArrow()
+    features = pc.list_flatten(described["features"]).to_numpy().reshape(-1, _FEATURES)
+    weights = _fit_weights(features, described["toxic"].to_numpy(), lexicon.prior_log_odds())
+    return ToxicityModel(characters, lexicon, weights)
 
 
 def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
@@ -147,10 +184,34 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", toxicity("text").alias("score"))
 
 
+def _fit_weights(features: np.ndarray, labels: np.ndarray, prior: float) -> np.ndarray:
+    """Logistic weights of which only the last, the constant's, may be negative.
+
+    So neither sheer length nor the lack of a cue can make a text toxic, whatever the examples
+    happen to suggest. A feature whose weight comes out negative is left out of the next fit.
+    """
+    # Sorting makes the fit independent of the order in which the examples arrive.
+    rows, counts = np.unique(np.column_stack([features, labels]), axis=0, return_counts=True)
+    while True:
+        weights = fit_logistic(SparseMatrix.of(rows[:, :-1]), rows[:, -1], prior, _PENALTY, counts)
+        if weights[:-1].min() >= 0:
+            return weights
+        rows[:, weights[:-1].argmin()] = 0
+
+
 def _lift[Counts](toxic: Counts, clean: Counts, toxic_share: float) -> Counts:
-    """How much likelier a cue is in a toxic text, relative to a cue seen in just one such."""
-    ratio = (toxic / toxic_share + _SMOOTHING_DOCS) / (clean / (1 - toxic_share) + _SMOOTHING_DOCS)
-    return ratio / (1 + 1 / (toxic_share * _SMOOTHING_DOCS))
+    """How much likelier a cue is in a toxic text, in multiples of the least that is evidence."""
+    ratio = (toxic / toxic_share + _SMOOTHING_USES) / (clean / (1 - toxic_share) + _SMOOTHING_USES)
+    return ratio / _LEAST_LIFT
+
+
+def _distinct_words(texts: Sequence[bytes]) -> Words:
+    """The first occurrence of each word in each text."""
+    words = Words.of(texts, _IN_WORD)
+    in_its_text = words.hashes() ^ scramble(words.texts())
+    first = np.flatnonzero(~pd.Index(in_its_text).duplicated())
+    bounds = np.searchsorted(first, words.bounds)
+    return Words(words.data, words.starts[first], words.ends[first], bounds)
 
 
 def _cues(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -163,40 +224,45 @@ def _cues(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _lexicon(examples: DataFrame, toxic_share: float, size: int) -> Lexicon:
-    toxic, clean = F.col("toxic"), F.col("clean")
-    # A clean example that is taken out of the counts may see a cue as one clean example better.
-    lift = _lift(toxic, F.greatest(clean - 1, F.lit(0)), toxic_share)
+    # A clean example that is taken out of the counts sees a cue without its own uses of it.
+    lift = _lift(F.col("toxic"), F.col("clean") - F.col("most_clean"), toxic_share)
+    totals = ("toxic", "clean", "toxic_docs")
     best = (
-        examples.mapInArrow(_count_cues, "cue bigint, toxic bigint, clean bigint")
+        examples.mapInArrow(_count_cues, _CUE_COUNTS)
         .groupBy("cue")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic > 1) & (lift > 1))
+        .agg(*[F.sum(name).alias(name) for name in totals], F.max("most_clean").alias("most_clean"))
+        .where((F.col("toxic_docs") >= _LEAST_TOXIC_DOCS) & (lift > 1))
         .orderBy(lift.desc(), "cue")
         .limit(size)
         .toArrow()
     )
-    cues, toxic_counts, clean_counts = (column.to_numpy() for column in best.columns)
-    return Lexicon(pd.Index(cues), toxic_counts, clean_counts, toxic_share)
+    counts = (best[name].to_numpy() for name in totals)
+    return Lexicon(pd.Index(best["cue"].to_numpy()), *counts, toxic_share)
 
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):
-            words, labels = Words.of(texts, _IN_WORD), batch["toxic"][rows].to_numpy()
+            words, labels = _distinct_words(texts), batch["toxic"][rows].to_numpy()
             for word, cues in _cues(words):
                 numbers, distinct = pd.factorize(cues)
-                pairs = np.sort(numbers * len(texts) + words.texts()[word])
-                cue, text = np.divmod(pairs[run_bounds(pairs)[:-1]], len(texts))
-                toxic = np.bincount(cue[labels[text] == 1], minlength=len(distinct))
-                clean = np.bincount(cue[labels[text] == 0], minlength=len(distinct))
-                yield pa.record_batch({"cue": distinct, "toxic": toxic, "clean": clean})
-
-
-def _weigh_examples(
+                pairs = np.unique_counts(numbers * len(texts) + words.texts()[word])
+                cue, text = np.divmod(pairs.values, len(texts))
+                is_toxic, counts = labels[text], np.zeros((4, len(distinct)), np.int64)
+                toxic, clean, toxic_docs, most_clean = counts
+                np.add.at(toxic, cue, pairs.counts * is_toxic)
+                np.add.at(clean, cue, pairs.counts * (1 - is_toxic))
+                np.add.at(toxic_docs, cue, is_toxic)
+                np.maximum.at(most_clean, cue, pairs.counts * (1 - is_toxic))
+                names = ["cue", "toxic", "clean", "toxic_docs", "most_clean"]
+                yield pa.record_batch([distinct, *counts], names)
+
+
+def _describe_examples(
     batches: Iterable[pa.RecordBatch], lexicon: Lexicon
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):
             labels = batch["toxic"][rows].to_numpy()
-            evidence = lexicon.evidence(texts, labels)
-            yield pa.record_batch({"toxic": labels, "evidence": evidence})
+            features = lexicon.features(texts, labels)
+            yield pa.record_batch({"toxic": labels, "features": features.tolist()})

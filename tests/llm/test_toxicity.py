@@ -102,6 +102,30 @@ def test_without_examples_nothing_is_toxic(spark):
     assert values_of(toxicity_scores(documents(spark, ["idiot"]), model), "score")[0] < 0.3
 
 
+def test_a_crowd_of_copies_and_a_repeated_id_are_one_example(spark, texts):
+    def lexicon(rows):
+        docs = table(spark, DOCUMENTS, rows)
+        labels = docs.select("doc_id", (F.col("doc_id") % 5 == 0).alias("toxic"))
+        found = fit_toxicity_model(docs, labels).lexicon
+        return dict(zip(found.cues, zip(found.toxic, found.clean, found.toxic_docs)))
+
+    copies = [(1000 + 5 * number, texts[0]) for number in range(150)]
+    same_id = [(5, f"zo {text}") for text in texts[:50]]
+    assert lexicon([*enumerate(texts), *copies, *same_id]) == lexicon(enumerate(texts))
+
+
+def test_a_stem_is_learned_from_few_examples_and_found_with_a_new_ending(spark):
+    random = Random(18)
+    insults = [" ".join(f"wrexl{vowel}{last}" for vowel in "aeo") for last in "bdgkm"]
+    examples = [f"{prose(random, 80)} {insult}" for insult in insults]
+    examples += [prose(random, size) for size in (20, 80, 300, 1500) * 15]
+    docs = documents(spark, examples)
+    model = fit_toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") < 5).alias("toxic")))
+    unseen = [f"{prose(random, 80)} wrexlin wrexlus wrexlit", prose(random, 5000), ""]
+    toxic, *clean = model.score([text.lower().encode() for text in unseen])
+    assert toxic > 0.5 and max(clean) < 0.3
+
+
 def test_accuracy_on_the_held_out_labels_of_the_sample(spark):
     folder = sample_dir("sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in input_rows(folder, "labels")}
@@ -111,4 +135,4 @@ def test_accuracy_on_the_held_out_labels_of_the_sample(spark):
         assert row["predicted"] == (row["score"] >= 0.3)
     tested = [row for row in rows if row["held_out"] and row["doc_id"] in labels]
     truth, predicted = np.array([(labels[row["doc_id"]], row["predicted"]) for row in tested]).T
-    assert 2 * (truth @ predicted) / (truth.sum() + predicted.sum()) >= 0.85
+    assert 2 * (truth @ predicted) / (truth.sum() + predicted.sum()) >= 0.93
