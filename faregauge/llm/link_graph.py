@@ -3,25 +3,94 @@
 Trust is personalised PageRank: it flows from trusted hosts to those that they link to. Distrust
 flows against the links, from blocked hosts to those that link to them, since nobody can help being
 linked to. Everything here is built-in DataFrame functions.
+
+The links are shuffled only to be stored as short lists in a bucketed table. Each step of the walk
+then sends one number per list to that list's bucket, and the lists stay where they are.
 """
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.primitives.joins import salted_join
-from faregauge.storage.scratch import materialize, materialized
+from faregauge.primitives.joins import lookup
+from faregauge.primitives.skew import shuffle_partitions
+from faregauge.storage.scratch import materialize, materialized, scratch_folder
 
 DAMPING = 0.85
 TOLERANCE = 0.01
+LIST_LINKS = 256
 
 _NODE = ["trusting", "host"]
+_LIST = [*_NODE, "part"]
+# Spark allows no more buckets by default.
+_MAX_BUCKETS = 100_000
+
+
+@dataclass(frozen=True)
+class LinkGraph:
+    """Links in both directions, ``trusting`` along them and else against them.
+
+    ``lists`` has a host's ``targets`` and its ``degree``. The ``hubs`` have more links than fit
+    one list, so theirs are dealt to several ``parts``, each of which may lie in another bucket.
+    """
+
+    lists: DataFrame
+    hubs: DataFrame
+
+    def passed_on(self, wave: DataFrame, damping: float) -> DataFrame:
+        """What each host receives if those of ``(trusting, host, mass)`` share out ``damping``."""
+        part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+        offers = lookup(wave, self.hubs, _NODE).select(*wave.columns, part.alias("part"))
+        share = (F.col("mass") * damping / F.col("degree")).alias("mass")
+        return (
+            self.lists.join(offers.hint("merge"), _LIST)
+            .select("trusting", F.explode("targets").alias("host"), share)
+            .groupBy(*_NODE)
+            .agg(F.sum("mass").alias("mass"))
+        )
+
+
+@contextmanager
+def link_graph(edges: DataFrame, list_links: int = LIST_LINKS) -> Iterator[LinkGraph]:
+    """The distinct edges ``(host, target)`` between different hosts, stored for a block."""
+    spark, name = edges.sparkSession, f"faregauge_links_{uuid4().hex}"
+    buckets = min(shuffle_partitions(edges), _MAX_BUCKETS)
+    links = edges.select("host", "target").where(F.col("host") != F.col("target")).distinct()
+    both_ways = F.array(_step(True, "host", "target"), _step(False, "target", "host"))
+    with materialized(links, "links") as stored:
+        steps = stored.select(F.inline(both_ways))
+        degrees = steps.groupBy(*_NODE).agg(F.count("*").alias("degree"))
+        hubs = degrees.withColumn("parts", F.ceil(F.col("degree") / list_links)).where("parts > 1")
+        hubs = materialize(hubs, "hubs")
+        lists = (
+            lookup(steps, hubs, _NODE)
+            .withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("target"), "parts")))
+            .repartition(buckets, *_LIST)
+            .groupBy(*_LIST)
+            .agg(
+                F.coalesce(F.max("degree"), F.count("*")).alias("degree"),
+                F.collect_list("target").alias("targets"),
+            )
+        )
+        writer = lists.write.bucketBy(buckets, *_LIST).sortBy(*_LIST)
+        writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark, 'link-lists')}/lists")
+    try:
+        yield LinkGraph(spark.table(name), hubs)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def host_reputation(
-    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+    edges: DataFrame,
+    seeds: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    list_links: int = LIST_LINKS,
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that either reaches.
 
@@ -31,31 +100,21 @@ def host_reputation(
     walk ends when the share ``tolerance`` or less of the units is still under way.
 
     Repeated edges and seeds count once. Those with a null, and links of a host to itself, do not.
+    ``list_links`` sizes the stored lists and changes no result.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The walk ends only with a damping below 1 and a tolerance above 0")
-    links = edges.select("host", "target").where(F.col("host") != F.col("target")).distinct()
-    both_ways = F.array(_step(True, "host", "target"), _step(False, "target", "host"))
     starts = seeds.select(F.col("trusted").alias("trusting"), "host").dropna().distinct()
 
-    with ExitStack() as scratch:
+    with link_graph(edges, list_links) as graph, ExitStack() as scratch:
 
         def stored(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(materialized(rows, "link-walk"))
 
-        steps = stored(links.select(F.inline(both_ways)))
-        shares = steps.groupBy(*_NODE).agg((damping / F.count("*")).alias("share"))
-        steps = stored(salted_join(steps, shares, _NODE, "inner"))
-
         waves = [stored(starts.withColumn("mass", F.lit(1.0)))]
         at_start = under_way = _mass_by_kind(waves[0])
         while any(mass > tolerance * at_start[kind] for kind, mass in under_way.items()):
-            passed_on = (
-                salted_join(steps, waves[-1], _NODE, "inner")
-                .groupBy("trusting", F.col("target").alias("host"))
-                .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-            )
-            waves.append(stored(passed_on))
+            waves.append(stored(graph.passed_on(waves[-1], damping)))
             under_way = _mass_by_kind(waves[-1])
 
         kept = F.col("mass") * (1 - damping)

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from faregauge.llm import queries
-from faregauge.llm.link_graph import host_reputation
+from faregauge.llm.link_graph import LIST_LINKS, host_reputation, link_graph
 from faregauge.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, host_links, seed_hosts
+from faregauge.storage.scratch import materialize
 from tests.llm.corpus import PAGES, sample_dir, table
 from tests.support.compare import input_rows, rows_of, values_of
 
@@ -22,7 +23,9 @@ def page(page_id, host, *targets):
     return page_id, f"http://{host}/", "".join(f'<a href="//{to}/x">x</a>' for to in targets)
 
 
-def test_trust_flows_along_links_and_distrust_against_them(spark):
+@pytest.mark.parametrize(("session", "list_links"), [("spark", LIST_LINKS), ("shuffling_spark", 4)])
+def test_trust_flows_along_links_and_distrust_against_them(request, session, list_links):
+    spark = request.getfixturevalue(session)
     random = Random(14)
     edges = [(random.randrange(150), random.randrange(150)) for _ in range(200)]
     edges += [(host, 0) for host in range(100)] * 2
@@ -30,7 +33,8 @@ def test_trust_flows_along_links_and_distrust_against_them(spark):
     frame = spark.createDataFrame(pa.table(list(zip(*names)), ["host", "target"]))
 
     seeds = seeds_of(spark, h1=True, h2=True, h0=False)
-    found = {row["host"]: row for row in rows_of(host_reputation(frame, seeds, 0.4, 1e-3))}
+    reputation = host_reputation(frame, seeds, 0.4, 1e-3, list_links)
+    found = {row["host"]: row for row in rows_of(reputation)}
 
     linked = np.zeros((150, 150))
     linked[tuple(zip(*edges))] = 1
@@ -42,6 +46,19 @@ def test_trust_flows_along_links_and_distrust_against_them(spark):
         assert scores == pytest.approx(exact, abs=1e-3)
 
 
+def test_a_hub_is_split_and_a_step_leaves_the_links_where_they_are(spark):
+    edges = spark.range(2000).selectExpr("'hub' AS host", "concat('h', id) AS target")
+    wave = spark.range(1).selectExpr("true AS trusting", "'hub' AS host", "4000D AS mass")
+    with link_graph(edges, list_links=50) as graph:
+        assert max(len(row["targets"]) for row in rows_of(graph.lists)) < 100
+        step = graph.passed_on(materialize(wave, "wave"), 0.5)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        above_the_links = plan[plan.index("SortMergeJoin") : plan.index("Bucketed: true")]
+        assert "Exchange" not in above_the_links
+        assert values_of(step, "mass") == [1] * 2000
+    assert spark.sql("SHOW TABLES LIKE 'faregauge_links_*'").isEmpty()
+
+
 def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_vouched_for(spark):
     pages = [
         page(0, "good", "vouched", "bad"),
