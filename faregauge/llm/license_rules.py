@@ -15,12 +15,19 @@ LEGAL_WORDS = (
     "redistribut",
     "warrant",
     "liable",
+    "misrepresented",
+    "advertising materials",
+    "be reproduced",
+    "prohibited",
     "domain",
     "commons",
     "cc by",
     "cc-by",
     "cc0",
     "gpl",
+    "gfdl",
+    "eupl",
+    "odbl",
     "vorbehalten",
     "réservés",
     "reservados",
@@ -49,6 +56,8 @@ SENTENCES = {
     "copyright": r"^copyright\b|\bcopyright (?:c )?\d{4}",
     "rights_reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés"
     "|todos los derechos reservados",
+    "no_reproduction": r"\bno part of this \w+ may be reproduced",
+    "no_copying": r"\bunauthori[sz]ed (?:copying|reproduction)(?: \w+){0,12} prohibited",
     "mit_named": _grant(r"\bmit license|(?:\bunder(?: the)?|\bidentifier|^license|\bor) mit\b"),
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
@@ -58,7 +67,16 @@ SENTENCES = {
     "bsd_permission": "redistribution and use in source and binary forms with or without modif",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "to endorse or promote products derived from this software without",
+    "zlib_named": _grant(r"\bzlib license|\bidentifier zlib\b"),
+    "zlib_permission": "permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "zlib_altered": "altered source versions must be plainly marked as such",
+    "boost_named": _grant(r"\bboost software license|\bbsl 1 0\b"),
+    "boost_permission": "granted free of charge to any person or organization obtaining a copy",
+    "boost_notice": "the copyright notices in the software and this entire statement",
+    "artistic_named": _grant(r"\bartistic (?:license|[12] 0)\b"),
     "as_is": "software is provided (?:by .*)?as is",
     "no_liability": "in no event shall .* be liable",
     "apache_named": _grant(r"\bapache(?: software)?(?: license| 2\b)"),
@@ -67,6 +85,14 @@ SENTENCES = {
     "apache_as_is": "software distributed under the license is distributed on an as is basis",
     "apache_terms": "see the license for the specific language governing permissions",
     "mpl_named": _grant(r"\bmozilla public license|\bmpl\b"),
+    "epl_named": _grant(r"\beclipse public license|\bepl [12] 0\b"),
+    "cddl_named": _grant(r"\bcommon development and distribution license|\bcddl\b"),
+    "eupl_named": _grant(r"\beuropean union public license|\beupl\b"),
+    "ofl_named": _grant(r"\bopen font license|\bofl 1 1\b"),
+    "odbl_named": _grant(r"\bopen database license|\bodbl\b"),
+    "odc_by_named": _grant(r"\bopen data commons attribution license|\bodc by\b"),
+    "ogl_named": _grant(r"\bopen government license"),
+    "gfdl_named": _grant(r"\bgnu free documentation license|\bgfdl\b"),
     "agpl_named": _grant(r"\baffero general public license|\bagpl"),
     "lgpl_named": _grant(r"\b(?:lesser|library) general public license|\blgpl"),
     "gpl_named": _grant(_GPL),
@@ -108,6 +134,11 @@ class Rule(NamedTuple):
 
 # The first rule that matches takes its sentences away from all later ones.
 RULES = (
+    Rule(
+        "BSD-4-Clause",
+        "permissive",
+        "bsd_permission bsd_source bsd_binary bsd_advertising bsd_endorsement",
+    ),
     Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary"),
     Rule("BSD", "permissive", "bsd_named"),
@@ -115,9 +146,22 @@ RULES = (
     Rule("MIT", "permissive", "mit_named"),
     Rule("ISC", "permissive", "isc_permission as_is"),
     Rule("ISC", "permissive", "isc_named"),
+    Rule("Zlib", "permissive", "zlib_permission zlib_origin zlib_altered"),
+    Rule("Zlib", "permissive", "zlib_named"),
+    Rule("BSL-1.0", "permissive", "boost_permission boost_notice"),
+    Rule("BSL-1.0", "permissive", "boost_named"),
+    Rule("Artistic", "permissive", "artistic_named"),
+    Rule("ODC-By", "permissive", "odc_by_named"),
+    Rule("OGL", "permissive", "ogl_named"),
     Rule("Apache-2.0", "permissive", "apache_named"),
     Rule("Apache-2.0", "permissive", "apache_compliance apache_copy? apache_as_is apache_terms"),
     Rule("MPL-2.0", "copyleft", "mpl_named"),
+    Rule("EPL", "copyleft", "epl_named"),
+    Rule("CDDL", "copyleft", "cddl_named"),
+    Rule("EUPL", "copyleft", "eupl_named"),
+    Rule("OFL", "copyleft", "ofl_named"),
+    Rule("ODbL", "copyleft", "odbl_named"),
+    Rule("GFDL", "copyleft", "gfdl_named"),
     Rule("AGPL-3.0", "copyleft", "agpl_named"),
     Rule("LGPL", "copyleft", "lgpl_named"),
     Rule("GPL-3.0-or-later", "copyleft", "gpl_named gpl_version_3 gpl_or_later"),
@@ -137,4 +181,6 @@ RULES = (
     # Many open licences are headed by a copyright line that reserves all rights.
     Rule(None, None, "copyright rights_reserved"),
     Rule("All-Rights-Reserved", "proprietary", "rights_reserved"),
+    Rule("All-Rights-Reserved", "proprietary", "no_reproduction"),
+    Rule("All-Rights-Reserved", "proprietary", "no_copying"),
 )

@@ -15,6 +15,16 @@ BSD_SOURCE = "1. Redistributions of source code must retain the above copyright
 BSD_BINARY = "2. Redistributions in binary form must reproduce the above copyright notice."
 BSD_NAMES = """3. Neither the name of Example nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
+BSD_CLAUSES = f"{BSD_GRANT} {BSD_SOURCE} {BSD_BINARY}"
+BSD_ADVERTISING = """3. All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by Example."""
+ZLIB = (
+    "Permission is granted to anyone to use this software for any purpose, on these terms:",
+    "1. The origin of this software must not be misrepresented.",
+    "2. Altered source versions must be plainly marked as such, and must not be misrepresented.",
+)
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a
+copy of the software. The copyright notices in the Software and this entire statement must stay."""
 MIT_GRANT = "# Permission is hereby granted, free of charge,\n# to any person obtaining a copy."
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in copies."
 GPL_GRANT = """This program is free software; you can redistribute it and/or modify it under the
@@ -33,6 +43,19 @@ CASES = [
     (f"{HEADER} {BSD_GRANT} {BSD_SOURCE} {BSD_BINARY} {BSD_NAMES}", ["BSD-3-Clause"], "permissive"),
     (f"{BSD_GRANT}\n{BSD_SOURCE}\n{BSD_BINARY}", ["BSD-2-Clause"], "permissive"),
     (f"{BSD_GRANT} {BSD_BINARY} {BSD_SOURCE}", [], "unknown"),
+    (f"{BSD_CLAUSES} {BSD_ADVERTISING} {BSD_NAMES}", ["BSD-4-Clause"], "permissive"),
+    (" ".join(ZLIB), ["Zlib"], "permissive"),
+    (" ".join(reversed(ZLIB)), [], "unknown"),
+    (BOOST, ["BSL-1.0"], "permissive"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("SPDX-License-Identifier: EPL-2.0 OR CDDL-1.1", ["CDDL", "EPL"], "copyleft"),
+    ("SPDX-License-Identifier: Artistic-2.0 OR OFL-1.1", ["Artistic", "OFL"], "copyleft"),
+    ("Text is under the GFDL. Map data is available under the ODbL.", ["GFDL", "ODbL"], "copyleft"),
+    ("Licensed under the EUPL. Tables are licensed under ODC-By.", ["EUPL", "ODC-By"], "copyleft"),
+    ("Content is available under the Open Government Licence v3.0.", ["OGL"], "permissive"),
+    ("No part of this book may be reproduced in any form.", ["All-Rights-Reserved"], "proprietary"),
+    ("Unauthorised copying of this file is prohibited.", ["All-Rights-Reserved"], "proprietary"),
+    ("They acknowledged that the unauthorised study was never reproduced.", [], "none"),
     (f"{MIT_GRANT} Some other words. {MIT_NOTICE}", ["MIT"], "permissive"),
     (f"{MIT_NOTICE}\n{MIT_GRANT}", [], "unknown"),
     (GPL_GRANT, ["GPL-2.0-or-later"], "copyleft"),
