@@ -1,13 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir WORK_DIR]
+
+With a work folder, a run that was stopped goes on after its last finished stage.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All
 but the last return the columns that they were given, with ``n_chars`` following the text. Nulls,
 repeated rows and empty tables are treated as the stage's operator describes.
 """
 
-import sys
+import logging
+from argparse import ArgumentParser
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +22,14 @@ from faregauge.llm.queries import packed_pieces, read_table, source_weights
 from faregauge.llm.simhash import drop_near_duplicates
 from faregauge.llm.substring_dedup import drop_repeated_passages
 from faregauge.session import cluster_session
+from faregauge.storage.folders import Folder
 from faregauge.storage.scratch import materialize
 
+log = logging.getLogger("faregauge.corpus")
+
+_INPUT_FILE = "input"
+_DONE = ".done"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, among them those without words."""
@@ -63,6 +73,47 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but the results stay in ``work_dir`` and finished stages are not repeated.
+
+    Every attempt at a stage writes a folder of its own, which counts once a marker stands beside
+    it. Nothing is overwritten or removed. A work folder serves one input, which must not change.
+    """
+    work, origin = Folder(spark, work_dir), Folder(spark, data_dir).path
+    if not work.has(STAGES[0][0]):
+        work.write(_INPUT_FILE, origin)
+    elif (recorded := work.read(_INPUT_FILE)) != origin:
+        raise ValueError(f"{work_dir} holds the stages of {recorded}, not of {origin}")
+
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        attempts = Folder(spark, f"{work.path}/{name}")
+        marker = next((entry for entry in attempts.names() if entry.endswith(_DONE)), None)
+        attempt = marker.removesuffix(_DONE) if marker else uuid4().hex
+        if not marker:
+            stage(spark, docs, data_dir).write.parquet(f"{attempts.path}/{attempt}")
+            attempts.write(attempt + _DONE)
+        docs = spark.read.parquet(f"{attempts.path}/{attempt}")
+        log.info("%s %s: %d rows", name, "was finished before" if marker else "ran", docs.count())
+    return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="keep the stages here, and skip those that are finished")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    spark = cluster_session()
+    if args.work_dir:
+        pieces = resume(spark, args.data_dir, args.work_dir)
+    else:
+        pieces = run(spark, args.data_dir)
+    pieces.write.parquet(args.output_dir)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
@@ -70,6 +121,4 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 if __name__ == "__main__":
-    if len(sys.argv) != 3:
-        sys.exit(__doc__)
-    run(cluster_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    main()

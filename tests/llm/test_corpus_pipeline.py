@@ -13,7 +13,7 @@ from faregauge.llm.queries import TOKENIZER_FILE
 from faregauge.llm.tokens import unpack_ids
 from faregauge.storage.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, prose, table
-from tests.support.compare import rows_of
+from tests.support.compare import rows_of, values_of
 
 
 def counted(spark, rows):
@@ -73,3 +73,30 @@ def test_a_run_without_documents_gives_no_pieces(spark, tmp_path):
     counted(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.isEmpty() and {"sequence_id", "offset", "ids"} <= set(pieces.columns)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def drop_first(spark, docs, data_dir):
+        started.append("drop_first")
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, data_dir):
+        started.append("fail_once")
+        is_sound = F.lit(started.count("fail_once") > 1) | (F.col("doc_id") < 9)
+        return docs.where(F.isnull(F.assert_true(is_sound, "stopped")))
+
+    stages = [("drop_first", drop_first), ("fail_once", fail_once)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    rows = [(doc_id, "text") for doc_id in range(10)]
+    counted(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    folders = str(tmp_path), str(tmp_path / "work")
+
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.resume(spark, *folders)
+    for _ in range(2):
+        assert values_of(corpus_pipeline.resume(spark, *folders), "doc_id") == list(range(1, 10))
+    assert started == ["drop_first", "fail_once", "fail_once"]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.resume(spark, str(tmp_path / "other"), folders[1])
