@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from faregauge.functions.parsing import parse_number, parse_whole_number
 from faregauge.primitives.joins import lookup
 from faregauge.schemas import RAW_FARES
 from faregauge.sources import zipped_csv
+from faregauge.storage.folders import modified_millis
 from faregauge.storage.scratch import materialize
 
 # The CSV headers under which the releases have published each column, best first.
@@ -68,18 +70,20 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     Executors stream the files through PyArrow's file systems, so they may be of any size. The
     release comes from a name like ``sample_2025_1.zip``, and is null for other names. A file's id
     is its modification time in milliseconds followed by 20 bits of a hash of its path, so that a
-    later download has a greater id. Spark does not list a file while it is still empty.
+    later download has a greater id. An empty file is listed too, and fails as unreadable.
     """
     reader = spark.read.options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
     name = F.substring_index("path", "/", -1)
     path_hash = F.pmod(F.xxhash64("path"), F.lit(1 << 20))
-    return reader.load(folder, "binaryFile").select(
+    listing = reader.load(folder, "binaryFile")
+    filled = listing.select("path", "modificationTime", F.col("_metadata.file_path").alias("uri"))
+    return filled.unionByName(_empty_files(filled)).select(
         (F.shiftleft(F.unix_millis("modificationTime"), 20) + path_hash).alias("archive_id"),
         name.alias("file_name"),
         F.regexp_extract(name, _RELEASE_IN_NAME, 1).try_cast("bigint").alias("release_year"),
         F.regexp_extract(name, _RELEASE_IN_NAME, 2).try_cast("bigint").alias("release_quarter"),
         F.col("modificationTime").alias("landed_at"),
-        F.col("_metadata.file_path").alias("zip_path"),
+        F.col("uri").alias("zip_path"),
     )
 
 
@@ -151,6 +155,25 @@ def audit_headers(archives: DataFrame) -> DataFrame:
     )
 
 
+def _empty_files(filled: DataFrame) -> DataFrame:
+    """The files that a scan lists but gives no row for, since they have no bytes.
+
+    Only paths are compared here, all of which Spark's own listing holds in one place anyway.
+    """
+    spark = filled.sparkSession
+    scanned = {_location(uri) for (uri,) in filled.select("uri").collect()}
+    skipped = [uri for uri in filled.inputFiles() if _location(uri) not in scanned]
+    rows = [(unquote(uri), modified_millis(spark, uri), uri) for uri in skipped]
+    files = spark.createDataFrame(rows, "path string, millis bigint, uri string")
+    return files.select("path", F.timestamp_millis("millis").alias("modificationTime"), "uri")
+
+
+def _location(uri: str) -> tuple[str, str]:
+    """A file's authority and path, which are the same however its URI is spelt."""
+    parts = urlsplit(uri)
+    return parts.netloc, unquote(parts.path)
+
+
 def _present(accepted: tuple[str, ...]) -> Column:
     """The accepted headers that an archive has, best first."""
     return F.filter(F.lit(list(accepted)), lambda header: F.array_contains("headers", header))

@@ -5,6 +5,13 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def modified_millis(spark: SparkSession, uri: str) -> int:
+    """When the file at a percent-encoded URI was last written, in milliseconds since 1970."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 class Folder:
     """A folder that need not exist yet, reached through Hadoop's file system client."""
 

@@ -125,6 +125,21 @@ def test_every_zip_file_gets_a_manifest_row_whatever_its_time_or_name(spark, war
     ]
 
 
+def test_an_empty_download_is_reported_and_loads_once_it_is_repeated(spark, warehouse, tmp_path):
+    folder = tmp_path / "100% café"
+    folder.mkdir()
+    download = folder / "a b_2025_2.zip"
+    for content, modified in [(b"", 1000), (b"", 1000), (fares_zip(5), 2000)]:
+        download.write_bytes(content)
+        os.utime(download, (modified, modified))
+        load_new_files(warehouse, read_archive_files(spark, str(folder)))
+    manifest = warehouse.table(layout.FARE_MANIFEST).read()
+    assert values_of(manifest, "rows_loaded", "file_name", "error_kind") == [
+        (0, download.name, "unreadable"),
+        (1, download.name, None),
+    ]
+
+
 def test_an_unclosed_quote_has_the_same_outcome_whatever_follows_it(spark):
     record = "2025,2,AAA,BBB,7,Q0,99,1,80"
     tails = ['\n""x""' * lines for lines in (1, 20_000)]
