@@ -11,9 +11,9 @@ from typing import NamedTuple
 Match = tuple[int, int]
 
 # Shorter runs of equal words between or beside the seeds are mostly chance.
-_SHORTEST_BLOCK = 3
+SHORTEST_BLOCK = 3
 # A word that differs costs as much as this many equal ones gain.
-_EDIT_COST = 2
+EDIT_COST = 2
 
 
 class Block(NamedTuple):
@@ -140,10 +140,10 @@ def _joined(aligned: Sequence[Block], max_gap: int) -> list[Passage]:
         while joined:
             earlier, source_end, earlier_score = joined[-1]
             gap = _distance((earlier.end, source_end), (passage.start, passage.source_start))
-            if gap > max_gap or _EDIT_COST * gap >= min(score, earlier_score):
+            if gap > max_gap or EDIT_COST * gap >= min(score, earlier_score):
                 break
             passage = earlier._replace(end=passage.end, matched=earlier.matched + passage.matched)
-            score += earlier_score - _EDIT_COST * gap
+            score += earlier_score - EDIT_COST * gap
             joined.pop()
         joined.append((passage, source_start + size, score))
     return [passage for passage, _, _ in joined]
@@ -155,9 +155,9 @@ def _distance(match: Match, later: Match) -> int:
 
 def _common_runs(text: Sequence[int], source: Sequence[int]) -> list[Block]:
     def shortest_runs(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
-        return zip(*(words[shift:] for shift in range(_SHORTEST_BLOCK)))
+        return zip(*(words[shift:] for shift in range(SHORTEST_BLOCK)))
 
     if set(shortest_runs(text)).isdisjoint(shortest_runs(source)):
         return []
     runs = SequenceMatcher(None, text, source, autojunk=False).get_matching_blocks()
-    return [Block(*run) for run in runs if run.size >= _SHORTEST_BLOCK]
+    return [Block(*run) for run in runs if run.size >= SHORTEST_BLOCK]

@@ -80,7 +80,7 @@ def pick_seeds(batches: Batches, search: PassageSearch) -> Iterator[pa.RecordBat
         windows = (counts - search.seed_words - search.window + 2) * (counts >= search.min_words)
         if not windows.any():
             continue
-        kmers = _stretch_hashes(words.hashes(), search.seed_words)
+        kmers = stretch_hashes(words.hashes(), search.seed_words)
         firsts = ranges(words.bounds[:-1], windows)
         views = np.array_split(sliding_window_view(kmers, search.window), search.window)
         chosen = firsts + np.concatenate([view.argmin(axis=1) for view in views])[firsts]
@@ -151,13 +151,15 @@ def chain_matches(batches: Batches, search: PassageSearch) -> Iterator[pa.Record
         )
 
 
-def cut_into_pages(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The word codes of ``(doc_id, text)``, as :data:`PAGES`."""
+def cut_into_pages(batches: Batches, margin: int = 0) -> Iterator[pa.RecordBatch]:
+    """The word codes of ``(doc_id, text)``, as :data:`PAGES` with ``margin`` more on each side."""
     for ids, words in _words(batches):
         pages = -(-words.counts() // PAGE_WORDS)
         text, page = owners(pages), ranges(0, pages)
-        bounds = np.append(words.bounds[text] + page * PAGE_WORDS, words.bounds[-1])
-        codes = binary_array(bounds * WORD_CODE.itemsize, words.hashes().astype(WORD_CODE))
+        first = np.maximum(page * PAGE_WORDS - margin, 0)
+        sizes = np.minimum((page + 1) * PAGE_WORDS + margin, words.counts()[text]) - first
+        codes = words.hashes().astype(WORD_CODE)[ranges(words.bounds[text] + first, sizes)]
+        codes = binary_array(bounds_of(sizes) * WORD_CODE.itemsize, codes)
         yield pa.record_batch([ids[text], page, codes.cast("binary")], ["text_id", "page", "codes"])
 
 
@@ -195,7 +197,7 @@ def _align_chain(
         unexplained[first : end if stutters else min(block.start, end)] = True
         unexplained[max(first, block.start + block.size - search.min_words + 1) : end] = True
     starts = np.flatnonzero(unexplained).astype(np.int32)
-    hashes = _stretch_hashes(codes, search.min_words)[starts] if len(starts) else []
+    hashes = stretch_hashes(codes, search.min_words)[starts] if len(starts) else []
 
     anchors = list(dict.fromkeys(blocks)) if chain["doc_id"] != chain["source_id"] else []
     found = chaining.passages(text, source, anchors, search.min_words, search.max_gap)
@@ -211,7 +213,7 @@ def _codes(pages: list[dict], is_source: bool) -> np.ndarray:
     return np.frombuffer(b"".join(of_that_side), WORD_CODE)
 
 
-def _stretch_hashes(words: np.ndarray, size: int) -> np.ndarray:
+def stretch_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` words from each position that has as many left."""
     if len(words) < size:
         return np.empty(0, np.int64)

@@ -9,14 +9,18 @@
 4. The first occurrence of a seed may lie in a text that has only a fragment of the passage. So
    wherever an alignment leaves a stretch of full length unexplained, that stretch is compared
    with all other such by its hash. This makes the search complete for exact repeats.
+5. Each occurrence of a seed that still lies in no passage is then compared with all earlier
+   holders of that seed, until one has a passage around it. So fragments hide no edited repeat.
 """
 
+from contextlib import ExitStack
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregauge.llm import passage_sources
 from faregauge.llm import passage_steps as steps
 from faregauge.llm.common.rows import one_row_per_id
 from faregauge.llm.common.words import excerpts
@@ -25,6 +29,8 @@ from faregauge.primitives.joins import salted_join
 from faregauge.primitives.skew import shuffle_partitions
 from faregauge.storage.scratch import materialize, materialized
 
+_SPANS = "array<struct<start: int, end: int>>"
+
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages of ``(doc_id, text)`` that a document with a smaller id has too.
@@ -71,21 +77,84 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     picked = texts.mapInArrow(partial(steps.pick_seeds, search=search), steps.SEEDS)
-    with materialized(picked, "seeds") as seeds:
-        # The counts are given, since these steps work far more than their sizes let Spark expect.
-        matches = _matches(seeds).repartition(shuffle_partitions(docs), "doc_id")
-        chains = matches.sortWithinPartitions("doc_id", "position").mapInArrow(
-            partial(steps.chain_matches, search=search), steps.CHAINS
-        )
-        chains = materialize(chains, "chains")
+    with ExitStack() as scratch:
+        with materialized(picked, "seeds") as seeds:
+            matches = scratch.enter_context(materialized(_matches(seeds), "matches"))
+        found = materialize(_from_first_holders(matches, texts, search), "passages")
+        return found.unionByName(_from_any_holder(matches, found, texts, search))
+
+
+def _from_first_holders(matches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages shared with the first holder of one of their seeds, and all exact ones."""
+    # The counts are given, since these steps work far more than their sizes let Spark expect.
+    by_doc = matches.drop("seed", "holders").repartition(shuffle_partitions(texts), "doc_id")
+    chained = by_doc.sortWithinPartitions("doc_id", "position").mapInArrow(
+        partial(steps.chain_matches, search=search), steps.CHAINS
+    )
     align = partial(steps.align_chains, search=search)
-    findings = _with_words(chains, texts).mapInArrow(align, steps.FINDINGS)
-    findings = materialize(findings, "alignments")
+    with materialized(chained, "chains") as chains:
+        findings = _with_words(chains, texts).mapInArrow(align, steps.FINDINGS)
+        findings = materialize(findings, "alignments")
     aligned = findings.select("doc_id", "source_id", F.inline("passages"))
     columns = ["doc_id", "start", "end", "source_id", "matched"]
     return aligned.select(columns).unionByName(_equal_stretches(findings, search).select(columns))
 
 
+def _from_any_holder(
+    matches: DataFrame, found: DataFrame, texts: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The passages around the seeds that lie outside those ``found``, whoever their source is.
+
+    A holder whose own words are a repeat is still a source: it may be the first to join fragments.
+    """
+    position = F.col("position")
+    end = position + F.col("reach") + search.seed_words
+    inside = F.exists("spans", lambda span: (span["start"] <= position) & (end <= span["end"]))
+    is_open = (F.col("doc_id") != F.col("source_id")) & ~F.coalesce(inside, F.lit(False))
+    # The second of two occurrences has met the first already.
+    marked = matches.where("holders > 2").join(_merged(found), "doc_id", "left")
+    marked = marked.select("seed", "holders", "doc_id", "position", is_open.alias("is_open"))
+    with ExitStack() as scratch:
+        marked = scratch.enter_context(materialized(marked, "holders"))
+        asked = marked.where("is_open").groupBy("seed").agg(F.count("*").alias("askers"))
+        holders = salted_join(marked, asked, ["seed"], "inner")
+        holders = scratch.enter_context(materialized(holders, "holders"))
+        tiles = (
+            _in_tiles(_with_flanks(holders, texts, search.flank()))
+            .repartition(shuffle_partitions(texts), "seed", "tile")
+            .sortWithinPartitions("seed", "tile", "doc_id", "position")
+        )
+        align = partial(passage_sources.align_holders, search=search)
+        return materialize(tiles.mapInArrow(align, passage_sources.PASSAGES).distinct(), "passages")
+
+
+def _with_flanks(holders: DataFrame, texts: DataFrame, flank: int) -> DataFrame:
+    """Add the ``codes`` of the words around each ``position``, which begin at word ``first``."""
+    position, size, width = F.col("position"), steps.PAGE_WORDS, steps.WORD_CODE.itemsize
+    pages = texts.mapInArrow(partial(steps.cut_into_pages, margin=flank), steps.PAGES)
+    pages = pages.withColumnRenamed("text_id", "doc_id")
+    wanted = holders.withColumn("page", F.expr(f"position div {size}"))
+    first = F.greatest(position - flank, F.lit(0))
+    skipped = first - F.greatest(F.col("page") * size - flank, F.lit(0))
+    codes = F.substring("codes", skipped * width + 1, (position + flank - first) * width)
+    fetched = salted_join(wanted, pages, ["doc_id", "page"], "inner")
+    return fetched.withColumns({"first": first, "codes": codes})
+
+
+def _in_tiles(holders: DataFrame) -> DataFrame:
+    """Deal a seed's holders to a grid in which each open one ``asks`` once what any ``offers``."""
+    size, lot = passage_sources.TILE_HOLDERS, F.xxhash64("doc_id", "position")
+    height, width = F.ceil(F.col("askers") / size), F.ceil(F.col("holders") / size)
+    row, column, tile = F.pmod(lot, height), F.pmod(lot, width), F.col("tile")
+    down = F.sequence(column, height * width - 1, width)
+    across = F.sequence(row * width, (row + 1) * width - 1)
+    tiles = F.when(F.col("is_open"), F.array_union(down, across)).otherwise(down)
+    asks = (F.col("is_open") & (F.floor(tile / width) == row)).alias("asks")
+    offers = (tile % width == column).alias("offers")
+    dealt = holders.withColumn("tile", F.explode(tiles))
+    return dealt.select("seed", "tile", "doc_id", "position", "first", "codes", asks, offers)
+
+
 def _matches(seeds: DataFrame) -> DataFrame:
     """The occurrences of seeds that several documents have, with the ``place`` of the first."""
     first_in_doc = F.col("position") - F.col("since_first")
@@ -95,12 +164,13 @@ def _matches(seeds: DataFrame) -> DataFrame:
             F.min("doc_id").alias("source_id"),
             F.min_by(first_in_doc, "doc_id").alias("place"),
             F.max("doc_id").alias("last_id"),
+            F.count("*").alias("holders"),
             F.bool_or(F.col("reach") > 0).alias("stutters"),
         )
         .where("source_id != last_id")
         .drop("last_id")
     )
-    return salted_join(seeds.drop("since_first"), shared, ["seed"], "inner").drop("seed")
+    return salted_join(seeds.drop("since_first"), shared, ["seed"], "inner")
 
 
 def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
@@ -145,6 +215,13 @@ def _equal_stretches(findings: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _with_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """Each ``doc_id``, its whole row as ``doc``, and its passages merged into sorted ``spans``."""
+    spans = _merged(_passages(docs, search))
+    marked = docs.select("doc_id", F.struct("*").alias("doc")).join(spans, "doc_id", "left")
+    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+
+
+def _merged(passages: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has passages, and their words as sorted, separate ``spans``."""
 
     def extend(spans: Column, span: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
@@ -152,12 +229,9 @@ def _with_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
         merged = F.concat(F.slice(spans, 1, F.size(spans) - 1), longer)
         return F.when(span["start"] <= last["end"], merged).otherwise(F.array_append(spans, span))
 
-    nothing = F.array().cast("array<struct<start: int, end: int>>")
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    spans = _passages(docs, search).groupBy("doc_id")
-    spans = spans.agg(F.aggregate(in_order, nothing, extend).alias("spans"))
-    marked = docs.select("doc_id", F.struct("*").alias("doc")).join(spans, "doc_id", "left")
-    return marked.withColumn("spans", F.coalesce("spans", nothing))
+    spans = F.aggregate(in_order, F.array().cast(_SPANS), extend)
+    return passages.groupBy("doc_id").agg(spans.alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from faregauge.llm import chaining, queries
+from faregauge.llm import chaining, passage_sources, queries
 from faregauge.llm.substring_dedup import (
     PassageSearch,
     deduplicated_texts,
@@ -95,6 +95,24 @@ def test_no_exact_repeat_escapes_among_fragments_stutters_and_a_common_passage(s
     assert found == exact_repeats(dict(enumerate(texts)), 14)
 
 
+def removed_spans(spark, texts):
+    found = rows_of(deduplicated_texts(documents(spark, map(" ".join, texts))).orderBy("doc_id"))
+    return [[(span["start"], span["end"]) for span in row["removed_spans"]] for row in found]
+
+
+@pytest.mark.parametrize("tile_holders", [passage_sources.TILE_HOLDERS, 7])
+def test_fragments_in_earlier_documents_hide_no_edited_copy(spark, monkeypatch, tile_holders):
+    monkeypatch.setattr(passage_sources, "TILE_HOLDERS", tile_holders)
+    passage, second = unique("p", 80), unique("s", 120)
+    halves = [passage[:40], passage[40:]] * 20
+    texts = [[*half, *unique(f"own{number}w", 30)] for number, half in enumerate(halves)]
+    texts += [passage, [*unique("a", 2000), *passage[:39], "new", *passage[40:]]]
+    # Here the only source is itself removed in full.
+    texts += [second[:60], second[60:], second, [*second[20:59], "new", *second[60:100]]]
+    expected = [[]] * 41 + [[(2000, 2080)], [], [], [(0, 120)], [(0, 80)]]
+    assert removed_spans(spark, texts) == expected
+
+
 def test_whole_copies_go_and_odd_rows_stay(spark):
     text = " ".join(unique("w", 80))
     rows = [(1, text), (1, text), (2, text), (3, f"{text} tail"), (4, None), (5, ""), (None, text)]
