@@ -120,9 +120,13 @@ def passages(
     anchors: Sequence[Block],
     min_words: int,
     max_gap: int,
+    aligned: Sequence[Block] = (),
 ) -> list[Passage]:
-    """The stretches of the alignment through ``anchors`` in which ``min_words`` words match."""
-    joined = _joined(align(text, source, anchors), max_gap) if anchors else []
+    """The stretches of the alignment through ``anchors`` in which ``min_words`` words match.
+
+    A caller that has that alignment already can give it as ``aligned``.
+    """
+    joined = _joined(aligned or align(text, source, anchors), max_gap) if anchors else []
     found = [passage for passage in joined if passage.matched >= min_words]
     # Where the text repeats part of the source, the alignment has room for only one of the two.
     return found + [

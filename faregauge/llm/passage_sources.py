@@ -19,20 +19,20 @@ from faregauge.llm.common.arrays import (
     scramble,
     whole_groups,
 )
-from faregauge.llm.passage_steps import WORD_CODE, Batches, PassageSearch, stretch_hashes
+from faregauge.llm.passage_steps import WORD_CODE, Batches, PassageSearch, codes_of, stretch_hashes
 
-PASSAGES = "doc_id bigint, start int, end int, source_id bigint, matched int"
+# ``loose_ends`` are the words next to a passage where it may go on beyond the words at hand.
+PASSAGES = (
+    "doc_id bigint, source_id bigint, position int, place int, start int, end int, matched int, "
+    "loose_ends array<int>"
+)
 # A tile has about this many holders that ask for a source, and as many that offer one, at most.
 TILE_HOLDERS = 4096
 
 _PASSAGE = pa.struct(
-    {
-        "doc_id": pa.int64(),
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "source_id": pa.int64(),
-        "matched": pa.int32(),
-    }
+    dict.fromkeys(["doc_id", "source_id"], pa.int64())
+    | dict.fromkeys(["position", "place", "start", "end", "matched"], pa.int32())
+    | {"loose_ends": pa.list_(pa.int32())}
 )
 _ROWS_AT_ONCE = 1024
 # The first sieve takes a run with more earlier holders than this to be in all of them.
@@ -51,29 +51,59 @@ def align_holders(batches: Batches, search: PassageSearch) -> Iterator[pa.Record
             yield pa.RecordBatch.from_struct_array(pa.array(found, _PASSAGE))
 
 
+def align_further(batches: Batches, search: PassageSearch, flank: int) -> Iterator[pa.RecordBatch]:
+    """The :data:`PASSAGES` around matches that come with the ``pages`` of a wider ``flank``."""
+    for batch in batches:
+        found = []
+        for match in (row.as_py() for row in batch.to_struct_array()):
+            text, source = (codes_of(match["pages"], side).tolist() for side in (False, True))
+            if around := _around(text, source, match["position"], match["place"], flank, search):
+                found.append((match["doc_id"], match["source_id"], *around))
+        yield pa.RecordBatch.from_struct_array(pa.array(found, _PASSAGE))
+
+
 def _passages(rows: pa.RecordBatch, tile: np.ndarray, search: PassageSearch) -> Iterator[tuple]:
-    doc, first, position, asks, offers = (
+    doc, position, asks, offers = (
         rows[name].to_numpy(zero_copy_only=False)
-        for name in ("doc_id", "first", "position", "asks", "offers")
+        for name in ("doc_id", "position", "asks", "offers")
     )
-    seed_at = (position - first).tolist()
+    position, flank = position.tolist(), search.lone_flank()
     run_words = min(chaining.SHORTEST_BLOCK, search.seed_words)
     index = _RunIndex(rows["codes"].to_pylist(), tile, run_words)
     for row in index.promising(np.flatnonzero(asks), search.min_words):
-        at, shift, text = seed_at[row], int(first[row]), index.words(row)
         eligible = offers & (tile == tile[row]) & (doc < doc[row])
         others, shared = index.shared_words(row, eligible, search.min_words)
-        most = _most_matched(shared, at)
+        most = _most_matched(shared, min(position[row], flank))
         best_first = np.argsort(-most, kind="stable")[: np.count_nonzero(most >= search.min_words)]
         for other in others[best_first].tolist():
-            source = index.words(other)
-            anchors = chaining.exact_blocks(text, source, [(at, seed_at[other])])
-            found = chaining.passages(text, source, anchors, search.min_words, search.max_gap)
-            if around := next((p for p in found if p.start <= at < p.end), None):
-                yield doc[row], around.start + shift, around.end + shift, doc[other], around.matched
+            text, source = index.words(row), index.words(other)
+            if around := _around(text, source, position[row], position[other], flank, search):
+                yield doc[row], doc[other], *around
                 break
 
 
+def _around(
+    text: list[int], source: list[int], position: int, place: int, flank: int, search: PassageSearch
+) -> tuple | None:
+    """The passage through a match, given up to ``flank`` words on either side of it."""
+    match = min(position, flank), min(place, flank)
+    at, shift = match[0], position - match[0]
+    anchors = chaining.exact_blocks(text, source, [match])
+    blocks = chaining.align(text, source, anchors)
+    found = chaining.passages(text, source, anchors, search.min_words, search.max_gap, blocks)
+    passage = next((p for p in found if p.start <= at < p.end), None)
+    if passage is None:
+        return None
+    start, end = passage.start + shift, passage.end + shift
+    far, loose_ends = flank - search.rim(), set()
+    for seed, first, last in zip(match, blocks[0], blocks[-1]):
+        if seed == flank and seed - first > far:
+            loose_ends.add(start - 1)
+        if last + blocks[-1].size - seed > far:
+            loose_ends.add(end)
+    return position, place, start, end, passage.matched, sorted(loose_ends)
+
+
 class _RunIndex:
     """For the run that starts at each word of some rows, the earlier rows of its tile with it.
 

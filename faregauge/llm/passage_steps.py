@@ -40,7 +40,8 @@ CHAINS = (
 PAGES = "text_id bigint, page bigint, codes binary"
 FINDINGS = (
     "doc_id bigint, source_id bigint, starts array<int>, stretches array<bigint>, "
-    "passages array<struct<start: int, end: int, source_start: int, matched: int>>"
+    "passages array<struct<start: int, end: int, source_start: int, matched: int>>, "
+    "ends array<struct<position: int, place: int, loose_ends: array<int>>>"
 )
 
 
@@ -50,16 +51,21 @@ class PassageSearch:
 
     A passage has at least ``min_words`` words in common with its source, in order, and no edit
     longer than ``max_gap`` words. There is a seed of ``seed_words`` in every ``window`` positions.
+    Edits can break all of those, so a second search has one in every ``edit_window``. It is certain
+    to have a seed in each passage with ``seed_words + edit_window - 1`` intact words in a row.
     """
 
     min_words: int = 50
     max_gap: int = 10
     seed_words: int = 6
     window: int = 16
+    edit_window: int = 5
 
     def __post_init__(self) -> None:
         if min(self.seed_words, self.window) < 1 or self.second_seed() < self.window:
             raise ValueError("A passage must be long enough for two windows of seeds")
+        if self.edit_window < 1:
+            raise ValueError("A window of seeds must have at least one position")
 
     def second_seed(self) -> int:
         """A stretch of ``min_words`` is certain to hold a seed this far from its start, or more."""
@@ -69,6 +75,14 @@ class PassageSearch:
         """How many words on either side of a chain are aligned with it."""
         return self.min_words + self.max_gap
 
+    def lone_flank(self) -> int:
+        """The same for a single seed: room for ``min_words`` and the edits that they outweigh."""
+        return self.flank() + self.min_words // chaining.EDIT_COST
+
+    def rim(self) -> int:
+        """An alignment that comes closer than this to the edge of its words may go on beyond."""
+        return self.max_gap + chaining.SHORTEST_BLOCK
+
 
 def pick_seeds(batches: Batches, search: PassageSearch) -> Iterator[pa.RecordBatch]:
     """The :data:`SEEDS` of ``(doc_id, text)``; ``since_first`` leads back to a seed's first use.
@@ -166,7 +180,9 @@ def cut_into_pages(batches: Batches, margin: int = 0) -> Iterator[pa.RecordBatch
 def align_chains(batches: Batches, search: PassageSearch) -> Iterator[pa.RecordBatch]:
     """The :data:`FINDINGS` of each chain that comes with the ``pages`` of its two texts."""
     passage = pa.struct(dict.fromkeys(chaining.Passage._fields, pa.int32()))
-    kinds = {"starts": pa.int32(), "stretches": pa.int64(), "passages": passage}
+    number = pa.int32()
+    end = pa.struct({"position": number, "place": number, "loose_ends": pa.list_(number)})
+    kinds = {"starts": number, "stretches": pa.int64(), "passages": passage, "ends": end}
     for batch in batches:
         for first in range(0, len(batch), _CHAINS_AT_ONCE):
             chains = batch[first : first + _CHAINS_AT_ONCE]
@@ -179,10 +195,10 @@ def align_chains(batches: Batches, search: PassageSearch) -> Iterator[pa.RecordB
 
 def _align_chain(
     chain: dict, search: PassageSearch
-) -> tuple[np.ndarray, np.ndarray, list[chaining.Passage]]:
-    """The starts and hashes of the stretches that a chain leaves unexplained, and its passages."""
-    codes = _codes(chain["pages"], is_source=False)
-    text, source = codes.tolist(), _codes(chain["pages"], is_source=True).tolist()
+) -> tuple[np.ndarray, np.ndarray, list[chaining.Passage], list[tuple]]:
+    """The starts and hashes of a chain's unexplained stretches, its passages and its loose ends."""
+    codes = codes_of(chain["pages"], is_source=False)
+    text, source = codes.tolist(), codes_of(chain["pages"], is_source=True).tolist()
     shift, source_shift = chain["start"], chain["source_start"]
     matches = [
         (position - shift, place - source_shift)
@@ -200,15 +216,33 @@ def _align_chain(
     hashes = stretch_hashes(codes, search.min_words)[starts] if len(starts) else []
 
     anchors = list(dict.fromkeys(blocks)) if chain["doc_id"] != chain["source_id"] else []
-    found = chaining.passages(text, source, anchors, search.min_words, search.max_gap)
+    aligned = chaining.align(text, source, anchors) if anchors else []
+    found = chaining.passages(text, source, anchors, search.min_words, search.max_gap, aligned)
     in_place = [
         chaining.Passage(start + shift, end + shift, source_start + source_shift, matched)
         for start, end, source_start, matched in found
     ]
-    return starts + shift, hashes, in_place
-
-
-def _codes(pages: list[dict], is_source: bool) -> np.ndarray:
+    return starts + shift, hashes, in_place, _loose_ends(chain, aligned, in_place, search.rim())
+
+
+def _loose_ends(
+    chain: dict, aligned: list[chaining.Block], passages: list[chaining.Passage], rim: int
+) -> list[tuple]:
+    """Where passages may outrun the chain's words: the outermost match, and the word next to it."""
+    if not (aligned and passages):
+        return []
+    shift, source_shift, ends = chain["start"], chain["source_start"], []
+    block_ends = [(shift + at + size, source_shift + place + size) for at, place, size in aligned]
+    if (shift and aligned[0].start < rim) or (source_shift and aligned[0].source_start < rim):
+        first = min(passages)
+        ends.append((first.start, first.source_start, [first.start - 1]))
+    if min(chain["end"] - block_ends[-1][0], chain["source_end"] - block_ends[-1][1]) < rim:
+        last = max(passage.end for passage in passages)
+        ends += [(end - 1, source_end - 1, [end]) for end, source_end in block_ends if end == last]
+    return ends
+
+
+def codes_of(pages: list[dict], is_source: bool) -> np.ndarray:
     of_that_side = (page["codes"] for page in pages if page["is_source"] == is_source)
     return np.frombuffer(b"".join(of_that_side), WORD_CODE)
 

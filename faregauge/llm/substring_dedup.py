@@ -9,15 +9,18 @@
 4. The first occurrence of a seed may lie in a text that has only a fragment of the passage. So
    wherever an alignment leaves a stretch of full length unexplained, that stretch is compared
    with all other such by its hash. This makes the search complete for exact repeats.
-5. Each occurrence of a seed that still lies in no passage is then compared with all earlier
-   holders of that seed, until one has a passage around it. So fragments hide no edited repeat.
+5. For edited repeats, seeds are picked again and more densely. Each occurrence that still lies in
+   no passage is compared with all earlier holders of its seed, until one has a passage around it.
+   So one shared seed is enough, and fragments in earlier texts hide nothing.
+6. A passage may outrun the words that were fetched. It is then aligned again with more.
 """
 
 from contextlib import ExitStack
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregauge.llm import passage_sources
@@ -25,11 +28,12 @@ from faregauge.llm import passage_steps as steps
 from faregauge.llm.common.rows import one_row_per_id
 from faregauge.llm.common.words import excerpts
 from faregauge.llm.passage_steps import PassageSearch
-from faregauge.primitives.joins import salted_join
-from faregauge.primitives.skew import shuffle_partitions
+from faregauge.primitives.joins import lookup, salted_join
+from faregauge.primitives.skew import crowded_buckets, key_bucket, shuffle_partitions
 from faregauge.storage.scratch import materialize, materialized
 
 _SPANS = "array<struct<start: int, end: int>>"
+_WIDENING = 8
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -37,8 +41,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
     Gives ``doc_id``, the words from ``start`` up to ``end``, the ``source_id`` and how many of the
     words are ``matched`` there. Passages may overlap. Words are split at ASCII white space, with
-    A-Z lower-cased. Every exact repeat of ``min_words`` is covered, and an edited one if two of
-    its seeds are intact. What repeats only inside one document is no passage.
+    A-Z lower-cased. Every exact repeat of ``min_words`` is covered. An edited one is aligned if
+    it shares one seed with its source, which by default is certain with ten intact words in a row,
+    and impossible without six. What repeats only inside one document is no passage.
 
     Null and short texts have none. Rows without an id are left out, and a repeated id counts once,
     with its smallest text. No rows give no rows.
@@ -76,60 +81,117 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    picked = texts.mapInArrow(partial(steps.pick_seeds, search=search), steps.SEEDS)
-    with ExitStack() as scratch:
-        with materialized(picked, "seeds") as seeds:
-            matches = scratch.enter_context(materialized(_matches(seeds), "matches"))
-        found = materialize(_from_first_holders(matches, texts, search), "passages")
-        return found.unionByName(_from_any_holder(matches, found, texts, search))
-
-
-def _from_first_holders(matches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages shared with the first holder of one of their seeds, and all exact ones."""
-    # The counts are given, since these steps work far more than their sizes let Spark expect.
-    by_doc = matches.drop("seed", "holders").repartition(shuffle_partitions(texts), "doc_id")
-    chained = by_doc.sortWithinPartitions("doc_id", "position").mapInArrow(
-        partial(steps.chain_matches, search=search), steps.CHAINS
-    )
+    found, ends = _from_first_holders(texts, search)
+    return _completed(texts, found, ends, _from_any_holder(texts, found, search), search)
+
+
+def _seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    return texts.mapInArrow(partial(steps.pick_seeds, search=search), steps.SEEDS)
+
+
+def _from_first_holders(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
+    """The passages that are exact or shared with a seed's first holder, and their loose ends."""
+    with materialized(_seeds(texts, search), "seeds") as seeds:
+        # The counts are given, since these steps work far more than their sizes let Spark expect.
+        matches = _matches(seeds).repartition(shuffle_partitions(texts), "doc_id")
+        chains = matches.sortWithinPartitions("doc_id", "position").mapInArrow(
+            partial(steps.chain_matches, search=search), steps.CHAINS
+        )
+        chains = materialize(chains, "chains")
     align = partial(steps.align_chains, search=search)
-    with materialized(chained, "chains") as chains:
-        findings = _with_words(chains, texts).mapInArrow(align, steps.FINDINGS)
-        findings = materialize(findings, "alignments")
+    findings = _with_words(chains, texts).mapInArrow(align, steps.FINDINGS)
+    findings = materialize(findings, "alignments")
     aligned = findings.select("doc_id", "source_id", F.inline("passages"))
     columns = ["doc_id", "start", "end", "source_id", "matched"]
-    return aligned.select(columns).unionByName(_equal_stretches(findings, search).select(columns))
+    found = aligned.select(columns).unionByName(_equal_stretches(findings, search).select(columns))
+    return materialize(found, "passages"), findings.select("doc_id", "source_id", F.inline("ends"))
 
 
-def _from_any_holder(
-    matches: DataFrame, found: DataFrame, texts: DataFrame, search: PassageSearch
-) -> DataFrame:
+def _from_any_holder(texts: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages around the seeds that lie outside those ``found``, whoever their source is.
 
     A holder whose own words are a repeat is still a source: it may be the first to join fragments.
     """
-    position = F.col("position")
-    end = position + F.col("reach") + search.seed_words
-    inside = F.exists("spans", lambda span: (span["start"] <= position) & (end <= span["end"]))
-    is_open = (F.col("doc_id") != F.col("source_id")) & ~F.coalesce(inside, F.lit(False))
-    # The second of two occurrences has met the first already.
-    marked = matches.where("holders > 2").join(_merged(found), "doc_id", "left")
-    marked = marked.select("seed", "holders", "doc_id", "position", is_open.alias("is_open"))
+    end = F.col("position") + F.col("reach") + search.seed_words
+    is_open = (~_is_covered(F.col("position"), end)).alias("is_open")
+    dense = replace(search, window=min(search.window, search.edit_window))
     with ExitStack() as scratch:
-        marked = scratch.enter_context(materialized(marked, "holders"))
-        asked = marked.where("is_open").groupBy("seed").agg(F.count("*").alias("askers"))
-        holders = salted_join(marked, asked, ["seed"], "inner")
-        holders = scratch.enter_context(materialized(holders, "holders"))
+        with materialized(_seeds(texts, dense).drop("since_first"), "seeds") as seeds:
+            marked = _maybe_shared(seeds).join(_merged(found), "doc_id", "left")
+            marked = marked.select("seed", "doc_id", "position", is_open)
+            marked = scratch.enter_context(materialized(marked, "holders"))
+        holders = scratch.enter_context(materialized(_in_demand(marked), "holders"))
         tiles = (
-            _in_tiles(_with_flanks(holders, texts, search.flank()))
+            _in_tiles(_with_flanks(holders, texts, search.lone_flank()))
             .repartition(shuffle_partitions(texts), "seed", "tile")
             .sortWithinPartitions("seed", "tile", "doc_id", "position")
         )
         align = partial(passage_sources.align_holders, search=search)
-        return materialize(tiles.mapInArrow(align, passage_sources.PASSAGES).distinct(), "passages")
+        return materialize(tiles.mapInArrow(align, passage_sources.PASSAGES), "passages")
+
+
+def _completed(
+    texts: DataFrame, found: DataFrame, ends: DataFrame, new: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Add the ``new`` passages, aligning them ever further while a loose end lies in no passage."""
+    flank, position, place = search.lone_flank(), F.col("position"), F.col("place")
+    is_loose = F.exists("loose_ends", lambda word: ~_is_covered(word, word + 1))
+    ends = ends.unionByName(new.select(ends.columns))
+    while True:
+        found = found.unionByName(new.select(found.columns).distinct())
+        loose = ends.join(_merged(found), "doc_id").where(is_loose)
+        loose = materialize(loose.select("doc_id", "source_id", position, place).distinct(), "ends")
+        if loose.isEmpty():
+            return found
+        flank *= _WIDENING
+        chains = loose.withColumns(
+            {
+                "chain": F.xxhash64("source_id", position, place),
+                "start": F.greatest(position - flank, F.lit(0)),
+                "end": position + flank,
+                "source_start": F.greatest(place - flank, F.lit(0)),
+                "source_end": place + flank,
+            }
+        )
+        ids = loose.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+        fetched = _with_words(chains, lookup(texts, ids, ["doc_id"], "left_semi"))
+        align = partial(passage_sources.align_further, search=search, flank=flank)
+        ends = new = materialize(fetched.mapInArrow(align, passage_sources.PASSAGES), "passages")
+
+
+def _is_covered(start: Column, end: Column) -> Column:
+    inside = F.exists("spans", lambda span: (span["start"] <= start) & (end <= span["end"]))
+    return F.coalesce(inside, F.lit(False))
+
+
+def _maybe_shared(seeds: DataFrame) -> DataFrame:
+    """Drop the seeds of a single document, which are most, with one shuffle of the rows.
+
+    Those in a crowded bucket are spread by document instead, and all stay.
+    """
+    crowded = F.broadcast(crowded_buckets(seeds, ["seed"]))
+    same = Window.partitionBy("seed", "salt")
+    return (
+        seeds.join(crowded, key_bucket(seeds, ["seed"]) == F.col("_bucket"), "left")
+        .select(*seeds.columns, F.when(F.isnotnull("_bucket"), F.col("doc_id")).alias("salt"))
+        .withColumn("is_shared", F.min("doc_id").over(same) != F.max("doc_id").over(same))
+        .where("is_shared OR salt IS NOT NULL")
+        .select(seeds.columns)
+    )
+
+
+def _in_demand(marked: DataFrame) -> DataFrame:
+    """All occurrences of each seed that ``is_open`` in a later document than its first."""
+    demand = marked.groupBy("seed").agg(
+        F.count("*").alias("holders"),
+        F.count_if("is_open").alias("askers"),
+        (F.max(F.when(F.col("is_open"), F.col("doc_id"))) > F.min("doc_id")).alias("is_asked"),
+    )
+    return salted_join(marked, demand.where("is_asked").drop("is_asked"), ["seed"], "inner")
 
 
 def _with_flanks(holders: DataFrame, texts: DataFrame, flank: int) -> DataFrame:
-    """Add the ``codes`` of the words around each ``position``, which begin at word ``first``."""
+    """Add the ``codes`` of the words within ``flank`` of each ``position``."""
     position, size, width = F.col("position"), steps.PAGE_WORDS, steps.WORD_CODE.itemsize
     pages = texts.mapInArrow(partial(steps.cut_into_pages, margin=flank), steps.PAGES)
     pages = pages.withColumnRenamed("text_id", "doc_id")
@@ -138,7 +200,7 @@ def _with_flanks(holders: DataFrame, texts: DataFrame, flank: int) -> DataFrame:
     skipped = first - F.greatest(F.col("page") * size - flank, F.lit(0))
     codes = F.substring("codes", skipped * width + 1, (position + flank - first) * width)
     fetched = salted_join(wanted, pages, ["doc_id", "page"], "inner")
-    return fetched.withColumns({"first": first, "codes": codes})
+    return fetched.withColumn("codes", codes)
 
 
 def _in_tiles(holders: DataFrame) -> DataFrame:
@@ -152,7 +214,7 @@ def _in_tiles(holders: DataFrame) -> DataFrame:
     asks = (F.col("is_open") & (F.floor(tile / width) == row)).alias("asks")
     offers = (tile % width == column).alias("offers")
     dealt = holders.withColumn("tile", F.explode(tiles))
-    return dealt.select("seed", "tile", "doc_id", "position", "first", "codes", asks, offers)
+    return dealt.select("seed", "tile", "doc_id", "position", "codes", asks, offers)
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
@@ -164,13 +226,12 @@ def _matches(seeds: DataFrame) -> DataFrame:
             F.min("doc_id").alias("source_id"),
             F.min_by(first_in_doc, "doc_id").alias("place"),
             F.max("doc_id").alias("last_id"),
-            F.count("*").alias("holders"),
             F.bool_or(F.col("reach") > 0).alias("stutters"),
         )
         .where("source_id != last_id")
         .drop("last_id")
     )
-    return salted_join(seeds.drop("since_first"), shared, ["seed"], "inner")
+    return salted_join(seeds.drop("since_first"), shared, ["seed"], "inner").drop("seed")
 
 
 def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:

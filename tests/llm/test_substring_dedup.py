@@ -113,6 +113,52 @@ def test_fragments_in_earlier_documents_hide_no_edited_copy(spark, monkeypatch,
     assert removed_spans(spark, texts) == expected
 
 
+def edited_copy(words, edits, kind):
+    """The words with evenly spaced ones changed, dropped, or followed by a new one."""
+    places = {len(words) * number // (edits + 1) for number in range(1, edits + 1)}
+    parts = (
+        {"change": ["new"], "drop": [], "add": [word, "new"]}[kind] if at in places else [word]
+        for at, word in enumerate(words)
+    )
+    return [word for part in parts for word in part]
+
+
+def aligned_from_every_run(text, source):
+    """The words in passages, when each run of three that both texts have is tried as an anchor."""
+    runs = [
+        (at, place)
+        for at in range(len(text) - 2)
+        for place in range(len(source) - 2)
+        if text[at] == source[place] and text[at : at + 3] == source[place : place + 3]
+    ]
+    anchors = set(chaining.exact_blocks(text, source, runs))
+    found = (p for anchor in anchors for p in chaining.passages(text, source, [anchor], 50, 10))
+    return {at for passage in found for at in range(passage.start, passage.end)}
+
+
+def test_closely_edited_passages_go_as_they_do_by_brute_force(spark):
+    shapes = [(52, 2), (52, 3), (60, 3), (60, 4), (60, 5), (80, 7), (100, 9), (100, 12)]
+    cases = [(*shape, kind) for shape in shapes for kind in ("change", "drop", "add")] * 20
+    texts = []
+    for number, (size, edits, kind) in enumerate(cases):
+        passage = unique(f"p{number}w", size)
+        for side, words in (("a", passage), ("b", edited_copy(passage, edits, kind))):
+            own = unique(f"{side}{number}w", 40)
+            texts.append([*own[:20], *words, *own[20:]])
+
+    spans = removed_spans(spark, texts)
+    assert not any(spans[::2])
+    missed = []
+    for case, source, text, found in zip(cases, texts[::2], texts[1::2], spans[1::2]):
+        gone = {at for span in found for at in range(*span)}
+        expected = aligned_from_every_run(text, source)
+        assert gone <= expected
+        missed += [case[:2]] * (gone != expected)
+    # Only the last shape lacks the ten intact words in a row that make a shared seed certain.
+    assert len(missed) <= 1
+    assert set(missed) <= {shapes[-1]}
+
+
 def test_whole_copies_go_and_odd_rows_stay(spark):
     text = " ".join(unique("w", 80))
     rows = [(1, text), (1, text), (2, text), (3, f"{text} tail"), (4, None), (5, ""), (None, text)]
