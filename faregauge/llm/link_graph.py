@@ -97,7 +97,8 @@ def host_reputation(
     ``edges`` are ``(host, target)`` and ``seeds`` are ``(host, trusted)``. Each seed is given one
     unit. A host keeps ``1 - damping`` of what it is given and shares the rest equally among its
     links; without links, that rest is lost. So the scores do not shrink as the graph grows. The
-    walk ends when the share ``tolerance`` or less of the units is still under way.
+    walk ends when at most ``tolerance`` units of each kind are still under way, however many seeds
+    there are, so no score falls short by more than that.
 
     Repeated edges and seeds count once. Those with a null, and links of a host to itself, do not.
     ``list_links`` sizes the stored lists and changes no result.
@@ -112,10 +113,8 @@ def host_reputation(
             return scratch.enter_context(materialized(rows, "link-walk"))
 
         waves = [stored(starts.withColumn("mass", F.lit(1.0)))]
-        at_start = under_way = _mass_by_kind(waves[0])
-        while any(mass > tolerance * at_start[kind] for kind, mass in under_way.items()):
+        while any(mass > tolerance for mass in _mass_by_kind(waves[-1]).values()):
             waves.append(stored(graph.passed_on(waves[-1], damping)))
-            under_way = _mass_by_kind(waves[-1])
 
         kept = F.col("mass") * (1 - damping)
         scores = reduce(DataFrame.unionByName, waves).groupBy("host")

@@ -64,14 +64,16 @@ def filter_urls(
     Gives ``page_id``, ``host``, ``path``, the ``rule`` that fits, the ``verdict``, and the host's
     ``trust`` and ``distrust``. The longest fitting rule decides, and of two as long one that
     blocks. Without a rule a seed is what it is listed as, blocked if listed as both. Any other
-    host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust. No score falls
+    short by more than the share ``tolerance`` of ``min_distrust``, or of its default if that is 0.
 
     A URL that is null or has no ``://`` has an empty host and path, and no links; nor has a null
     page any. Ids may be null or repeated, and no rows give no rows.
     """
     listed = seeds.select("host", "trusted").dropna().groupBy("host")
     listed = materialize(listed.agg(F.bool_and("trusted").alias("trusted")), "seeds")
-    reputation = host_reputation(host_links(pages), listed, damping, tolerance)
+    shortfall = tolerance * (min_distrust if min_distrust > 0 else MIN_DISTRUST)
+    reputation = host_reputation(host_links(pages), listed, damping, shortfall)
     hosts = reputation.join(listed, "host", "left")
 
     distrust = F.col("distrust")

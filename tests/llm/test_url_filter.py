@@ -75,6 +75,20 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_vouched_for(spark):
     assert [page_id for page_id, verdict in found if verdict == BLOCK] == [1, 2, 3]
 
 
+def test_unrelated_seeds_change_no_score_or_verdict(spark):
+    pages = table(spark, PAGES, [page(0, "feeder", "farm"), page(1, "farm", "bad")])
+    seeds = seeds_of(spark, bad=False, **{f"other{number}": False for number in range(100)})
+    found = rows_of(filter_urls(pages, [], seeds).orderBy("page_id"))
+    assert [row["distrust"] for row in found] == pytest.approx([0.15 * 0.85**2, 0.15 * 0.85])
+    assert [row["verdict"] for row in found] == [BLOCK, BLOCK]
+
+
+def test_the_walk_goes_as_far_as_a_low_threshold_needs(spark):
+    pages = table(spark, PAGES, [page(0, "feeder", "farm"), page(1, "farm", "bad")])
+    found = filter_urls(pages, [], seeds_of(spark, bad=False), min_distrust=1e-5, damping=0.005)
+    assert values_of(found, "verdict") == [BLOCK, BLOCK]
+
+
 def test_only_followed_links_to_hosts_are_edges(spark):
     html = """<A class=x HREF = 'HTTPS://One.org?q'>1</A> <a href=http://two.org>2</a>
         <a href="/local">3</a> <a href="//paid.org" rel="ugc nofollow">4</a> <link href="//css.org">
