@@ -5,7 +5,7 @@ from typing import NamedTuple
 # From the most to the least restrictive.
 CATEGORIES = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "permissive", "public")
 
-# A sentence is about licensing only if it has one of these, in any case.
+# A sentence with one of these, in any case, is about licensing even if no pattern knows it.
 LEGAL_WORDS = (
     "licen",
     "copyright",
@@ -33,6 +33,23 @@ LEGAL_WORDS = (
     "reservados",
 )
 
+# Everyday words, which count only in a sentence that a pattern knows. Whatever matches one of the
+# SENTENCES has one of these or a one-word entry of LEGAL_WORDS, however it is punctuated.
+CUE_WORDS = (
+    "under",
+    "terms",
+    "governed",
+    "covered",
+    "granted",
+    "software",
+    "reproduced",
+    "advertising",
+    "endorse",
+    "altered",
+    "gnu",
+    "cc",
+)
+
 _GRANTS = r"\b(?:under|licensed|license identifier|terms of|governed by|covered by)\b|^license\b"
 _CREATIVE_COMMONS = r"\b(?:cc by|creative commons attribution)"
 _NON_COMMERCIAL = r" (?:nc|non ?commercial)"

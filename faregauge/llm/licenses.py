@@ -1,6 +1,6 @@
 """Recognising the licences that a text states, sentence by sentence.
 
-Sentences with legal words are normalised and mapped to the identifiers of known licence
+Sentences that may be legal are normalised and mapped to the identifiers of known licence
 sentences. Ordered rules then match the sequence of identifiers. It is all built-in expressions on
 one row at a time, so nothing is shuffled.
 """
@@ -13,7 +13,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.llm.license_rules import CATEGORIES, DENIAL, LEGAL_WORDS, RULES, SENTENCES, Rule
+from faregauge.llm.license_rules import (
+    CATEGORIES,
+    CUE_WORDS,
+    DENIAL,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 
 UNKNOWN, DENIED = "unknown", "denied"
 
@@ -34,14 +42,15 @@ def scan_licenses(
     repeated, and no rows give no rows.
     """
     text = F.col("text")
-    legal = F.filter(F.split(text, _SENTENCE_END), _is_legal)
+    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: _is_legal(sentence, sentences))
+    may_be_legal = _has_any(text, LEGAL_WORDS) | _may_be_known(text, sentences)
     identified = F.transform("sentences", lambda sentence: _identify(sentence, sentences))
     found = F.col("found")
     unmatched = F.when(F.size("sentence_ids") > 0, UNKNOWN).otherwise("none")
     strictest = F.get(F.array_intersect(F.lit(list(CATEGORIES)), found["category"]), 0)
     return (
         docs.select("doc_id", F.lower(text).alias("text"))
-        .withColumn("sentences", F.when(_is_legal(text), F.transform(legal, _normalised)))
+        .withColumn("sentences", F.when(may_be_legal, F.transform(legal, _normalised)))
         .select("doc_id", F.coalesce(F.flatten(identified), F.array()).alias("sentence_ids"))
         .withColumn("found", _matching_rules(F.col("sentence_ids"), rules))
         .select(
@@ -53,8 +62,25 @@ def scan_licenses(
     )
 
 
-def _is_legal(text: Column) -> Column:
-    return reduce(or_, (text.contains(word) for word in LEGAL_WORDS))
+def _is_legal(sentence: Column, sentences: Mapping[str, str]) -> Column:
+    """Whether a sentence has a legal word, or else is known to one of the patterns."""
+
+    def is_known(words: Column) -> Column:
+        return reduce(or_, map(words.rlike, sentences.values()), F.lit(False))
+
+    # As an array's only element, the sentence is normalised once and not for every pattern.
+    known = F.exists(F.array(_normalised(sentence)), is_known)
+    return _has_any(sentence, LEGAL_WORDS) | (_may_be_known(sentence, sentences) & known)
+
+
+def _may_be_known(text: Column, sentences: Mapping[str, str]) -> Column:
+    """The cue words answer for the built-in patterns only; any text may match a caller's own."""
+    built_in = set(sentences.values()) <= set(SENTENCES.values())
+    return _has_any(text, CUE_WORDS) if built_in else F.lit(True)
+
+
+def _has_any(text: Column, words: Sequence[str]) -> Column:
+    return reduce(or_, (text.contains(word) for word in words))
 
 
 def _normalised(sentence: Column) -> Column:

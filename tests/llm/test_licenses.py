@@ -3,7 +3,7 @@
 from random import Random
 
 from faregauge.llm import queries
-from faregauge.llm.license_rules import CATEGORIES, RULES, SENTENCES
+from faregauge.llm.license_rules import CATEGORIES, RULES, SENTENCES, Rule
 from faregauge.llm.licenses import scan_licenses
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_dir, table
 from tests.support.compare import input_rows, values_of
@@ -90,6 +90,50 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     ]
 
 
+def test_notices_need_no_legal_word_but_everyday_sentences_stay_out(spark):
+    cases = [
+        ("Released under MIT.", ["MIT"], "permissive"),
+        ("Distributed under Apache 2.0.", ["Apache-2.0"], "permissive"),
+        ("Available under MPL-2.0.", ["MPL-2.0"], "copyleft"),
+        ("Governed by the CDDL. Covered by ISC.", ["CDDL", "ISC"], "copyleft"),
+        ("Use it on the terms of BSD.", ["BSD"], "permissive"),
+        ("Photo: CC\nBY-SA", ["CC-BY-SA"], "copyleft"),
+        ("No part of this book may be\nreproduced.", ["All-Rights-Reserved"], "proprietary"),
+        ("It is not released under MIT.", [], "unknown"),
+        ("The gnu slept under a tree. Sie kam mit der Software.", [], "none"),
+    ]
+    found = scan_licenses(documents(spark, [text for text, _, _ in cases]))
+    assert values_of(found, "doc_id", "licenses", "category") == [
+        (number, *expected) for number, (_, *expected) in enumerate(cases)
+    ]
+
+
+def test_every_known_sentence_is_identified_when_wrapped_after_each_word(spark):
+    wordings = [pattern for pattern in SENTENCES.values() if pattern.replace(" ", "").isalpha()]
+    names = "mit,isc,bsd,zlib license,bsl 1 0,artistic 2 0,apache 2,mpl,epl 2 0,cddl,eupl,ofl 1 1"
+    names += ",odbl,odc by,open government license,gfdl,agpl,lgpl,gpl 2,gpl 3 or later"
+    wordings += [f"under {name}" for name in names.split(",")]
+    wordings += [f"cc by {terms}" for terms in ("", "sa", "nd", "nc", "nc sa", "nc nd")]
+    wordings += [
+        HEADER,
+        "no part of this book may be reproduced",
+        "unauthorised copying is prohibited",
+        "permission to use copy modify and distribute this software for any",
+        "the software is provided as is",
+        "in no event shall we be liable",
+        "see the gnu general public license for more details",
+        "cc0",
+    ]
+    found = scan_licenses(documents(spark, [text.replace(" ", "\n * ") for text in wordings]))
+    assert {name for ids in values_of(found, "sentence_ids") for name in ids} == SENTENCES.keys()
+
+
+def test_a_callers_own_sentences_need_none_of_the_listed_words(spark):
+    docs = documents(spark, ["Do as you like.", "Do not.", None])
+    found = scan_licenses(docs, {"free": "do as you like"}, [Rule("Free", "public", "free")])
+    assert values_of(found, "doc_id", "category") == [(0, "public"), (1, "none"), (2, "none")]
+
+
 def test_every_row_is_reported_with_its_sentence_identifiers(spark):
     text = f"{HEADER} Ask for a license. Have a nice day."
     found = scan_licenses(table(spark, DOCUMENTS, [(None, text), (1, text), (1, text)]))
