@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from faregauge.primitives.skew import TASK_ROWS_SETTING
+from faregauge.primitives.skew import PARTITION_ROWS_SETTING, TASK_ROWS_SETTING
 from faregauge.session import local_session
 from faregauge.storage.warehouse import Warehouse
 from tests.support import awkward
@@ -37,6 +37,14 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_task_spark(spark: SparkSession) -> SparkSession:
+    """A session in which a task should sort or aggregate about 100 rows."""
+    session = spark.newSession()
+    session.conf.set(PARTITION_ROWS_SETTING, "100")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Input folders by name: the shared samples, and two that the tests make themselves."""
