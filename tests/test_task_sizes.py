@@ -3,11 +3,13 @@
 from datetime import timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from faregauge.models import drop_prediction
 from faregauge.operators.staging import stage_snapshots
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import at, frame, snapshot
-from tests.support.tasks import largest_partition
+from tests.support.tasks import largest_partition, widest_stage
 
 
 def polls(spark, counts):
@@ -27,3 +29,13 @@ def test_observations_are_labelled_in_small_tasks(spark, small_task_spark):
     )
     assert largest_partition(labelled) < 150
     assert_same_rows(labelled.drop("features"), rows_of(usual.drop("features")))
+
+
+def test_drops_are_predicted_from_as_many_tasks_as_the_polls_need(small_task_spark):
+    snapshots, found = polls(small_task_spark, [4] * 600), []
+
+    def predict():
+        found.extend(drop_prediction.predict_drops(snapshots, F.lit(at(days=7))).collect())
+
+    assert widest_stage(small_task_spark, predict) >= 24
+    assert len(found) == 3 * 600
