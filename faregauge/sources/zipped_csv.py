@@ -18,6 +18,7 @@ from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
@@ -60,6 +61,9 @@ _BLOCK_COLUMNS = pa.schema(
     }
 )
 _BLOCKS_PER_BATCH = 16
+# Even a tiny block takes buffers of its own, so their number is limited as well as their size.
+_ROWS_PER_BATCH = 128
+_BYTES_PARSED_AT_ONCE = 1 << 20
 
 Block = tuple[str | None, list[str] | None, bytes | None]
 
@@ -96,7 +100,7 @@ def split_into_fields(
     """
     layout = ["block", "width", "positions"]
     record = pa.struct([(name, pa.string()) for name in names])
-    for batch in batches:
+    for batch in _short_batches(batches):
         counts, offsets, chunks = [], [0], [pa.array([], record)]
         for block, width, positions in zip(*batch.select(layout).to_pydict().values()):
             table, ragged = _parse(block, width, positions) if block else (pa.table({}), 0)
@@ -110,6 +114,17 @@ def split_into_fields(
         )
 
 
+def _short_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices with few blocks and little text, since parsing takes many times a block's size."""
+    for batch in batches:
+        first, size = 0, 0
+        for end, length in enumerate(pc.binary_length(batch["block"]).to_pylist(), start=1):
+            size += length or 0
+            if size >= _BYTES_PARSED_AT_ONCE or end in (first + _ROWS_PER_BATCH, len(batch)):
+                yield batch[first:end]
+                first, size = end, 0
+
+
 def _block_batch(archives: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
     blocks = pa.record_batch([list(column) for column in zip(*rows)], schema=_BLOCK_COLUMNS)
     return blocks.add_column(0, "archive", archives)

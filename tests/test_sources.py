@@ -13,7 +13,7 @@ from faregauge.jobs.fare_loads import load_archives, load_new_files
 from faregauge.schemas import RAW_FARES
 from faregauge.sources.archives import decode_archives, read_archive_files
 from faregauge.sources.polls import poll_snapshots, unreadable_messages
-from faregauge.sources.zipped_csv import cut_into_blocks
+from faregauge.sources.zipped_csv import cut_into_blocks, split_into_fields
 from faregauge.storage import layout
 from tests.support.brute_force import read_archive
 from tests.support.compare import assert_same_rows, values_of
@@ -218,3 +218,18 @@ def test_unreadable_messages_are_told_apart_from_empty_ones(spark):
         (3, "no_poll_time"),
         (4, "no_offers"),
     ]
+
+
+@pytest.mark.parametrize(("block_count", "record_count"), [(1000, 1), (8, 200_000)])
+def test_a_large_batch_of_blocks_is_parsed_a_little_at_a_time(block_count, record_count):
+    blocks = [
+        {"number": number, "block": b"%d,x\n" % number * record_count, "width": 2, "positions": [0]}
+        for number in range(block_count)
+    ]
+    batches = list(split_into_fields([pa.RecordBatch.from_pylist(blocks)], ["field"]))
+
+    assert max(map(len, batches)) <= block_count / 4
+    parsed = pa.Table.from_batches(batches)
+    assert parsed["records_read"].to_pylist() == [record_count] * block_count
+    lasts = [int(records[record_count - 1]["field"].as_py()) for records in parsed["records"]]
+    assert lasts == parsed["number"].to_pylist() == list(range(block_count))
