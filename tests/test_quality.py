@@ -44,6 +44,14 @@ def test_the_uniqueness_test_finds_fare_ids_that_spell_the_same(spark):
     assert values_of(data_tests.column_test_results(failing, tests), "failures") == [1]
 
 
+def test_colliding_hashes_neither_make_nor_hide_a_repeated_id(spark):
+    polls = frame(spark, [snapshot(name, 1.0) for name in ("a", "b", "b", "c", None, None)])
+    tests = [data_tests.ColumnTest("polls", "snapshot_id", data_tests.UNIQUE)]
+    with patch.object(data_tests, "_value_hash", lambda: F.length("value")):
+        failing = data_tests.failing_rows({"polls": polls}, tests)
+    assert values_of(failing, "value") == ["b", "b"]
+
+
 @pytest.mark.parametrize(
     ("seconds", "status"),
     [(-1, "error"), (0, "pass"), (21600.9, "pass"), (21601, "warn"), (43201, "error")],

@@ -3,11 +3,13 @@
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from faregauge.models import drop_prediction
+from faregauge.operators import data_tests
 from faregauge.operators.staging import stage_snapshots
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.rows import at, frame, snapshot
 from tests.support.tasks import largest_partition, widest_stage
 
@@ -39,3 +41,15 @@ def test_drops_are_predicted_from_as_many_tasks_as_the_polls_need(small_task_spa
 
     assert widest_stage(small_task_spark, predict) >= 24
     assert len(found) == 3 * 600
+
+
+@pytest.mark.parametrize(("copies", "sizes"), [(2, None), (2, {"ids": 2400}), (800, None)])
+def test_ids_are_compared_in_as_many_tasks_as_they_need(small_task_spark, copies, sizes):
+    ids = small_task_spark.range(1, 2401).select(F.greatest("id", F.lit(copies)).alias("id"))
+    tests, found = [data_tests.ColumnTest("ids", "id", data_tests.UNIQUE)], []
+
+    def run_tests():
+        found.extend(values_of(data_tests.failing_rows({"ids": ids}, tests, sizes), "value"))
+
+    assert widest_stage(small_task_spark, run_tests) >= 24
+    assert found == [str(copies)] * copies
