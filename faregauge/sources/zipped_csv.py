@@ -83,7 +83,7 @@ def cut_into_blocks(
                 owners.append(index)
                 rows.append((*block, number))
                 size += len(block[2] or b"")
-                if size >= block_bytes * _BLOCKS_PER_BATCH:
+                if size >= block_bytes * _BLOCKS_PER_BATCH or len(rows) == _ROWS_PER_BATCH:
                     yield _block_batch(batch["archive"].take(owners), rows)
                     owners, rows, size = [], [], 0
         if rows:

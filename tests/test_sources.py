@@ -233,3 +233,12 @@ def test_a_large_batch_of_blocks_is_parsed_a_little_at_a_time(block_count, recor
     assert parsed["records_read"].to_pylist() == [record_count] * block_count
     lasts = [int(records[record_count - 1]["field"].as_py()) for records in parsed["records"]]
     assert lasts == parsed["number"].to_pylist() == list(range(block_count))
+
+
+def test_many_small_archives_are_inflated_a_few_at_a_time():
+    content = zipped({"fares.csv": "Year,Quarter\n2025,2\n"})
+    archives = pa.record_batch({"archive": range(1000), "content": [content] * 1000})
+    batches = list(cut_into_blocks([archives], 1 << 20, headers_only=False))
+
+    assert max(map(len, batches)) <= 250
+    assert pa.Table.from_batches(batches)["archive"].to_pylist() == list(range(1000))
