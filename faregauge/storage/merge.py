@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.primitives.joins import lookup, null_safe_join
+from faregauge.primitives.joins import match_keys, null_safe_join
 from faregauge.storage.scratch import materialized
 from faregauge.storage.table import PART, Table, is_one_of
 
@@ -25,7 +25,7 @@ def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFra
     elif spec.indexed in key:
         ids = [value for (value,) in rows.select(spec.indexed).take(PUSHED_IDS + 1)]
         stored = stored if len(ids) > PUSHED_IDS else stored.where(is_one_of(spec.indexed, ids))
-    return lookup(stored, rows.select(*key).distinct(), key, "left_semi")
+    return match_keys(stored, rows, key)
 
 
 def append_new(table: Table, rows: DataFrame, key: Sequence[str], batch: str | None = None) -> int:
@@ -73,7 +73,7 @@ def upsert(
         changed = table.in_new_files(winners.where(F.isnull(PART)))
         if vacated:
             affected = table.scan().where(table.in_any_of(vacated))
-            kept = lookup(affected, winners.select(*key).distinct(), key, "left_anti")
+            kept = match_keys(affected, winners, key, "left_anti")
             in_place = table.typed(winners.where(F.isnotnull(PART)))
             changed = changed.unionByName(in_place).unionByName(kept)
         table.rewrite(changed, vacated)

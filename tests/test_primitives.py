@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from faregauge.primitives.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
+from faregauge.primitives.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, match_keys
 from faregauge.primitives.ordered import OrderedGroups, number_rows
 from faregauge.primitives.quantiles import distribution, histogram, quartiles, ratio_medians
 from faregauge.storage.scratch import materialize
@@ -121,3 +121,16 @@ def test_rows_that_compress_well_are_measured_before_a_broadcast(spark, count, f
     session.conf.set(BROADCAST_LIMIT_SETTING, "100000")
     rows = session.range(0, count, 1, 1).select(F.lit("x" * 1000).alias("text"))
     assert fits_broadcast(materialize(rows, "test")) == fits
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1000])
+def test_keys_are_matched_exactly_however_full_the_sieve_is(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr("faregauge.primitives.joins._MAX_SIEVE_WORDS", sieve_words)
+    rows = spark.range(1200).withColumn("key", F.nullif(F.col("id") % 600, F.lit(0)))
+    others = rows.where("id % 3 = 0").select(F.col("key").cast("int"))
+
+    matching = values_of(match_keys(rows, others, ["key"]), "id")
+    rest = values_of(match_keys(rows, others, ["key"], "left_anti"), "id")
+
+    assert sorted(matching) == list(range(0, 1200, 3))
+    assert sorted(matching + rest) == list(range(1200))

@@ -1,5 +1,6 @@
 """Tables, merges and progress, above all after a stop at the worst moment."""
 
+import re
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -115,6 +116,18 @@ def test_a_few_ids_are_searched_for_through_bloom_filters(warehouse, rows):
     assert duckdb.sql(probe).fetchall() == [(True,)] and Path(path).stat().st_size < 50_000
 
 
+def test_the_ids_of_a_large_batch_are_not_broadcast(warehouse, rows, capsys):
+    table = warehouse.table(STATE)
+    table.replace(rows(*[(f"key{number}", MONDAY, 1) for number in range(100)]))
+    batch = rows(*[(f"key{number}", MONDAY, 2) for number in range(98, 300)])
+
+    matches = stored_matches(table, batch, ["key"])
+
+    matches.explain()
+    assert re.search(r"SortMergeJoin \[coalesce\(key", capsys.readouterr().out)
+    assert values_of(matches, "key") == ["key98", "key99"]
+
+
 def test_a_read_lists_neither_partitions_nor_markers(warehouse, rows):
     table = warehouse.table(LOG)
     for number in range(3):
