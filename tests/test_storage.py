@@ -128,6 +128,15 @@ def test_the_ids_of_a_large_batch_are_not_broadcast(warehouse, rows, capsys):
     assert values_of(matches, "key") == ["key98", "key99"]
 
 
+@pytest.mark.parametrize("spec", [LOG, STATE], ids=["batched", "keyed"])
+def test_tables_are_stored_tightly_compressed(warehouse, rows, spec):
+    table = warehouse.table(spec)
+    table.replace(rows(("a", MONDAY, 1)))
+    (path,) = files_of(table)
+    codecs = duckdb.sql(f"SELECT DISTINCT compression FROM parquet_metadata('{path}')")
+    assert codecs.fetchall() == [("ZSTD",)]
+
+
 def test_a_read_lists_neither_partitions_nor_markers(warehouse, rows):
     table = warehouse.table(LOG)
     for number in range(3):
