@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from faregauge.models import drop_prediction
 from faregauge.operators import data_tests
-from faregauge.operators.staging import stage_snapshots
+from faregauge.operators.staging import stage_fares, stage_snapshots
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.rows import at, frame, snapshot
+from tests.support.rows import at, fare, frame, snapshot
 from tests.support.tasks import largest_partition, widest_stage
 
 
@@ -53,3 +53,10 @@ def test_ids_are_compared_in_as_many_tasks_as_they_need(small_task_spark, copies
 
     assert widest_stage(small_task_spark, run_tests) >= 24
     assert found == [str(copies)] * copies
+
+
+def test_fares_are_numbered_in_small_tasks(spark, small_task_spark):
+    fares = [fare(100.0 + number, carrier=f"Q{number % 600}") for number in range(2400)]
+    staged = stage_fares(frame(small_task_spark, fares))
+    assert largest_partition(staged.where(F.col("fare_id") != "")) < 200
+    assert_same_rows(staged, rows_of(stage_fares(frame(spark, fares))))
