@@ -73,7 +73,7 @@ def upsert(
         changed = table.in_new_files(winners.where(F.isnull(PART)))
         if vacated:
             affected = table.scan().where(table.in_any_of(vacated))
-            kept = match_keys(affected, winners, key, "left_anti")
+            kept = match_keys(affected, winners.where(F.isnotnull("_vacated")), key, "left_anti")
             in_place = table.typed(winners.where(F.isnotnull(PART)))
             changed = changed.unionByName(in_place).unionByName(kept)
         table.rewrite(changed, vacated)

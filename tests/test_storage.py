@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from faregauge.storage import merge
 from faregauge.storage.folders import Folder
 from faregauge.storage.merge import append_new, stored_matches, upsert
 from faregauge.storage.progress import consume
@@ -137,6 +138,22 @@ def test_tables_are_stored_tightly_compressed(warehouse, rows, spec):
     assert codecs.fetchall() == [("ZSTD",)]
 
 
+def test_rewritten_files_are_searched_for_the_replaced_keys_alone(warehouse, rows):
+    table, match_keys, searched = warehouse.table(STATE), merge.match_keys, []
+    table.replace(rows(("a", MONDAY, 1), ("b", MONDAY, 1)))
+
+    def recording(stored, others, key, how="left_semi"):
+        if (key, how) == (["key"], "left_anti"):
+            searched.extend(values_of(others, "key"))
+        return match_keys(stored, others, key, how)
+
+    with patch.object(merge, "match_keys", recording):
+        upsert(table, rows(("b", MONDAY, 2), ("c", MONDAY, 2)), ["key"])
+
+    assert searched == ["b"]
+    assert values_of(table.read(), "key", "version") == [("a", 1), ("b", 2), ("c", 2)]
+
+
 def test_a_read_lists_neither_partitions_nor_markers(warehouse, rows):
     table = warehouse.table(LOG)
     for number in range(3):
