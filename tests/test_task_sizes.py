@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faregauge.models import drop_prediction
-from faregauge.operators import data_tests
+from faregauge.operators import data_tests, itineraries
 from faregauge.operators.staging import stage_fares, stage_snapshots
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.rows import at, fare, frame, snapshot
@@ -60,3 +60,10 @@ def test_fares_are_numbered_in_small_tasks(spark, small_task_spark):
     staged = stage_fares(frame(small_task_spark, fares))
     assert largest_partition(staged.where(F.col("fare_id") != "")) < 200
     assert_same_rows(staged, rows_of(stage_fares(frame(spark, fares))))
+
+
+@pytest.mark.parametrize("counts", [[4] * 600, [4] * 400 + [800]], ids=["even", "crowded"])
+def test_price_changes_are_found_in_small_tasks(spark, small_task_spark, counts):
+    changes = itineraries.price_changes(polls(small_task_spark, counts))
+    assert largest_partition(changes) < 150
+    assert_same_rows(changes, rows_of(itineraries.price_changes(polls(spark, counts))))
