@@ -3,8 +3,8 @@
 A *match* is a pair of word positions: one in a text and one in its earlier source.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
 from itertools import groupby
 from typing import NamedTuple
 
@@ -158,10 +158,56 @@ def _distance(match: Match, later: Match) -> int:
 
 
 def _common_runs(text: Sequence[int], source: Sequence[int]) -> list[Block]:
-    def shortest_runs(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
-        return zip(*(words[shift:] for shift in range(SHORTEST_BLOCK)))
-
-    if set(shortest_runs(text)).isdisjoint(shortest_runs(source)):
+    """The longest block of equal words, and so on to its left and right, down to the shortest."""
+    openings = _openings(text, source)
+    blocks, gaps = [], [((0, 0), (len(text), len(source)))] if openings else []
+    while gaps:
+        first, end = gaps.pop()
+        inside = openings[bisect_left(openings, first[:1]) : bisect_left(openings, end[:1])]
+        if block := _longest_block(text, source, inside, first, end):
+            start, source_start, size = block
+            blocks.append(block)
+            gaps += [(first, (start, source_start)), ((start + size, source_start + size), end)]
+    return sorted(blocks)
+
+
+def _openings(text: Sequence[int], source: Sequence[int]) -> list[tuple[int, list[int]]]:
+    """Each position at which a shortest block begins, with its places in the source, in order.
+
+    Going by single words instead would pair every use of a common word with every other.
+    """
+    if min(len(text), len(source)) < SHORTEST_BLOCK:
         return []
-    runs = SequenceMatcher(None, text, source, autojunk=False).get_matching_blocks()
-    return [Block(*run) for run in runs if run.size >= SHORTEST_BLOCK]
+    runs, source_runs = (
+        list(zip(*[words[shift:] for shift in range(SHORTEST_BLOCK)])) for words in (text, source)
+    )
+    places = {run: [] for run in set(runs).intersection(source_runs)}
+    if not places:
+        return []
+    for place, found in enumerate(map(places.get, source_runs)):
+        if found is not None:
+            found.append(place)
+    return [(start, found) for start, found in enumerate(map(places.get, runs)) if found]
+
+
+def _longest_block(
+    text: Sequence[int],
+    source: Sequence[int],
+    openings: list[tuple[int, list[int]]],
+    first: Match,
+    end: Match,
+) -> Block | None:
+    """The longest block from ``first`` up to ``end``; of several, the earliest."""
+    best, best_size = None, SHORTEST_BLOCK - 1
+    for start, places in openings:
+        for place in places[bisect_left(places, first[1]) :]:
+            if start + best_size >= end[0] or place + best_size >= end[1]:
+                break
+            if start > first[0] and place > first[1] and text[start - 1] == source[place - 1]:
+                continue
+            size, room = SHORTEST_BLOCK, min(end[0] - start, end[1] - place)
+            while size < room and text[start + size] == source[place + size]:
+                size += 1
+            if size > best_size:
+                best, best_size = Block(start, place, size), size
+    return best

@@ -73,6 +73,8 @@ def _passages(rows: pa.RecordBatch, tile: np.ndarray, search: PassageSearch) ->
     for row in index.promising(np.flatnonzero(asks), search.min_words):
         eligible = offers & (tile == tile[row]) & (doc < doc[row])
         others, shared = index.shared_words(row, eligible, search.min_words)
+        if not len(others):
+            continue
         most = _most_matched(shared, min(position[row], flank))
         best_first = np.argsort(-most, kind="stable")[: np.count_nonzero(most >= search.min_words)]
         for other in others[best_first].tolist():
@@ -121,12 +123,15 @@ class _RunIndex:
         # With the word's number in the low bits, a plain sort does the work of a stable argsort.
         bits = len(keys).bit_length()
         keys = np.sort(keys << bits | np.arange(len(keys)))
+        # A run that stands only once has no earlier holder, and most are such.
+        is_repeat = np.pad(keys[1:] >> bits == keys[:-1] >> bits, 1)
+        keys = keys[is_repeat[1:] | is_repeat[:-1]]
         word, keys = keys & (1 << bits) - 1, keys >> bits
-        row = owners(self.sizes).astype(np.int32)[word]
+        row = owners(self.sizes)[word].astype(np.int32)
         entries, runs = run_bounds(keys, row), run_bounds(keys)
         entry = owners(np.diff(entries))
         self.holders = row[entries[:-1]]
-        self.firsts, self.counts = np.empty((2, len(word)), np.int32)
+        self.firsts, self.counts = np.zeros((2, len(self.codes)), np.int32)
         self.firsts[word] = first = np.repeat(entry[runs[:-1]], np.diff(runs))
         self.counts[word] = entry - first
 
@@ -160,10 +165,12 @@ class _RunIndex:
         other = self.holders[ranges(self.firsts[words], counts)]
         runs = np.bincount(other, minlength=len(eligible))
         enough = eligible & (runs * self.run_words >= min_words)
-        others, kept = np.flatnonzero(enough), enough[other]
-        shared = np.zeros((len(others), len(counts)), bool)
-        shared[np.searchsorted(others, other[kept]), owners(counts)[kept]] = True
-        shared = self._words_of(shared)
+        others = np.flatnonzero(enough)
+        # The runs of all other rows go to a spare first line.
+        line_starts = np.cumsum(enough) * enough * len(counts)
+        shared = np.zeros((len(others) + 1) * len(counts), bool)
+        shared[line_starts[other] + owners(counts)] = True
+        shared = self._words_of(shared.reshape(-1, len(counts))[1:])
         enough = shared.sum(axis=1) >= min_words
         return others[enough], shared[enough]
 

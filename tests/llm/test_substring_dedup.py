@@ -1,6 +1,8 @@
 """Repeated passages against a table of all stretches, and chains against plain recursion."""
 
+import time
 from collections import defaultdict
+from difflib import SequenceMatcher
 from random import Random
 
 import pytest
@@ -187,3 +189,24 @@ def test_the_sample_loses_every_exact_repeat_and_nothing_but_its_spans(spark):
         words = texts[row["doc_id"]].encode().split()
         assert gone >= repeats[row["doc_id"]]
         assert row["text"].encode().split() == [w for at, w in enumerate(words) if at not in gone]
+
+
+@pytest.mark.parametrize("vocabulary", [1, 2, 3, 6])
+def test_aligning_by_runs_gives_the_blocks_of_aligning_by_words(vocabulary):
+    random = Random(vocabulary)
+    for _ in range(300):
+        text, source = (random.choices(range(vocabulary), k=random.randrange(60)) for _ in "ab")
+        blocks = SequenceMatcher(None, text, source, autojunk=False).get_matching_blocks()
+        expected = [block for block in blocks if block.size >= chaining.SHORTEST_BLOCK]
+        assert chaining.align(text, source, []) == expected
+
+
+def test_a_common_word_does_not_make_a_long_alignment_quadratic():
+    source = [word for rare in range(1, 10_001) for word in (0, rare)]
+    text = [*source[:9001], -1, *source[9002:]]
+
+    began = time.thread_time()
+    blocks = chaining.align(text, source, [])
+
+    assert time.thread_time() - began < 3
+    assert blocks == [(0, 0, 9001), (9002, 9002, 10_998)]
