@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,7 @@ from faregauge.functions.booking import RUSH_WINDOW_DAYS
 from faregauge.functions.statistics import clip
 from faregauge.functions.utc import micros, micros_between, shifted, utc_day
 from faregauge.operators.itineraries import itineraries_of, observations
+from faregauge.primitives.ordered import OrderedGroups
 from faregauge.primitives.quantiles import cumulative, histogram
 from faregauge.schemas import ITINERARY
 from faregauge.storage.scratch import materialize
@@ -52,21 +54,11 @@ def predict_drops(
 
 def labelled_observations(snapshots: DataFrame, drop: Decimal, horizon: timedelta) -> DataFrame:
     """The observations that have a successor in time, with ``features`` from their past alone."""
-    itineraries = itineraries_of(snapshots)
-    seen = observations(itineraries, snapshots, F.min("seats_remaining").alias("seats"))
-    price = F.col("price_usd")
-    with_past = itineraries.before(
-        seen,
-        ["polled_at"],
-        past_count=(F.sum, F.lit(1).cast("bigint")),
-        # Decimals add up to the same total however an itinerary is cut into pieces.
-        past_total=(F.sum, F.log1p(price).cast("decimal(8,6)")),
-        previous=(F.max, F.struct("polled_at", price)),
-    ).select(*ITINERARY, "polled_at", price, _features().alias("features"))
     return (
-        itineraries.lowest_ahead(with_past, "polled_at", horizon, "price_usd", "later_low")
+        itineraries_of(snapshots)
+        .apart(snapshots, partial(_past_and_future, horizon=horizon))
         .where(F.isnotnull("later_low"))
-        .withColumn("did_drop", F.col("later_low") <= F.lit(1 - drop) * price)
+        .withColumn("did_drop", F.col("later_low") <= F.lit(1 - drop) * F.col("price_usd"))
         .drop("later_low")
     )
 
@@ -95,6 +87,23 @@ def prediction_quality(predictions: DataFrame, by: Sequence[str] = ()) -> DataFr
     )
 
 
+def _past_and_future(
+    itineraries: OrderedGroups, snapshots: DataFrame, horizon: timedelta
+) -> DataFrame:
+    """Each observation with its ``features`` and the ``later_low`` within the horizon."""
+    seen = observations(itineraries, snapshots, F.min("seats_remaining").alias("seats"))
+    price = F.col("price_usd")
+    with_past = itineraries.before(
+        seen,
+        ["polled_at"],
+        past_count=(F.sum, F.lit(1).cast("bigint")),
+        # Decimals add up to the same total however an itinerary is cut into pieces.
+        past_total=(F.sum, F.log1p(price).cast("decimal(8,6)")),
+        previous=(F.max, F.struct("polled_at", price)),
+    ).select(*ITINERARY, "polled_at", price, _features().alias("features"))
+    return itineraries.lowest_ahead(with_past, "polled_at", horizon, "price_usd", "later_low")
+
+
 def _fit(training: DataFrame) -> Column:
     """The fitted probability as an expression of ``features``; a constant without both outcomes."""
     labelled = training.select(

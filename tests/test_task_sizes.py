@@ -33,6 +33,17 @@ def test_observations_are_labelled_in_small_tasks(spark, small_task_spark):
     assert_same_rows(labelled.drop("features"), rows_of(usual.drop("features")))
 
 
+def test_an_itinerary_is_split_even_if_it_is_a_small_share_of_the_table(spark, small_task_spark):
+    counts = [4] * 540 + [240]
+    whole, split = (
+        drop_prediction.labelled_observations(polls(one, counts), Decimal("0.05"), timedelta(3))
+        for one in (spark, small_task_spark)
+    )
+    assert itineraries.itineraries_of(polls(spark, counts)).crowded is None
+    assert largest_partition(split) < 150
+    assert sorted(split.collect()) == sorted(whole.collect())
+
+
 def test_drops_are_predicted_from_as_many_tasks_as_the_polls_need(small_task_spark):
     snapshots, found = polls(small_task_spark, [4] * 600), []
 
