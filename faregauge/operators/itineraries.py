@@ -32,7 +32,10 @@ def observations(itineraries: OrderedGroups, rows: DataFrame, *measures: Column)
 
 def price_changes(snapshots: DataFrame) -> DataFrame:
     """Every observation whose price differs from the one before, with new lows marked."""
-    itineraries = itineraries_of(snapshots)
+    return itineraries_of(snapshots).apart(snapshots, _price_changes)
+
+
+def _price_changes(itineraries: OrderedGroups, snapshots: DataFrame) -> DataFrame:
     seen = observations(itineraries, snapshots)
     price, previous = F.col("price_usd"), F.col("previous.price_usd")
     return (

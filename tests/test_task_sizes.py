@@ -78,3 +78,15 @@ def test_price_changes_are_found_in_small_tasks(spark, small_task_spark, counts)
     changes = itineraries.price_changes(polls(small_task_spark, counts))
     assert largest_partition(changes) < 150
     assert_same_rows(changes, rows_of(itineraries.price_changes(polls(spark, counts))))
+
+
+@pytest.mark.parametrize("repeats", [0, 600])
+def test_a_crowded_itinerary_is_observed_in_small_tasks(small_task_spark, repeats):
+    rows = [snapshot(None, 100.0 + hour, polled_at=at(hour)) for hour in range(1200)]
+    rows += [snapshot(None, 101.0 + extra, polled_at=at(0)) for extra in range(repeats)]
+    snapshots = stage_snapshots(frame(small_task_spark, rows))
+
+    seen = itineraries.observations(itineraries.itineraries_of(snapshots), snapshots)
+
+    assert largest_partition(seen) < 150
+    assert sorted(values_of(seen, "price_usd")) == list(range(100, 1300))
